@@ -7,13 +7,18 @@ HOUR = 3_600
 NOON = 12 * HOUR
 DAY = 24 * HOUR
 
-_TIME_OF_DAY = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+TIME_OF_DAY = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
 def parse_time(text: Column) -> Column:
     """Seconds since midnight of a text that is exactly ``HH:mm:ss``, otherwise null."""
-    hours, minutes, seconds = (F.substring(text, start, 2).try_cast("int") for start in (1, 4, 7))
-    return F.when(text.rlike(_TIME_OF_DAY), hours * HOUR + minutes * 60 + seconds)
+    return F.when(text.rlike(rf"\A{TIME_OF_DAY}\z"), seconds_in(text))
+
+
+def seconds_in(text: Column) -> Column:
+    """Seconds since midnight of a text that is known to hold a ``TIME_OF_DAY``, padded or not."""
+    digits = F.replace(text, F.lit(":")).try_cast("int")
+    return (digits / 10_000).cast("int") * HOUR + (digits / 100).cast("int") % 100 * 60 + digits % 100
 
 
 def format_time(seconds: Column) -> Column:

@@ -7,12 +7,12 @@ separators and must have broken records refused, so records are taken apart with
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from studyhall.functions.clock import parse_time
+from studyhall.functions.clock import TIME_OF_DAY, seconds_in
 
 QUOTE = '"'
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_INTEGER = "[+-]?[0-9]++"
+_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def split_record(text: Column, separator: Column) -> Column:
@@ -36,21 +36,25 @@ def unquote(field: Column) -> Column:
     )
 
 
-def canonical_value(text: Column, kind: Column) -> Column:
-    """A field's value in its one plain spelling (`` +07`` gives ``7``), or null if it doesn't fit its kind.
+def canonical_value(text: Column, kind: str) -> Column:
+    """A text that casts to the field's value, or null if the field doesn't fit its kind.
 
-    Text is kept exactly; other kinds may be padded with spaces and tabs. A time becomes its seconds.
+    Text is kept exactly; other kinds may be padded with spaces and tabs. An integer gets its one plain
+    spelling (`` +07`` gives ``7``), so that keys compare by value, and a time becomes its seconds.
     """
-    bare = F.btrim(text, F.lit(" \t"))
-    number = F.when(kind == "bigint", bare.try_cast("bigint")).otherwise(bare.try_cast("int"))
-    return (
-        F.when(kind == "text", text)
-        .when(kind == "time", parse_time(bare).cast("string"))
-        .when(kind == "date", F.when(bare.rlike(_DATE) & bare.try_cast("date").isNotNull(), bare))
-        .when(bare.rlike(_INTEGER), number.cast("string"))
-    )
+    if kind == "text":
+        return text
+    if kind == "time":
+        return F.when(_matches(text, TIME_OF_DAY), seconds_in(text).cast("string"))
+    if kind == "date":
+        return F.when(_matches(text, _DATE) & text.try_cast("date").isNotNull(), text)
+    return F.when(_matches(text, _INTEGER), text.try_cast("bigint" if kind == "bigint" else "int").cast("string"))
 
 
 def has_unpaired_quote(text: Column) -> Column:
     """Whether a line opens or closes a quoted line break: it holds an odd number of quotes."""
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(QUOTE)))) % 2 == 1
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A[ \t]*+{pattern}[ \t]*+\z")

@@ -37,7 +37,7 @@ def suggest_reviewers(met: DataFrame, count: int) -> DataFrame:
     overall, and a peer reads only as far down these lists as it takes to get past those they must skip.
     """
     met = materialize(met)
-    groups = materialize(_study_groups(met))
+    groups = materialize(study_groups(met))
     overall = materialize(met.groupBy("reviewer").agg((-F.count("*")).alias("obscurity")))
     overall = materialize(number_rows(overall, ["obscurity", "reviewer"], "standing").drop("obscurity"))
     votes = materialize(
@@ -76,7 +76,8 @@ def suggest_reviewers(met: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _study_groups(met: DataFrame) -> DataFrame:
+def study_groups(met: DataFrame) -> DataFrame:
+    """The ``group`` of every ``peer`` on either side of the ``meetings``."""
     both_ways = F.stack(F.lit(2), "peer", "reviewer", "reviewer", "peer").alias("source", "target")
     edges = met.select(both_ways, "weight").groupBy("source", "target").agg(F.sum("weight").alias("weight"))
     return modularity_communities(edges, max_steps=GROUPING_STEPS).toDF("peer", "group")

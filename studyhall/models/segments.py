@@ -1,21 +1,26 @@
-"""Kinds of peers by the time of day at which they come to campus, found with k-means."""
+"""Kinds of peers by the time of day at which they come to campus, found with k-means.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+From random seeds, about one k-means run in five ends in a poor local optimum, and which one depends on how
+the input is partitioned. So the profiles are first summed up on a coarse grid, where restarts cost nothing,
+and the best result seeds the iterations over all peers.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyhall.functions.clock import hour_of
 from studyhall.functions.events import is_entry
-from studyhall.lineage import materialize, materialize_and_measure
-from studyhall.session import run_concurrently
+from studyhall.lineage import materialize
 
 SLOT_HOURS = 3
 SLOTS = 24 // SLOT_HOURS
 
-# About one k-means run in five ends in a poor local optimum, so the best of several is taken.
-RESTARTS = 6
-PEERS_PER_PARTITION = 500_000
+# Shares are rounded down to sixths. As they sum to 1, at most 3,003 cells can be occupied.
+GRID_STEPS = 6
+RESTARTS = 25
+MAX_ITERATIONS = 50
+TOLERANCE = 1e-3
 
 
 def arrival_profiles(swipes: DataFrame, min_entries: int) -> DataFrame:
@@ -32,28 +37,55 @@ def arrival_profiles(swipes: DataFrame, min_entries: int) -> DataFrame:
 
 def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
     """Add each profile's ``segment``. Segments are numbered from 0, from the earliest arrivals to the latest."""
-    profiles, measured = materialize_and_measure(profiles, peers=F.count("*"))
-    if measured["peers"] == 0 or segments == 1:
+    profiles = materialize(profiles)
+    cell = F.array(*(F.floor(F.col("profile")[n] * GRID_STEPS) for n in range(SLOTS)))
+    sizes, means = _sizes_and_means(profiles, cell)
+    if not len(sizes):
         return profiles.withColumn("segment", F.lit(0))
 
-    # K-means draws its seeds per partition. A layout that follows from the data alone makes it repeatable.
-    points = materialize(
-        profiles.repartition(1 + measured["peers"] // PEERS_PER_PARTITION, "peer")
-        .sortWithinPartitions("peer")
-        .withColumn("features", array_to_vector("profile"))
-    )
-    fits = run_concurrently(
-        profiles.sparkSession, lambda seed: KMeans(k=segments, seed=seed, tol=1e-3).fit(points), range(RESTARTS)
-    )
-    best = min(fits, key=lambda fit: round(fit.summary.trainingCost / measured["peers"], 9))
-
-    mean_slots = [float(centre @ range(SLOTS)) for centre in best.clusterCenters()]
-    by_time = sorted(range(len(mean_slots)), key=mean_slots.__getitem__)
-    segment = (F.array_position(F.lit(by_time), F.col("prediction")) - 1).cast("int")
-    return best.transform(points).select(*profiles.columns, segment.alias("segment"))
+    centres = _seed_centres(means, sizes, min(segments, len(sizes)))
+    for _ in range(MAX_ITERATIONS):
+        previous, centres = centres, _sizes_and_means(profiles, _nearest(centres))[1]
+        if centres.shape == previous.shape and np.abs(centres - previous).max() < TOLERANCE:
+            break
+    return profiles.withColumn("segment", _nearest(centres[np.argsort(centres @ np.arange(SLOTS))]))
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:
-    """Each segment's number of peers and their mean profile."""
-    means = F.array(*(F.avg(F.col("profile")[n]) for n in range(SLOTS)))
+    """Each segment's number of peers and their mean profile. Decimal sums don't depend on the row order."""
+    means = F.array(*(F.expr(f"double(avg(cast(profile[{n}] AS decimal(12, 11))))") for n in range(SLOTS)))
     return segmented.groupBy("segment").agg(F.count("*").alias("peers"), means.alias("mean_profile"))
+
+
+def _sizes_and_means(profiles: DataFrame, segment: Column) -> tuple[np.ndarray, np.ndarray]:
+    described = sorted(describe_segments(profiles.withColumn("segment", segment)).collect())
+    return np.array([row.peers for row in described]), np.array([row.mean_profile for row in described])
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The index of the centre nearest to the profile: the one with the least |c|^2 - 2 c.p."""
+    scores = ", ".join(
+        " + ".join([f"{centre @ centre:.17e}", *(f"profile[{n}] * {-2 * share:.17e}" for n, share in enumerate(centre))])
+        for centre in centres
+    )
+    return F.expr(f"int(array_position(array({scores}), array_min(array({scores})))) - 1")
+
+
+def _seed_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """The best of several weighted k-means++ runs (Arthur and Vassilvitskii, 2007) on the grid cells."""
+    rng = np.random.default_rng(0)
+
+    def distances(centres) -> np.ndarray:
+        return ((points[:, None] - np.array(centres)) ** 2).sum(axis=2)
+
+    def run() -> np.ndarray:
+        centres = []
+        while len(centres) < count:
+            odds = weights * distances(centres).min(axis=1) if centres else weights
+            centres.append(points[rng.choice(len(points), p=odds / odds.sum())])
+        for _ in range(10):
+            nearest = distances(centres).argmin(axis=1)
+            centres = [np.average(points, axis=0, weights=weights * (nearest == n)) for n in np.unique(nearest)]
+        return np.array(centres)
+
+    return min((run() for _ in range(RESTARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))

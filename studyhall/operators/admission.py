@@ -2,26 +2,21 @@
 
 The unit that enters or is refused is a record or a whole file. Parent tables go first, and the units of a
 table go in order. A unit's fate thus hangs on earlier ones: a refused unit neither blocks a key nor serves
-as a parent. Yet few keys are ever in dispute. One aggregation finds those, and only the units that touch
-them are judged repeatedly, each time against the previous verdicts, until no verdict changes. Since units
-depend on earlier ones only, that end state is unique, and it is the sequential result.
+as a parent. One aggregation over all keys shows a clean delivery to be clean. Otherwise the units that
+share or need a delivered key are judged repeatedly, each time against the previous verdicts, until none
+changes. Since units depend on earlier ones only, that end state is unique, and it is the sequential result.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyhall.lineage import materialize, materialize_and_measure
-from studyhall.operators.integrity import (
-    BAD_STATE,
-    DUPLICATE_KEY,
-    MISSING_PARENT,
-    MISSING_VALUE,
-    own_fault,
-    parent_tables,
-    stored_keys,
-)
-from studyhall.operators.joins import lookup, matching, stack
-from studyhall.operators.records import BAD_VALUE, MALFORMED, cells
+from studyhall.operators import integrity
+from studyhall.operators.integrity import BAD_STATE, DUPLICATE_KEY, MISSING_PARENT, MISSING_VALUE
+from studyhall.operators.joins import lookup, narrow, stack
+from studyhall.operators.records import BAD_VALUE, KEY, MALFORMED, VALUES
 from studyhall.sources.tables import Tables
 
 # Reasons for refusal. Of several that apply to a record, the first is reported.
@@ -30,28 +25,42 @@ REASONS = [MALFORMED, BAD_VALUE, MISSING_VALUE, BAD_STATE, DUPLICATE_KEY, MISSIN
 _KEY = ["table_name", "key"]
 
 
-def refused_records(records: DataFrame, stored: Tables, targets: list[str]) -> DataFrame:
-    """``line_id`` and ``reason`` of the records that fail when inserted singly, in ``line_id`` order.
+@dataclass(frozen=True)
+class Delivery:
+    """Records ``with_own_fault`` that are cheap to read again, with their target tables and their counts."""
 
-    ``targets`` names the tables that the records are meant for.
-    """
-    records = records.withColumn("unit", F.col("line_id"))
-    refusals = _settle(_own_faults(records), _disputed_uses(records, stored, targets))
+    records: DataFrame
+    tables: list[str]
+    size: int
+    faulty: int
+
+
+def refused_records(delivery: Delivery, stored: Tables) -> DataFrame:
+    """``line_id`` and ``reason`` of the records that fail when inserted singly, in ``line_id`` order."""
+    sound = F.col("fault").isNull()
+    refusals, uses = _own_faults(delivery, "line_id"), _disputed_uses(delivery, sound, "line_id", stored)
+    if uses is not None:
+        refusals = _settle(refusals, uses)
     return refusals.select(F.col("unit").alias("line_id"), _reason().alias("reason"))
 
 
-def refused_files(records: DataFrame, stored: Tables, targets: list[str]) -> DataFrame:
+def refused_files(delivery: Delivery, stored: Tables) -> DataFrame:
     """``file_name``, ``first_bad_line`` and its ``reason`` for files that fail when loaded in name order.
 
     A file is checked as a whole, so a task may name a prerequisite from anywhere in its own file.
     """
-    records = records.withColumn("unit", F.col("file_name"))
-    uses = _disputed_uses(records, stored, targets)
-    own_keys = uses.where("holds").groupBy("unit", *_KEY).agg(F.min("flaw").alias("first_holder"))
-    uses = materialize(lookup(uses, own_keys, ["unit", *_KEY]))
-
-    repeats = uses.where(F.col("holds") & (F.col("flaw") > F.col("first_holder"))).select("unit", "flaw")
-    refusals = _settle(stack([_own_faults(records), repeats]), uses.where("holds OR first_holder IS NULL"))
+    readable = F.col("fault").isNull() | ~F.col("fault").isin(MALFORMED, BAD_VALUE)
+    refusals, uses = _own_faults(delivery, "file_name"), _disputed_uses(delivery, readable, "file_name", stored)
+    if uses is not None:
+        first_uses = materialize(
+            uses.groupBy("unit", *_KEY, "holds", "in_own_table", "in_store").agg(
+                F.min("flaw").alias("flaw"), F.min_by("line_id", "flaw").alias("line_id")
+            )
+        )
+        own_keys = first_uses.where("holds")
+        repeats = uses.where("holds").join(own_keys, "line_id", "left_anti").select("unit", "flaw")
+        needs = first_uses.where("NOT holds").join(own_keys, ["unit", *_KEY], "left_anti")
+        refusals = _settle(stack([refusals, repeats]), materialize(stack([own_keys, needs])))
     return refusals.select(
         F.col("unit").alias("file_name"),
         F.floor(F.col("flaw") / len(REASONS)).cast("int").alias("first_bad_line"),
@@ -68,66 +77,64 @@ def _reason() -> Column:
     return F.lit(REASONS)[(F.col("flaw") % len(REASONS)).cast("int")]
 
 
-def _own_faults(records: DataFrame) -> DataFrame:
-    return records.select("unit", _flaw(own_fault()).alias("flaw")).dropna(subset="flaw")
+def _own_faults(delivery: Delivery, unit: str) -> DataFrame:
+    faulty = delivery.records.dropna(subset="fault") if delivery.faulty else delivery.records.where(F.lit(False))
+    return faulty.select(F.col(unit).alias("unit"), _flaw(F.col("fault")).alias("flaw"))
 
 
-def _disputed_uses(records: DataFrame, stored: Tables, targets: list[str]) -> DataFrame:
-    """The uses of keys that could get a unit refused, or that such a use depends on.
+def _disputed_uses(delivery: Delivery, counts: Column, unit: str, stored: Tables) -> DataFrame | None:
+    """The uses of keys that could get a unit refused or that such a use depends on; None if all is clean.
 
-    A unit either ``holds`` a key or needs it as a parent. ``flaw`` is what it is refused for if that fails.
+    Through each record that ``counts``, a unit either ``holds`` a key or needs it as a parent. ``flaw`` is
+    what the unit is refused for if that fails.
     """
-    holds = F.col("position") == 0
+    if not delivery.tables:
+        return None
+    roles = [("table_name", KEY, F.lit(True), _flaw(F.lit(DUPLICATE_KEY)))] + [
+        (integrity.parent_at(position), VALUES[position], F.lit(False), _flaw(F.lit(MISSING_PARENT)))
+        for position in integrity.FOREIGN_KEY_POSITIONS
+    ]
+    each_role = F.stack(F.lit(len(roles)), *(part for role in roles for part in role))
     uses = (
-        cells(records.where(F.col("fault").isNull()))
-        .select(
-            "unit",
-            F.when(holds, F.col("table_name")).otherwise(F.col("field.parent")).alias("table_name"),
-            F.col("value").alias("key"),
-            holds.alias("holds"),
-            F.col("field.parent").eqNullSafe(F.col("table_name")).alias("needs_own_table"),
-            _flaw(F.when(holds, DUPLICATE_KEY).otherwise(MISSING_PARENT)).alias("flaw"),
-        )
+        delivery.records.where(counts)
+        .select(F.col(unit).alias("unit"), "line_id", "table_name", each_role.alias("used", "key", "holds", "flaw"))
+        .selectExpr("unit", "line_id", "used AS table_name", "key", "holds", "used = table_name AS in_own_table", "flaw")
         .dropna(subset=_KEY)
     )
-    taken = matching(stored_keys(stored, sorted({*targets, *parent_tables(targets)})), uses.select(*_KEY))
-    holders, in_store = F.col("holders"), F.col("in_store")
-    disputed = (
-        stack([uses, taken])
+
+    taken = integrity.stored_keys(stored, sorted({*delivery.tables, *integrity.parent_tables(delivery.tables)}))
+    disputed, measured = materialize_and_measure(
+        stack([uses, narrow(taken, uses.select(*_KEY), delivery.size * len(roles))])
         .groupBy(*_KEY)
         .agg(
             F.count_if("holds").alias("holders"),
-            F.bool_or(~F.col("holds")).alias("needed"),
-            F.bool_or(F.col("holds").isNull()).alias("in_store"),
+            F.expr("bool_or(NOT holds) AS needed"),
+            F.expr("bool_or(NOT holds AND in_own_table) AS needed_by_own_table"),
+            F.expr("bool_or(holds IS NULL) AS in_store"),
         )
-        .where(F.when(in_store, holders > 0).otherwise((holders > 1) | F.col("needed")))
-        .select(*_KEY, "in_store")
+        .where("if(in_store, holders > 0, holders > 1 OR needed)"),
+        doubtful=F.expr("count_if(in_store OR holders != 1 OR needed_by_own_table)"),
     )
-    return materialize(lookup(uses, materialize(disputed), _KEY, "inner").where("holds OR NOT in_store"))
+    if not measured["doubtful"] and not delivery.faulty:
+        return None
+    return materialize(lookup(uses, disputed.select(*_KEY, "in_store"), _KEY, "inner").where("holds OR NOT in_store"))
 
 
 def _settle(faults: DataFrame, uses: DataFrame) -> DataFrame:
     """``unit`` and lowest ``flaw`` of all refused units, given certain ``faults`` and the disputed ``uses``."""
-    certain = materialize(
-        stack([faults, uses.where("in_store")]).groupBy("unit").agg(F.min("flaw").alias("flaw"))
-    )
-    uses = uses.where("NOT in_store")
-    if uses.isEmpty():
-        return certain
-
-    owner, unit = F.col("owner"), F.col("unit")
-    fails = F.when(F.col("holds"), owner < unit).otherwise(
-        owner.isNull() | (F.col("needs_own_table") & (owner >= unit))
-    )
-    refusals = certain
+    certain = materialize(stack([faults, uses.where("in_store")]).groupBy("unit").agg(F.min("flaw").alias("flaw")))
+    uses, refusals = uses.where("NOT in_store"), certain
     while True:
-        admitted = lookup(uses.where("holds"), refusals.select("unit"), ["unit"], "left_anti")
+        admitted = uses.where("holds").join(refusals, "unit", "left_anti")
         owners = admitted.groupBy(*_KEY).agg(F.min("unit").alias("owner"))
+        failed = lookup(uses, owners, _KEY).where(
+            "if(holds, owner < unit, owner IS NULL OR in_own_table AND owner >= unit)"
+        )
         verdicts, measured = materialize_and_measure(
-            stack([certain, lookup(uses, owners, _KEY).where(fails), refusals.toDF("unit", "previous")])
+            stack([certain, failed, refusals.toDF("unit", "previous")])
             .groupBy("unit")
             .agg(F.min("flaw").alias("flaw"), F.min("previous").alias("previous")),
-            changed=F.count_if(F.col("flaw").isNull() | F.col("previous").isNull()),
+            changed=F.expr("count_if(flaw IS NULL OR previous IS NULL)"),
         )
         refusals = verdicts.select("unit", "flaw").dropna()
         if not measured["changed"]:

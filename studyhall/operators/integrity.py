@@ -1,88 +1,81 @@
 """The tables' constraints as data-quality checks: each takes readable records and returns the violations."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyhall.operators.joins import lookup, matching, stack
-from studyhall.operators.records import cells, declared_fields, record_key
+from studyhall.lineage import materialize
+from studyhall.operators.joins import lookup, narrow, stack
+from studyhall.operators.records import KEY, VALUES, by_field
 from studyhall.schema import TABLES, key_of
 from studyhall.sources.tables import Tables
 
 MISSING_VALUE, BAD_STATE = "missing_value", "bad_state"
 DUPLICATE_KEY, MISSING_PARENT = "duplicate_key", "missing_parent"
 
+FOREIGN_KEY_POSITIONS = sorted({n for fields in TABLES.values() for n, field in enumerate(fields) if field.parent})
+
 
 def missing_values(records: DataFrame) -> DataFrame:
     """One row per record and required column that is null."""
-    missing = cells(records).where(_is_missing(F.col("value"), F.col("field")))
-    return missing.select("line_id", "table_name", F.col("field.name").alias("column_name"))
+    return _cells(records, _is_missing).where("finding").select("line_id", "table_name", "column_name")
 
 
 def disallowed_states(records: DataFrame) -> DataFrame:
     """The records whose state is not one of the allowed values. A null state is left to ``missing_values``."""
-    disallowed = cells(records).where(_is_disallowed(F.col("value"), F.col("field")))
+    disallowed = _cells(records, _is_disallowed).where("finding")
     return disallowed.select("line_id", "table_name", F.col("value").alias("state_value"))
 
 
 def duplicate_keys(records: DataFrame, stored: Tables) -> DataFrame:
     """The keys that several records hold or that a stored table has already."""
-    held = records.select("table_name", record_key().alias("key"), "line_id").dropna(subset="key")
+    held = materialize(records.select("table_name", F.col(KEY).alias("key"), "line_id").dropna(subset="key"))
     return (
-        stack([held, matching(stored_keys(stored, TABLES), held.select("table_name", "key"))])
+        stack([held, narrow(stored_keys(stored, TABLES), held.select("table_name", "key"))])
         .groupBy("table_name", F.col("key").alias("key_value"))
         .agg(
             F.count("line_id").alias("records"),
             F.bool_or(F.col("line_id").isNull()).alias("in_store"),
             F.min("line_id").alias("first_line_id"),
         )
-        .where((F.col("records") > 1) | F.col("in_store"))
+        .where("records > 1 OR records = 1 AND in_store")
     )
 
 
 def missing_parents(records: DataFrame, stored: Tables) -> DataFrame:
     """One row per record and foreign key that names neither a stored row nor one of the records."""
     parents = parent_tables(TABLES)
-    delivered = records.where(F.col("table_name").isin(parents)).select("table_name", record_key().alias("key"))
-    known = stack([stored_keys(stored, parents), delivered.distinct()]).toDF("parent", "missing_key")
-    links = cells(records).select(
-        "line_id",
-        "table_name",
-        F.col("field.name").alias("column_name"),
-        F.col("value").alias("missing_key"),
-        "field.parent",
-    )
-    return lookup(links.dropna(), known, ["parent", "missing_key"], "left_anti").drop("parent")
+    delivered = records.where(F.col("table_name").isin(parents)).select("table_name", F.col(KEY).alias("key"))
+    known = stack([stored_keys(stored, parents), delivered.distinct()]).toDF("finding", "value")
+    orphans = lookup(_cells(records, parent_at).dropna(), known, known.columns, "left_anti")
+    return orphans.select("line_id", "table_name", "column_name", F.col("value").alias("missing_key"))
 
 
-def own_fault() -> Column:
-    """The first thing wrong with a record that shows without looking at other rows, or null."""
+def with_own_fault(records: DataFrame) -> DataFrame:
+    """Extend ``fault`` to all that shows without looking at other rows: missing values and bad states."""
 
-    def breaks(rule) -> Column:
-        return F.array_contains(F.zip_with("values", declared_fields(), rule), True)
+    def anywhere(rule: Callable[[int], Column]) -> Column:
+        return F.greatest(*map(rule, range(len(VALUES))))
 
-    return F.coalesce("fault", F.when(breaks(_is_missing), MISSING_VALUE).when(breaks(_is_disallowed), BAD_STATE))
+    broken = F.when(anywhere(_is_missing), MISSING_VALUE).when(anywhere(_is_disallowed), BAD_STATE)
+    return records.withColumn("fault", F.coalesce("fault", broken))
 
 
 def flag_orphans(records: DataFrame, stored: Tables, table: str) -> DataFrame:
     """Give a ``fault`` to the records of one table that point to a row that is not stored."""
-    records = records.withColumn("fault", own_fault())
-    for position, field in enumerate(TABLES[table]):
+    records = with_own_fault(records)
+    for name, field in zip(VALUES, TABLES[table]):
         if field.parent:
-            parent = F.get("values", position)
-            found = records.join(stored_keys(stored, [field.parent]).select("key"), parent == F.col("key"), "left")
-            orphan = F.when(parent.isNotNull() & F.col("key").isNull(), MISSING_PARENT)
+            found = records.join(stored_keys(stored, [field.parent]).select("key"), F.col(name) == F.col("key"), "left")
+            orphan = F.when(F.col(name).isNotNull() & F.col("key").isNull(), MISSING_PARENT)
             records = found.withColumn("fault", F.coalesce("fault", orphan)).drop("key")
     return records
 
 
 def stored_keys(stored: Tables, names: Iterable[str]) -> DataFrame:
     """``table_name`` and ``key``, spelled as in records, of all rows of the named tables."""
-    return stack(
-        stored[name].select(F.lit(name).alias("table_name"), F.col(key_of(name)).cast("string").alias("key"))
-        for name in names
-    )
+    return stack(stored[name].selectExpr(f"'{name}' AS table_name", f"string({key_of(name)}) AS key") for name in names)
 
 
 def parent_tables(names: Iterable[str]) -> list[str]:
@@ -90,9 +83,24 @@ def parent_tables(names: Iterable[str]) -> list[str]:
     return sorted({field.parent for name in names for field in TABLES[name] if field.parent})
 
 
-def _is_missing(value: Column, field: Column) -> Column:
-    return field["required"] & value.isNull()
+def parent_at(position: int) -> Column:
+    """The table that a record's field points to, or null."""
+    return by_field(position, lambda field: field.parent)
+
+
+def _is_missing(position: int) -> Column:
+    return by_field(position, lambda field: field.required, lambda _: F.isnull(VALUES[position]))
+
+
+def _is_disallowed(position: int) -> Column:
+    value = F.col(VALUES[position])
+    return by_field(position, lambda field: field.allowed, lambda allowed: ~value.isin(*map(str, allowed)))
 
 
-def _is_disallowed(value: Column, field: Column) -> Column:
-    return ~F.array_contains(field["allowed"], value)
+def _cells(records: DataFrame, finding: Callable[[int], Column]) -> DataFrame:
+    """One row per record and position, with ``column_name``, ``value`` and that position's ``finding``."""
+    parts = []
+    for position, value in enumerate(VALUES):
+        parts += [by_field(position, lambda field: field.name), value, finding(position)]
+    cells = F.stack(F.lit(len(VALUES)), *parts).alias("column_name", "value", "finding")
+    return records.select("line_id", "table_name", cells)

@@ -3,9 +3,11 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that has few rows per key.
@@ -25,6 +27,19 @@ def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
 
 
+def narrow(rows: DataFrame, wanted: DataFrame, count: int | None = None) -> DataFrame:
+    """Spare a large table a shuffle when a small batch wants only the rows with certain keys.
+
+    The result has all of ``matching(rows, wanted)`` and may have more. If ``wanted`` is short, the hashes
+    of its keys are broadcast, at eight bytes each however long the keys. Otherwise the table is left whole
+    for the shuffle that follows anyway. ``count`` saves counting ``wanted`` if an upper bound is known.
+    """
+    if (wanted.count() if count is None else count) > MAX_BROADCAST_KEYS:
+        return rows
+    digest = F.xxhash64(*wanted.columns)
+    return rows.join(F.broadcast(wanted.select(digest.alias("_digest"))), digest == F.col("_digest"), "left_semi")
+
+
 def for_every(rows: DataFrame, choices: DataFrame) -> DataFrame:
     """Repeat each row for every one of a short list of choices, for reports that have that shape.
 
@@ -42,3 +57,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     Grouping a stack does the work of a many-way outer join in one shuffle, with map-side aggregation.
     """
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def add_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a one-row generator, so that later filters can't evaluate them over again."""
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from studyhall.functions.constants import constant
+from studyhall.operators.joins import add_once
 
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 32_768
@@ -44,8 +45,8 @@ def running(
     last one that is not null is kept, which makes an as-of join out of two stacked tables.
     """
     sums, latest = sums or {}, latest or {}
-    slices = _Slices(rows, keys, order)
-    sliced = rows.withColumns({"_slice": slices.index(), **sums, **latest})
+    slices = Slices(rows, keys, order)
+    sliced = slices.assign(rows).withColumns(sums | latest)
     carried = _carried_into_slices(sliced, slices, list(sums), list(latest))
 
     so_far = slices.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -61,11 +62,11 @@ def adjacent_pairs(rows: DataFrame, keys: list[str], order: list[str]) -> DataFr
     The structs hold the order columns. A group's first row also comes once with a null ``earlier``, and
     its last row once with a null ``later``.
     """
-    slices = _Slices(rows, keys, order)
+    slices = Slices(rows, keys, order)
     index = F.col("_slice")
     # A cut row ends its slice, and a copy of it begins the next, so that no pair straddles two slices.
     sliced = (
-        rows.select(*keys, *order, slices.index().alias("_slice"))
+        slices.assign(rows.select(*keys, *order))
         .withColumn("_is_cut", slices.cut(index).eqNullSafe(F.struct(*keys, *order)))
         .withColumn("_copy", F.explode(F.when(F.col("_is_cut"), F.lit([0, 1])).otherwise(F.lit([0]))))
         .withColumn("_slice", index + F.col("_copy"))
@@ -85,7 +86,7 @@ def adjacent_pairs(rows: DataFrame, keys: list[str], order: list[str]) -> DataFr
     )
 
 
-class _Slices:
+class Slices:
     """Cuts through the order of ``keys`` and ``order``. Slice n runs from after cut n-1 up to cut n."""
 
     def __init__(self, rows: DataFrame, keys: list[str], order: list[str]):
@@ -97,15 +98,14 @@ class _Slices:
     def cut(self, index: Column) -> Column:
         return F.get(self._cut_array, index)
 
-    def index(self) -> Column:
-        """The row's slice: the number of cuts below it, found by binary search."""
-        position = F.struct(*self.keys, *self.order)
-        steps = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
-        return F.aggregate(
-            constant(steps, "array<int>"),
-            F.lit(0),
-            lambda below, step: F.when(self.cut(below + step - 1) < position, below + step).otherwise(below),
-        )
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of cuts below the row, by a binary search with one projection per bit."""
+        below, position = F.col("_below"), F.col("_position")
+        search = rows.withColumns({"_position": F.struct(*self.keys, *self.order), "_below": F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            further = below + (1 << bit)
+            search = search.withColumn("_below", F.when(self.cut(further - 1) < position, further).otherwise(below))
+        return add_once(search, _slice=below).drop("_position", "_below")
 
     def shares_group_with(self, index: Column) -> Column:
         """Whether the row belongs to the group that the given cut runs through."""
@@ -115,7 +115,7 @@ class _Slices:
         return condition
 
     def window(self):
-        return Window.partitionBy("_slice", *self.keys).orderBy(*self.order)
+        return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
 
 
 def _sample_cuts(positions: DataFrame) -> list:
@@ -129,7 +129,7 @@ def _sample_cuts(positions: DataFrame) -> list:
     return sample[stride - 1 :: stride]
 
 
-def _carried_into_slices(sliced: DataFrame, slices: _Slices, sums: list[str], latest: list[str]) -> dict:
+def _carried_into_slices(sliced: DataFrame, slices: Slices, sums: list[str], latest: list[str]) -> dict:
     """For each accumulated column, what the row's group had reached before the row's slice began."""
     index = F.col("_slice")
     position = F.struct(*slices.order) if len(slices.order) > 1 else F.col(slices.order[0])

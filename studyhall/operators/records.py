@@ -1,44 +1,57 @@
 """Records: offered rows of any table in one common shape, so that a mixed delivery is checked in one pass.
 
-A record has a ``table_name``, its ``values`` as an array of canonical texts in column order, and a
-``fault`` that is null if the record could be read.
+A record has a ``table_name``, its fields as canonical texts in the columns ``value_0``, ``value_1`` and
+so on, and a ``fault`` that is null if the record could be read. The first field is the key.
 """
 
-from dataclasses import asdict
+from collections import defaultdict
+from collections.abc import Callable, Hashable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyhall.functions.clock import DAY
-from studyhall.functions.constants import constant
 from studyhall.functions.csv_text import canonical_value, split_record, unquote
-from studyhall.schema import TABLES, fields_of
+from studyhall.operators.joins import add_once
+from studyhall.schema import TABLES, Field, fields_of
 
 MALFORMED, BAD_VALUE = "malformed", "bad_value"
 
-_FIELD_TYPE = "struct<name: string, kind: string, required: boolean, parent: string, allowed: array<string>>"
+VALUES = [f"value_{position}" for position in range(max(map(len, TABLES.values())))]
+KEY = VALUES[0]
 
 
-def declared_fields() -> Column:
-    """The fields of the record's table with their rules, in the order of ``values``."""
-    fields = {table: [asdict(field) for field in fields] for table, fields in TABLES.items()}
-    return constant(fields, f"map<string, array<{_FIELD_TYPE}>>")[F.col("table_name")]
+def by_field[T: Hashable](position: int, trait: Callable[[Field], T], then: Callable[[T], Column] = F.lit) -> Column:
+    """An expression chosen by a trait of the field that the record's table has at ``position``.
 
-
-def record_key() -> Column:
-    return F.get("values", 0)
+    It is null for tables that have no such field, or whose field lacks the trait.
+    """
+    tables_with = defaultdict(list)
+    for table, fields in TABLES.items():
+        if position < len(fields) and (found := trait(fields[position])):
+            tables_with[found].append(table)
+    chosen = None
+    for found, tables in tables_with.items():
+        is_one_of = F.expr(f"table_name IN ({', '.join(map(repr, tables))})")
+        chosen = F.when(is_one_of, then(found)) if chosen is None else chosen.when(is_one_of, then(found))
+    return F.lit(None) if chosen is None else chosen
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """Read delivered CSV lines as records. The first line of a file is its header, whatever it holds."""
-    texts, kinds = F.col("texts"), declared_fields()["kind"]
-    records = lines.where(F.col("line_no") > 1)
-    records = _add_once(records, "texts", F.transform(split_record(F.col("line_text"), F.col("sep")), unquote))
-    records = _add_once(records, "values", F.zip_with(texts, kinds, canonical_value))
-    fault = F.when(texts.isNull() | ~F.array_size(texts).eqNullSafe(F.array_size(kinds)), MALFORMED).when(
-        F.array_size(F.array_compact("values")) < F.array_size(F.array_compact(texts)), BAD_VALUE
-    )
-    return records.withColumn("fault", fault).drop("texts", "sep")
+    texts = [f"text_{position}" for position in range(len(VALUES))]
+
+    def value(position: int) -> Column:
+        return by_field(position, lambda field: field.kind, lambda kind: canonical_value(F.col(texts[position]), kind))
+
+    records = add_once(lines.where("line_no > 1"), fields=split_record(F.col("line_text"), F.col("sep")))
+    records = records.withColumns({text: unquote(F.get("fields", n)) for n, text in enumerate(texts)})
+    records = add_once(records, **{name: value(position) for position, name in enumerate(VALUES)})
+
+    width = " ".join(f"WHEN '{table}' THEN {len(fields)}" for table, fields in TABLES.items())
+    unfit = " OR ".join(f"{name} IS NULL AND {text} IS NOT NULL" for name, text in zip(VALUES, texts))
+    fault = F.when(F.expr(f"(array_size(fields) = CASE table_name {width} END) IS NOT TRUE"), MALFORMED)
+    return records.withColumn("fault", fault.when(F.expr(unfit), BAD_VALUE)).drop("sep", "fields", *texts)
 
 
 def readable_records(lines: DataFrame) -> DataFrame:
@@ -49,34 +62,25 @@ def readable_records(lines: DataFrame) -> DataFrame:
 def rows_as_records(rows: DataFrame, table: str, origin: str) -> DataFrame:
     """Typed rows of a table as records, in the order of the frame. ``origin`` serves as their file name."""
     fields = fields_of(table)
-    typed = [F.col(field.name).cast(field.spark_type) for field in fields]
+    typed = [F.col(field.name).try_cast(field.spark_type) for field in fields]
     unfit = F.lit(False)
-    for value in (value for value, field in zip(typed, fields) if field.kind == "time"):
-        unfit |= ~value.between(0, DAY - 1)
+    for value, field in zip(typed, fields):
+        unfit |= F.col(field.name).isNotNull() & value.isNull()
+        if field.kind == "time":
+            unfit |= ~value.between(0, DAY - 1)
+    typed += [F.lit(None)] * (len(VALUES) - len(fields))
     return rows.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.lit(origin).alias("file_name"),
         F.lit(table).alias("table_name"),
         F.lit(0).alias("line_no"),
         F.to_json(F.struct(*(field.name for field in fields))).alias("line_text"),
-        F.array(*(value.cast("string") for value in typed)).alias("values"),
+        *(value.cast("string").alias(name) for name, value in zip(VALUES, typed)),
         F.when(unfit, BAD_VALUE).alias("fault"),
     )
 
 
 def records_as_rows(records: DataFrame, table: str) -> DataFrame:
     """The records of one table as rows with its declared columns and types."""
-    columns = [F.col("values")[n].cast(field.spark_type).alias(field.name) for n, field in enumerate(fields_of(table))]
+    columns = [F.col(name).cast(field.spark_type).alias(field.name) for name, field in zip(VALUES, fields_of(table))]
     return records.where(F.col("table_name") == table).select(*columns)
-
-
-def cells(records: DataFrame) -> DataFrame:
-    """One row per record and column, with the ``value`` and the declared ``field``."""
-    return records.select("*", F.posexplode("values").alias("position", "value")).withColumn(
-        "field", F.get(declared_fields(), "position")
-    )
-
-
-def _add_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, which keeps later filters from evaluating it over again."""
-    return rows.withColumn(name, F.explode(F.array(value)))

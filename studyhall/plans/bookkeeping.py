@@ -22,10 +22,10 @@ def book_review_events(store: Store, events: DataFrame, source: str, batch: int
     """Add the points of a batch of review events to the ledger, once however often it is retried."""
     if store.has_applied(source, batch):
         return
-    events = materialize(with_checked_peer(events, store["checks"], "left"))
+    paired = materialize(with_checked_peer(events, store["checks"], "left"))
     is_known = F.col("checked_peer").isNotNull()
     changes = {
-        LEDGER: Upsert(ledger_changes(store[LEDGER], events.where(is_known)), ["id"]),
-        UNBOOKED_EVENTS: Append(events.where(~is_known).drop("checked_peer")),
+        LEDGER: Upsert(ledger_changes(store[LEDGER], paired.where(is_known)), ["id"]),
+        UNBOOKED_EVENTS: Append(paired.where(~is_known).select(*events.columns)),
     }
     store.commit(changes, source, batch)

@@ -99,8 +99,7 @@ def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find delivered keys that repeat within the delivery or clash with stored rows."""
     tables = open_tables(spark, data_dir)
-    records = readable_records(tables["csv_lines"]).select("line_id", "table_name", "values")
-    return integrity.duplicate_keys(materialize(records), tables)
+    return integrity.duplicate_keys(readable_records(tables["csv_lines"]), tables)
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:

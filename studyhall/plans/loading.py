@@ -10,8 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from studyhall.lineage import materialize
-from studyhall.operators.admission import refused_files, refused_records
+from studyhall.operators.admission import Delivery, refused_files, refused_records
+from studyhall.operators.integrity import with_own_fault
 from studyhall.operators.joins import lookup
 from studyhall.operators.records import parse_records, records_as_rows, rows_as_records
 from studyhall.plans.bookkeeping import rebuild_ledger
@@ -90,8 +90,8 @@ def sound_record_changes(
     store: Store, records: DataFrame, delivery: str
 ) -> Iterator[tuple[dict[str, Change], DataFrame]]:
     """Yield the changes that ``import_sound_records`` makes, and the outcomes, to commit within the block."""
-    with _staged(records.withColumn("delivery", F.lit(delivery))) as (records, targets):
-        refusals = refused_records(records, store, targets)
+    with _staged(records.withColumn("delivery", F.lit(delivery))) as staged:
+        records, refusals = staged.records, refused_records(staged, store)
         sound = records.join(refusals, "line_id", "left_anti")
         outcomes = records.join(refusals, "line_id", "left").select(
             "delivery", "line_id", "file_name", "table_name", F.coalesce("reason", F.lit(LOADED)).alias("outcome")
@@ -99,17 +99,17 @@ def sound_record_changes(
         quarantine = records.join(refusals, "line_id").select(
             "delivery", "table_name", "file_name", "line_no", "line_text", "reason"
         )
-        changes = {table: Append(records_as_rows(sound, table)) for table in targets}
+        changes = {table: Append(records_as_rows(sound, table)) for table in staged.tables}
         yield changes | {RECORD_LOG: Append(outcomes), REFUSED_RECORDS: Append(quarantine)}, outcomes
 
 
 def _import_files(store: Store, files: DataFrame, records: DataFrame, delivery: str, strict: bool) -> DataFrame:
     if not store.has_applied(delivery):
-        with _staged(records) as (records, targets):
-            refusals = materialize(refused_files(records, store, targets))
+        with _staged(records) as staged:
+            refusals = refused_files(staged, store)
             if strict:
                 _raise_for(refusals)
-            sound = lookup(records, refusals, ["file_name"], "left_anti")
+            sound = lookup(staged.records, refusals, ["file_name"], "left_anti")
             log = files.join(refusals, "file_name", "left").select(
                 F.lit(delivery).alias("delivery"),
                 *files.columns,
@@ -117,23 +117,24 @@ def _import_files(store: Store, files: DataFrame, records: DataFrame, delivery:
                 "first_bad_line",
                 "reason",
             )
-            changes = {table: Append(records_as_rows(sound, table)) for table in targets}
+            changes = {table: Append(records_as_rows(sound, table)) for table in staged.tables}
             store.commit(changes | {FILE_LOG: Append(log)}, delivery)
     return _log_of(store, FILE_LOG, delivery)
 
 
 @contextmanager
-def _staged(records: DataFrame) -> Iterator[tuple[DataFrame, list[str]]]:
-    """Parse once into scratch Parquet, split by table so that each later step reads only what it needs.
-
-    Yields the records and the tables that they are meant for.
-    """
-    spark, seen = records.sparkSession, Observation()
-    table = F.col("table_name")
+def _staged(records: DataFrame) -> Iterator[Delivery]:
+    """Parse once into scratch Parquet, split by table so that each later step reads only what it needs."""
+    spark, seen, table = records.sparkSession, Observation(), F.col("table_name")
+    observed = with_own_fault(records).observe(
+        seen,
+        F.collect_set(F.when(table.isin(*TABLES), table)).alias("tables"),
+        F.count("*").alias("size"),
+        F.count("fault").alias("faulty"),
+    )
     with folders.scratch_folder(spark) as scratch:
-        observed = records.observe(seen, F.collect_set(F.when(table.isin(*TABLES), table)).alias("tables"))
         observed.write.partitionBy("table_name").parquet(f"{scratch}/records")
-        yield spark.read.schema(records.schema).parquet(f"{scratch}/records"), sorted(seen.get["tables"])
+        yield Delivery(spark.read.schema(records.schema).parquet(f"{scratch}/records"), **seen.get)
 
 
 def _raise_for(refusals: DataFrame) -> None:

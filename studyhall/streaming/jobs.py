@@ -2,11 +2,11 @@
 
 The other tables there are the opening state of the store at ``store_dir``. A job works off the files that
 have arrived and returns the resulting table; run again with the same store, it takes up only new files.
-With an ``interval`` such as ``"1 minute"`` it keeps running instead. ``files_per_batch`` bounds a batch.
+``files_per_batch`` bounds a micro-batch. To keep a stream running, start it with a ``StoreSink`` that has an
+interval.
 """
 
 from collections.abc import Callable
-from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,73 +21,85 @@ from studyhall.streaming import ingestion, live_tables
 from studyhall.streaming.runner import StoreSink, read_arrivals
 
 
-class StreamOptions(TypedDict, total=False):
-    store_dir: str
-    interval: str
-    files_per_batch: int
-
-
-def ledger_stream(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
+def ledger_stream(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep the points ledger current as review events arrive."""
-    store = _follow(spark, data_dir, "p2p", ingestion.keep_ledger, options)
+    store = _follow(spark, data_dir, "p2p", ingestion.keep_ledger, store_dir, files_per_batch)
     return store[LEDGER]
 
 
-def xp_validate_stream(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
+def xp_validate_stream(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Apply the award rule to XP rows as they arrive, setting refusals aside."""
-    store = _follow(spark, data_dir, "xp", ingestion.screen_awards, options)
+    store = _follow(spark, data_dir, "xp", ingestion.screen_awards, store_dir, files_per_batch)
     accepted = store[ingestion.ACCEPTED_AWARDS].withColumn("outcome", F.lit(ACCEPTED))
     return accepted.unionByName(store[ingestion.REFUSED_AWARDS].withColumnRenamed("reason", "outcome"))
 
 
-def review_calls_stream(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
+def review_calls_stream(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Apply review calls as they arrive, and list the events that they recorded."""
 
     def start(calls: DataFrame, sink: StoreSink) -> StreamingQuery:
         return ingestion.apply_call_stream(calls.where(F.col("kind") == REVIEW), sink)
 
-    store = _follow(spark, data_dir, "write_calls", start, options)
+    store = _follow(spark, data_dir, "write_calls", start, store_dir, files_per_batch)
     return recorded_reviews(store, store[CALL_LOG])
 
 
-def csv_import_stream(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
+def csv_import_stream(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Load delivered badge files as they arrive, surviving bad records and files sent twice."""
 
     def start(lines: DataFrame, sink: StoreSink) -> StreamingQuery:
         return ingestion.import_line_stream(lines, "time_tracking", sink)
 
-    store = _follow(spark, data_dir, "csv_lines", start, options)
+    store = _follow(spark, data_dir, "csv_lines", start, store_dir, files_per_batch)
     return store[ingestion.FILE_COUNTS]
 
 
-def top_task_per_day_stream(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
+def top_task_per_day_stream(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep each day's most attempted tasks current, correcting past days when late checks come."""
-    store = _follow(spark, data_dir, "checks", live_tables.keep_top_tasks, options)
+    store = _follow(spark, data_dir, "checks", live_tables.keep_top_tasks, store_dir, files_per_batch)
     return store[live_tables.DAILY_TOP_TASKS]
 
 
-def xp_totals_stream(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
+def xp_totals_stream(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep every peer's XP total and the current leader up to date as awards arrive."""
-    store = _follow(spark, data_dir, "xp", live_tables.keep_xp_totals, options)
+    store = _follow(spark, data_dir, "xp", live_tables.keep_xp_totals, store_dir, files_per_batch)
     leader = store[live_tables.XP_LEADER].select("peer").scalar()
     return store[live_tables.XP_TOTALS].withColumn("is_leader", F.col("peer") == leader)
 
 
-def review_pairing_stream(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
+def review_pairing_stream(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Match each review's Start with its verdict as they arrive, and show which are still open."""
-    store = _follow(spark, data_dir, "p2p", live_tables.keep_review_status, options)
+    store = _follow(spark, data_dir, "p2p", live_tables.keep_review_status, store_dir, files_per_batch)
     return store[live_tables.REVIEW_STATUS]
 
 
-def campus_presence_stream(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
+def campus_presence_stream(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep a live list of who is on campus, unharmed by swipes that arrive late."""
-    store = _follow(spark, data_dir, "time_tracking", live_tables.keep_presence, options)
+    store = _follow(spark, data_dir, "time_tracking", live_tables.keep_presence, store_dir, files_per_batch)
     return store[live_tables.PRESENCE]
 
 
-def badge_traffic_stream(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
+def badge_traffic_stream(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Count entries and exits per hour as swipes arrive, ignoring doubled ones."""
-    store = _follow(spark, data_dir, "time_tracking", live_tables.keep_hourly_traffic, options)
+    store = _follow(spark, data_dir, "time_tracking", live_tables.keep_hourly_traffic, store_dir, files_per_batch)
     return store[live_tables.HOURLY_TRAFFIC]
 
 
@@ -96,9 +108,10 @@ def _follow(
     data_dir: str,
     table: str,
     start: Callable[[DataFrame, StoreSink], StreamingQuery],
-    options: StreamOptions,
+    store_dir: str | None,
+    files_per_batch: int | None,
 ) -> Store:
-    store = open_store(spark, data_dir, options.get("store_dir"))
-    arrivals = read_arrivals(spark, ParquetFolder(spark, data_dir).path(table), table, options.get("files_per_batch"))
-    start(arrivals, StoreSink(store, options.get("interval"))).awaitTermination()
+    store = open_store(spark, data_dir, store_dir)
+    arrivals = read_arrivals(spark, ParquetFolder(spark, data_dir).path(table), table, files_per_batch)
+    start(arrivals, StoreSink(store)).awaitTermination()
     return store
