@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from studyhall.session import unless_set
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
@@ -26,24 +28,20 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from a reliable checkpoint of them."""
-    return materialize_and_measure(rows)[0]
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint ``rows`` and evaluate global aggregates over them in the same pass.
+    """Checkpoint ``rows`` and evaluate global aggregates over them in the same pass. Meant for loops.
 
-    The rows go through the cache because a checkpoint inherits its source's size estimate. Taken from
-    the cache that is the measured size, so later joins broadcast the result only if it really is small.
+    A checkpoint inherits its source's size estimate, and estimates multiply in every join, so in a loop
+    they soon have millions of digits. Going through the cache replaces the estimate by the measured size.
     """
-    shared_folder(rows.sparkSession)
-    cached_by_caller = rows.storageLevel.useMemory or rows.storageLevel.useDisk
-    cached = rows if cached_by_caller else rows.persist()
+    named, observation = [measure.alias(name) for name, measure in measures.items()], Observation()
+    with unless_set(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
-        if not measures:
-            return cached.checkpoint(), {}
-        observation = Observation()
-        named = [measure.alias(name) for name, measure in measures.items()]
-        return cached.observe(observation, *named).checkpoint(), observation.get
+        return materialize(rows.observe(observation, *named)), observation.get
     finally:
-        if not cached_by_caller:
-            cached.unpersist()
+        rows.unpersist()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from studyhall.functions.events import is_verdict
 from studyhall.lineage import materialize
-from studyhall.operators.check_facts import by_check_id
+from studyhall.operators.check_facts import sittings
 from studyhall.operators.communities import modularity_communities
 from studyhall.operators.joins import stack
 from studyhall.operators.ordering import number_rows, running
@@ -22,11 +22,10 @@ GROUPING_STEPS = 2
 def meetings(checks: DataFrame, p2p: DataFrame) -> DataFrame:
     """Each ``peer`` and other ``reviewer`` who gave them a verdict, with the number of verdicts as ``weight``."""
     return (
-        p2p.where(is_verdict())
-        .join(by_check_id(checks), "check_id")
+        sittings(p2p.where(is_verdict()), checks)
         .where(F.col("peer") != F.col("checking_peer"))
         .groupBy("peer", F.col("checking_peer").alias("reviewer"))
-        .agg(F.count("*").alias("weight"))
+        .agg(F.sum("verdicts").alias("weight"))
     )
 
 

@@ -17,12 +17,15 @@ from studyhall.operators import integrity
 from studyhall.operators.integrity import BAD_STATE, DUPLICATE_KEY, MISSING_PARENT, MISSING_VALUE
 from studyhall.operators.joins import lookup, narrow, stack
 from studyhall.operators.records import BAD_VALUE, KEY, MALFORMED, VALUES
+from studyhall.schema import TABLES
 from studyhall.sources.tables import Tables
 
 # Reasons for refusal. Of several that apply to a record, the first is reported.
 REASONS = [MALFORMED, BAD_VALUE, MISSING_VALUE, BAD_STATE, DUPLICATE_KEY, MISSING_PARENT]
 
 _KEY = ["table_name", "key"]
+_MOST_USES = 1 + len(integrity.FOREIGN_KEY_POSITIONS)
+_SELF_REFERRING = [table for table in TABLES if table in integrity.parent_tables([table])]
 
 
 @dataclass(frozen=True)
@@ -83,43 +86,52 @@ def _own_faults(delivery: Delivery, unit: str) -> DataFrame:
 
 
 def _disputed_uses(delivery: Delivery, counts: Column, unit: str, stored: Tables) -> DataFrame | None:
-    """The uses of keys that could get a unit refused or that such a use depends on; None if all is clean.
+    """The uses of keys that could get a unit refused or that such a use depends on.
 
-    Through each record that ``counts``, a unit either ``holds`` a key or needs it as a parent. ``flaw`` is
-    what the unit is refused for if that fails.
+    Only records for which ``counts`` is true use keys. The result is None if the whole delivery is clean.
     """
     if not delivery.tables:
         return None
-    roles = [("table_name", KEY, F.lit(True), _flaw(F.lit(DUPLICATE_KEY)))] + [
-        (integrity.parent_at(position), VALUES[position], F.lit(False), _flaw(F.lit(MISSING_PARENT)))
-        for position in integrity.FOREIGN_KEY_POSITIONS
-    ]
-    each_role = F.stack(F.lit(len(roles)), *(part for role in roles for part in role))
-    uses = (
-        delivery.records.where(counts)
-        .select(F.col(unit).alias("unit"), "line_id", "table_name", each_role.alias("used", "key", "holds", "flaw"))
-        .selectExpr("unit", "line_id", "used AS table_name", "key", "holds", "used = table_name AS in_own_table", "flaw")
-        .dropna(subset=_KEY)
-    )
-
+    records = delivery.records.where(counts)
+    uses = _uses(records, unit)
     taken = integrity.stored_keys(stored, sorted({*delivery.tables, *integrity.parent_tables(delivery.tables)}))
     disputed, measured = materialize_and_measure(
-        stack([uses, narrow(taken, uses.select(*_KEY), delivery.size * len(roles))])
+        stack([uses, narrow(taken, uses.select(*_KEY), delivery.size * _MOST_USES)])
         .groupBy(*_KEY)
         .agg(
             F.count_if("holds").alias("holders"),
             F.expr("bool_or(NOT holds) AS needed"),
-            F.expr("bool_or(NOT holds AND in_own_table) AS needed_by_own_table"),
             F.expr("bool_or(holds IS NULL) AS in_store"),
         )
         .where("if(in_store, holders > 0, holders > 1 OR needed)"),
-        doubtful=F.expr("count_if(in_store OR holders != 1 OR needed_by_own_table)"),
+        conflicts=F.expr("count_if(in_store OR holders != 1)"),
     )
-    if not measured["doubtful"] and not delivery.faulty:
+    if not delivery.faulty and not measured["conflicts"] and not _has_late_parents(records, unit):
         return None
     return materialize(lookup(uses, disputed.select(*_KEY, "in_store"), _KEY, "inner").where("holds OR NOT in_store"))
 
 
+def _uses(records: DataFrame, unit: str) -> DataFrame:
+    """The keys that each unit ``holds`` or needs as parents, with the ``flaw`` that it has if that fails."""
+    roles = ["table_name", KEY, F.lit(True), _flaw(F.lit(DUPLICATE_KEY))]
+    for position in integrity.FOREIGN_KEY_POSITIONS:
+        roles += [integrity.parent_at(position), VALUES[position], F.lit(False), _flaw(F.lit(MISSING_PARENT))]
+    return (
+        records.select("*", F.stack(F.lit(_MOST_USES), *roles).alias("used", "key", "holds", "flaw"))
+        .withColumn("in_own_table", F.col("used") == F.col("table_name"))
+        .selectExpr(f"{unit} AS unit", "line_id", "used AS table_name", "key", "holds", "in_own_table", "flaw")
+        .dropna(subset=_KEY)
+    )
+
+
+def _has_late_parents(records: DataFrame, unit: str) -> bool:
+    """Whether a unit needs a key of its own table that only a later unit brings, or a record needs its own."""
+    brought, needed = F.min(F.expr("if(holds, unit, NULL)")), F.min(F.expr("if(holds, NULL, unit)"))
+    late = brought >= needed if unit == "line_id" else brought > needed
+    uses = _uses(records.where(F.col("table_name").isin(_SELF_REFERRING)), unit).where("in_own_table")
+    return not uses.groupBy(*_KEY).agg(late.alias("late")).where("late").isEmpty()
+
+
 def _settle(faults: DataFrame, uses: DataFrame) -> DataFrame:
     """``unit`` and lowest ``flaw`` of all refused units, given certain ``faults`` and the disputed ``uses``."""
     certain = materialize(stack([faults, uses.where("in_store")]).groupBy("unit").agg(F.min("flaw").alias("flaw")))

@@ -7,7 +7,7 @@ from studyhall.functions.events import is_failure, is_start, is_verdict
 from studyhall.lineage import materialize
 from studyhall.operators.calls import ACCEPTED, REVIEW, is_accepted, new_checks
 from studyhall.operators.check_facts import check_facts
-from studyhall.operators.joins import lookup, matching, stack
+from studyhall.operators.joins import lookup, narrow, stack
 
 
 def judge_awards(
@@ -44,7 +44,7 @@ def settle_awards(
 
     sound = judged.where(F.col("fault").isNull()).select("xp_id", "seq")
     winners = (
-        stack([sound, matching(xp.select(F.col("id").alias("xp_id")), sound.select("xp_id"))])
+        stack([sound, narrow(xp.select(F.col("id").alias("xp_id")), sound.select("xp_id"))])
         .groupBy(F.col("xp_id").alias("row_id"))
         .agg(F.min("seq").alias("seq"), F.bool_or(F.col("seq").isNull()).alias("stored"))
         .where("NOT stored")
@@ -72,11 +72,11 @@ def _with_standing(
     awards: DataFrame, checks: DataFrame, tasks: DataFrame, p2p: DataFrame, verter: DataFrame
 ) -> DataFrame:
     """Add what the rule needs to know. Only the history of the awarded checks is aggregated."""
-    wanted = awards.select("check_id")
+    wanted, count = awards.select("check_id"), awards.count()
     facts = check_facts(
-        matching(checks, wanted.toDF("id")),
-        matching(p2p.where(is_verdict()), wanted),
-        matching(verter.where(is_failure()), wanted),
+        narrow(checks, wanted.toDF("id"), count),
+        narrow(p2p.where(is_verdict()), wanted, count),
+        narrow(verter.where(is_failure()), wanted, count),
     )
     standing = facts.join(tasks, F.col("task") == F.col("title"), "left").select(
         "check_id", "max_xp", (F.col("successes") + F.col("failures")).alias("verdicts"), "failures", "auto_failures"

@@ -11,7 +11,7 @@ from studyhall.functions.clock import parse_time
 from studyhall.functions.events import is_start, is_success
 from studyhall.lineage import materialize
 from studyhall.operators.check_facts import by_check_id
-from studyhall.operators.joins import lookup, matching, stack
+from studyhall.operators.joins import lookup, narrow, stack
 from studyhall.operators.ordering import highest_id, number_rows, running
 from studyhall.schema import CHECK_STATES
 
@@ -41,7 +41,7 @@ def settle_reviews(
 
     valid = calls.where("valid")
     openings = (
-        stack([matching(checks, valid.select(*_WORK)), valid.where(is_start()).select(*_WORK, "seq")])
+        stack([narrow(checks, valid.select(*_WORK)), valid.where(is_start()).select(*_WORK, "seq")])
         .groupBy(*_WORK)
         .agg(F.max("id").alias("stored_check"), F.min("seq").alias("first_start"))
     )
@@ -69,8 +69,12 @@ def settle_autochecks(
     find ``no_passed_review``, as does any call for an unknown peer or task.
     """
     calls = calls.drop("check_id").withColumn("valid", _is_well_formed())
-    attempts = by_check_id(matching(checks, calls.where("valid").select(*_WORK)))
-    passed = p2p.where(is_success()).join(attempts, "check_id").groupBy(*_WORK).agg(F.max("check_id").alias("check_id"))
+    passed = (
+        by_check_id(narrow(checks, calls.select(*_WORK)))
+        .join(p2p.where(is_success()).select("check_id").distinct(), "check_id", "left_semi")
+        .groupBy(*_WORK)
+        .agg(F.max("check_id").alias("check_id"))
+    )
     calls = lookup(calls, passed, _WORK)
 
     if reviews is not None:

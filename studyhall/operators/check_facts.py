@@ -58,6 +58,21 @@ def is_passed() -> Column:
     return (F.col("successes") > 0) & ~any_failure()
 
 
+def tally_reviews(p2p: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: the numbers of starts and verdicts, and the ids first_event and first_start."""
+    return p2p.groupBy(*keys).agg(
+        F.count_if(is_start()).alias("starts"),
+        F.count_if(is_verdict()).alias("verdicts"),
+        F.min("id").alias("first_event"),
+        F.min(F.when(is_start(), F.col("id"))).alias("first_start"),
+    )
+
+
+def sittings(p2p: DataFrame, checks: DataFrame, how: str = "inner") -> DataFrame:
+    """One row per check and ``checking_peer`` with events on it: their tally, and the check's columns."""
+    return tally_reviews(p2p, ["check_id", "checking_peer"]).join(by_check_id(checks), "check_id", how)
+
+
 def paired_reviews(p2p: DataFrame) -> DataFrame:
     """Each check's first Start and first verdict, by id. Works on a stream of events as well.
 

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studyhall.session import shuffle_partitions
+
 MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -43,11 +45,12 @@ def narrow(rows: DataFrame, wanted: DataFrame, count: int | None = None) -> Data
 def for_every(rows: DataFrame, choices: DataFrame) -> DataFrame:
     """Repeat each row for every one of a short list of choices, for reports that have that shape.
 
-    Each choice gets a slot and each row one copy per slot, so the work stays spread over the partitions
-    of ``rows`` and nothing relies on ``choices`` fitting into memory.
+    Each choice gets a slot and each row one copy per slot, so nothing relies on ``choices`` fitting into
+    memory. The rows are spread out by their first column beforehand, as few of them can make many.
     """
     slots = max(choices.count(), 1)
-    copies = rows.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), rows.columns[0])
+    copies = spread.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
     return copies.join(choices.withColumn("_slot", F.pmod(F.hash(*choices.columns), slots)), "_slot").drop("_slot")
 
 

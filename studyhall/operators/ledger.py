@@ -1,62 +1,61 @@
-"""The ledger of review points: what each reviewing peer has earned from each checked peer.
+"""The ledger of review points: what each checking peer has earned from each checked peer.
 
 There are two ways to count. Rebuilding from history counts verdicts. Keeping the ledger current counts
 starts, and opens a pair with one point whatever its first event is. They differ for unfinished reviews.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyhall.functions.events import is_start, is_verdict
+from studyhall.functions.events import is_verdict
 from studyhall.lineage import materialize
-from studyhall.operators.check_facts import by_check_id
-from studyhall.operators.joins import lookup, matching
+from studyhall.operators.check_facts import sittings
+from studyhall.operators.joins import lookup, narrow
 from studyhall.operators.ordering import highest_id, number_rows
 
 PAIR = ["checking_peer", "checked_peer"]
 
 
-def with_checked_peer(p2p: DataFrame, checks: DataFrame, how: str = "inner") -> DataFrame:
-    """Review events with the ``checked_peer`` of their check."""
-    return p2p.join(by_check_id(checks).select("check_id", F.col("peer").alias("checked_peer")), "check_id", how)
+def pair_totals(tallies: DataFrame) -> DataFrame:
+    """Add up ``sittings`` per checking and checked peer."""
+    return tallies.groupBy("checking_peer", F.col("peer").alias("checked_peer")).agg(
+        *(F.sum(count).alias(count) for count in ("starts", "verdicts")),
+        *(F.min(first).alias(first) for first in ("first_event", "first_start")),
+    )
 
 
 def backfill_ledger(p2p: DataFrame, checks: DataFrame) -> DataFrame:
     """A whole ledger with one point per verdict, its rows numbered from 1 in the order of the pairs."""
-    points = with_checked_peer(p2p.where(is_verdict()), checks).groupBy(*PAIR).agg(F.count("*").alias("points_amount"))
-    return number_rows(materialize(points), PAIR, "id").select("id", *PAIR, "points_amount")
+    pairs = pair_totals(sittings(p2p.where(is_verdict()), checks))
+    points = materialize(pairs.select(*PAIR, F.col("verdicts").alias("points_amount")))
+    return number_rows(points, PAIR, "id").select("id", *points.columns)
 
 
-def ledger_changes(ledger: DataFrame, events: DataFrame) -> DataFrame:
-    """The ledger rows that review events, each with its ``checked_peer``, change or add.
+def ledger_changes(ledger: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ledger rows that a batch of review events changes or adds, from its materialized tallies per pair.
 
     Every row of a known pair gains the pair's starts. New pairs get ids in the order of their first event.
     """
-    pairs = materialize(_pair_totals(events))
-    known = materialize(matching(ledger, pairs.select(*PAIR)))
+    known = narrow(ledger, pairs.select(*PAIR))
     raised = lookup(known, pairs.where(F.col("starts") > 0), PAIR, "inner").select(
         "id", *PAIR, (F.col("points_amount") + F.col("starts")).alias("points_amount")
     )
-    opened = materialize(pairs.join(known.select(*PAIR).distinct(), PAIR, "left_anti"))
-    added = number_rows(opened, ["first_event"], "id", after=highest_id(ledger))
-    return raised.unionByName(added.select("id", *PAIR, F.col("running_points").alias("points_amount")))
+    opened = pairs.join(known.select(*PAIR).distinct(), PAIR, "left_anti").select(
+        *PAIR, _running_points().alias("points_amount"), "first_event"
+    )
+    added = number_rows(materialize(opened), ["first_event"], "id", after=highest_id(ledger))
+    return raised.unionByName(added.drop("first_event"))
 
 
 def reconcile_ledgers(p2p: DataFrame, checks: DataFrame) -> DataFrame:
     """The pairs on which the two ways of counting disagree when both start from an empty ledger."""
     return (
-        _pair_totals(with_checked_peer(p2p, checks))
-        .select(*PAIR, "backfill_points", "running_points")
+        pair_totals(sittings(p2p, checks))
+        .select(*PAIR, F.col("verdicts").alias("backfill_points"), _running_points().alias("running_points"))
         .withColumn("difference", F.col("running_points") - F.col("backfill_points"))
         .where(F.col("difference") != 0)
     )
 
 
-def _pair_totals(events: DataFrame) -> DataFrame:
-    starts = F.count_if(is_start())
-    return events.groupBy(*PAIR).agg(
-        F.min("id").alias("first_event"),
-        starts.alias("starts"),
-        F.count_if(is_verdict()).alias("backfill_points"),
-        (starts + F.min_by(~is_start(), "id").cast("int")).alias("running_points"),
-    )
+def _running_points() -> Column:
+    return F.col("starts") + F.when(F.col("first_event") == F.col("first_start"), 0).otherwise(1)

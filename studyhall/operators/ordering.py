@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType
 
 from studyhall.functions.constants import constant
 from studyhall.operators.joins import add_once
+from studyhall.session import shuffle_partitions
 
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 32_768
@@ -120,7 +121,7 @@ class Slices:
 
 def _sample_cuts(positions: DataFrame) -> list:
     total = positions.count()
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(positions.sparkSession)
     slices = min(partitions * SLICES_PER_PARTITION, MAX_SLICES, total // MIN_SLICE_ROWS)
     if slices < 2:
         return []

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyhall.lineage import materialize
-from studyhall.operators.ledger import backfill_ledger, ledger_changes, with_checked_peer
+from studyhall.operators.check_facts import by_check_id, sittings
+from studyhall.operators.joins import lookup
+from studyhall.operators.ledger import backfill_ledger, ledger_changes, pair_totals
 from studyhall.schema import LEDGER
 from studyhall.sources.store import Append, Replace, Store, Upsert
 
@@ -22,10 +24,9 @@ def book_review_events(store: Store, events: DataFrame, source: str, batch: int
     """Add the points of a batch of review events to the ledger, once however often it is retried."""
     if store.has_applied(source, batch):
         return
-    paired = materialize(with_checked_peer(events, store["checks"], "left"))
-    is_known = F.col("checked_peer").isNotNull()
-    changes = {
-        LEDGER: Upsert(ledger_changes(store[LEDGER], paired.where(is_known)), ["id"]),
-        UNBOOKED_EVENTS: Append(paired.where(~is_known).select(*events.columns)),
-    }
+    checks = store["checks"]
+    pairs = materialize(pair_totals(sittings(events, checks, "left")))
+    changes = {LEDGER: Upsert(ledger_changes(store[LEDGER], pairs.dropna(subset="checked_peer")), ["id"])}
+    if not pairs.where(F.col("checked_peer").isNull()).isEmpty():
+        changes[UNBOOKED_EVENTS] = Append(lookup(events, by_check_id(checks), ["check_id"], "left_anti"))
     store.commit(changes, source, batch)

@@ -105,7 +105,7 @@ def sound_record_changes(
 
 def _import_files(store: Store, files: DataFrame, records: DataFrame, delivery: str, strict: bool) -> DataFrame:
     if not store.has_applied(delivery):
-        with _staged(records) as staged:
+        with _staged(records.drop("line_text")) as staged:
             refusals = refused_files(staged, store)
             if strict:
                 _raise_for(refusals)

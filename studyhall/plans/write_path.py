@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyhall.lineage import materialize_and_measure
+from studyhall.lineage import materialize, materialize_and_measure
 from studyhall.operators.awards import new_awards, settle_awards
 from studyhall.operators.calls import (
     AUTOCHECK,
@@ -16,9 +16,9 @@ from studyhall.operators.calls import (
     settle_autochecks,
     settle_reviews,
 )
-from studyhall.operators.check_facts import by_check_id
+from studyhall.operators.check_facts import by_check_id, tally_reviews
 from studyhall.operators.joins import matching, stack
-from studyhall.operators.ledger import ledger_changes
+from studyhall.operators.ledger import PAIR, ledger_changes
 from studyhall.schema import LEDGER
 from studyhall.sources.store import Append, Change, Store, Upsert
 
@@ -35,11 +35,12 @@ def apply_calls(store: Store, calls: DataFrame) -> None:
     applied, is skipped, so a batch can be sent again and a log can be cut into batches anywhere.
     """
     arguments = calls.columns
-    calls = calls.dropDuplicates(["seq"])
     if CALL_LOG in store:
-        calls = calls.join(outcomes_of(store, calls), "seq", "left_anti")
+        # Calls arrive nearly in order, so the range lets Parquet statistics skip most of the log.
+        applied = store[CALL_LOG].where(F.col("seq").between(*calls.agg(F.min("seq"), F.max("seq")).first()))
+        calls = calls.join(applied, "seq", "left_anti")
     calls, counts = materialize_and_measure(
-        calls, all=F.count("*"), **{kind: F.count_if(F.col("kind") == kind) for kind in KINDS}
+        calls.dropDuplicates(["seq"]), all=F.count("*"), **{kind: F.count_if(F.col("kind") == kind) for kind in KINDS}
     )
     if not counts["all"] and CALL_LOG in store:
         return
@@ -93,7 +94,7 @@ def _table_changes(store: Store, settled: dict[str, DataFrame]) -> dict[str, Cha
         events = new_events(settled[REVIEW])
         changes["checks"] = Append(new_checks(settled[REVIEW]))
         changes["p2p"] = Append(events)
-        changes[LEDGER] = Upsert(ledger_changes(store[LEDGER], events), ["id"])
+        changes[LEDGER] = Upsert(ledger_changes(store[LEDGER], materialize(tally_reviews(events, PAIR))), ["id"])
     if AUTOCHECK in settled:
         changes["verter"] = Append(new_events(settled[AUTOCHECK]))
     if AWARD in settled:

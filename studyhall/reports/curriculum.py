@@ -63,11 +63,12 @@ def unlocked_tasks(peers: DataFrame, tasks: DataFrame, checks: DataFrame, xp: Da
 def remaining_prerequisites(peers: DataFrame, tasks: DataFrame, checks: DataFrame, xp: DataFrame) -> DataFrame:
     """For each peer and final task: the tasks and XP left on the path to it, and which task comes next."""
     steps = materialize(_paths_to_goals(tasks))
-    completed = awarded_checks(checks, xp).select("peer", "task", F.lit(True).alias("completed")).distinct()
-    left = F.col("completed").isNull()
+    # A peer's set is no larger than the curriculum. With it, the paths are walked where the peer's row lies.
+    completed = awarded_checks(checks, xp).select("peer", "task").distinct()
+    standing = _names(peers).join(completed.groupBy("peer").agg(F.collect_set("task").alias("done")), "peer", "left")
+    left = ~F.array_contains("done", F.col("task")).eqNullSafe(True)
     progress = (
-        for_every(_names(peers), steps)
-        .join(completed, ["peer", "task"], "left")
+        for_every(standing, steps)
         .groupBy("peer", "goal")
         .agg(
             F.count_if(left).alias("tasks_left"),

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studyhall.functions.events import is_failure, is_success
+from studyhall.functions.events import is_success
 from studyhall.functions.numbers import reaches_percent, truncated_percent
 from studyhall.lineage import materialize
-from studyhall.operators.check_facts import any_failure, by_check_id, check_facts
-from studyhall.operators.joins import lookup, stack
+from studyhall.operators.check_facts import any_failure, by_check_id, check_facts, event_totals
+from studyhall.operators.joins import stack
 from studyhall.operators.ordering import running
 
 # The share of a task's maximum XP from which an award counts as good.
@@ -36,13 +36,13 @@ def leading_tasks(attempts: DataFrame) -> DataFrame:
 
 def lucky_days(checks: DataFrame, p2p: DataFrame, xp: DataFrame, tasks: DataFrame, minimum: int) -> DataFrame:
     """Days with at least ``minimum`` combinations of a review ``Success`` and a good award on one check."""
-    successes = p2p.where(is_success()).groupBy("check_id").agg(F.count("*").alias("successes"))
-    passed = _with_max_xp(by_check_id(checks).join(successes, "check_id"), tasks)
+    awards = xp.groupBy("check_id", "xp_amount").agg(F.count("*").alias("awards"))
+    passed = by_check_id(checks).join(event_totals(p2p.where(is_success())), "check_id").join(awards, "check_id")
     return (
-        lookup(xp, passed, ["check_id"], "inner")
+        _with_max_xp(passed, tasks)
         .where(_is_good(F.col("xp_amount")))
         .groupBy(F.col("date").alias("day"))
-        .agg(F.sum("successes").alias("amount"))
+        .agg(F.sum(F.col("successes") * F.col("awards")).alias("amount"))
         .where(F.col("amount") >= minimum)
     )
 
@@ -81,9 +81,11 @@ def birthday_outcomes(peers: DataFrame, checks: DataFrame, p2p: DataFrame) -> Da
         F.dayofmonth("date") == F.dayofmonth("birthday"),
     ]
     reviewed = (
-        p2p.join(by_check_id(checks).join(peers, is_birthday, "left_semi"), "check_id")
+        by_check_id(checks)
+        .join(peers, is_birthday, "left_semi")
+        .join(event_totals(p2p), "check_id")
         .groupBy("peer")
-        .agg(F.bool_or(is_success()).alias("passed"), F.bool_or(is_failure()).alias("failed"))
+        .agg((F.max("successes") > 0).alias("passed"), (F.max("failures") > 0).alias("failed"))
     )
     totals = stack([reviewed, peers.select(F.lit(True).alias("enrolled"))]).agg(
         F.count("peer").alias("reviewed"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyhall.functions.events import is_start
-from studyhall.operators.check_facts import by_check_id
+from studyhall.operators.check_facts import sittings
 from studyhall.operators.joins import stack
 
 
@@ -56,19 +56,16 @@ def points_change_from_net(ledger: DataFrame) -> DataFrame:
 
 def points_daily_balance(p2p: DataFrame, checks: DataFrame, ledger: DataFrame) -> DataFrame:
     """Points that each peer earned and paid per day through review starts, and the balance afterwards."""
-    moves = (
-        p2p.where(is_start())
-        .join(by_check_id(checks), "check_id")
-        .select("date", _postings("checking_peer", "peer", F.lit(1)))
-    )
+    starts = sittings(p2p.where(is_start()), checks)
+    moves = starts.select("date", _postings("checking_peer", "peer", F.col("starts")))
     # The opening balance rides along as a row without a date, which sorts first. The window then holds
     # at most one row per calendar day, however busy the peer.
     days = (
         stack([moves, ledger_postings(ledger)])
         .groupBy("peer", "date")
         .agg(
-            F.count_if(F.col("points") > 0).alias("earned"),
-            F.count_if(F.col("points") < 0).alias("paid"),
+            F.sum(F.greatest("points", F.lit(0))).alias("earned"),
+            F.sum(F.greatest(-F.col("points"), F.lit(0))).alias("paid"),
             F.sum("points").alias("change"),
         )
     )

@@ -13,6 +13,7 @@ from studyhall.operators.check_facts import (
     decided_checks,
     is_passed,
     paired_reviews,
+    sittings,
 )
 from studyhall.operators.graphs import directed_triangles, friendships
 from studyhall.operators.joins import lookup
@@ -41,9 +42,7 @@ def review_log_audit(
     facts = check_facts(checks, p2p, verter, xp).join(tasks, F.col("task") == F.col("title"), "left")
 
     staffing = (
-        p2p.select("check_id", "checking_peer")
-        .distinct()
-        .join(by_check_id(checks), "check_id")
+        sittings(p2p, checks)
         .groupBy("check_id")
         .agg(F.count("*").alias("involved"), F.bool_or(F.col("checking_peer") == F.col("peer")).alias("own"))
     )
@@ -110,10 +109,7 @@ def friend_review_bias(p2p: DataFrame, checks: DataFrame, friends: DataFrame) ->
 def review_rings(p2p: DataFrame, checks: DataFrame, minimum: int) -> DataFrame:
     """Circles of three in which each peer passed at least ``minimum`` checks of the next."""
     passes = (
-        p2p.where(is_success())
-        .select("check_id", "checking_peer")
-        .distinct()
-        .join(by_check_id(checks), "check_id")
+        sittings(p2p.where(is_success()), checks)
         .groupBy(F.col("checking_peer").alias("source"), F.col("peer").alias("target"))
         .agg(F.count("*").alias("weight"))
         .where((F.col("weight") >= minimum) & (F.col("source") != F.col("target")))

@@ -76,14 +76,15 @@ def register_table_functions(spark: SparkSession, location: str, views: tuple[st
     """
     tables = open_tables(spark, location)
     for name in views:
-        if isinstance(tables, ParquetFolder):
-            columns = ", ".join(f"CAST({field.name} AS {field.spark_type}) AS {field.name}" for field in fields_of(name))
-            path = tables.path(name).replace("`", "``")
-            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {columns} FROM parquet.`{path}`")
-        else:
-            tables[name].createOrReplaceTempView(name)
+        tables[name].createOrReplaceTempView(name)
     for function in (_POINTS_PAIR_NET, _XP_AWARDS, _PEERS_NO_EXIT):
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {function}")
+    if isinstance(tables, ParquetFolder):
+        # A DataFrame's view keeps its list of files, whereas a view in SQL text is resolved on every use.
+        for name in views:
+            columns = ", ".join(f"{field.spark_type}({field.name}) AS {field.name}" for field in fields_of(name))
+            path = tables.path(name).replace("`", "``")
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {columns} FROM parquet.`{path}`")
 
 
 def run_sql(spark: SparkSession, location: str, statement: str, **parameters) -> DataFrame:

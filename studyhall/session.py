@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit this library. Any other session works as well."""
 
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +16,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let small intermediate results shrink to few partitions before they are checkpointed.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Iterative and streaming jobs checkpoint often; Spark drops the files once they are unreachable.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_settings_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the one given to ``spark-submit`` applies."""
@@ -31,6 +33,24 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of a short block, unless the user has chosen one."""
+    with _settings_lock:
+        chosen = spark.conf.get(name, None) is not None
+        if not chosen:
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            if not chosen:
+                spark.conf.unset(name)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows. Unlike ``createDataFrame([])`` it needs no Python worker."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")

@@ -8,7 +8,7 @@ from studyhall.functions.clock import hour_of
 from studyhall.functions.events import is_entry, is_exit
 from studyhall.lineage import materialize
 from studyhall.operators.check_facts import by_check_id, paired_reviews
-from studyhall.operators.joins import matching, stack
+from studyhall.operators.joins import matching, narrow, stack
 from studyhall.reports.days import attempts_per_day, leading_tasks
 from studyhall.schema import ENTRY, FAILURE, SUCCESS
 from studyhall.sources.store import Append, Change, Replace, Upsert
@@ -92,9 +92,9 @@ def keep_hourly_traffic(swipes: DataFrame, sink: StoreSink) -> StreamingQuery:
     swipe = ["peer", "date", "time", "state"]
 
     def changes(rows: DataFrame) -> dict[str, Change]:
-        first, last = rows.agg(F.min("date"), F.max("date")).first()
+        first, last, count = rows.agg(F.min("date"), F.max("date"), F.count("*")).first()
         seen = sink.stored(DISTINCT_SWIPES, rows).where(F.col("date").between(first, last))
-        fresh = materialize(rows.distinct().join(matching(seen, rows), swipe, "left_anti"))
+        fresh = materialize(rows.distinct().join(narrow(seen, rows, count), swipe, "left_anti"))
         added = fresh.groupBy("date", hour_of(F.col("time")).alias("hour")).agg(
             F.count_if(is_entry()).alias("entries"), F.count_if(is_exit()).alias("exits")
         )

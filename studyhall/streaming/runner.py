@@ -8,12 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from studyhall.lineage import materialize
 from studyhall.schema import schema_of
-from studyhall.session import empty_frame
+from studyhall.session import empty_frame, unless_set
 from studyhall.sources.store import Change, Store
 
 # A table is compacted once micro-batches have spread it over this many folders.
 MAX_PARTS = 32
 
+# State grows with the number of checks or peers, so it is not kept on the executors' heaps.
+_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files arriving at ``path``, oldest first, as a stream with the table's declared schema."""
@@ -38,22 +41,20 @@ class StoreSink:
         """Call ``apply`` with the rows and the number of each micro-batch that is not yet in the store."""
 
         def handle(rows: DataFrame, batch: int) -> None:
-            # The batch is computed even if it is a replay, as that is what advances the stream's state.
-            # The union moves it to the store's session, where adaptive execution is not switched off.
-            rows = materialize(empty_frame(self.store.spark, rows.schema).union(rows))
+            # The union moves the batch to the store's session, where adaptive execution is not switched off.
+            rows = empty_frame(self.store.spark, rows.schema).union(rows)
+            if mode == "update":
+                # Computing the batch is what advances the state, so it must happen once, even in a replay.
+                rows = materialize(rows)
             self.store.refresh()
             if not self.store.has_applied(name, batch):
                 apply(rows, batch)
                 self.store.compact(MAX_PARTS)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", f"{self.store.location}/_checkpoints/{name}")
-            .trigger(**trigger)
-            .foreachBatch(handle)
-            .start()
-        )
+        writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
+        with unless_set(stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ON_DISK_STATE):
+            return writer.start(checkpointLocation=f"{self.store.location}/_checkpoints/{name}")
 
     def maintain(
         self, name: str, stream: DataFrame, changes: Callable[[DataFrame], dict[str, Change]], mode: str = "append"
