@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -32,16 +34,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint ``rows`` and evaluate global aggregates over them in the same pass. Meant for loops.
+def materialize_sized(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, and let Spark know the true size, so that joins broadcast the rows if they are few.
 
-    A checkpoint inherits its source's size estimate, and estimates multiply in every join, so in a loop
-    they soon have millions of digits. Going through the cache replaces the estimate by the measured size.
+    A checkpoint inherits its source's size estimate. Estimates multiply in every join, so they are far too
+    high, and in a loop soon have millions of digits. A cached source has a measured size instead.
     """
+    with _cached(rows):
+        return materialize(rows)
+
+
+def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize_sized``, and evaluate global aggregates over the rows in the same pass."""
     named, observation = [measure.alias(name) for name, measure in measures.items()], Observation()
+    with _cached(rows):
+        return materialize(rows.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[None]:
     with unless_set(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
         rows.persist()
     try:
-        return materialize(rows.observe(observation, *named)), observation.get
+        yield
     finally:
         rows.unpersist()

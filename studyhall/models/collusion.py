@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyhall.functions.events import is_failure
-from studyhall.lineage import materialize
+from studyhall.lineage import materialize, materialize_sized
 from studyhall.operators.check_facts import by_check_id, paired_reviews
 from studyhall.operators.graphs import friendships
 from studyhall.operators.ledger import PAIR
@@ -84,12 +84,13 @@ def _pair_evidence(checks: DataFrame, p2p: DataFrame, verter: DataFrame) -> Data
     )
     limits = reviews.groupBy("task").agg((HASTY_SHARE * F.expm1(F.avg(F.log1p("seconds")))).alias("hasty_below"))
     hasty = F.when(F.col("seconds") < F.col("hasty_below"), F.col("passed")).otherwise(0)
-    reviews = reviews.join(materialize(limits), "task").withColumn("hasty", hasty)
+    reviews = reviews.join(materialize_sized(limits), "task").withColumn("hasty", hasty)
 
-    usual = reviews.groupBy("task").agg(*(F.avg(name).alias(f"{name}_rate") for name in ("passed", "hasty", "overturned")))
+    rates = [F.avg(name).alias(f"{name}_rate") for name in ("passed", "hasty", "overturned")]
+    usual = reviews.groupBy("task").agg(*rates)
     pass_rate = F.col("passed_rate")
     return (
-        reviews.join(materialize(usual), "task")
+        reviews.join(materialize_sized(usual), "task")
         .groupBy(*PAIR)
         .agg(
             F.count("*").alias("reviews"),

@@ -1,7 +1,7 @@
 """Task difficulty and peer ability, estimated together in a Rasch model with a standard normal prior.
 
 A peer of ability a passes a task of difficulty d with chance sigmoid(a - d). Given the difficulties, each
-ability depends only on that peer's own results, and is solved for inside the peer's row. That leaves a
+ability depends only on that peer's own results, and is solved for where that row lies. That leaves a
 convex problem with one unknown per task. Each of its steps is one scan that shuffles only per-task sums.
 """
 
@@ -9,6 +9,7 @@ from collections import deque
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,25 +61,21 @@ def _as_column(values: np.ndarray) -> Column:
 
 def _with_ability(peers: DataFrame, difficulties: np.ndarray) -> DataFrame:
     """Add the best ``ability`` for these difficulties, by Newton steps damped so that they cannot overshoot."""
-    difficulty = _as_column(difficulties)
 
-    def improve(state: Column, _: Column) -> Column:
-        ability = state["ability"]
-
-        def add(sums: Column, result: Column) -> Column:
-            chance = sigmoid(ability - difficulty[result["slot"]])
-            expected = result["tries"] * chance
-            return F.array(sums[0] + result["passes"] - expected, sums[1] + expected * (1 - chance))
-
-        def advance(sums: Column) -> Column:
-            step = F.signum(sums[0]) * F.log1p(F.abs(sums[0]) / sums[1])
-            return F.struct((ability + step).alias("ability"), (F.abs(step) < 1e-5).alias("settled"))
-
-        improved = F.aggregate("results", F.array(-ability, F.lit(1.0)), add, advance)
-        return F.when(state["settled"], state).otherwise(improved)
-
-    start = F.struct(F.lit(0.0).alias("ability"), F.lit(False).alias("settled"))
-    return peers.withColumn("ability", F.aggregate(F.array_repeat(F.lit(0), 60), start, improve)["ability"])
+    @F.arrow_udf("double")
+    def best_ability(results: pa.Array) -> pa.Array:
+        slots, tries, passes = (column.to_numpy() for column in results.flatten().flatten())
+        peer, difficulty = results.value_parent_indices().to_numpy(), difficulties[slots]
+        abilities, step = np.zeros(len(results)), np.ones(len(results))
+        while np.abs(step).max(initial=0.0) > 1e-7:
+            chance = 1 / (1 + np.exp(difficulty - abilities[peer]))
+            surplus = np.bincount(peer, passes - tries * chance) - abilities
+            variance = np.bincount(peer, tries * chance * (1 - chance)) + 1
+            step = np.sign(surplus) * np.log1p(np.abs(surplus) / variance)
+            abilities += step
+        return pa.array(abilities)
+
+    return peers.withColumn("ability", best_ability("results"))
 
 
 def _derivatives(peers: DataFrame, difficulties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

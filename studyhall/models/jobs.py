@@ -78,7 +78,9 @@ def attendance_segments(
     return segmented.drop("profile")
 
 
-def campus_entries_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2024-12-04", days: int = 28) -> DataFrame:
+def campus_entries_forecast(
+    spark: SparkSession, data_dir: str, cutoff: str = "2024-12-04", days: int = 28
+) -> DataFrame:
     """Expected campus entries per hour for the coming weeks, to plan staffing."""
     day = datetime.date.fromisoformat(cutoff)
     return forecast.forecast_entries(*read_tables(spark, data_dir, "time_tracking"), day, days)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyhall.functions.events import is_verdict
-from studyhall.lineage import materialize
+from studyhall.lineage import materialize, materialize_sized
 from studyhall.operators.check_facts import sittings
 from studyhall.operators.communities import modularity_communities
 from studyhall.operators.joins import stack
@@ -36,9 +36,9 @@ def suggest_reviewers(met: DataFrame, count: int) -> DataFrame:
     overall, and a peer reads only as far down these lists as it takes to get past those they must skip.
     """
     met = materialize(met)
-    groups = materialize(study_groups(met))
+    groups = materialize_sized(study_groups(met))
     overall = materialize(met.groupBy("reviewer").agg((-F.count("*")).alias("obscurity")))
-    overall = materialize(number_rows(overall, ["obscurity", "reviewer"], "standing").drop("obscurity"))
+    overall = materialize_sized(number_rows(overall, ["obscurity", "reviewer"], "standing").drop("obscurity"))
     votes = materialize(
         met.join(groups, "peer")
         .groupBy("group", "reviewer")

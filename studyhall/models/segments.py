@@ -64,10 +64,12 @@ def _sizes_and_means(profiles: DataFrame, segment: Column) -> tuple[np.ndarray,
 
 def _nearest(centres: np.ndarray) -> Column:
     """The index of the centre nearest to the profile: the one with the least |c|^2 - 2 c.p."""
-    scores = ", ".join(
-        " + ".join([f"{centre @ centre:.17e}", *(f"profile[{n}] * {-2 * share:.17e}" for n, share in enumerate(centre))])
-        for centre in centres
-    )
+
+    def score(centre: np.ndarray) -> str:
+        products = " + ".join(f"profile[{n}] * {share:.17e}" for n, share in enumerate(centre))
+        return f"{centre @ centre:.17e} - 2 * ({products})"
+
+    scores = ", ".join(map(score, centres))
     return F.expr(f"int(array_position(array({scores}), array_min(array({scores})))) - 1")
 
 

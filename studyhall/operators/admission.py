@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyhall.lineage import materialize, materialize_and_measure
+from studyhall.lineage import materialize, materialize_and_measure, materialize_sized
 from studyhall.operators import integrity
 from studyhall.operators.integrity import BAD_STATE, DUPLICATE_KEY, MISSING_PARENT, MISSING_VALUE
 from studyhall.operators.joins import lookup, narrow, stack
@@ -134,7 +134,8 @@ def _has_late_parents(records: DataFrame, unit: str) -> bool:
 
 def _settle(faults: DataFrame, uses: DataFrame) -> DataFrame:
     """``unit`` and lowest ``flaw`` of all refused units, given certain ``faults`` and the disputed ``uses``."""
-    certain = materialize(stack([faults, uses.where("in_store")]).groupBy("unit").agg(F.min("flaw").alias("flaw")))
+    certain = stack([faults, uses.where("in_store")]).groupBy("unit").agg(F.min("flaw").alias("flaw"))
+    certain = materialize_sized(certain)
     uses, refusals = uses.where("NOT in_store"), certain
     while True:
         admitted = uses.where("holds").join(refusals, "unit", "left_anti")

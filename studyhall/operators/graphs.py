@@ -7,7 +7,7 @@ a node, so a hub costs no more than its edges. Undirected graphs list every edge
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyhall.lineage import materialize, materialize_and_measure
+from studyhall.lineage import materialize, materialize_and_measure, materialize_sized
 from studyhall.operators.joins import lookup, stack
 
 ENDS = ("source", "target")
@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         ends = [F.struct(F.xxhash64(F.lit(len(levels)), end), F.col(end).alias("node")) for end in ENDS]
         lowest = edges.groupBy(F.col("source").alias("node")).agg(F.min(F.least(*ends))["node"].alias("label"))
-        levels.append(materialize(lowest))
+        levels.append(materialize_sized(lowest))
         edges, measured = materialize_and_measure(
             relabel(edges, levels[-1]).where("source != target").distinct(), edges=F.count("*")
         )
@@ -62,7 +62,7 @@ def nearest_origin(edges: DataFrame, origins: DataFrame) -> DataFrame:
     that layer or the one before, so no step needs to look at the others.
     """
     edges = materialize(edges)
-    layers = [materialize(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))]
+    layers = [materialize_sized(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))]
     while True:
         reached = (
             edges.join(layers[-1], F.col("source") == F.col("node"))

@@ -94,19 +94,20 @@ class Slices:
         self.keys, self.order = keys, order
         positions = rows.select(*keys, *order)
         self.cuts = _sample_cuts(positions)
-        self._cut_array = constant([cut.asDict() for cut in self.cuts], ArrayType(positions.schema))
+        self._position_type = positions.schema.toNullable()
+        self._cut_array = constant([cut.asDict() for cut in self.cuts], ArrayType(self._position_type))
 
     def cut(self, index: Column) -> Column:
         return F.get(self._cut_array, index)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of cuts below the row, by a binary search with one projection per bit."""
-        below, position = F.col("_below"), F.col("_position")
-        search = rows.withColumns({"_position": F.struct(*self.keys, *self.order), "_below": F.lit(0)})
+        position = F.struct(*self.keys, *self.order).cast(self._position_type)
+        search = rows.withColumns({"_position": position, "_cuts": self._cut_array, "_below": F.lit(0)})
         for bit in reversed(range(len(self.cuts).bit_length())):
-            further = below + (1 << bit)
-            search = search.withColumn("_below", F.when(self.cut(further - 1) < position, further).otherwise(below))
-        return add_once(search, _slice=below).drop("_position", "_below")
+            step = f"if(get(_cuts, _below + {2**bit - 1}) < _position, {2**bit}, 0)"
+            search = search.withColumn("_below", F.expr(f"_below + {step}"))
+        return add_once(search, _slice=F.col("_below")).drop("_position", "_cuts", "_below")
 
     def shares_group_with(self, index: Column) -> Column:
         """Whether the row belongs to the group that the given cut runs through."""
@@ -126,8 +127,7 @@ def _sample_cuts(positions: DataFrame) -> list:
     if slices < 2:
         return []
     sample = sorted(set(positions.sample(min(1.0, slices * SAMPLES_PER_SLICE / total), seed=0).collect()))
-    stride = max(len(sample) // slices, 1)
-    return sample[stride - 1 :: stride]
+    return [sample[n] for n in sorted({len(sample) * cut // slices for cut in range(1, slices)})] if sample else []
 
 
 def _carried_into_slices(sliced: DataFrame, slices: Slices, sums: list[str], latest: list[str]) -> dict:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyhall.functions.events import is_start, is_verdict
-from studyhall.lineage import materialize, new_work_folder
+from studyhall.lineage import new_work_folder
 from studyhall.operators import integrity
 from studyhall.operators.calls import AUTOCHECK, AWARD, REVIEW, is_accepted
 from studyhall.operators.ordering import highest_id, number_rows
@@ -153,7 +153,7 @@ def autocheck_add(spark: SparkSession, data_dir: str, store_dir: str | None = No
 
 
 def xp_validate(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Judge the award calls against the task maximum and the check's verdicts, and store those that pass."""
+    """Check the award calls against the task maximum and the check's verdicts, and store those that pass."""
     _, outcomes = _apply(spark, data_dir, store_dir, AWARD)
     return outcomes.select("seq", "xp_id", "check_id", "xp_amount", "outcome")
 

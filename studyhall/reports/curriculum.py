@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyhall.lineage import materialize
+from studyhall.lineage import materialize_sized
 from studyhall.operators import hierarchy
 from studyhall.operators.check_facts import awarded_checks, by_check_id
 from studyhall.operators.joins import for_every, lookup, stack
@@ -39,7 +39,7 @@ def prerequisite_violations(checks: DataFrame, tasks: DataFrame, xp: DataFrame)
 def unlocked_tasks(peers: DataFrame, tasks: DataFrame, checks: DataFrame, xp: DataFrame) -> DataFrame:
     """The uncompleted tasks of each peer that have no prerequisite or a completed one, with attempts so far."""
     awarded = xp.select("check_id", F.lit(True).alias("awarded")).distinct()
-    standing = materialize(
+    standing = materialize_sized(
         by_check_id(checks)
         .join(awarded, "check_id", "left")
         .groupBy("peer", "task")
@@ -62,7 +62,7 @@ def unlocked_tasks(peers: DataFrame, tasks: DataFrame, checks: DataFrame, xp: Da
 
 def remaining_prerequisites(peers: DataFrame, tasks: DataFrame, checks: DataFrame, xp: DataFrame) -> DataFrame:
     """For each peer and final task: the tasks and XP left on the path to it, and which task comes next."""
-    steps = materialize(_paths_to_goals(tasks))
+    steps = materialize_sized(_paths_to_goals(tasks))
     # A peer's set is no larger than the curriculum. With it, the paths are walked where the peer's row lies.
     completed = awarded_checks(checks, xp).select("peer", "task").distinct()
     standing = _names(peers).join(completed.groupBy("peer").agg(F.collect_set("task").alias("done")), "peer", "left")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from studyhall.functions.clock import format_time
 from studyhall.functions.csv_text import QUOTE, has_unpaired_quote, split_record
-from studyhall.lineage import materialize
+from studyhall.lineage import materialize, materialize_sized
 from studyhall.operators.joins import stack
 from studyhall.operators.ordering import running
 from studyhall.schema import fields_of
@@ -69,7 +69,7 @@ def _numbered_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     )
     split = ["table_name", "file_name", "split"]
     sizes = materialize(lines.groupBy(*split).agg(F.min("counter").alias("first"), F.count("*").alias("size")))
-    offsets = materialize(
+    offsets = materialize_sized(
         running(sizes, [], split, sums={"through": F.col("size")})
         .withColumn("before_split", F.col("through") - F.col("size"))
         .withColumn("before_file", F.min("before_split").over(Window.partitionBy("table_name", "file_name")))
@@ -91,7 +91,7 @@ def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
     )
     if unpaired.isEmpty():
         return lines
-    runs = materialize(
+    runs = materialize_sized(
         running(unpaired, ["file_name"], ["line_id"], sums={"count": F.lit(1)})
         .groupBy("file_name", F.ceil(F.col("count") / 2))
         .agg(F.min("line_id").alias("opening"), F.max("line_id").alias("closing"))

@@ -123,7 +123,7 @@ def _record(rng: random.Random, tables: dict, table: str, fields: tuple, separat
         if rng.random() < stored_share:
             return str(pick(tables[of])[0])
         number = rng.randrange(16)
-        return f"new {number}" if of in ("peers", "tasks") else pick(["{}", "+{}", "00{}", " {}"]).format(7_000 + number)
+        return f"new {number}" if of in ("peers", "tasks") else pick(["", "+", "00", " "]) + str(7_000 + number)
 
     def text_of(field: Field) -> str:
         if field is fields[0] or field.parent:
@@ -135,8 +135,8 @@ def _record(rng: random.Random, tables: dict, table: str, fields: tuple, separat
     def spelled(field: Field) -> str:
         if rng.random() < sloppiness:
             return pick(
-                ["", "", '""', " ", 'a"b', '"open', '"x"y', "3", "1e3", "2147483648", "9" * 19, "2023-02-29", "24:00:00"]
-                + ["\u0663", '"7\n"', "start", f"1{separator}2", ' "7"', "0000-01-01", "2024-2-1"]
+                ["", "", '""', " ", 'a"b', '"open', '"x"y', "3", "1e3", "2147483648", "9" * 19, "2023-02-29"]
+                + ["24:00:00", "\u0663", '"7\n"', "start", f"1{separator}2", ' "7"', "0000-01-01", "2024-2-1"]
             )
         if not field.required and rng.random() < 0.2:
             return ""

@@ -48,7 +48,7 @@ def test_block_overlap_beyond_the_sizes_that_a_sketch_counts_exactly(spark):
 
 def test_duration_quantiles(spark, folder):
     reviews = sql_definition("reports", "first_events")
-    statement = f"SELECT task, list(seconds) FROM ({reviews}) JOIN checks ON id = check_id WHERE seconds >= 0 GROUP BY 1"
+    statement = f"SELECT task, list(seconds) FROM ({reviews}) JOIN checks ON id = check_id AND seconds >= 0 GROUP BY 1"
     durations = dict(query(folder, statement)[1])
     found = rows_of(jobs.review_duration_quantiles(spark, folder))
     assert_same_rows((row[:2] for row in found), [(task, len(values)) for task, values in durations.items()])

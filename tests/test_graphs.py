@@ -43,7 +43,8 @@ def test_ancestors_go_once_around_a_loop(spark):
 
 def test_components_of_a_long_chain_and_a_star(spark):
     chain, leaves = names("chain", 1_000), names("leaf", 1_000)
-    labels = dict(rows_of(graphs.connected_components(undirected(spark, [*pairwise(chain), *zip(leaves, ["hub"] * 1_000)]))))
+    edges = undirected(spark, [*pairwise(chain), *((leaf, "hub") for leaf in leaves)])
+    labels = dict(rows_of(graphs.connected_components(edges)))
     assert {labels[node] for node in chain} == {labels[chain[0]]}
     assert {labels[node] for node in leaves} == {labels["hub"]} != {labels[chain[0]]}
 

@@ -10,7 +10,7 @@ from studyhall.plans import jobs, loading
 from studyhall.plans.publishing import export_csv
 from studyhall.schema import LEDGER, TABLES
 from studyhall.sources.store import Store
-from studyhall.sources.tables import open_store, open_tables
+from studyhall.sources.tables import open_tables
 from tests.helpers import assert_same_rows, frame, load_tables, rows_of
 from tests.one_by_one import School
 
@@ -83,7 +83,12 @@ def test_a_refused_file_frees_its_keys_and_takes_its_children_along(spark, store
     report = loading.import_whole_files(store, lines, "chain").where("NOT loaded")
     assert_same_rows(
         report.select("file_name", "first_bad_line", "reason"),
-        [("p2", 4, "duplicate_key"), ("p4", 2, "duplicate_key"), ("t2", 2, "missing_parent"), ("c1", 2, "missing_parent")],
+        [
+            ("p2", 4, "duplicate_key"),
+            ("p4", 2, "duplicate_key"),
+            ("t2", 2, "missing_parent"),
+            ("c1", 2, "missing_parent"),
+        ],
     )
     assert rows_of(store["checks"]) == [(1, "d", "late", date(2024, 1, 1))]
 

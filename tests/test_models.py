@@ -153,7 +153,8 @@ def test_equal_profiles_share_a_segment_even_if_there_are_too_few_kinds(spark, t
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, medium_dir):
-    entries = Counter((day, time // 3600) for *_, day, time, state in load_rows(medium_dir, "time_tracking") if state == 1)
+    swipes = load_rows(medium_dir, "time_tracking")
+    entries = Counter((day, time // 3600) for *_, day, time, state in swipes if state == 1)
     hours = [(date(2024, 12, 4) + timedelta(n), hour) for n in range(28) for hour in range(24)]
     found = sorted(rows_of(jobs.campus_entries_forecast(spark, medium_dir)))
     assert [row[:3] for row in found] == [(*hour, entries[hour]) for hour in hours]

@@ -82,7 +82,8 @@ def test_the_command_line_lists_and_runs_jobs(spark, odd_dir, tmp_path, capsys):
     assert "early_peers [before=09:00:00] [minimum=1]" in capsys.readouterr().out
 
     cli.main(["run", "early_peers", odd_dir, "before=12:00:00", "minimum=9", "--save", str(tmp_path / "out")])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), rows_of(jobs.early_peers(spark, odd_dir, "12:00:00", 9)))
+    expected = rows_of(jobs.early_peers(spark, odd_dir, "12:00:00", 9))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected)
 
     cli.main(["sql", odd_dir, "SELECT count(*) AS awards FROM xp_awards()"])
     assert "160" in capsys.readouterr().out
