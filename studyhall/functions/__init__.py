@@ -1 +1 @@
-"""Column expressions. All are made of Spark built-ins, so no row ever enters a Python worker."""
+"""Column expressions. All are made of Spark built-ins, so they run inside generated code."""

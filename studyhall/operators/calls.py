@@ -1,6 +1,6 @@
 """Review and auto-check calls, settled for a whole batch exactly as if applied one by one in ``seq`` order.
 
-Every ``settle_*`` function takes calls of its kind, each ``seq`` once, and returns them with an
+Every ``settle_*`` function takes validated calls of its kind, each ``seq`` once, and returns them with an
 ``outcome``. Accepted calls also have the ``row_id`` of the row they add and the ``check_id`` it belongs to.
 """
 
@@ -25,20 +25,24 @@ def is_accepted() -> Column:
     return F.col("outcome") == ACCEPTED
 
 
-def settle_reviews(
-    calls: DataFrame, peers: DataFrame, tasks: DataFrame, checks: DataFrame, p2p: DataFrame
-) -> DataFrame:
+def validate(calls: DataFrame, known: dict[str, DataFrame]) -> DataFrame:
+    """Add ``valid``: the call has a peer, a task, a state and a time, and the given columns name stored rows.
+
+    ``known`` maps a column to the table that must have its value as a key.
+    """
+    complete = F.col("peer").isNotNull() & F.col("task").isNotNull() & parse_time(F.col("time")).isNotNull()
+    calls = calls.drop("check_id").withColumn("valid", (complete & F.col("state").isin(*CHECK_STATES)).eqNullSafe(True))
+    for column, table in known.items():
+        found = calls.join(table.select(table[0].alias("known")), F.col(column) == F.col("known"), "left")
+        calls = found.withColumn("valid", F.col("valid") & F.col("known").isNotNull()).drop("known")
+    return materialize(calls) if known else calls
+
+
+def settle_reviews(calls: DataFrame, checks: DataFrame, p2p: DataFrame) -> DataFrame:
     """A Start opens a check. A verdict goes to the latest check that its peer has for the task by then.
 
     Refused calls are ``invalid`` or find ``no_check``, and use up no id.
     """
-    calls = calls.drop("check_id").withColumn("valid", _is_well_formed())
-    nicknames, titles = peers.select("nickname"), tasks.select("title")
-    for column, names in {"peer": nicknames, "checking_peer": nicknames, "task": titles}.items():
-        known = calls.join(names.toDF("known"), F.col(column) == F.col("known"), "left")
-        calls = known.withColumn("valid", F.col("valid") & F.col("known").isNotNull()).drop("known")
-    calls = materialize(calls)
-
     valid = calls.where("valid")
     openings = (
         stack([narrow(checks, valid.select(*_WORK)), valid.where(is_start()).select(*_WORK, "seq")])
@@ -66,9 +70,8 @@ def settle_autochecks(
     """An auto-check goes to the latest check of its peer and task that has a review ``Success`` by then.
 
     ``reviews`` are the settled review calls of the same batch, if any. Refused calls are ``invalid`` or
-    find ``no_passed_review``, as does any call for an unknown peer or task.
+    find ``no_passed_review``.
     """
-    calls = calls.drop("check_id").withColumn("valid", _is_well_formed())
     passed = (
         by_check_id(narrow(checks, calls.select(*_WORK)))
         .join(p2p.where(is_success()).select("check_id").distinct(), "check_id", "left_semi")
@@ -110,11 +113,6 @@ def new_events(settled: DataFrame) -> DataFrame:
     )
 
 
-def _is_well_formed() -> Column:
-    complete = F.col("peer").isNotNull() & F.col("task").isNotNull() & parse_time(F.col("time")).isNotNull()
-    return F.coalesce(complete & F.col("state").isin(*CHECK_STATES), F.lit(False))
-
-
 def _outcome(has_check: Column, otherwise: str) -> Column:
     return F.when(~F.col("valid"), INVALID).when(has_check, ACCEPTED).otherwise(otherwise)
 

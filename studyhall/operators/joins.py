@@ -63,5 +63,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def add_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a one-row generator, so that later filters can't evaluate them over again."""
+    """Add costly columns through a one-row generator, so that later filters can't evaluate them over again.
+
+    A generator also gets its own method in the generated code, which keeps each small enough to be compiled.
+    """
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

@@ -32,7 +32,7 @@ def by_field[T: Hashable](position: int, trait: Callable[[Field], T], then: Call
             tables_with[found].append(table)
     chosen = None
     for found, tables in tables_with.items():
-        is_one_of = F.expr(f"table_name IN ({', '.join(map(repr, tables))})")
+        is_one_of = F.expr(f"array_contains(array({', '.join(map(repr, tables))}), table_name)")
         chosen = F.when(is_one_of, then(found)) if chosen is None else chosen.when(is_one_of, then(found))
     return F.lit(None) if chosen is None else chosen
 
@@ -51,7 +51,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     width = " ".join(f"WHEN '{table}' THEN {len(fields)}" for table, fields in TABLES.items())
     unfit = " OR ".join(f"{name} IS NULL AND {text} IS NOT NULL" for name, text in zip(VALUES, texts))
     fault = F.when(F.expr(f"(array_size(fields) = CASE table_name {width} END) IS NOT TRUE"), MALFORMED)
-    return records.withColumn("fault", fault.when(F.expr(unfit), BAD_VALUE)).drop("sep", "fields", *texts)
+    return add_once(records, fault=fault.when(F.expr(unfit), BAD_VALUE)).drop("sep", "fields", *texts)
 
 
 def readable_records(lines: DataFrame) -> DataFrame:

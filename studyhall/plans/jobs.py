@@ -14,7 +14,7 @@ from studyhall.operators.calls import AUTOCHECK, AWARD, REVIEW, is_accepted
 from studyhall.operators.ordering import highest_id, number_rows
 from studyhall.operators.records import parse_records, readable_records
 from studyhall.plans import bookkeeping, loading, publishing, write_path
-from studyhall.reports.profiles import column_profile
+from studyhall.reports.table_health import column_profile
 from studyhall.schema import LEDGER, TABLES
 from studyhall.session import run_concurrently
 from studyhall.sources.csv_files import read_lines
@@ -182,5 +182,5 @@ def _apply(
     calls, store = open_tables(spark, data_dir)["write_calls"], open_store(spark, data_dir, store_dir)
     if kind is not None:
         calls = calls.where(F.col("kind") == kind)
-    write_path.apply_calls(store, calls)
+    write_path.apply_calls(store, calls, check_tested_names=kind != AUTOCHECK)
     return store, write_path.outcomes_of(store, calls)

@@ -7,7 +7,7 @@ delivery again therefore changes nothing and returns the same answer.
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyhall.operators.admission import Delivery, refused_files, refused_records
@@ -125,16 +125,13 @@ def _import_files(store: Store, files: DataFrame, records: DataFrame, delivery:
 @contextmanager
 def _staged(records: DataFrame) -> Iterator[Delivery]:
     """Parse once into scratch Parquet, split by table so that each later step reads only what it needs."""
-    spark, seen, table = records.sparkSession, Observation(), F.col("table_name")
-    observed = with_own_fault(records).observe(
-        seen,
-        F.collect_set(F.when(table.isin(*TABLES), table)).alias("tables"),
-        F.count("*").alias("size"),
-        F.count("fault").alias("faulty"),
-    )
+    spark, table = records.sparkSession, F.col("table_name")
     with folders.scratch_folder(spark) as scratch:
-        observed.write.partitionBy("table_name").parquet(f"{scratch}/records")
-        yield Delivery(spark.read.schema(records.schema).parquet(f"{scratch}/records"), **seen.get)
+        with_own_fault(records).write.partitionBy("table_name").parquet(f"{scratch}/records")
+        staged = spark.read.schema(records.schema).parquet(f"{scratch}/records")
+        counts = staged.groupBy(F.when(table.isin(*TABLES), table)).agg(F.count("*"), F.count("fault")).collect()
+        tables, sizes, faults = zip(*counts) if counts else ((), (), ())
+        yield Delivery(staged, sorted(filter(None, tables)), sum(sizes), sum(faults))
 
 
 def _raise_for(refusals: DataFrame) -> None:

@@ -15,6 +15,7 @@ from studyhall.operators.calls import (
     new_events,
     settle_autochecks,
     settle_reviews,
+    validate,
 )
 from studyhall.operators.check_facts import by_check_id, tally_reviews
 from studyhall.operators.joins import matching, stack
@@ -28,11 +29,14 @@ KINDS = (REVIEW, AUTOCHECK, AWARD)
 CALL_LOG, REFUSED_CALLS = "call_outcomes", "refused_calls"
 
 
-def apply_calls(store: Store, calls: DataFrame) -> None:
+def apply_calls(store: Store, calls: DataFrame, check_tested_names: bool = True) -> None:
     """Apply calls as if one by one in ``seq`` order, each seeing what the earlier ones wrote.
 
     All tables and logs change in one commit. A ``seq`` that is repeated, or that an earlier batch has
     applied, is skipped, so a batch can be sent again and a log can be cut into batches anywhere.
+
+    An auto-check for an unknown peer or task is invalid. Without ``check_tested_names`` its names are not
+    looked up, and it is refused for having no passed review instead.
     """
     arguments = calls.columns
     if CALL_LOG in store:
@@ -45,7 +49,7 @@ def apply_calls(store: Store, calls: DataFrame) -> None:
     if not counts["all"] and CALL_LOG in store:
         return
 
-    settled = _settle(store, calls, [kind for kind in KINDS if counts[kind]])
+    settled = _settle(store, calls, [kind for kind in KINDS if counts[kind]], check_tested_names)
     unknown = calls.where(~F.col("kind").isin(*KINDS)).withColumns(
         {"outcome": F.lit(INVALID), "row_id": F.lit(None).cast("bigint")}
     )
@@ -69,17 +73,21 @@ def recorded_reviews(store: Store, outcomes: DataFrame) -> DataFrame:
     return events.join(by_check_id(store["checks"]), "check_id").select(*events.columns, "peer", "task", "date")
 
 
-def _settle(store: Store, calls: DataFrame, kinds: list[str]) -> dict[str, DataFrame]:
+def _settle(store: Store, calls: DataFrame, kinds: list[str], check_tested_names: bool) -> dict[str, DataFrame]:
     """Reviews depend on no other kind, auto-checks on reviews, and awards on both: three passes suffice."""
     checks, p2p, settled = store["checks"], store["p2p"], {}
 
     def of_kind(kind: str) -> DataFrame:
         return calls.where(F.col("kind") == kind)
 
+    def validated(kind: str, *names: str) -> DataFrame:
+        return validate(of_kind(kind), {name: store["tasks" if name == "task" else "peers"] for name in names})
+
     if REVIEW in kinds:
-        settled[REVIEW] = settle_reviews(of_kind(REVIEW), store["peers"], store["tasks"], checks, p2p)
+        settled[REVIEW] = settle_reviews(validated(REVIEW, "peer", "task", "checking_peer"), checks, p2p)
     if AUTOCHECK in kinds:
-        settled[AUTOCHECK] = settle_autochecks(of_kind(AUTOCHECK), checks, p2p, store["verter"], settled.get(REVIEW))
+        tests = validated(AUTOCHECK, "peer", "task") if check_tested_names else validated(AUTOCHECK)
+        settled[AUTOCHECK] = settle_autochecks(tests, checks, p2p, store["verter"], settled.get(REVIEW))
     if AWARD in kinds:
         events = stack(settled.values()) if settled else None
         settled[AWARD] = settle_awards(

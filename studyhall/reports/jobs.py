@@ -21,6 +21,7 @@ from studyhall.reports import (
     reviews,
     social,
     table_functions,
+    table_health,
     visits,
 )
 from studyhall.schema import LEDGER
@@ -340,7 +341,12 @@ def peer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all ten tables with their declared types and count each column's rows, nulls and values."""
-    return profiles.column_profile(open_tables(spark, data_dir))
+    return table_health.column_profile(open_tables(spark, data_dir))
+
+
+def table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per column, the stored rows with a missing value, a bad state, no parent or a repeated key."""
+    return table_health.rule_violations(open_tables(spark, data_dir))
 
 
 def sql_table_functions(spark: SparkSession, data_dir: str, day: str = "2023-10-10") -> DataFrame:

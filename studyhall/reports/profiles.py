@@ -1,16 +1,13 @@
-"""Overviews: everything about a peer in one row, and the contents of the tables in figures."""
+"""Everything about a peer in one row."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyhall.functions.constants import constant
 from studyhall.functions.events import is_verdict
 from studyhall.operators.check_facts import by_check_id
 from studyhall.operators.graphs import friendships
 from studyhall.operators.joins import stack
 from studyhall.reports.points import ledger_postings
-from studyhall.schema import TABLES, Field
-from studyhall.sources.tables import Tables
 
 MEASURES = ("attempts", "xp", "reviews_given", "points_change", "friend_count", "recommended_by", "campus_days")
 
@@ -52,40 +49,3 @@ def peer_profile(
         .where("enrolled")
         .drop("enrolled")
     )
-
-
-def column_profile(tables: Tables) -> DataFrame:
-    """For every column of the ten tables: the numbers of rows, of nulls and of distinct other values."""
-    columns = [(table, field) for table, fields in TABLES.items() for field in fields]
-    names = constant([[table, field.name] for table, field in columns], "array<array<string>>")
-
-    def cells(table: str) -> DataFrame:
-        parts = [f"{n}, {_as_number_and_text(field)}" for n, (of, field) in enumerate(columns) if of == table]
-        return tables[table].selectExpr(f"stack({len(parts)}, {', '.join(parts)}) AS (id, number, text)")
-
-    is_null = F.isnull("number") & F.isnull("text")
-    measured = (
-        stack(map(cells, TABLES))
-        .groupBy("id", "number", "text")
-        .count()
-        .groupBy("id")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-        )
-    )
-    name = names[F.col("id")]
-    return (
-        tables.spark.range(len(columns))
-        .join(measured, "id", "left")
-        .select(name[0].alias("table_name"), name[1].alias("column_name"), *measured.columns[1:])
-        .fillna(0)
-    )
-
-
-def _as_number_and_text(field: Field) -> str:
-    """A column's value as a number or a text, the other being null, so that all columns share one shuffle."""
-    if field.kind == "text":
-        return f"bigint(NULL), {field.name}"
-    return f"bigint({f'unix_date({field.name})' if field.kind == 'date' else field.name}), string(NULL)"

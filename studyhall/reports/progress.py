@@ -8,7 +8,7 @@ from studyhall.functions.events import is_success
 from studyhall.functions.numbers import rounded_percent
 from studyhall.functions.titles import block_of
 from studyhall.operators.check_facts import any_failure, awarded_checks, by_check_id, check_facts, is_passed
-from studyhall.operators.joins import lookup, stack
+from studyhall.operators.joins import lookup
 
 NO_BLOCK = "(none)"
 
@@ -74,9 +74,9 @@ def block_participation(peers: DataFrame, checks: DataFrame, block_1: str, block
     )
 
     def share(condition: Column) -> Column:
-        return rounded_percent(F.count_if(condition), F.count("enrolled"))
+        return rounded_percent(F.count_if(condition), F.count("*"))
 
-    return stack([starters, peers.select(F.lit(True).alias("enrolled"))]).agg(
+    return peers.join(starters, F.col("nickname") == F.col("peer"), "left").agg(
         share(first).alias("started_block_1"),
         share(second).alias("started_block_2"),
         share(first & second).alias("started_both_blocks"),

@@ -32,8 +32,8 @@ def write_csv(rows: DataFrame, table: str, folder: str, separator: str = ",", he
     )
 
 
-def read_lines(spark: SparkSession, paths: dict[str, str], separator: str = ",") -> DataFrame:
-    """The CSV files at ``{table: file or folder}`` in the shape of the ``csv_lines`` feed.
+def read_lines(spark: SparkSession, paths: dict[str, str | list[str]], separator: str = ",") -> DataFrame:
+    """The CSV files at ``{table: files or folder}`` in the shape of the ``csv_lines`` feed.
 
     ``line_no`` is the line of the file on which a record begins; a quoted line break stays inside its
     record. Spark's CSV reader would give up splitting files for that, and would take the first record for
@@ -53,7 +53,7 @@ def _checked(separator: str) -> str:
     return separator
 
 
-def _numbered_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+def _numbered_lines(spark: SparkSession, paths: dict[str, str | list[str]]) -> DataFrame:
     """Number the lines: a split's lines are read in order, and only the splits' sizes need adding up."""
     lines = materialize(
         stack(

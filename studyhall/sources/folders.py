@@ -1,5 +1,6 @@
 """The few file operations that DataFrame writers lack, on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -25,11 +26,16 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The greatest path that matches a glob pattern."""
-    system, location = _locate(spark, pattern)
+def literal_path(path: str) -> str:
+    """The path with its glob characters escaped, for places that would read it as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str:
+    """The greatest path in a folder whose name matches a glob pattern. There must be one."""
+    system, location = _locate(spark, f"{literal_path(folder)}/{pattern}")
     matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    return matches[len(matches) - 1].getPath().toString()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -60,8 +60,8 @@ class Store:
 
     def refresh(self) -> None:
         """Catch up with commits that others made since."""
-        latest = folders.last_match(self.spark, f"{self.location}/{MANIFESTS}/*.json")
-        if latest:
+        if folders.exists(self.spark, self._manifest_path(self._manifest["version"] + 1)):
+            latest = folders.last_match(self.spark, f"{self.location}/{MANIFESTS}", "*.json")
             self._manifest = json.loads(folders.read_text(self.spark, latest))
 
     def __contains__(self, name: str) -> bool:
@@ -93,13 +93,15 @@ class Store:
     def compact(self, max_parts: int = 1) -> None:
         """Merge the folders of each table that has more than ``max_parts``, to keep reads cheap.
 
-        Unless a single folder is asked for, the oldest one, which holds the bulk, is not rewritten.
+        Unless a single folder is asked for, the oldest one, which holds the bulk, is not rewritten. Rows
+        are sorted, by date first where there is one, so that Parquet statistics let filters skip most files.
         """
         untouched = min(1, max_parts - 1)
         merged = {}
         for name, table in self._manifest["tables"].items():
             if len(table["parts"]) > max_parts:
-                part = self._write_part(name, self._read(table, table["parts"][untouched:]))
+                rows = self._read(table, table["parts"][untouched:])
+                part = self._write_part(name, rows.orderBy(*sorted(rows.columns, key=lambda column: column != "date")))
                 merged[name] = table | {"parts": [*table["parts"][:untouched], part]}
         if merged:
             self._publish(merged)
@@ -114,6 +116,9 @@ class Store:
             if folders.exists(self.spark, path := f"{folder}/{name}.parquet"):
                 self._manifest["tables"][name] = _table(schema_of(name), [path])
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.location}/{MANIFESTS}/{version:012d}.json"
+
     def _path(self, part: str) -> str:
         """Own folders are listed relative to the store, so that it can be moved; adopted ones in full."""
         return part if ":/" in part else f"{self.location}/{part}"
@@ -152,8 +157,7 @@ class Store:
             "tables": self._manifest["tables"] | tables,
             "progress": self._manifest["progress"] | (progress or {}),
         }
-        path = f"{self.location}/{MANIFESTS}/{manifest['version']:012d}.json"
-        folders.create_text(self.spark, path, json.dumps(manifest, indent=1))
+        folders.create_text(self.spark, self._manifest_path(manifest["version"]), json.dumps(manifest, indent=1))
         self._manifest = manifest
 
 

@@ -13,8 +13,10 @@ from studyhall.operators.records import parse_records
 from studyhall.plans.bookkeeping import book_review_events
 from studyhall.plans.loading import LOADED, sound_record_changes
 from studyhall.plans.write_path import apply_calls
+from studyhall.sources.csv_files import read_lines
+from studyhall.sources.folders import literal_path
 from studyhall.sources.store import Append, Change, Upsert
-from studyhall.streaming.runner import StoreSink
+from studyhall.streaming.runner import StoreSink, read_file_names
 
 ACCEPTED_AWARDS, REFUSED_AWARDS = "accepted_awards", "refused_awards"
 FILE_COUNTS = "streamed_files"
@@ -44,29 +46,43 @@ def screen_awards(awards: DataFrame, sink: StoreSink) -> StreamingQuery:
 
 
 def import_line_stream(lines: DataFrame, table: str, sink: StoreSink) -> StreamingQuery:
-    """Load the sound records among a table's arriving CSV lines, and keep count per file.
+    """Load the sound records among a table's arriving CSV lines, and keep count per file."""
+    name, own_lines = f"{table}-lines", lines.where(F.col("table_name") == table)
+    return sink.start(name, own_lines, lambda rows, batch: _import_lines(rows, table, sink, name, batch))
+
+
+def import_file_stream(
+    folder: str, table: str, sink: StoreSink, separator: str = ",", files_per_batch: int = 1_000
+) -> StreamingQuery:
+    """Like ``import_line_stream``, for the CSV files themselves as they appear in a folder."""
+    name, spark = f"{table}-files", sink.store.spark
+
+    def apply(arrived: DataFrame, batch: int) -> None:
+        if paths := [literal_path(row.path) for row in arrived.collect()]:
+            _import_lines(read_lines(spark, {table: paths}, separator), table, sink, name, batch)
+
+    return sink.start(name, read_file_names(spark, folder, files_per_batch), apply)
+
+
+def _import_lines(lines: DataFrame, table: str, sink: StoreSink, name: str, batch: int) -> None:
+    """Commit one batch of lines together with the new totals of their files.
 
     A record's parents must be stored when it arrives. One that lacks a parent is invalid, even if its key
     is taken as well; only otherwise sound records count as duplicates.
     """
-    name = f"{table}-lines"
-
-    def apply(rows: DataFrame, batch: int) -> None:
-        records = flag_orphans(parse_records(rows), sink.store, table)
-        with sound_record_changes(sink.store, records, name) as (changes, outcomes):
-            outcome = F.col("outcome")
-            counted = outcomes.select(
-                "file_name",
-                (outcome == LOADED).cast("bigint").alias("loaded"),
-                (outcome == DUPLICATE_KEY).cast("bigint").alias("duplicates"),
-                (~outcome.isin(LOADED, DUPLICATE_KEY)).cast("bigint").alias("invalid"),
-            )
-            files = rows.select("file_name")
-            totals = (
-                stack([files, counted, matching(sink.stored(FILE_COUNTS, counted), files)])
-                .groupBy("file_name")
-                .agg(*(F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in counted.columns[1:]))
-            )
-            sink.store.commit(changes | {FILE_COUNTS: Upsert(totals, ["file_name"])}, name, batch)
-
-    return sink.start(name, lines.where(F.col("table_name") == table), apply)
+    records = flag_orphans(parse_records(lines), sink.store, table)
+    with sound_record_changes(sink.store, records, name) as (changes, outcomes):
+        outcome = F.col("outcome")
+        counted = outcomes.select(
+            "file_name",
+            (outcome == LOADED).cast("bigint").alias("loaded"),
+            (outcome == DUPLICATE_KEY).cast("bigint").alias("duplicates"),
+            (~outcome.isin(LOADED, DUPLICATE_KEY)).cast("bigint").alias("invalid"),
+        )
+        files = lines.select("file_name")
+        totals = (
+            stack([files, counted, matching(sink.stored(FILE_COUNTS, counted), files)])
+            .groupBy("file_name")
+            .agg(*(F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in counted.columns[1:]))
+        )
+        sink.store.commit(changes | {FILE_COUNTS: Upsert(totals, ["file_name"])}, name, batch)

@@ -28,6 +28,13 @@ def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: i
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
 
 
+def read_file_names(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream of the ``path`` of each file that appears in a folder, oldest first. No content is read."""
+    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
+    return files.select("path")
+
+
 @dataclass(frozen=True)
 class StoreSink:
     """Where and how often streams write. Without an ``interval`` they catch up with their input and end."""

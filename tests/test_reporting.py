@@ -12,7 +12,7 @@ from studyhall.reports.table_functions import USED_TABLES, register_table_functi
 from studyhall.schema import LEDGER
 from studyhall.sources.store import Upsert
 from studyhall.sources.tables import open_store
-from tests.helpers import assert_same_rows, deliver, frame, query, rows_of
+from tests.helpers import assert_same_rows, deliver, frame, load_tables, query, rows_of, write_tables
 
 
 @pytest.mark.parametrize(
@@ -94,3 +94,23 @@ def test_the_command_line_explains_wrong_options(arguments, capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", *arguments])
     assert f"\n{arguments[0]} " in capsys.readouterr().err
+
+
+def test_the_table_audit_finds_exactly_the_planted_violations(spark, odd_dir, tmp_path):
+    tables = load_tables(odd_dir)
+    tables["peers"] += [("ann", None), ("ann", date(2000, 1, 1))]
+    tables["tasks"] += [("orphan", "ann", 1)]
+    tables["verter"] += [(-1_000, -404, "start", 0), (None, -404, None, 0), (None, None, "Start", 0)]
+    tables["time_tracking"] += [(-1_000, "ANN", date(2024, 1, 1), 0, 3)]
+    audit = jobs.table_audit(spark, write_tables(tmp_path, **tables))
+    assert audit.columns[2:] == ["missing_values", "bad_states", "missing_parents", "repeated_keys"]
+    assert {row[:2]: row[2:] for row in rows_of(audit) if any(row[2:])} == {
+        ("peers", "nickname"): (0, 0, 0, 2),
+        ("peers", "birthday"): (1, 0, 0, 0),
+        ("tasks", "parent_task"): (0, 0, 1, 0),
+        ("verter", "id"): (2, 0, 0, 0),
+        ("verter", "check_id"): (1, 0, 2, 0),
+        ("verter", "state"): (1, 1, 0, 0),
+        ("time_tracking", "peer"): (0, 0, 1, 0),
+        ("time_tracking", "state"): (0, 1, 0, 0),
+    }

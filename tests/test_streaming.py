@@ -84,3 +84,14 @@ def test_a_running_stream_judges_awards_on_the_verdicts_stored_when_they_arrive(
         running.stop()
     assert rows_of(store[ingestion.ACCEPTED_AWARDS]) == [(1, 1, 5)]
     assert_same_rows(store[ingestion.REFUSED_AWARDS], [(2, 1, 5, "autocheck_failed"), (3, 404, 5, "unknown_check")])
+
+
+def test_csv_files_are_taken_up_as_they_appear_even_if_sent_twice(spark, tmp_path):
+    data, inbox = write_tables(tmp_path / "data", peers=[("a\nn", date(2000, 1, 1))]), tmp_path / "inbox"
+    store = open_store(spark, data, str(tmp_path / "store"))
+    inbox.mkdir()
+    for name in ("gate.csv", "gate [copy].csv"):
+        (inbox / name).write_text('\n1;"a\nn";2025-01-02;08:00:00;1\n2;stranger;2025-01-02;08:00:00;1\n')
+        ingestion.import_file_stream(str(inbox), "time_tracking", StoreSink(store), ";").awaitTermination()
+    assert rows_of(store["time_tracking"]) == [(1, "a\nn", date(2025, 1, 2), 28_800, 1)]
+    assert_same_rows(store[ingestion.FILE_COUNTS].drop("file_name"), [(1, 0, 1), (0, 1, 1)])
