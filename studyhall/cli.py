@@ -3,18 +3,19 @@
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from studyhall.definitions import Job, jobs_in
 from studyhall.models import jobs as models
 from studyhall.plans import jobs as plans
-from studyhall.plans.loading import IntegrityError
 from studyhall.reports import jobs as reports
 from studyhall.reports.table_functions import run_sql
 from studyhall.session import build_session
-from studyhall.sources.store import Store
+from studyhall.sources.store import Store, is_store
 from studyhall.streaming import jobs as streaming
 
 JOBS: dict[str, Job] = jobs_in(plans) | jobs_in(reports) | jobs_in(streaming) | jobs_in(models)
@@ -23,22 +24,36 @@ JOBS: dict[str, Job] = jobs_in(plans) | jobs_in(reports) | jobs_in(streaming) |
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "list":
-        print("\n".join(_describe(name, job) for name, job in JOBS.items()))
-    elif args.command == "compact":
-        Store(build_session(args.master), args.store).compact()
-    elif args.command == "sql":
-        _emit(run_sql(build_session(args.master), args.data, args.statement), args)
-    else:
-        job = JOBS[args.job]
-        try:
-            options = _options(job, args.options)
-        except (TypeError, ValueError) as error:
-            parser.error(f"{error}\n{_describe(args.job, job)}")
-        try:
-            _emit(job(build_session(args.master), args.data, **options), args)
-        except IntegrityError as error:
-            parser.exit(1, f"{error}\n")
+    try:
+        args.action(args)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"studyhall: {str(error).partition(';\n')[0]}\n")
+
+
+def _list(_: argparse.Namespace) -> None:
+    print("\n".join(_describe(name, job) for name, job in JOBS.items()))
+
+
+def _run(args: argparse.Namespace) -> None:
+    job = JOBS[args.job]
+    try:
+        options = _options(job, args.options)
+    except (TypeError, ValueError) as error:
+        raise ValueError(f"{error}\n{_describe(args.job, job)}") from error
+    for destination in {"store_dir", "output_dir"} & inspect.signature(job).parameters.keys() - options.keys():
+        print(f"studyhall: no {destination} given, so this is a trial run into the shared folder", file=sys.stderr)
+    _emit(job(build_session(args.master), args.data, **options), args)
+
+
+def _sql(args: argparse.Namespace) -> None:
+    _emit(run_sql(build_session(args.master), args.data, args.statement), args)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    spark = build_session(args.master)
+    if not is_store(spark, args.store):
+        raise FileNotFoundError(f"there is no store at {args.store}")
+    Store(spark, args.store).compact()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -50,16 +65,22 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="studyhall", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs with their options")
+    commands.add_parser("list", help="list the jobs with their options").set_defaults(action=_list)
+
     run = commands.add_parser("run", parents=[output], help="run a job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("data", help="a folder of Parquet tables, or a store")
     run.add_argument("options", nargs="*", metavar="NAME=VALUE", help="options of the job; lists are JSON")
+    run.set_defaults(action=_run)
+
     sql = commands.add_parser("sql", parents=[output], help="run SQL on the tables and the report functions")
     sql.add_argument("data", help="a folder of Parquet tables, or a store")
     sql.add_argument("statement")
+    sql.set_defaults(action=_sql)
+
     compact = commands.add_parser("compact", parents=[session], help="merge each table of a store into one folder")
     compact.add_argument("store")
+    compact.set_defaults(action=_compact)
     return parser
 
 

@@ -7,6 +7,7 @@ from studyhall.functions.events import is_failure
 from studyhall.lineage import materialize, materialize_sized
 from studyhall.operators.check_facts import by_check_id, paired_reviews
 from studyhall.operators.graphs import friendships
+from studyhall.operators.joins import lookup
 from studyhall.operators.ledger import PAIR
 from studyhall.operators.ordering import number_rows
 
@@ -37,7 +38,7 @@ def collusion_risk(
         with_others = (F.col("all_surplus") - F.col("surplus")) / (
             F.col("all_reviews") - F.col("reviews") + PRIOR_REVIEWS
         )
-        both_ways = both_ways.join(habits, side).withColumn(f"{side}_habit", with_others).drop(*habits.columns[1:])
+        both_ways = lookup(both_ways, habits, [side]).withColumn(f"{side}_habit", with_others).drop(*habits.columns[1:])
 
     paid = ledger.where(F.col("points_amount") > 0).select(*PAIR).distinct()
     traded = _with_reverse(paid, paid.withColumn("traded_points", F.lit(True)))

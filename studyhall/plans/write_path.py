@@ -38,13 +38,13 @@ def apply_calls(store: Store, calls: DataFrame, check_tested_names: bool = True)
     An auto-check for an unknown peer or task is invalid. Without ``check_tested_names`` its names are not
     looked up, and it is refused for having no passed review instead.
     """
-    arguments = calls.columns
+    arguments, fresh = calls.columns, calls.dropDuplicates(["seq"])
     if CALL_LOG in store:
         # Calls arrive nearly in order, so the range lets Parquet statistics skip most of the log.
         applied = store[CALL_LOG].where(F.col("seq").between(*calls.agg(F.min("seq"), F.max("seq")).first()))
-        calls = calls.join(applied, "seq", "left_anti")
+        fresh = fresh.join(applied, "seq", "left_anti")
     calls, counts = materialize_and_measure(
-        calls.dropDuplicates(["seq"]), all=F.count("*"), **{kind: F.count_if(F.col("kind") == kind) for kind in KINDS}
+        fresh, all=F.count("*"), **{kind: F.count_if(F.col("kind") == kind) for kind in KINDS}
     )
     if not counts["all"] and CALL_LOG in store:
         return

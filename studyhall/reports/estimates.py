@@ -1,6 +1,7 @@
 """Answers from mergeable sketches: one scan, and shuffles whose size doesn't grow with the data."""
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,11 +53,14 @@ def heavy_reviewers_approx(p2p: DataFrame, share: float) -> DataFrame:
     are then counted, so the long tail of occasional reviewers is never shuffled.
     """
     verdicts = p2p.where(is_verdict()).select("checking_peer")
-    candidates = verdicts.freqItems(["checking_peer"], share / 2).first()[0]
-    candidate = F.when(F.col("checking_peer").isin(candidates), F.col("checking_peer"))
-    counts = materialize(verdicts.groupBy(candidate.alias("checking_peer")).agg(F.count("*").alias("verdicts")))
-    total = counts.agg(F.sum("verdicts")).first()[0] or 0
-    return counts.dropna().where(F.col("verdicts") >= math.ceil(round(share * total, 6)))
+    sketch = verdicts.freqItems(["checking_peer"], share / 2)
+    candidates = sketch.select(F.explode(sketch[0]).alias("checking_peer"))
+    return (
+        verdicts.join(F.broadcast(candidates), "checking_peer", "left_semi")
+        .groupBy("checking_peer")
+        .agg(F.count("*").alias("verdicts"))
+        .where(F.col("verdicts") >= math.ceil(Fraction(str(share)) * verdicts.count()))
+    )
 
 
 def block_overlap_approx(checks: DataFrame) -> DataFrame:

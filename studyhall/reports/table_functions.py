@@ -1,10 +1,11 @@
 """Three reports as SQL table functions, for analysts who combine them with other tables in a query."""
 
 import datetime
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studyhall.schema import ENTRY, EXIT, LEDGER, fields_of
+from studyhall.schema import ENTRY, EXIT, LEDGER
 from studyhall.sources.tables import ParquetFolder, open_tables
 
 USED_TABLES = ("peers", "checks", "xp", LEDGER, "time_tracking")
@@ -34,9 +35,9 @@ _XP_AWARDS = """
     RETURNS TABLE (peer STRING, task STRING, xp INT)
     RETURN
         SELECT checks.peer, checks.task, award.xp_amount
-        FROM xp AS award
-        JOIN checks ON checks.id = award.check_id
+        FROM checks
         LEFT SEMI JOIN peers ON peers.nickname = checks.peer
+        JOIN xp AS award ON award.check_id = checks.id
 """
 
 _PEERS_NO_EXIT = f"""
@@ -68,21 +69,22 @@ _PEER_OVERVIEW = """
 """
 
 
-def register_table_functions(spark: SparkSession, location: str, views: tuple[str, ...] = USED_TABLES) -> None:
-    """Offer ``points_pair_net()``, ``xp_awards()`` and ``peers_no_exit(date)``, and tables as views.
+def register_table_functions(spark: SparkSession, location: str, views: Iterable[str] | None = None) -> None:
+    """Offer ``points_pair_net()``, ``xp_awards()`` and ``peers_no_exit(date)``, and the tables as views.
 
     On a folder of Parquet tables, every statement lists the files anew and so sees the tables as they
     are then. On a store, the views show its latest commit; ``run_sql`` renews them for each statement.
     """
     tables = open_tables(spark, location)
-    for name in views:
-        tables[name].createOrReplaceTempView(name)
+    frames = {name: tables[name] for name in {*USED_TABLES, *(tables if views is None else views)}}
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
     for function in (_POINTS_PAIR_NET, _XP_AWARDS, _PEERS_NO_EXIT):
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {function}")
     if isinstance(tables, ParquetFolder):
         # A DataFrame's view keeps its list of files, whereas a view in SQL text is resolved on every use.
-        for name in views:
-            columns = ", ".join(f"{field.spark_type}({field.name}) AS {field.name}" for field in fields_of(name))
+        for name, frame in frames.items():
+            columns = ", ".join(f"CAST({column} AS {data_type}) AS {column}" for column, data_type in frame.dtypes)
             path = tables.path(name).replace("`", "``")
             spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {columns} FROM parquet.`{path}`")
 
@@ -95,4 +97,5 @@ def run_sql(spark: SparkSession, location: str, statement: str, **parameters) ->
 
 def peer_overview(spark: SparkSession, location: str, day: datetime.date) -> DataFrame:
     """Each peer's net points, awards and XP, and whether they stayed on campus on ``day``."""
-    return run_sql(spark, location, _PEER_OVERVIEW, day=day)
+    register_table_functions(spark, location, USED_TABLES)
+    return spark.sql(_PEER_OVERVIEW, args={"day": day})

@@ -7,6 +7,7 @@ state readable, and the folders of the unfinished attempt are never read. One wr
 
 import json
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -64,8 +65,8 @@ class Store:
             latest = folders.last_match(self.spark, f"{self.location}/{MANIFESTS}", "*.json")
             self._manifest = json.loads(folders.read_text(self.spark, latest))
 
-    def __contains__(self, name: str) -> bool:
-        return name in self._manifest["tables"]
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._manifest["tables"])
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:

@@ -1,11 +1,13 @@
 """Reading tables by name, always with their declared schemas."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyhall.lineage import new_work_folder
-from studyhall.schema import schema_of
-from studyhall.sources.folders import publish_folder
+from studyhall.schema import FEEDS, TABLES, schema_of
+from studyhall.sources.folders import exists, publish_folder
 from studyhall.sources.store import Store, is_store
 
 
@@ -19,6 +21,9 @@ class ParquetFolder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}.parquet"
 
+    def __iter__(self) -> Iterator[str]:
+        return (name for name in (*TABLES, *FEEDS) if exists(self.spark, self.path(name)))
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(schema_of(name)).parquet(self.path(name))
 

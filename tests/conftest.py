@@ -16,6 +16,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # Results must not depend on the zone, so the tests use one that is far from UTC and has summer time.
         "spark.sql.session.timeZone": "Pacific/Auckland",
