@@ -5,21 +5,19 @@ gets a vote for each member of the peer's group whom they have reviewed, and one
 reviewed them. Ties go to the candidate with more meetings overall.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyhall.functions.events import is_verdict
 from studyhall.lineage import materialize, materialize_sized
 from studyhall.operators.check_facts import sittings
 from studyhall.operators.communities import modularity_communities
-from studyhall.operators.joins import stack
+from studyhall.operators.joins import repeat, stack
 from studyhall.operators.ordering import number_rows, running
 
 # Two merging steps give groups of about seven, which predict better than whole communities do.
 GROUPING_STEPS = 2
 
-_POSITIONS_PER_ROW = 10_000
-
 
 def meetings(checks: DataFrame, p2p: DataFrame) -> DataFrame:
     """Each ``peer`` and other ``reviewer`` who gave them a verdict, with the number of verdicts as ``weight``."""
@@ -51,7 +49,7 @@ def suggest_reviewers(met: DataFrame, count: int) -> DataFrame:
     in_group = running(votes, ["group"], ["fewest_last", "standing"], sums={"position": F.lit(1)})
 
     skipped = met.groupBy("peer").agg((F.count("*") + 1).alias("skipped")).join(groups, "peer")
-    reads = _first_positions(skipped, F.col("skipped") + count)
+    reads = repeat(skipped, F.col("skipped") + count)
     reviewed_by_peer = met.select(F.col("reviewer").alias("peer"), F.col("peer").alias("reviewer"))
     shortlist = (
         stack(
@@ -82,13 +80,3 @@ def study_groups(met: DataFrame) -> DataFrame:
     both_ways = F.stack(F.lit(2), "peer", "reviewer", "reviewer", "peer").alias("source", "target")
     edges = met.select(both_ways, "weight").groupBy("source", "target").agg(F.sum("weight").alias("weight"))
     return modularity_communities(edges, max_steps=GROUPING_STEPS).toDF("peer", "group")
-
-
-def _first_positions(peers: DataFrame, last: Column) -> DataFrame:
-    """Each row with every ``position`` from 1 to ``last``. A very long list is shared out among tasks."""
-    first = F.col("first_position")
-    return (
-        peers.withColumn("first_position", F.explode(F.sequence(F.lit(1), last, F.lit(_POSITIONS_PER_ROW))))
-        .repartition("peer", first)
-        .withColumn("position", F.explode(F.sequence(first, F.least(first + _POSITIONS_PER_ROW - 1, last))))
-    )

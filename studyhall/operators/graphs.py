@@ -12,6 +12,11 @@ from studyhall.operators.joins import lookup, stack
 
 ENDS = ("source", "target")
 
+# After this many layers a search tries shortcuts, provided that they take few paths per edge or few in all.
+_PLAIN_SEARCH_STEPS = 12
+_PATHS_PER_EDGE = 64
+_ALWAYS_AFFORDABLE_PATHS = 5_000_000
+
 
 def friendships(friends: DataFrame) -> DataFrame:
     """Every ``peer`` with each ``friend`` once, whichever way and however often the link is stored."""
@@ -58,26 +63,50 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_origin(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``node``, ``hops`` and the lowest nearest ``origin`` for all that an undirected graph links to one.
 
-    A breadth-first search from all origins at once. An edge from the latest layer can only lead back to
-    that layer or the one before, so no step needs to look at the others.
+    A breadth-first search from all origins at once. An edge from the frontier can only lead back into the
+    last two layers, so no step needs to look at the others. A search that runs long is on thin chains,
+    where shortcuts are cheap: it then takes ever larger strides for as long as they stay so.
     """
-    edges = materialize(edges)
+    edges = materialize(edges.withColumn("length", F.lit(1)))
     layers = [materialize_sized(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))]
+    depth, stride, next_speedup = 0, 1, _PLAIN_SEARCH_STEPS
     while True:
-        reached = (
-            edges.join(layers[-1], F.col("source") == F.col("node"))
-            .select(F.col("target").alias("node"), (F.col("hops") + 1).alias("hops"), "origin")
-        )
+        reached = edges.join(layers[-1].where(F.col("hops") == depth), F.col("source") == F.col("node"))
         layer, measured = materialize_and_measure(
-            stack([reached, *layers[-2:]])
+            stack([reached.selectExpr("target AS node", "hops + length AS hops", "origin"), *layers[-2:]])
             .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.min("origin").alias("origin"))
-            .where(F.col("hops") == len(layers)),
-            nodes=F.count("*"),
+            .agg(F.min(F.struct("hops", "origin")).alias("nearest"))
+            .select("node", "nearest.*")
+            .where(F.col("hops") > depth),
+            farthest=F.max("hops"),
         )
-        if not measured["nodes"]:
-            return stack(layers)
         layers.append(layer)
+        depth += stride
+        if measured["farthest"] != depth:
+            return stack(layers)
+        if len(layers) >= next_speedup:
+            edges = materialize_sized(edges.join(stack(layers), F.col("target") == F.col("node"), "left_anti"))
+            if _has_few_two_step_paths(edges):
+                edges, stride = materialize_sized(_with_shortcuts(edges)), 2 * stride
+            else:
+                next_speedup = 2 * len(layers)
+
+
+def _has_few_two_step_paths(edges: DataFrame) -> bool:
+    """Whether joining the edges to themselves is affordable, which their degrees tell in advance."""
+    ends = edges.select(F.stack(F.lit(2), "source", F.lit(True), "target", F.lit(False)).alias("node", "leaves"))
+    degrees = ends.groupBy("node").agg(F.count_if("leaves").alias("outgoing"), F.count("*").alias("total"))
+    paths, count = degrees.selectExpr("sum(double(outgoing) * (total - outgoing))", "sum(outgoing)").first()
+    return count is not None and paths <= max(_PATHS_PER_EDGE * count, _ALWAYS_AFFORDABLE_PATHS)
+
+
+def _with_shortcuts(edges: DataFrame) -> DataFrame:
+    two_steps = (
+        edges.selectExpr("source", "target AS via", "length AS so_far")
+        .join(edges.withColumnRenamed("source", "via"), "via")
+        .selectExpr("source", "target", "so_far + length AS length")
+    )
+    return stack([edges, two_steps]).where("source != target").groupBy(*ENDS).agg(F.min("length").alias("length"))
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -10,6 +10,8 @@ from studyhall.session import shuffle_partitions
 
 MAX_BROADCAST_KEYS = 1_000_000
 
+_COPIES_PER_ROW = 10_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that has few rows per key.
@@ -54,6 +56,17 @@ def for_every(rows: DataFrame, choices: DataFrame) -> DataFrame:
     return copies.join(choices.withColumn("_slot", F.pmod(F.hash(*choices.columns), slots)), "_slot").drop("_slot")
 
 
+def repeat(rows: DataFrame, times: Column, position: str = "position") -> DataFrame:
+    """Each row ``times`` times, at least once, with a ``position`` from 1. A huge count is shared among tasks."""
+    first, last = F.col("_first"), times.cast("bigint")
+    return (
+        rows.withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(_COPIES_PER_ROW))))
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, first)
+        .withColumn(position, F.explode(F.sequence(first, F.least(first + _COPIES_PER_ROW - 1, last))))
+        .drop("_first")
+    )
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with nulls for the columns that a frame lacks.
 

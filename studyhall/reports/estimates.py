@@ -3,7 +3,7 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyhall.functions.events import is_verdict
@@ -12,8 +12,9 @@ from studyhall.lineage import materialize
 from studyhall.operators.check_facts import by_check_id, paired_reviews
 from studyhall.operators.joins import for_every
 
-# 2^14 registers give distinct counts a standard error of 0.8%.
-SKETCH_BITS = 14
+# A theta sketch keeps the 2^13 lowest hashes of a set. It counts exactly up to that size and with a standard
+# error of 1.1% beyond, and unlike a HyperLogLog estimate it doesn't depend on the order of the rows.
+SKETCH_BITS = 13
 # Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -21,14 +22,13 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def active_peers_approx(swipes: DataFrame, window_days: int) -> DataFrame:
     """Estimated distinct peers on each day with a swipe, and in the ``window_days`` days that end with it."""
-    # Peers are hashed first because a sketch would skip the empty string.
-    daily = swipes.groupBy("date").agg(F.hll_sketch_agg(F.xxhash64("peer"), SKETCH_BITS).alias("peers"))
+    daily = swipes.groupBy("date").agg(_peer_sketch())
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
         .groupBy(F.date_add("date", "age").alias("date"))
         .agg(
-            F.max(F.when(F.col("age") == 0, F.hll_sketch_estimate("peers"))).alias("daily_peers"),
-            F.hll_sketch_estimate(F.hll_union_agg("peers")).alias("monthly_peers"),
+            F.max(F.when(F.col("age") == 0, F.theta_sketch_estimate("peers"))).alias("daily_peers"),
+            F.theta_sketch_estimate(F.theta_union_agg("peers", SKETCH_BITS)).alias("monthly_peers"),
         )
         .dropna(subset="daily_peers")
     )
@@ -67,16 +67,20 @@ def block_overlap_approx(checks: DataFrame) -> DataFrame:
     """For every two blocks, the estimated numbers of peers who attempted either and both."""
     sketches = materialize(
         checks.groupBy("task")
-        .agg(F.hll_sketch_agg(F.xxhash64("peer"), SKETCH_BITS).alias("peers"))
+        .agg(_peer_sketch())
         .groupBy(block_of("task").alias("block"))
-        .agg(F.hll_union_agg("peers").alias("peers"))
+        .agg(F.theta_union_agg("peers", SKETCH_BITS).alias("peers"))
         .dropna(subset="block")
     )
-    first, second = F.hll_sketch_estimate("peers_1"), F.hll_sketch_estimate("peers_2")
-    either = F.hll_sketch_estimate(F.hll_union("peers_1", "peers_2"))
-    both = F.greatest(F.lit(0), F.least(first + second - either, first, second, either))
+    either = F.theta_sketch_estimate(F.theta_union("peers_1", "peers_2", SKETCH_BITS))
+    both = F.least(F.theta_sketch_estimate(F.theta_intersection("peers_1", "peers_2")), either)
     return (
         for_every(sketches.toDF("block_1", "peers_1"), sketches.toDF("block_2", "peers_2"))
         .where(F.col("block_1") < F.col("block_2"))
         .select("block_1", "block_2", either.alias("either_peers"), both.alias("both_peers"))
     )
+
+
+def _peer_sketch() -> Column:
+    """The sketch of a group's peers. They are hashed first because a sketch would skip the empty string."""
+    return F.theta_sketch_agg(F.xxhash64("peer"), SKETCH_BITS).alias("peers")

@@ -7,8 +7,15 @@ from studyhall.functions.clock import month_label
 from studyhall.functions.events import is_success
 from studyhall.functions.numbers import rounded_percent
 from studyhall.functions.titles import block_of
-from studyhall.operators.check_facts import any_failure, awarded_checks, by_check_id, check_facts, is_passed
-from studyhall.operators.joins import lookup
+from studyhall.operators.check_facts import (
+    any_failure,
+    awarded_checks,
+    by_check_id,
+    check_facts,
+    event_totals,
+    is_passed,
+)
+from studyhall.operators.joins import lookup, repeat
 
 NO_BLOCK = "(none)"
 
@@ -40,9 +47,10 @@ def block_finishers(tasks: DataFrame, checks: DataFrame, p2p: DataFrame, verter:
     """Who passed the block's alphabetically last task, once per review and auto-check ``Success``."""
     last_task = tasks.where(block_of("title") == block).agg(F.max("title")).scalar()
     attempts = by_check_id(checks).where(F.col("task") == last_task)
-    reviewed = p2p.where(is_success()).select("check_id").join(attempts, "check_id")
-    tested = lookup(reviewed, verter.where(is_success()).select("check_id"), ["check_id"], "inner")
-    return tested.select("peer", F.col("date").alias("day"))
+    passes = attempts.join(event_totals(p2p.where(is_success()), verter.where(is_success())), "check_id").select(
+        "peer", F.col("date").alias("day"), (F.col("successes") * F.col("auto_successes")).alias("times")
+    )
+    return repeat(passes.where("times > 0"), F.col("times")).select("peer", "day")
 
 
 def block_completion(tasks: DataFrame, checks: DataFrame, p2p: DataFrame, verter: DataFrame) -> DataFrame:

@@ -28,6 +28,13 @@ def test_active_peers(spark, folder):
         assert (daily, monthly) == pytest.approx((len(present[day]), len(month)), rel=0.05)
 
 
+def test_large_estimates_ignore_repeated_swipes_and_their_order(spark):
+    swipes = spark.range(90_000).selectExpr("string(id) AS peer", "DATE '2024-01-01' + int(id % 3) AS date")
+    found = sorted(rows_of(estimates.active_peers_approx(swipes, 2)))
+    assert [row[2] for row in found] == pytest.approx([30_000, 60_000, 60_000], rel=0.05)
+    assert_same_rows(estimates.active_peers_approx(swipes.union(swipes).repartition(3), 2), found)
+
+
 def test_block_overlap(spark, folder):
     blocks = sql_definition("reports", "title_blocks")
     statement = f"SELECT block, list(peer) FROM checks JOIN ({blocks}) USING (task) WHERE block NOTNULL GROUP BY 1"

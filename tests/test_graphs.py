@@ -56,6 +56,14 @@ def test_the_lowest_of_equally_near_origins_wins(spark):
     assert_same_rows(nearest, [*expected, ("x", 0, "x")])
 
 
+@pytest.mark.parametrize(("length", "leaves"), [(600, 0), (20, 3_000)])
+def test_a_long_search_is_exact_whether_or_not_a_hub_rules_out_shortcuts(spark, length, leaves):
+    chain, star = names("chain", length), names("leaf", leaves)
+    edges = undirected(spark, [*pairwise(chain), *((chain[-1], leaf) for leaf in star)])
+    expected = [(node, hops, chain[0]) for hops, node in enumerate(chain)] + [(leaf, length, chain[0]) for leaf in star]
+    assert_same_rows(graphs.nearest_origin(edges, frame(spark, [(chain[0],)], "node string")), expected)
+
+
 def test_triangles_around_a_hub_are_found_without_listing_its_paths(spark):
     leaves = names("leaf", 50_000)
     edges = [edge for leaf in leaves for edge in (("hub", leaf, 5), (leaf, "hub", 4))] + [(leaves[7], leaves[2], 3)]

@@ -77,6 +77,14 @@ def test_narrowing_broadcasts_only_a_short_list_of_keys(spark, plan_of, monkeypa
     assert "Broadcast" not in plan_of(joins.narrow(table, spark.range(11)))
 
 
+def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
+    copies = joins.repeat(spark.range(1), F.lit(200_001)).withColumn("task", F.spark_partition_id())
+    rows, positions, last, tasks = copies.selectExpr(
+        "count(*)", "count(DISTINCT position)", "max(position)", "count(DISTINCT task)"
+    ).first()
+    assert rows == positions == last == 200_001 and tasks > 4
+
+
 def test_work_folders_lie_in_the_shared_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir", None) or lineage.shared_folder(spark)
     assert named.rstrip("/") in lineage.new_work_folder(spark, "test")
