@@ -28,12 +28,12 @@ def is_accepted() -> Column:
 def validate(calls: DataFrame, known: dict[str, DataFrame]) -> DataFrame:
     """Add ``valid``: the call has a peer, a task, a state and a time, and the given columns name stored rows.
 
-    ``known`` maps a column to the table that must have its value as a key.
+    ``known`` maps a column to the one-column table of unique keys that must hold its value.
     """
     complete = F.col("peer").isNotNull() & F.col("task").isNotNull() & parse_time(F.col("time")).isNotNull()
     calls = calls.drop("check_id").withColumn("valid", (complete & F.col("state").isin(*CHECK_STATES)).eqNullSafe(True))
-    for column, table in known.items():
-        found = calls.join(table.select(table[0].alias("known")), F.col(column) == F.col("known"), "left")
+    for column, keys in known.items():
+        found = calls.join(keys.toDF("known"), F.col(column) == F.col("known"), "left")
         calls = found.withColumn("valid", F.col("valid") & F.col("known").isNotNull()).drop("known")
     return materialize(calls) if known else calls
 

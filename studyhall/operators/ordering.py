@@ -9,11 +9,12 @@ The input is read several times, so pass a table scan or a materialized result.
 must not be null, and together they should tell the rows apart.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, LongType
 
 from studyhall.functions.constants import constant
+from studyhall.lineage import materialize
 from studyhall.operators.joins import add_once
 from studyhall.session import shuffle_partitions
 
@@ -21,6 +22,7 @@ SLICES_PER_PARTITION = 8
 MAX_SLICES = 32_768
 MIN_SLICE_ROWS = 4_096
 SAMPLES_PER_SLICE = 8
+MAX_LITERAL_CUTS = 256
 
 
 def highest_id(table: DataFrame) -> Column:
@@ -95,19 +97,19 @@ class Slices:
         positions = rows.select(*keys, *order)
         self.cuts = _sample_cuts(positions)
         self._position_type = positions.schema.toNullable()
-        self._cut_array = constant([cut.asDict() for cut in self.cuts], ArrayType(self._position_type))
+        self._cut_array = _array(rows.sparkSession, [cut.asDict() for cut in self.cuts], self._position_type)
 
     def cut(self, index: Column) -> Column:
         return F.get(self._cut_array, index)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of cuts below the row, by a binary search with one projection per bit."""
-        position = F.struct(*self.keys, *self.order).cast(self._position_type)
-        search = rows.withColumns({"_position": position, "_cuts": self._cut_array, "_below": F.lit(0)})
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            step = f"if(get(_cuts, _below + {2**bit - 1}) < _position, {2**bit}, 0)"
-            search = search.withColumn("_below", F.expr(f"_below + {step}"))
-        return add_once(search, _slice=F.col("_below")).drop("_position", "_cuts", "_below")
+        below, position = F.col("_below"), F.struct(*self.keys, *self.order).cast(self._position_type)
+        search = rows.withColumns({"_position": position, "_below": F.lit(0)})
+        for step in (2**bit for bit in reversed(range(len(self.cuts).bit_length()))):
+            is_beyond = self.cut(below + (step - 1)) < F.col("_position")
+            search = search.withColumn("_below", below + F.when(is_beyond, step).otherwise(0))
+        return add_once(search, _slice=below).drop("_position", "_below")
 
     def shares_group_with(self, index: Column) -> Column:
         """Whether the row belongs to the group that the given cut runs through."""
@@ -116,11 +118,19 @@ class Slices:
             condition &= self.cut(index)[key] == F.col(key)
         return condition
 
-    def window(self):
+    def window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
 
 
-def _sample_cuts(positions: DataFrame) -> list:
+def _array(spark: SparkSession, values: list, element: DataType) -> Column:
+    """A constant array. A long one becomes a subquery, as a literal is copied wherever the plan uses it."""
+    array = constant(values, ArrayType(element))
+    if len(values) <= MAX_LITERAL_CUTS:
+        return array
+    return materialize(spark.range(0, 1, numPartitions=1).select(array.alias("values"))).scalar()
+
+
+def _sample_cuts(positions: DataFrame) -> list[Row]:
     total = positions.count()
     partitions = shuffle_partitions(positions.sparkSession)
     slices = min(partitions * SLICES_PER_PARTITION, MAX_SLICES, total // MIN_SLICE_ROWS)
@@ -154,6 +164,6 @@ def _carried_into_slices(sliced: DataFrame, slices: Slices, sums: list[str], lat
             if value is not None:
                 reached = value + (reached or 0) if name in sums else value
             values.append(reached)
-        before = F.get(constant(values, "array<bigint>"), index - 1)
+        before = F.get(_array(sliced.sparkSession, values, LongType()), index - 1)
         carried[name] = F.when(slices.shares_group_with(index - 1), before)
     return carried

@@ -20,7 +20,7 @@ from studyhall.operators.calls import (
 from studyhall.operators.check_facts import by_check_id, tally_reviews
 from studyhall.operators.joins import matching, stack
 from studyhall.operators.ledger import PAIR, ledger_changes
-from studyhall.schema import LEDGER
+from studyhall.schema import LEDGER, key_of
 from studyhall.sources.store import Append, Change, Store, Upsert
 
 KINDS = (REVIEW, AUTOCHECK, AWARD)
@@ -28,6 +28,8 @@ KINDS = (REVIEW, AUTOCHECK, AWARD)
 # Logs kept in the store: the outcome of every call, and the refused calls in full.
 CALL_LOG, REFUSED_CALLS = "call_outcomes", "refused_calls"
 
+_NAMED_TABLE = {"peer": "peers", "checking_peer": "peers", "task": "tasks"}
+
 
 def apply_calls(store: Store, calls: DataFrame, check_tested_names: bool = True) -> None:
     """Apply calls as if one by one in ``seq`` order, each seeing what the earlier ones wrote.
@@ -81,7 +83,8 @@ def _settle(store: Store, calls: DataFrame, kinds: list[str], check_tested_names
         return calls.where(F.col("kind") == kind)
 
     def validated(kind: str, *names: str) -> DataFrame:
-        return validate(of_kind(kind), {name: store["tasks" if name == "task" else "peers"] for name in names})
+        known = {name: store[_NAMED_TABLE[name]].select(key_of(_NAMED_TABLE[name])) for name in names}
+        return validate(of_kind(kind), known)
 
     if REVIEW in kinds:
         settled[REVIEW] = settle_reviews(validated(REVIEW, "peer", "task", "checking_peer"), checks, p2p)

@@ -26,7 +26,9 @@ def groups(rows: list[tuple]) -> list[list[tuple]]:
 
 @pytest.fixture(params=[0, 1, 40, 700])
 def rows(request, monkeypatch) -> list[tuple]:
+    """Cut so finely that, of 40 rows, nearly every one is a cut; with 700 the cuts travel as a subquery."""
     monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 1)
+    monkeypatch.setattr(ordering, "MAX_LITERAL_CUTS", 50)
     return skewed_rows(request.param)
 
 
