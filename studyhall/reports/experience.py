@@ -45,11 +45,14 @@ def xp_leaderboard(peers: DataFrame, checks: DataFrame, xp: DataFrame) -> DataFr
 def review_audit_sample(checks: DataFrame, xp: DataFrame, size: int, seed: int) -> DataFrame:
     """A uniform sample of ``size`` awarded checks per task, with the number it was drawn from.
 
-    The checks with the lowest seeded hashes are drawn, so the sample doesn't depend on the layout of the
-    input. Spark applies the rank limit before the shuffle, which leaves a popular task few rows to sort.
+    The checks with the lowest seeded hashes are drawn, so the sample doesn't depend on the layout of the input.
     """
-    eligible = awarded_checks(checks, xp)
-    lottery = Window.partitionBy("task").orderBy(F.xxhash64(F.lit(seed), "check_id"), "check_id")
-    drawn = eligible.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= size)
+    eligible = awarded_checks(checks, xp).withColumn("lot", F.xxhash64(F.lit(seed), "check_id"))
+    if size <= int(checks.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # Spark applies so low a limit before the shuffle, which leaves a popular task few rows to sort.
+        ranked = eligible.withColumn("draw", F.row_number().over(Window.partitionBy("task").orderBy("lot")))
+    else:
+        ranked = running(materialize(eligible), ["task"], ["lot"], sums={"draw": F.lit(1)})
+    drawn = ranked.where(F.col("draw") <= size)
     pool = eligible.groupBy("task").agg(F.count("*").alias("eligible"))
     return drawn.join(pool, "task").select("check_id", "task", "peer", "eligible")

@@ -9,7 +9,7 @@ import pytest
 from studyhall.definitions import sql_definition
 from studyhall.reports import estimates, experience, jobs
 from studyhall.sources.tables import read_tables
-from tests.helpers import assert_same_rows, frame, load_rows, query, rows_of
+from tests.helpers import assert_same_rows, frame, load_rows, query, rows_of, settings
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
@@ -81,6 +81,8 @@ def test_the_audit_sample_has_exact_sizes_and_ignores_the_layout(spark, folder):
 
     checks, xp = read_tables(spark, folder, "checks", "xp")
     assert_same_rows(experience.review_audit_sample(checks.repartition(7), xp.union(xp), size=5, seed=1), drawn)
+    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "4"}):
+        assert_same_rows(experience.review_audit_sample(checks, xp, size=5, seed=1), drawn)
 
 
 def test_the_audit_sample_favours_no_check(spark):
