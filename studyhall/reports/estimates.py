@@ -1,4 +1,4 @@
-"""Answers from mergeable sketches: one scan, and shuffles whose size doesn't grow with the data."""
+"""Answers from mergeable sketches, each of a bounded size however many rows it sums up."""
 
 import math
 from fractions import Fraction

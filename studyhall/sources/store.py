@@ -126,7 +126,8 @@ class Store:
 
     def _read(self, table: dict, parts: list[str]) -> DataFrame:
         if not parts:
-            return empty_frame(self.spark, StructType.fromDDL(table["schema"]))
+            # The limit tells the optimizer that the table is empty, so that it drops the joins with it.
+            return empty_frame(self.spark, StructType.fromDDL(table["schema"])).limit(0)
         reader = self.spark.read.schema(table["schema"])
         oldest, newer = reader.parquet(self._path(parts[0])), list(map(self._path, parts[1:]))
         if not newer:

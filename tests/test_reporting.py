@@ -7,11 +7,11 @@ import pytest
 from studyhall import cli
 from studyhall.definitions import sql_definition
 from studyhall.plans.publishing import STANDARD_REPORTS, publish_reports
-from studyhall.reports import jobs
+from studyhall.reports import jobs, points
 from studyhall.reports.table_functions import USED_TABLES, register_table_functions, run_sql
 from studyhall.schema import LEDGER
 from studyhall.sources.store import Upsert
-from studyhall.sources.tables import open_store
+from studyhall.sources.tables import open_store, read_tables
 from tests.helpers import assert_same_rows, deliver, frame, load_tables, query, rows_of, write_tables
 
 
@@ -32,6 +32,15 @@ def test_rows_come_in_order(spark, medium_dir, job, order):
     assert len(keys) > 1 and keys == sorted(keys)
 
 
+def test_both_balances_sum_to_zero_and_agree_on_a_clean_ledger(spark, medium_dir):
+    (ledger,) = read_tables(spark, medium_dir, LEDGER)
+    for balances in (points.points_change, points.points_change_from_net):
+        assert sum(change for _, change in rows_of(balances(ledger))) == 0
+    entries = ledger.where("points_amount >= 0 AND checking_peer != checked_peer")
+    clean = entries.groupBy("checking_peer", "checked_peer").sum("points_amount").toDF(*ledger.columns[1:])
+    assert_same_rows(points.points_change_from_net(clean), rows_of(points.points_change(clean)))
+
+
 @pytest.mark.parametrize("call", ["points_pair_net()", "xp_awards()", "peers_no_exit(DATE '2023-10-10')"])
 def test_table_functions_equal_their_reports(spark, odd_dir, call):
     columns, expected = query(odd_dir, sql_definition("reports", call.partition("(")[0]))
