@@ -14,14 +14,18 @@ QUOTE = '"'
 _INTEGER = "[+-]?[0-9]++"
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
+# In these patterns ~ stands for the separator. A field that is neither well quoted nor left open counts as bare.
+_QUOTED = '(?:[^"]++|"")*+'
+_LEFT_OPEN = rf'"{_QUOTED}\z'
+_FIELDS_THEN_LEFT_OPEN = rf'(?:(?!{_LEFT_OPEN})(?:"{_QUOTED}"(?=~|\z)|[^~]*+)(?:~|\z))*+{_LEFT_OPEN}'
+
 
 def split_record(text: Column, separator: Column) -> Column:
     """A record's fields, still in their quotes, or null if its quoting is broken.
 
     A field is either bare, without quote or separator, or wholly quoted with its inner quotes doubled.
     """
-    escaped = F.when(separator.rlike("[0-9A-Za-z]"), separator).otherwise(F.concat(F.lit("\\"), separator))
-    next_field = F.concat(F.lit(r'\G("(?:[^"]++|"")*+"|[^"'), escaped, F.lit("]*+)"), escaped)
+    escaped, next_field = _with_separator("~", separator), _with_separator(rf'\G("{_QUOTED}"|[^"~]*+)~', separator)
     terminated = F.concat(text, separator)
     return F.when(~text.contains(QUOTE), F.split(text, escaped, -1)).when(
         F.regexp_replace(terminated, next_field, "") == "", F.regexp_extract_all(terminated, next_field, 1)
@@ -51,9 +55,31 @@ def canonical_value(text: Column, kind: str) -> Column:
     return F.when(_matches(text, _INTEGER), text.try_cast("bigint" if kind == "bigint" else "int").cast("string"))
 
 
-def has_unpaired_quote(text: Column) -> Column:
-    """Whether a line opens or closes a quoted line break: it holds an odd number of quotes."""
-    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(QUOTE)))) % 2 == 1
+def quote_roles(line: Column, separator: Column) -> Column:
+    """What a physical line can do to a quoted line break, or null if all its quotes come in pairs.
+
+    ``opens``: read from a record's start, it leaves a quoted field open. ``closes``: read from inside a quoted field,
+    it ends that field properly. ``reopens``: it does that and then leaves another one open.
+    """
+
+    def is_like(pattern: str) -> Column:
+        return F.rlike(line, _with_separator(rf"\A{pattern}", separator))
+
+    roles = F.struct(
+        is_like(_FIELDS_THEN_LEFT_OPEN).alias("opens"),
+        is_like(rf'{_QUOTED}"(?:~|\z)').alias("closes"),
+        is_like(f'{_QUOTED}"~{_FIELDS_THEN_LEFT_OPEN}').alias("reopens"),
+    )
+    return F.when(line.contains(QUOTE) & line.rlike(rf'\A{_QUOTED}"'), roles)
+
+
+def without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _with_separator(pattern: str, separator: Column) -> Column:
+    escaped = F.when(separator.rlike("[0-9A-Za-z]"), separator).otherwise(F.concat(F.lit("\\"), separator))
+    return F.replace(F.lit(pattern), F.lit("~"), escaped)
 
 
 def _matches(text: Column, pattern: str) -> Column:

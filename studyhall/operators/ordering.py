@@ -97,7 +97,8 @@ class Slices:
         positions = rows.select(*keys, *order)
         self.cuts = _sample_cuts(positions)
         self._position_type = positions.schema.toNullable()
-        self._cut_array = _array(rows.sparkSession, [cut.asDict() for cut in self.cuts], self._position_type)
+        cuts = [cut.asDict(recursive=True) for cut in self.cuts]
+        self._cut_array = _array(rows.sparkSession, cuts, self._position_type)
 
     def cut(self, index: Column) -> Column:
         return F.get(self._cut_array, index)

@@ -1,17 +1,26 @@
-"""CSV files in and out, without loss: spaces, quotes, line breaks, empty strings and nulls all survive."""
+"""CSV files in and out, without loss: spaces, quotes, line breaks, empty strings and nulls all survive.
+
+Spark's CSV reader gives up splitting a file that has quoted line breaks, repairs broken quoting, and takes the first
+record for the header if the real header is blank. So files are read as text, in parallel however large, and the few
+records that span lines are joined up afterwards.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studyhall.functions.clock import format_time
-from studyhall.functions.csv_text import QUOTE, has_unpaired_quote, split_record
-from studyhall.lineage import materialize, materialize_sized
-from studyhall.operators.joins import stack
-from studyhall.operators.ordering import running
+from studyhall.functions.csv_text import QUOTE, quote_roles, without_return
+from studyhall.lineage import materialize, materialize_and_measure, materialize_sized
+from studyhall.operators.joins import repeat, stack
+from studyhall.operators.ordering import adjacent_pairs, running
 from studyhall.schema import fields_of
 
-# A quote that stays open for more lines than this is taken for a stray one, not for a quoted text.
-MAX_LINES_PER_RECORD = 10_000
+RECORDS_PER_FILE = 500_000
+
+_SPLIT = ["table_name", "path", "split"]
+_LINE = ["line_id", "file_name", "table_name", "sep", "line_no", "line_text"]
+_WRITTEN_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def write_csv(rows: DataFrame, table: str, folder: str, separator: str = ",", header: bool = True) -> None:
@@ -21,7 +30,7 @@ def write_csv(rows: DataFrame, table: str, folder: str, separator: str = ",", he
         for field in fields_of(table)
     ]
     # The writer quotes a record that begins with the comment character, so that is made the quote itself.
-    rows.select(*columns).write.option("comment", QUOTE).csv(
+    rows.select(*columns).write.options(comment=QUOTE, maxRecordsPerFile=RECORDS_PER_FILE).csv(
         folder,
         sep=_checked(separator),
         header=header,
@@ -32,19 +41,51 @@ def write_csv(rows: DataFrame, table: str, folder: str, separator: str = ",", he
     )
 
 
+def written_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``record_text`` of all that ``write_csv`` put below its headers. Its files are small and well-formed."""
+    records = F.posexplode(F.regexp_extract_all("value", F.lit(_WRITTEN_RECORD))).alias("position", "record_text")
+    return spark.read.text(folder, wholetext=True).select(records).where("position > 0").drop("position")
+
+
 def read_lines(spark: SparkSession, paths: dict[str, str | list[str]], separator: str = ",") -> DataFrame:
-    """The CSV files at ``{table: files or folder}`` in the shape of the ``csv_lines`` feed.
+    """The CSV files at ``{table: files or folder}``, as ``find_records`` gives them."""
+    sep = F.lit(_checked(separator))
+    return find_records(
+        *(
+            spark.read.text(path, lineSep="\n").withColumns({"table_name": F.lit(table), "sep": sep})
+            for table, path in paths.items()
+        )
+    )
 
-    ``line_no`` is the line of the file on which a record begins; a quoted line break stays inside its
-    record. Spark's CSV reader would give up splitting files for that, and would take the first record for
-    the header if the real header is blank. So files are read as text, in parallel however large, and the
-    few records that span lines are joined up afterwards.
+
+def find_records(*scans: DataFrame, crlf: bool = True) -> DataFrame:
+    """The records in text scans that also have a ``table_name`` and a ``sep``, shaped like the ``csv_lines`` feed.
+
+    A line feed ends a record unless it is inside a quoted field. A quote opens a field only at a field's start, and
+    only if the next undoubled quote ends that field; a stray quote thus spoils no more than its own line. Line 1 is
+    always a row of its own. ``line_no`` is the line on which a record begins, and ``line_id`` follows the order of
+    tables, file names and lines. With ``crlf``, a carriage return at a record's end belongs to the line ending.
     """
-    lines = _numbered_lines(spark, paths).withColumn("sep", F.lit(_checked(separator)))
-    records = _join_quoted_breaks(lines)
-    text = F.col("line_text")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.select("line_id", "file_name", "table_name", "sep", "line_no", without_return.alias("line_text"))
+    spark = scans[0].sparkSession
+    # Lines are known by their place in a split, so the splits must not follow the number of live executors.
+    if spark.conf.get(_LEAST_SPLITS, None) is None:
+        spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
+    physical = stack(map(_with_places, scans))
+    text = without_return(F.col("line_text")) if crlf else F.col("line_text")
+
+    # One pass counts the lines of each split, and singles out those that could open or close a quoted line break.
+    outline, measured = materialize_and_measure(
+        physical.withColumn("roles", quote_roles(text, F.col("sep")))
+        .groupBy(*_SPLIT, "roles", F.when(F.col("roles").isNotNull(), F.col("counter")).alias("own"))
+        .agg(F.min("counter").alias("counter"), F.count("*").alias("lines")),
+        openers=F.count_if("roles.opens"),
+    )
+    splits = _split_offsets(outline)
+    lines = _numbered(physical, splits).select(*_LINE)
+    if measured["openers"]:
+        marks = _numbered(outline.dropna(subset="roles"), splits).where("line_no > 1")
+        lines = _join_up(lines, _quoted_stretches(marks.select("table_name", "file_name", "line_id", "roles")))
+    return lines.withColumn("line_text", text)
 
 
 def _checked(separator: str) -> str:
@@ -53,57 +94,74 @@ def _checked(separator: str) -> str:
     return separator
 
 
-def _numbered_lines(spark: SparkSession, paths: dict[str, str | list[str]]) -> DataFrame:
-    """Number the lines: a split's lines are read in order, and only the splits' sizes need adding up."""
-    lines = materialize(
-        stack(
-            spark.read.text(path, lineSep="\n").select(
-                F.lit(table).alias("table_name"),
-                F.col("_metadata.file_path").alias("file_name"),
-                F.col("_metadata.file_block_start").alias("split"),
-                F.monotonically_increasing_id().alias("counter"),
-                F.col("value").alias("line_text"),
-            )
-            for table, path in paths.items()
-        )
+def _with_places(scan: DataFrame) -> DataFrame:
+    return scan.select(
+        "table_name",
+        "sep",
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("counter"),
+        F.col("value").alias("line_text"),
     )
-    split = ["table_name", "file_name", "split"]
-    sizes = materialize(lines.groupBy(*split).agg(F.min("counter").alias("first"), F.count("*").alias("size")))
-    offsets = materialize_sized(
-        running(sizes, [], split, sums={"through": F.col("size")})
+
+
+def _split_offsets(outline: DataFrame) -> DataFrame:
+    """A split's lines are read in order, so numbering them takes only adding up the sizes of the splits."""
+    sizes = outline.groupBy(*_SPLIT).agg(F.min("counter").alias("first"), F.sum("lines").alias("size"))
+    sizes = materialize(sizes.withColumn("file_name", F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))))
+    return materialize_sized(
+        running(sizes, [], ["table_name", "file_name", "split"], sums={"through": F.col("size")})
         .withColumn("before_split", F.col("through") - F.col("size"))
         .withColumn("before_file", F.min("before_split").over(Window.partitionBy("table_name", "file_name")))
     )
-    line_id = F.col("before_split") + F.col("counter") - F.col("first") + 1
-    return lines.join(offsets, split).select(
-        line_id.alias("line_id"),
-        "file_name",
-        "table_name",
-        (line_id - F.col("before_file")).cast("int").alias("line_no"),
-        "line_text",
-    )
 
 
-def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
-    """Merge each run of lines from an unpaired quote to the next, if together they make a proper record."""
-    unpaired = materialize(
-        lines.where((F.col("line_no") > 1) & has_unpaired_quote(F.col("line_text"))).select("file_name", "line_id")
-    )
-    if unpaired.isEmpty():
-        return lines
-    runs = materialize_sized(
-        running(unpaired, ["file_name"], ["line_id"], sums={"count": F.lit(1)})
-        .groupBy("file_name", F.ceil(F.col("count") / 2))
-        .agg(F.min("line_id").alias("opening"), F.max("line_id").alias("closing"))
-        .where(F.col("closing") - F.col("opening") < MAX_LINES_PER_RECORD)
-        .select("opening", F.explode(F.sequence("opening", "closing")).alias("line_id"))
+def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    place = F.col("counter") - F.col("first") + 1
+    changed = F.raise_error("the files, or the settings that split them, changed while they were being read")
+    line_id = F.when(place.between(1, F.col("size")), F.col("before_split") + place).otherwise(changed)
+    numbered = lines.join(splits, _SPLIT, "left").withColumn("line_id", line_id)
+    return numbered.withColumn("line_no", F.col("line_id") - F.col("before_file"))
+
+
+def _quoted_stretches(marks: DataFrame) -> DataFrame:
+    """The ``start`` and ``end`` line of each field that spans lines, and the line ``opening`` its record.
+
+    Such a field runs from a line with ``quote_roles`` to the very next one.
+    """
+    possible = materialize_sized(
+        adjacent_pairs(materialize(marks), ["table_name", "file_name"], ["line_id", "roles"])
+        .where("(earlier.roles.opens OR earlier.roles.reopens) AND later.roles.closes")
+        .selectExpr("earlier.line_id AS start", "later.line_id AS end", "earlier.roles.opens", "earlier.roles.reopens")
     )
-    first, joined = F.col("pieces")[0], F.array_join("pieces.line_text", "\n")
-    as_one = F.array(first.withField("line_text", joined))
+    linked, measured = materialize_and_measure(_with_continues(possible), chained=F.count_if("continues"))
+    if not measured["chained"]:
+        return linked.where("opens").withColumn("opening", F.col("start"))
+
+    # Where a line may close one field and open the next, it sets the state, keeps it or flips it. So the state is
+    # the one last set, flipped as often as it has been since.
+    is_set = ~F.col("continues") | (F.col("opens") == F.col("reopens"))
+    counted = materialize(running(linked, [], ["start"], sums={"flips": (~is_set & F.col("opens")).cast("int")}))
+    states = running(counted, [], ["start"], latest={"base": F.when(is_set, F.expr("int(opens) + flips"))})
+    quoted = materialize(states.where("(base + flips) % 2 = 1").select("start", "end"))
+    opening = F.when(~F.col("continues"), F.col("start"))
+    return running(materialize(_with_continues(quoted)), [], ["start"], latest={"opening": opening})
+
+
+def _with_continues(stretches: DataFrame) -> DataFrame:
+    ends = stretches.select(F.col("end").alias("start"), F.lit(True).alias("continues"))
+    return stretches.join(ends, "start", "left").fillna(False, "continues")
+
+
+def _join_up(lines: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Merge the lines of each record that spans several. Only lines of real records are ever gathered."""
+    own_lines = F.col("end") - F.col("start") + (F.col("start") == F.col("opening")).cast("int")
+    members = repeat(stretches.select("opening", "start", "end"), own_lines)
+    members = materialize_sized(members.selectExpr("opening", "end + 1 - position AS line_id"))
     merged = (
-        lines.join(runs, "line_id")
+        lines.join(members, "line_id")
         .groupBy("opening")
         .agg(F.sort_array(F.collect_list(F.struct(*lines.columns))).alias("pieces"))
-        .select(F.inline(F.when(split_record(joined, first["sep"]).isNotNull(), as_one).otherwise(F.col("pieces"))))
+        .select(F.col("pieces")[0].withField("line_text", F.array_join("pieces.line_text", "\n")).alias("record"))
     )
-    return lines.join(runs, "line_id", "left_anti").unionByName(merged)
+    return lines.join(members, "line_id", "left_anti").unionByName(materialize(merged.select("record.*")))

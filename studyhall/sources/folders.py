@@ -48,12 +48,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_file(spark, path, text.encode("utf-8"))
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears complete or not at all. Fails if the path is taken."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     _move(spark, draft, path)
@@ -62,15 +66,19 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 def publish_folder(spark: SparkSession, parent: str, name: str, write: Callable[[str], None]) -> str:
     """Have ``write`` fill a new folder, then put that folder at ``parent/name`` and return its path.
 
-    Nothing is deleted: an earlier folder of that name is kept under ``parent/_superseded``. A stop
-    during ``write`` leaves the earlier one in place.
+    Nothing is deleted: an earlier folder of that name is kept under ``parent/_superseded``. If writing
+    or moving the new one fails, the earlier one stays in place.
     """
     target, edition = f"{parent}/{name}", f"{name}-{uuid.uuid4().hex}"
-    draft = f"{parent}/_drafts/{edition}"
+    draft, earlier = f"{parent}/_drafts/{edition}", f"{parent}/_superseded/{edition}"
     write(draft)
-    if exists(spark, target):
-        _move(spark, target, f"{parent}/_superseded/{edition}")
-    _move(spark, draft, target)
+    try:
+        if exists(spark, target):
+            _move(spark, target, earlier)
+        _move(spark, draft, target)
+    finally:
+        if not exists(spark, target) and exists(spark, earlier):
+            _move(spark, earlier, target)
     return target
 
 

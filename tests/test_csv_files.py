@@ -12,6 +12,7 @@ from studyhall.functions.csv_text import canonical_value, split_record, unquote
 from studyhall.plans import jobs
 from studyhall.plans.publishing import export_csv
 from studyhall.schema import SPARK_TYPES, TABLES
+from studyhall.sources import folders
 from studyhall.sources.csv_files import read_lines
 from studyhall.sources.tables import open_tables
 from tests import one_by_one
@@ -78,11 +79,25 @@ def test_stray_quotes_do_not_swallow_the_lines_between_them(spark, tmp_path):
     assert_same_rows(read_lines(spark, {"peers": str(tmp_path)}).select("line_no", "line_text"), enumerate(lines, 1))
 
 
+@pytest.mark.parametrize("pieces", [['"', '"', ",", "\n", "\n", "a"], ['",', ',"', '"', "\n", "\n", '""', '","']])
+def test_records_end_where_a_plain_scan_ends_them(spark, tmp_path, pieces):
+    rng = random.Random(len(pieces))
+    contents = {f"{name}.csv": "".join(rng.choices(pieces, k=1_500)) + "\n" for name in ("a+b", "a b", "%41")}
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
+        found = read_lines(spark, {"peers": str(tmp_path)}).where("line_no > 1").orderBy("line_id").collect()
+    assert [(Path(row.file_name).name, row.line_no, row.line_text) for row in found] == [
+        (name, *record) for name in sorted(contents) for record in one_by_one.records_in(contents[name], ",")
+    ]
+
+
 def test_export_quotes_exactly_where_needed(spark, odd_dir, tmp_path):
     names = all_texts('a #;"\r\n\\\t\0', 3)
     tables = load_tables(odd_dir) | {"peers": [(name, date(987, 1, 2)) for name in names]}
     tables["tasks"] = [(name, parent, 1) for name, parent in zip(names, [None, *names])]
     exported = jobs.csv_export(spark, write_tables(tmp_path / "data", **tables), str(tmp_path / "out"))
+    assert all(file.endswith(".csv") for file in exported.inputFiles()) and len(exported.inputFiles()) >= len(TABLES)
     assert_same_rows(exported, [(table, spelled(row, table)) for table in TABLES for row in tables[table]])
 
 
@@ -93,6 +108,21 @@ def test_a_new_export_takes_the_place_of_the_earlier_one(spark, odd_dir, empty_d
     assert list(tmp_path.glob("_superseded/xp-*/*.csv"))
 
 
+def test_the_earlier_export_stays_if_the_new_one_cannot_be_moved_in(spark, odd_dir, empty_dir, tmp_path, monkeypatch):
+    folder, move = Path(export_csv(open_tables(spark, odd_dir), "xp", str(tmp_path))), folders._move
+    before = sorted(folder.iterdir())
+
+    def move_or_stop(session, source: str, target: str) -> None:
+        if "_drafts" in source:
+            raise KeyboardInterrupt
+        move(session, source, target)
+
+    monkeypatch.setattr(folders, "_move", move_or_stop)
+    with pytest.raises(KeyboardInterrupt):
+        export_csv(open_tables(spark, empty_dir), "xp", str(tmp_path))
+    assert sorted(folder.iterdir()) == before
+
+
 @pytest.mark.parametrize("separator", ["", ";;", '"', "\n"])
 def test_unusable_separators_are_refused(spark, empty_dir, tmp_path, separator):
     with pytest.raises(ValueError, match="separator"):
