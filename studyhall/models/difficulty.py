@@ -6,23 +6,25 @@ convex problem with one unknown per task. Each of its steps is one scan that shu
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyhall.functions.constants import constant
-from studyhall.lineage import materialize
+from studyhall.lineage import materialize, materialize_and_measure
 from studyhall.models.logistic import sigmoid
-
-# The difficulties travel to the executors as one array, and a peer's row has an entry per attempted task.
-MAX_TASKS = 100_000
+from studyhall.operators.joins import lookup
+from studyhall.operators.ordering import number_rows
+from studyhall.shipping import ship_library
 
 TOLERANCE = 2e-4
-MAX_STEPS = 200
 _MEMORY = 20
+# A step is taken once the loss falls by this part of what the slope promises.
+_SUFFICIENT_DECREASE = 1e-4
+
+type Derivatives = tuple[float, np.ndarray, np.ndarray]
 
 
 def abilities_and_difficulties(outcomes: DataFrame) -> DataFrame:
@@ -33,86 +35,96 @@ def abilities_and_difficulties(outcomes: DataFrame) -> DataFrame:
     cells = materialize(
         outcomes.groupBy("peer", "task").agg(F.count("*").alias("tries"), F.count_if(~F.col("failed")).alias("passes"))
     )
-    tasks = cells.groupBy("task").agg(F.sum("tries").alias("observations")).orderBy("task").take(MAX_TASKS + 1)
-    if len(tasks) > MAX_TASKS:
-        raise ValueError(f"the model is meant for a curriculum of at most {MAX_TASKS} tasks")
-    listed = constant([task.asDict() for task in tasks], "array<struct<task: string, observations: bigint>>")
-    numbered = outcomes.sparkSession.range(1).select(F.posexplode(listed)).select(F.col("pos").alias("slot"), "col.*")
+    tasks = materialize(cells.groupBy("task").agg(F.sum("tries").alias("observations")))
+    tasks, measured = materialize_and_measure(number_rows(tasks, ["task"], "slot", after=-1), tasks=F.count("*"))
     peers = materialize(
-        cells.join(numbered, "task")
+        lookup(cells, tasks.select("task", "slot"), ["task"], "inner")
         .groupBy("peer")
         .agg(F.collect_list(F.struct("slot", "tries", "passes")).alias("results"), F.sum("tries").alias("observations"))
     )
 
-    difficulties = _minimize(lambda guess: _derivatives(peers, guess), len(tasks))
-    of_peers = _with_ability(peers, difficulties).select(
+    spark = outcomes.sparkSession
+    ship_library(spark)
+    difficulties = _minimize(lambda guess: _derivatives(peers, guess), measured["tasks"])
+
+    @F.arrow_udf("double")
+    def ability(results: pa.Array) -> pa.Array:
+        return pa.array(_best_abilities(results, difficulties))
+
+    of_peers = peers.select(
         F.lit("peer").alias("kind"),
         F.col("peer").alias("name"),
         "observations",
-        sigmoid(F.col("ability")).alias("pass_chance"),
+        sigmoid(ability("results")).alias("pass_chance"),
     )
-    difficulty = _as_column(difficulties)[F.col("slot")]
-    return of_peers.union(numbered.select(F.lit("task"), "task", "observations", sigmoid(-difficulty)))
-
-
-def _as_column(values: np.ndarray) -> Column:
-    return constant(values.tolist(), "array<double>")
-
-
-def _with_ability(peers: DataFrame, difficulties: np.ndarray) -> DataFrame:
-    """Add the best ``ability`` for these difficulties, by Newton steps damped so that they cannot overshoot."""
-
-    @F.arrow_udf("double")
-    def best_ability(results: pa.Array) -> pa.Array:
-        slots, tries, passes = (column.to_numpy() for column in results.flatten().flatten())
-        peer, difficulty = results.value_parent_indices().to_numpy(), difficulties[slots]
-        abilities, step = np.zeros(len(results)), np.ones(len(results))
-        while np.abs(step).max(initial=0.0) > 1e-7:
-            chance = 1 / (1 + np.exp(difficulty - abilities[peer]))
-            surplus = np.bincount(peer, passes - tries * chance) - abilities
-            variance = np.bincount(peer, tries * chance * (1 - chance)) + 1
-            step = np.sign(surplus) * np.log1p(np.abs(surplus) / variance)
-            abilities += step
-        return pa.array(abilities)
-
-    return peers.withColumn("ability", best_ability("results"))
-
-
-def _derivatives(peers: DataFrame, difficulties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slope and the curvature of the loss along each difficulty, with all abilities at their best."""
-    chance = sigmoid(F.col("ability") - _as_column(difficulties)[F.col("slot")])
-    expected = F.col("tries") * chance
-    sums = (
-        _with_ability(peers, difficulties)
-        .select("ability", F.inline("results"))
-        .groupBy("slot")
-        .agg(F.sum(F.col("passes") - expected), F.sum(expected * (1 - chance)))
-    )
-    slope, curvature = difficulties.copy(), np.ones_like(difficulties)
-    for slot, surplus, variance in sums.collect():
-        slope[slot] += surplus
-        curvature[slot] += variance
-    return slope, curvature
-
-
-def _minimize(derivatives: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
-    """L-BFGS (Nocedal, 1980) scaled by the curvatures. No step moves a value by more than 1."""
+    fitted = spark.createDataFrame(pa.table({"slot": np.arange(len(difficulties)), "ease": -difficulties}))
+    of_tasks = tasks.join(fitted, "slot").select(F.lit("task"), "task", "observations", sigmoid(F.col("ease")))
+    return of_peers.union(of_tasks)
+
+
+def _cells(results: pa.Array) -> tuple[np.ndarray, ...]:
+    """The peer's row, slot, tries and passes of every entry in the peers' results."""
+    peers = np.repeat(np.arange(len(results)), results.value_lengths().to_numpy())
+    return peers, *(column.to_numpy() for column in results.flatten().flatten())
+
+
+def _best_abilities(results: pa.Array, difficulties: np.ndarray) -> np.ndarray:
+    """Newton steps, damped so that they cannot overshoot."""
+    peers, slots, tries, passes = _cells(results)
+    abilities, step = np.zeros(len(results)), np.ones(len(results))
+    while np.abs(step).max(initial=0.0) > 1e-7:
+        chance = 1 / (1 + np.exp(difficulties[slots] - abilities[peers]))
+        surplus = np.bincount(peers, passes - tries * chance) - abilities
+        variance = np.bincount(peers, tries * chance * (1 - chance)) + 1
+        step = np.sign(surplus) * np.log1p(np.abs(surplus) / variance)
+        abilities += step
+    return abilities
+
+
+def _derivatives(peers: DataFrame, difficulties: np.ndarray) -> Derivatives:
+    """The loss, and its slope and curvature along each difficulty, with all abilities at their best."""
+    names = ["loss", "slope", "curvature"]
+
+    def per_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, slots, tries, passes = _cells(batch["results"])
+            ability = _best_abilities(batch["results"], difficulties)[rows]
+            margin = ability - difficulties[slots]
+            chance = 1 / (1 + np.exp(-margin))
+            loss = tries * np.logaddexp(0, margin) - passes * margin + ability**2 / 2 / np.bincount(rows)[rows]
+            terms = [loss, passes - tries * chance, tries * chance * (1 - chance)]
+            yield pa.record_batch([slots, *terms], ["slot", *names])
+
+    cells = peers.select("results").mapInArrow(per_cell, "slot long, loss double, slope double, curvature double")
+    sums = cells.groupBy("slot").agg(*(F.sum(name).alias(name) for name in names)).toArrow().sort_by("slot")
+    loss, slope, curvature = (sums[name].to_numpy() for name in names)
+    return loss.sum() + difficulties @ difficulties / 2, slope + difficulties, curvature + 1
+
+
+def _minimize(derivatives: Callable[[np.ndarray], Derivatives], size: int) -> np.ndarray:
+    """L-BFGS (Nocedal, 1980) scaled by the curvatures. A step is halved until the loss falls, so it converges."""
     point, history = np.zeros(size), deque(maxlen=_MEMORY)
-    slope, curvature = derivatives(point)
-    for _ in range(MAX_STEPS):
-        step, weights = -slope, []
-        for moved, change in reversed(history):
-            weights.append(moved @ step / (moved @ change))
-            step = step - weights[-1] * change
-        step = step / curvature
-        for (moved, change), weight in zip(history, reversed(weights)):
-            step = step + (weight - change @ step / (moved @ change)) * moved
-
+    loss, slope, curvature = derivatives(point)
+    while True:
+        step = _direction(slope, curvature, history)
         length = np.abs(step).max(initial=0.0)
         if length < TOLERANCE:
             return point + step
         step = step / max(length, 1.0)
-        point, previous = point + step, slope
-        slope, curvature = derivatives(point)
-        history.append((step, slope - previous))
-    raise RuntimeError(f"the difficulties did not settle within {MAX_STEPS} steps")
+        while (reached := derivatives(point + step))[0] > loss + _SUFFICIENT_DECREASE * (slope @ step):
+            step = step / 2
+            if np.abs(step).max() < TOLERANCE**2:
+                return point
+        history.append((step, reached[1] - slope))
+        point, (loss, slope, curvature) = point + step, reached
+
+
+def _direction(slope: np.ndarray, curvature: np.ndarray, history: deque) -> np.ndarray:
+    step, weights = -slope, []
+    for moved, change in reversed(history):
+        weights.append(moved @ step / (moved @ change))
+        step = step - weights[-1] * change
+    step = step / curvature
+    for (moved, change), weight in zip(history, reversed(weights)):
+        step = step + (weight - change @ step / (moved @ change)) * moved
+    return step

@@ -38,9 +38,11 @@ class DropoutModel:
     classifier: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, activity: DataFrame, cutoff: datetime.date) -> Self:
+    def fit(cls, activity: DataFrame, cutoff: datetime.date, offsets: tuple[int, ...] = TRAINING_OFFSETS) -> Self:
         """Learn from the ``daily_activity`` before the cutoff, by replaying the question at earlier ones."""
-        earlier = [cutoff - datetime.timedelta(days) for days in TRAINING_OFFSETS]
+        if min(offsets) < HORIZON_DAYS:
+            raise ValueError(f"outcomes are known only for cutoffs at least {HORIZON_DAYS} days earlier")
+        earlier = [cutoff - datetime.timedelta(days) for days in offsets]
         examples = materialize(_snapshots(activity.where(F.col("date") < cutoff), earlier))
         return cls(fit_classifier(examples, FEATURES, "dropped_out"))
 

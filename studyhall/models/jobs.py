@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from studyhall.lineage import materialize, new_work_folder
 from studyhall.models import collusion, difficulty, forecast, recommender, segments
-from studyhall.models.dropout import DropoutModel, daily_activity
+from studyhall.models.dropout import TRAINING_OFFSETS, DropoutModel, daily_activity
 from studyhall.models.failure import FailureModel
 from studyhall.operators.check_facts import decided_checks
 from studyhall.schema import LEDGER
@@ -43,14 +43,18 @@ def dropout_risk_model(
     cutoff: str = "2024-10-01",
     output_dir: str | None = None,
     saved_model: str | None = None,
+    training_offsets: tuple[int, ...] = TRAINING_OFFSETS,
 ) -> DataFrame:
-    """The chance that each peer active at the cutoff drops out, by a newly fitted or a saved model."""
+    """The chance that each peer active at the cutoff drops out, by a newly fitted or a saved model.
+
+    A new model learns from the same question asked ``training_offsets`` days before the cutoff.
+    """
     activity = materialize(daily_activity(*read_tables(spark, data_dir, "checks", "p2p", "time_tracking")))
     day = datetime.date.fromisoformat(cutoff)
     if saved_model:
         model = DropoutModel.load(saved_model)
     else:
-        model = DropoutModel.fit(activity, day)
+        model = DropoutModel.fit(activity, day, training_offsets)
         publish_folder(spark, output_dir or new_work_folder(spark, "models"), "dropout_risk", model.save)
     return model.predict(activity, day)
 
@@ -60,11 +64,20 @@ def task_difficulty_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return difficulty.abilities_and_difficulties(decided_checks(*read_tables(spark, data_dir, "checks", "p2p")))
 
 
-def reviewer_recommender(spark: SparkSession, data_dir: str, cutoff: str = "2024-10-01", count: int = 5) -> DataFrame:
-    """New people for each peer to ask for a review, learned from who has reviewed whom."""
+def reviewer_recommender(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str = "2024-10-01",
+    count: int = 5,
+    grouping_steps: int = recommender.GROUPING_STEPS,
+) -> DataFrame:
+    """New people for each peer to ask for a review, learned from who has reviewed whom.
+
+    Suggestions come from a peer's study group, which about triples in size with each of the ``grouping_steps``.
+    """
     checks, p2p = read_tables(spark, data_dir, "checks", "p2p")
     past = checks.where(F.col("date") < datetime.date.fromisoformat(cutoff))
-    return recommender.suggest_reviewers(recommender.meetings(past, p2p), count)
+    return recommender.suggest_reviewers(recommender.meetings(past, p2p), count, grouping_steps)
 
 
 def attendance_segments(

@@ -12,7 +12,7 @@ from studyhall.functions.events import is_verdict
 from studyhall.lineage import materialize, materialize_sized
 from studyhall.operators.check_facts import sittings
 from studyhall.operators.communities import modularity_communities
-from studyhall.operators.joins import repeat, stack
+from studyhall.operators.joins import lookup, repeat, stack
 from studyhall.operators.ordering import number_rows, running
 
 # Two merging steps give groups of about seven, which predict better than whole communities do.
@@ -29,14 +29,14 @@ def meetings(checks: DataFrame, p2p: DataFrame) -> DataFrame:
     )
 
 
-def suggest_reviewers(met: DataFrame, count: int) -> DataFrame:
+def suggest_reviewers(met: DataFrame, count: int, grouping_steps: int = GROUPING_STEPS) -> DataFrame:
     """For each peer in the ``meetings``, the ``count`` best candidates who have not reviewed them yet.
 
     The choice is exact without scoring everyone for everyone. Candidates are ranked once per group and once
     overall, and a peer reads only as far down these lists as it takes to get past those they must skip.
     """
     met = materialize(met)
-    groups = materialize_sized(study_groups(met))
+    groups = materialize_sized(study_groups(met, grouping_steps))
     overall = materialize(met.groupBy("reviewer").agg((-F.count("*")).alias("obscurity")))
     overall = materialize_sized(number_rows(overall, ["obscurity", "reviewer"], "standing").drop("obscurity"))
     votes = materialize(
@@ -55,7 +55,7 @@ def suggest_reviewers(met: DataFrame, count: int) -> DataFrame:
         stack(
             [
                 reads.join(in_group, ["group", "position"]),
-                reads.join(overall, F.col("position") == F.col("standing")),
+                lookup(reads, overall.withColumnRenamed("standing", "position"), ["position"], "inner"),
                 reviewed_by_peer.join(skipped, "peer").withColumn("favour", F.lit(1)),
             ]
         )
@@ -75,8 +75,8 @@ def suggest_reviewers(met: DataFrame, count: int) -> DataFrame:
     )
 
 
-def study_groups(met: DataFrame) -> DataFrame:
+def study_groups(met: DataFrame, steps: int = GROUPING_STEPS) -> DataFrame:
     """The ``group`` of every ``peer`` on either side of the ``meetings``."""
     both_ways = F.stack(F.lit(2), "peer", "reviewer", "reviewer", "peer").alias("source", "target")
     edges = met.select(both_ways, "weight").groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-    return modularity_communities(edges, max_steps=GROUPING_STEPS).toDF("peer", "group")
+    return modularity_communities(edges, max_steps=steps).toDF("peer", "group")

@@ -19,7 +19,6 @@ SLOTS = 24 // SLOT_HOURS
 # Shares are rounded down to sixths. As they sum to 1, at most 3,003 cells can be occupied.
 GRID_STEPS = 6
 RESTARTS = 25
-MAX_ITERATIONS = 50
 TOLERANCE = 1e-3
 
 
@@ -44,7 +43,7 @@ def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
 
     centres = _seed_centres(means, sizes, min(segments, len(sizes)))
-    for _ in range(MAX_ITERATIONS):
+    while True:
         previous, centres = centres, _sizes_and_means(profiles, _nearest(centres))[1]
         if centres.shape == previous.shape and np.abs(centres - previous).max() < TOLERANCE:
             break

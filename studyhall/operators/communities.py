@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from studyhall.lineage import materialize, materialize_and_measure
 from studyhall.operators.graphs import ENDS, compose_labels, relabel
 
+MIN_GAIN = 0.002
 
-def modularity_communities(edges: DataFrame, max_steps: int | None = None, min_gain: float = 0.002) -> DataFrame:
+
+def modularity_communities(edges: DataFrame, max_steps: int | None = None, min_gain: float = MIN_GAIN) -> DataFrame:
     """``node`` and ``label`` for every node of an undirected graph, which may have an integer ``weight``.
 
     Only linked groups merge, and the result depends on nothing but the edges. A step that would lower
