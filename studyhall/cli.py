@@ -21,8 +21,8 @@ from studyhall.streaming import jobs as streaming
 JOBS: dict[str, Job] = jobs_in(plans) | jobs_in(reports) | jobs_in(streaming) | jobs_in(models)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] = JOBS) -> None:
+    parser = _parser(jobs)
     args = parser.parse_args(argv)
     try:
         args.action(args)
@@ -30,12 +30,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"studyhall: {str(error).partition(';\n')[0]}\n")
 
 
-def _list(_: argparse.Namespace) -> None:
-    print("\n".join(_describe(name, job) for name, job in JOBS.items()))
+def _list(args: argparse.Namespace) -> None:
+    print("\n".join(_describe(name, job) for name, job in args.jobs.items()))
 
 
 def _run(args: argparse.Namespace) -> None:
-    job = JOBS[args.job]
+    job = args.jobs[args.job]
     try:
         options = _options(job, args.options)
     except (TypeError, ValueError) as error:
@@ -56,7 +56,7 @@ def _compact(args: argparse.Namespace) -> None:
     Store(spark, args.store).compact()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master URL; by default that of spark-submit, or local")
     output = argparse.ArgumentParser(add_help=False, parents=[session])
@@ -64,11 +64,12 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --save")
 
     parser = argparse.ArgumentParser(prog="studyhall", description=__doc__)
+    parser.set_defaults(jobs=jobs)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs with their options").set_defaults(action=_list)
 
     run = commands.add_parser("run", parents=[output], help="run a job")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("data", help="a folder of Parquet tables, or a store")
     run.add_argument("options", nargs="*", metavar="NAME=VALUE", help="options of the job; lists are JSON")
     run.set_defaults(action=_run)

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -17,12 +18,18 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="studyhall-")
+        folder = _local_folder().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder for a session without executors of its own. It goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="studyhall-", ignore_cleanup_errors=True)
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A path inside the shared folder that nothing has used before."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

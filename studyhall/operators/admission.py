@@ -2,9 +2,12 @@
 
 The unit that enters or is refused is a record or a whole file. Parent tables go first, and the units of a
 table go in order. A unit's fate thus hangs on earlier ones: a refused unit neither blocks a key nor serves
-as a parent. One aggregation over all keys shows a clean delivery to be clean. Otherwise the units that
-share or need a delivered key are judged repeatedly, each time against the previous verdicts, until none
-changes. Since units depend on earlier ones only, that end state is unique, and it is the sequential result.
+as a parent. One aggregation over all keys shows a clean delivery to be clean. Otherwise only the units that
+share or need a delivered key are looked at further.
+
+Records are decided table by table, in one step each. Tasks, which point to each other, and files, which hold
+many keys, are judged repeatedly against the previous verdicts until none changes. Since units depend on earlier
+ones only, that end state is unique, and it is the sequential result.
 """
 
 from dataclasses import dataclass
@@ -13,15 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyhall.lineage import materialize, materialize_and_measure, materialize_sized
-from studyhall.operators import integrity
+from studyhall.operators import hierarchy, integrity
+from studyhall.operators.awards import AWARD_RULES
 from studyhall.operators.integrity import BAD_STATE, DUPLICATE_KEY, MISSING_PARENT, MISSING_VALUE
 from studyhall.operators.joins import lookup, narrow, stack
 from studyhall.operators.records import BAD_VALUE, KEY, MALFORMED, VALUES
-from studyhall.schema import TABLES
+from studyhall.schema import GENERATIONS, TABLES
 from studyhall.sources.tables import Tables
 
 # Reasons for refusal. Of several that apply to a record, the first is reported.
-REASONS = [MALFORMED, BAD_VALUE, MISSING_VALUE, BAD_STATE, DUPLICATE_KEY, MISSING_PARENT]
+REASONS = [MALFORMED, BAD_VALUE, MISSING_VALUE, BAD_STATE, DUPLICATE_KEY, MISSING_PARENT, *AWARD_RULES]
 
 _KEY = ["table_name", "key"]
 _MOST_USES = 1 + len(integrity.FOREIGN_KEY_POSITIONS)
@@ -43,7 +47,7 @@ def refused_records(delivery: Delivery, stored: Tables) -> DataFrame:
     sound = F.col("fault").isNull()
     refusals, uses = _own_faults(delivery, "line_id"), _disputed_uses(delivery, sound, "line_id", stored)
     if uses is not None:
-        refusals = _settle(refusals, uses)
+        refusals = _settle_in_order(refusals, uses)
     return refusals.select(F.col("unit").alias("line_id"), _reason().alias("reason"))
 
 
@@ -63,7 +67,7 @@ def refused_files(delivery: Delivery, stored: Tables) -> DataFrame:
         own_keys = first_uses.where("holds")
         repeats = uses.where("holds").join(own_keys, "line_id", "left_anti").select("unit", "flaw")
         needs = first_uses.where("NOT holds").join(own_keys, ["unit", *_KEY], "left_anti")
-        refusals = _settle(stack([refusals, repeats]), materialize(stack([own_keys, needs])))
+        refusals = _settle(stack([refusals, repeats]), materialize(_between_files(stack([own_keys, needs]))))
     return refusals.select(
         F.col("unit").alias("file_name"),
         F.floor(F.col("flaw") / len(REASONS)).cast("int").alias("first_bad_line"),
@@ -118,8 +122,8 @@ def _uses(records: DataFrame, unit: str) -> DataFrame:
         roles += [integrity.parent_at(position), VALUES[position], F.lit(False), _flaw(F.lit(MISSING_PARENT))]
     return (
         records.select("*", F.stack(F.lit(_MOST_USES), *roles).alias("used", "key", "holds", "flaw"))
-        .withColumn("in_own_table", F.col("used") == F.col("table_name"))
-        .selectExpr(f"{unit} AS unit", "line_id", "used AS table_name", "key", "holds", "in_own_table", "flaw")
+        .selectExpr(f"{unit} AS unit", "line_id", "table_name AS home", "used AS table_name", "key", "holds", "flaw")
+        .withColumn("in_own_table", F.col("home") == F.col("table_name"))
         .dropna(subset=_KEY)
     )
 
@@ -132,23 +136,83 @@ def _has_late_parents(records: DataFrame, unit: str) -> bool:
     return not uses.groupBy(*_KEY).agg(late.alias("late")).where("late").isEmpty()
 
 
+def _between_files(uses: DataFrame) -> DataFrame:
+    """Make one key of all that the same files hold, so that what is left grows with the files and not their keys."""
+    holder_sums = (
+        F.sum(F.when(F.col("holds"), F.xxhash64(F.lit(seed), "unit").cast("decimal(28, 0)"))) for seed in (1, 2)
+    )
+    classes = uses.groupBy(*_KEY).agg(F.concat_ws(" ", *holder_sums).alias("holders"))
+    return (
+        lookup(uses, classes, _KEY, "inner")
+        .groupBy("unit", "table_name", F.col("holders").alias("key"), "holds", "in_own_table", "in_store")
+        .agg(F.min("flaw").alias("flaw"))
+    )
+
+
+def _lowest_flaws(*flawed: DataFrame) -> DataFrame:
+    return materialize_sized(stack(flawed).groupBy("unit").agg(F.min("flaw").alias("flaw")))
+
+
+def _settle_in_order(faults: DataFrame, uses: DataFrame) -> DataFrame:
+    """Like ``_settle``, for records. Outside the tasks, a key simply goes to its first holder that has its parents."""
+    is_recursive = F.col("home").isin(_SELF_REFERRING)
+    refusals, available = [faults, uses.where("in_store")], uses.where(is_recursive & F.expr("holds AND NOT in_store"))
+    if not uses.where(is_recursive).isEmpty():
+        refusals.append(_settle(faults.limit(0), materialize_sized(uses.where(is_recursive))))
+        available = available.join(refusals[-1], "unit", "left_anti")
+    present = {row.home for row in uses.where(~is_recursive).select("home").distinct().collect()}
+    for tables in filter(None, map(present.intersection, GENERATIONS)):
+        own = uses.where(F.col("home").isin(tables) & ~F.col("in_store"))
+        orphans = materialize_sized(lookup(own.where("NOT holds"), available.select(*_KEY), _KEY, "left_anti"))
+        claims = own.where("holds").join(orphans.select("unit"), "unit", "left_anti")
+        owners = materialize_sized(claims.groupBy(*_KEY).agg(F.min("unit").alias("owner")))
+        refusals += [orphans, lookup(own.where("holds"), owners, _KEY, "inner").where("owner < unit")]
+        available = stack([available, owners])
+    return _lowest_flaws(*refusals)
+
+
 def _settle(faults: DataFrame, uses: DataFrame) -> DataFrame:
     """``unit`` and lowest ``flaw`` of all refused units, given certain ``faults`` and the disputed ``uses``."""
-    certain = stack([faults, uses.where("in_store")]).groupBy("unit").agg(F.min("flaw").alias("flaw"))
-    certain = materialize_sized(certain)
-    uses, refusals = uses.where("NOT in_store"), certain
+    certain = _lowest_flaws(faults, uses.where("in_store"))
+    uses, refused = uses.where("NOT in_store"), certain.select("unit")
     while True:
-        admitted = uses.where("holds").join(refusals, "unit", "left_anti")
-        owners = admitted.groupBy(*_KEY).agg(F.min("unit").alias("owner"))
-        failed = lookup(uses, owners, _KEY).where(
-            "if(holds, owner < unit, owner IS NULL OR in_own_table AND owner >= unit)"
-        )
         verdicts, measured = materialize_and_measure(
-            stack([certain, failed, refusals.toDF("unit", "previous")])
-            .groupBy("unit")
-            .agg(F.min("flaw").alias("flaw"), F.min("previous").alias("previous")),
-            changed=F.expr("count_if(flaw IS NULL OR previous IS NULL)"),
+            _judge(uses, certain, refused),
+            changed=F.count_if("changed"),
+            changed_in_chains=F.expr("count_if(changed AND provider IS NOT NULL)"),
         )
-        refusals = verdicts.select("unit", "flaw").dropna()
         if not measured["changed"]:
-            return refusals
+            return verdicts.select("unit", "flaw").dropna()
+        outcomes = verdicts.selectExpr("unit AS node", "provider AS parent", "flaw IS NOT NULL AS value")
+        if measured["changed_in_chains"]:
+            # Hand verdicts down whole chains at once, by doubling. The next pass confirms or corrects them.
+            tops = outcomes.selectExpr("parent AS node").dropna().subtract(outcomes.select("node"))
+            outcomes = hierarchy.root_values(materialize_sized(stack([outcomes, tops])))
+        refused = outcomes.where("value").selectExpr("node AS unit")
+
+
+def _judge(uses: DataFrame, certain: DataFrame, refused: DataFrame) -> DataFrame:
+    """One pass: each unit's ``flaw`` if the ``refused`` are out, and whether its verdict has thereby ``changed``.
+
+    A unit that stands or falls with just one earlier unit of its own table also names that ``provider``.
+    """
+    refused = refused.withColumn("was_refused", F.lit(True))
+    holders = uses.where("holds").join(certain.select("unit"), "unit", "left_anti").join(refused, "unit", "left")
+    owners = holders.groupBy(*_KEY).agg(
+        F.expr("min(if(was_refused, NULL, unit)) AS owner"), F.min("unit").alias("first")
+    )
+    judged = lookup(uses, owners, _KEY).selectExpr(
+        "unit",
+        "if(if(holds, owner < unit, owner IS NULL OR in_own_table AND owner >= unit), flaw, NULL) AS flaw",
+        "if(in_own_table AND NOT holds AND first < unit, if(owner < unit, owner, first), NULL) AS provider",
+    )
+    is_simple = "min(provider) = max(provider) AND count_if(provider IS NULL AND flaw IS NOT NULL) = 0"
+    return (
+        stack([certain, judged.dropna(how="all", subset=["flaw", "provider"]), refused])
+        .groupBy("unit")
+        .agg(
+            F.min("flaw").alias("flaw"),
+            F.expr(f"if({is_simple}, min(provider), NULL) AS provider"),
+            F.expr("(count(flaw) > 0) != (count(was_refused) > 0) AS changed"),
+        )
+    )

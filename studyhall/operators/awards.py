@@ -9,6 +9,14 @@ from studyhall.operators.calls import ACCEPTED, REVIEW, is_accepted, new_checks
 from studyhall.operators.check_facts import check_facts
 from studyhall.operators.joins import lookup, narrow, stack
 
+# What speaks against an award for a check that exists, in the order in which it is reported.
+AWARD_RULES = {
+    "above_max": "xp_amount > max_xp",
+    "several_verdicts": "verdicts > 1",
+    "review_failed": "failures > 0",
+    "autocheck_failed": "auto_failures > 0",
+}
+
 
 def judge_awards(
     awards: DataFrame, checks: DataFrame, tasks: DataFrame, p2p: DataFrame, verter: DataFrame
@@ -59,13 +67,8 @@ def new_awards(settled: DataFrame) -> DataFrame:
 
 
 def _broken_rule() -> Column:
-    return (
-        F.when(~F.col("check_exists"), "unknown_check")
-        .when(F.col("xp_amount") > F.col("max_xp"), "above_max")
-        .when(F.col("verdicts") > 1, "several_verdicts")
-        .when(F.col("failures") > 0, "review_failed")
-        .when(F.col("auto_failures") > 0, "autocheck_failed")
-    )
+    broken = (F.when(F.expr(condition), rule) for rule, condition in AWARD_RULES.items())
+    return F.coalesce(F.when(~F.col("check_exists"), "unknown_check"), *broken)
 
 
 def _with_standing(

@@ -12,7 +12,7 @@ from studyhall.functions.events import is_start, is_success
 from studyhall.lineage import materialize
 from studyhall.operators.check_facts import by_check_id
 from studyhall.operators.joins import lookup, narrow, stack
-from studyhall.operators.ordering import highest_id, number_rows, running
+from studyhall.operators.ordering import number_rows, running
 from studyhall.schema import CHECK_STATES
 
 REVIEW, AUTOCHECK, AWARD = "review", "autocheck", "award"
@@ -32,16 +32,18 @@ def validate(calls: DataFrame, known: dict[str, DataFrame]) -> DataFrame:
     """
     complete = F.col("peer").isNotNull() & F.col("task").isNotNull() & parse_time(F.col("time")).isNotNull()
     calls = calls.drop("check_id").withColumn("valid", (complete & F.col("state").isin(*CHECK_STATES)).eqNullSafe(True))
+    named, count = calls, calls.count() if known else 0
     for column, keys in known.items():
-        found = calls.join(keys.toDF("known"), F.col(column) == F.col("known"), "left")
+        wanted = narrow(keys.toDF(column), named.select(column), count)
+        found = calls.join(wanted.toDF("known"), F.col(column) == F.col("known"), "left")
         calls = found.withColumn("valid", F.col("valid") & F.col("known").isNotNull()).drop("known")
     return materialize(calls) if known else calls
 
 
-def settle_reviews(calls: DataFrame, checks: DataFrame, p2p: DataFrame) -> DataFrame:
+def settle_reviews(calls: DataFrame, checks: DataFrame, last_check: int, last_event: int) -> DataFrame:
     """A Start opens a check. A verdict goes to the latest check that its peer has for the task by then.
 
-    Refused calls are ``invalid`` or find ``no_check``, and use up no id.
+    New ids count on from the given ones. Refused calls are ``invalid`` or find ``no_check``, and use up no id.
     """
     valid = calls.where("valid")
     openings = (
@@ -55,8 +57,8 @@ def settle_reviews(calls: DataFrame, checks: DataFrame, p2p: DataFrame) -> DataF
     counts = {"events": F.lit(1), "starts": is_start().cast("int")}
     numbered = materialize(
         running(judged.where(is_accepted()), [], ["seq"], sums=counts)
-        .withColumn("row_id", highest_id(p2p) + F.col("events"))
-        .withColumn("new_check", F.when(is_start(), highest_id(checks) + F.col("starts")))
+        .withColumn("row_id", last_event + F.col("events"))
+        .withColumn("new_check", F.when(is_start(), last_check + F.col("starts")))
     )
     accepted = running(numbered, _WORK, ["seq"], latest={"latest_check": F.col("new_check")}).withColumn(
         "check_id", F.coalesce("latest_check", "stored_check")
@@ -65,16 +67,17 @@ def settle_reviews(calls: DataFrame, checks: DataFrame, p2p: DataFrame) -> DataF
 
 
 def settle_autochecks(
-    calls: DataFrame, checks: DataFrame, p2p: DataFrame, verter: DataFrame, reviews: DataFrame | None = None
+    calls: DataFrame, checks: DataFrame, p2p: DataFrame, last_event: int, reviews: DataFrame | None = None
 ) -> DataFrame:
     """An auto-check goes to the latest check of its peer and task that has a review ``Success`` by then.
 
     ``reviews`` are the settled review calls of the same batch, if any. Refused calls are ``invalid`` or
     find ``no_passed_review``.
     """
+    attempts = materialize(by_check_id(narrow(checks, calls.select(*_WORK))).select("check_id", *_WORK))
+    successes = narrow(p2p.where(is_success()), attempts.select("check_id"))
     passed = (
-        by_check_id(narrow(checks, calls.select(*_WORK)))
-        .join(p2p.where(is_success()).select("check_id").distinct(), "check_id", "left_semi")
+        attempts.join(successes.select("check_id").distinct(), "check_id", "left_semi")
         .groupBy(*_WORK)
         .agg(F.max("check_id").alias("check_id"))
     )
@@ -92,7 +95,7 @@ def settle_autochecks(
         calls = stack([informed, calls.where("NOT valid")])
 
     judged = materialize(calls.withColumn("outcome", _outcome(F.col("check_id").isNotNull(), "no_passed_review")))
-    return _with_refused(number_rows(judged.where(is_accepted()), ["seq"], "row_id", highest_id(verter)), judged)
+    return _with_refused(number_rows(judged.where(is_accepted()), ["seq"], "row_id", last_event), judged)
 
 
 def new_checks(reviews: DataFrame) -> DataFrame:

@@ -12,22 +12,32 @@ from studyhall.lineage import materialize_and_measure
 
 def depths(links: DataFrame) -> DataFrame:
     """``node`` and ``depth``, its number of steps to a root, for the nodes that reach one."""
-    walks = links.select("node", "parent", F.col("parent").isNotNull().cast("int").alias("depth"))
-    finished = None
+    return _walk_to_roots(links.withColumn("value", F.lit(True))).select("node", F.col("depth").cast("int"))
+
+
+def root_values(links: DataFrame) -> DataFrame:
+    """For the nodes that reach a root, ``node`` and the ``value`` that the root has in ``links``."""
+    return _walk_to_roots(links).select("node", "value")
+
+
+def _walk_to_roots(links: DataFrame) -> DataFrame:
+    walks = links.select("node", "parent", F.col("parent").isNotNull().cast("int").alias("depth"), "value")
+    finished, moves = None, F.col("further").isNotNull()
     while True:
-        onward = walks.toDF("parent", "next", "further")
+        onward = walks.toDF("parent", "next", "further", "value_there")
         walks, measured = materialize_and_measure(
             walks.join(onward, "parent", "left").select(
                 "node",
-                F.when(F.col("further").isNotNull(), F.col("next")).otherwise(F.col("parent")).alias("parent"),
+                F.when(moves, F.col("next")).otherwise(F.col("parent")).alias("parent"),
                 (F.col("depth").cast("bigint") + F.coalesce("further", F.lit(0))).alias("depth"),
+                F.when(moves, F.col("value_there")).otherwise(F.col("value")).alias("value"),
             ),
             finished=F.count_if(F.col("parent").isNull()),
             walking=F.count("parent"),
         )
         # Depths have no gaps, so once a step brings no node to a root, no later step will.
         if not measured["walking"] or measured["finished"] == finished:
-            return walks.where(F.col("parent").isNull()).select("node", F.col("depth").cast("int"))
+            return walks.where(F.col("parent").isNull())
         finished = measured["finished"]
 
 

@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studyhall.lineage import materialize_and_measure
 from studyhall.session import shuffle_partitions
 
 MAX_BROADCAST_KEYS = 1_000_000
 
 _COPIES_PER_ROW = 10_000
+_TILE_SIDE = 500
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
@@ -44,16 +46,50 @@ def narrow(rows: DataFrame, wanted: DataFrame, count: int | None = None) -> Data
     return rows.join(F.broadcast(wanted.select(digest.alias("_digest"))), digest == F.col("_digest"), "left_semi")
 
 
+def on_same_dates(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``date`` occurs in a batch. Of a table that is stored by date, no others are read."""
+    return rows.where(F.col("date").isin([row.date for row in batch.select("date").distinct().collect()]))
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """An inner or left join in which a key may have many rows on both sides.
+
+    Adaptive execution looks at a partition's input and so misses a key whose output is huge. Such keys are found
+    by counting, and their combinations are made in tiles by many tasks. The rows of a side should differ.
+    """
+    partitions = shuffle_partitions(left.sparkSession)
+    sides = stack([left.select(*keys, F.lit(True).alias("_is_left")), right.select(*keys)])
+    sizes = sides.groupBy(*keys).agg(
+        F.count("_is_left").alias("_rows"), F.count_if(F.isnull("_is_left")).alias("_columns")
+    )
+    crowded, measured = materialize_and_measure(
+        sizes.where(F.col("_rows").cast("double") * F.col("_columns") > _TILE_SIDE**2), keys=F.count("*")
+    )
+    if not measured["keys"]:
+        return left.join(right, keys, how)
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_tiles, other_tiles = (F.least(F.ceil(F.col(size) / _TILE_SIDE), F.lit(partitions)) for size in (own, other))
+        placed = side.join(crowded, keys).withColumn(own, F.pmod(F.xxhash64(*side.columns), own_tiles))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_tiles - 1)))
+        return copied.repartition(partitions, *crowded.columns)
+
+    hot = tiled(left, "_rows", "_columns").join(tiled(right, "_columns", "_rows"), crowded.columns)
+    cool = left.join(crowded, keys, "left_anti").join(right.join(crowded, keys, "left_anti"), keys, how)
+    return cool.unionByName(hot.drop("_rows", "_columns"))
+
+
 def for_every(rows: DataFrame, choices: DataFrame) -> DataFrame:
-    """Repeat each row for every one of a short list of choices, for reports that have that shape.
+    """The product of rows and a short list of choices, only for reports whose result is that product.
 
-    Each choice gets a slot and each row one copy per slot, so nothing relies on ``choices`` fitting into
-    memory. The rows are spread out by their first column beforehand, as few of them can make many.
+    The rows are dealt evenly by their first column, and each share meets its own copy of the choices. So all tasks
+    make equally many rows, and nothing relies on ``choices`` fitting into memory.
     """
-    slots = max(choices.count(), 1)
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), rows.columns[0])
-    copies = spread.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-    return copies.join(choices.withColumn("_slot", F.pmod(F.hash(*choices.columns), slots)), "_slot").drop("_slot")
+    partitions = shuffle_partitions(rows.sparkSession)
+    shares = 4 * partitions
+    dealt = rows.withColumn("_share", F.pmod(F.hash(rows.columns[0]), shares)).repartition(partitions, "_share")
+    copies = choices.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    return dealt.join(copies, "_share").drop("_share")
 
 
 def repeat(rows: DataFrame, times: Column, position: str = "position") -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from studyhall.functions.events import is_verdict
 from studyhall.lineage import materialize
 from studyhall.operators.check_facts import sittings
-from studyhall.operators.joins import lookup, narrow
-from studyhall.operators.ordering import highest_id, number_rows
+from studyhall.operators.joins import lookup
+from studyhall.operators.ordering import number_rows
 
 PAIR = ["checking_peer", "checked_peer"]
 
@@ -31,19 +31,19 @@ def backfill_ledger(p2p: DataFrame, checks: DataFrame) -> DataFrame:
     return number_rows(points, PAIR, "id").select("id", *points.columns)
 
 
-def ledger_changes(ledger: DataFrame, pairs: DataFrame) -> DataFrame:
+def ledger_changes(known: DataFrame, pairs: DataFrame, last_id: int) -> DataFrame:
     """The ledger rows that a batch of review events changes or adds, from its materialized tallies per pair.
 
-    Every row of a known pair gains the pair's starts. New pairs get ids in the order of their first event.
+    ``known`` has at least the ledger's rows for these pairs. Each of them gains its pair's starts. New pairs count
+    on from ``last_id``, in the order of their first event.
     """
-    known = narrow(ledger, pairs.select(*PAIR))
     raised = lookup(known, pairs.where(F.col("starts") > 0), PAIR, "inner").select(
         "id", *PAIR, (F.col("points_amount") + F.col("starts")).alias("points_amount")
     )
     opened = pairs.join(known.select(*PAIR).distinct(), PAIR, "left_anti").select(
         *PAIR, _running_points().alias("points_amount"), "first_event"
     )
-    added = number_rows(materialize(opened), ["first_event"], "id", after=highest_id(ledger))
+    added = number_rows(materialize(opened), ["first_event"], "id", after=last_id)
     return raised.unionByName(added.drop("first_event"))
 
 

@@ -37,14 +37,22 @@ def by_field[T: Hashable](position: int, trait: Callable[[Field], T], then: Call
     return F.lit(None) if chosen is None else chosen
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
+def parse_records(lines: DataFrame, wide_counters: bool = False) -> DataFrame:
     """Read delivered CSV lines as records. The first line of a file is its header, whatever it holds."""
+    return parse_lines(lines.where("line_no > 1"), wide_counters)
+
+
+def parse_lines(lines: DataFrame, wide_counters: bool = False) -> DataFrame:
+    """Read every line as a record, headers too. With ``wide_counters`` a counter may have all its stored 64 bits."""
     texts = [f"text_{position}" for position in range(len(VALUES))]
 
+    def kind_of(field: Field) -> str:
+        return field.spark_type if wide_counters and field.kind == "counter" else field.kind
+
     def value(position: int) -> Column:
-        return by_field(position, lambda field: field.kind, lambda kind: canonical_value(F.col(texts[position]), kind))
+        return by_field(position, kind_of, lambda kind: canonical_value(F.col(texts[position]), kind))
 
-    records = add_once(lines.where("line_no > 1"), fields=split_record(F.col("line_text"), F.col("sep")))
+    records = add_once(lines, fields=split_record(F.col("line_text"), F.col("sep")))
     records = records.withColumns({text: unquote(F.get("fields", n)) for n, text in enumerate(texts)})
     records = add_once(records, **{name: value(position) for position, name in enumerate(VALUES)})
 
@@ -60,7 +68,7 @@ def readable_records(lines: DataFrame) -> DataFrame:
 
 
 def rows_as_records(rows: DataFrame, table: str, origin: str) -> DataFrame:
-    """Typed rows of a table as records, in the order of the frame. ``origin`` serves as their file name."""
+    """Typed rows of a table as records, in the order of the frame. They count as line 2 of the file ``origin``."""
     fields = fields_of(table)
     typed = [F.col(field.name).try_cast(field.spark_type) for field in fields]
     unfit = F.lit(False)
@@ -73,7 +81,7 @@ def rows_as_records(rows: DataFrame, table: str, origin: str) -> DataFrame:
         F.monotonically_increasing_id().alias("line_id"),
         F.lit(origin).alias("file_name"),
         F.lit(table).alias("table_name"),
-        F.lit(0).alias("line_no"),
+        F.lit(2).alias("line_no"),
         F.to_json(F.struct(*(field.name for field in fields))).alias("line_text"),
         *(value.cast("string").alias(name) for name, value in zip(VALUES, typed)),
         F.when(unfit, BAD_VALUE).alias("fault"),
@@ -82,5 +90,9 @@ def rows_as_records(rows: DataFrame, table: str, origin: str) -> DataFrame:
 
 def records_as_rows(records: DataFrame, table: str) -> DataFrame:
     """The records of one table as rows with its declared columns and types."""
-    columns = [F.col(name).cast(field.spark_type).alias(field.name) for name, field in zip(VALUES, fields_of(table))]
-    return records.where(F.col("table_name") == table).select(*columns)
+    return records.where(F.col("table_name") == table).select(*typed_fields(table))
+
+
+def typed_fields(table: str) -> list[Column]:
+    """A record's values under the names and types of a table's columns."""
+    return [F.col(name).cast(field.spark_type).alias(field.name) for name, field in zip(VALUES, fields_of(table))]

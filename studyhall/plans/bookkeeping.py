@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyhall.lineage import materialize
+from studyhall.lineage import materialize, materialize_and_measure
 from studyhall.operators.check_facts import by_check_id, sittings
-from studyhall.operators.joins import lookup
-from studyhall.operators.ledger import backfill_ledger, ledger_changes, pair_totals
+from studyhall.operators.joins import lookup, narrow
+from studyhall.operators.ledger import PAIR, backfill_ledger, ledger_changes, pair_totals
 from studyhall.schema import LEDGER
-from studyhall.sources.store import Append, Replace, Store, Upsert
+from studyhall.sources.store import Append, Change, Replace, Store, Upsert
 
-# Review events that could not be booked because their check is unknown.
-UNBOOKED_EVENTS = "unbooked_events"
+# The ids of the review events that a feed has brought, and the events that could not be booked for want of a check.
+SEEN_EVENTS, UNBOOKED_EVENTS = "seen_events", "unbooked_events"
 
 
 def rebuild_ledger(store: Store, occasion: str | None = None) -> None:
@@ -22,11 +22,31 @@ def rebuild_ledger(store: Store, occasion: str | None = None) -> None:
 
 def book_review_events(store: Store, events: DataFrame, source: str, batch: int = 0) -> None:
     """Add the points of a batch of review events to the ledger, once however often it is retried."""
-    if store.has_applied(source, batch):
-        return
-    checks = store["checks"]
-    pairs = materialize(pair_totals(sittings(events, checks, "left")))
-    changes = {LEDGER: Upsert(ledger_changes(store[LEDGER], pairs.dropna(subset="checked_peer")), ["id"])}
-    if not pairs.where(F.col("checked_peer").isNull()).isEmpty():
+    if not store.has_applied(source, batch):
+        store.commit(booking_changes(store, events), source, batch)
+
+
+def book_new_events(store: Store, events: DataFrame) -> None:
+    """Add the points of those events whose ids no earlier run has seen, so that a feed may grow between runs."""
+    if SEEN_EVENTS in store:
+        events = materialize(events.join(narrow(store[SEEN_EVENTS], events.select("id")), "id", "left_anti"))
+    store.commit(booking_changes(store, events) | {SEEN_EVENTS: Append(events.select("id"))})
+
+
+def booking_changes(store: Store, events: DataFrame) -> dict[str, Change]:
+    """What review events do to the ledger, taken in the order of their ``id``."""
+    checks = narrow(store["checks"], events.select(F.col("check_id").alias("id")))
+    pairs, measured = materialize_and_measure(
+        pair_totals(sittings(events, checks, "left")), strays=F.count_if(F.isnull("checked_peer"))
+    )
+    changes = {LEDGER: ledger_upsert(store, pairs.dropna(subset="checked_peer"))}
+    if measured["strays"]:
         changes[UNBOOKED_EVENTS] = Append(lookup(events, by_check_id(checks), ["check_id"], "left_anti"))
-    store.commit(changes, source, batch)
+    return changes
+
+
+def ledger_upsert(store: Store, pairs: DataFrame) -> Upsert:
+    """The change for materialized tallies per pair. If they are few, only their own ledger rows are shuffled."""
+    count = pairs.count()
+    known = store.subset(LEDGER, lambda rows: narrow(rows, pairs.select(*PAIR), count))
+    return Upsert(ledger_changes(known, pairs, store.highest_id(LEDGER)), ["id"])

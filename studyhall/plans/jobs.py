@@ -11,13 +11,15 @@ from studyhall.functions.events import is_start, is_verdict
 from studyhall.lineage import new_work_folder
 from studyhall.operators import integrity
 from studyhall.operators.calls import AUTOCHECK, AWARD, REVIEW, is_accepted
+from studyhall.operators.joins import stack
 from studyhall.operators.ordering import highest_id, number_rows
 from studyhall.operators.records import parse_records, readable_records
-from studyhall.plans import bookkeeping, loading, publishing, write_path
+from studyhall.plans import badge_log, bookkeeping, loading, publishing, refresh, repairing, write_path
+from studyhall.reports.profiles import peer_totals
 from studyhall.reports.table_health import column_profile
 from studyhall.schema import LEDGER, TABLES
 from studyhall.session import run_concurrently
-from studyhall.sources.csv_files import read_lines
+from studyhall.sources.csv_files import find_records, written_records
 from studyhall.sources.store import Store
 from studyhall.sources.tables import fingerprint, open_store, open_tables
 
@@ -41,22 +43,28 @@ def import_file(
     return loading.import_csv(open_store(spark, data_dir, store_dir), table, path, separator, quarantine)
 
 
-def csv_import(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, delivery: str | None = None
-) -> DataFrame:
+def csv_file_import(spark: SparkSession, data_dir: str, path: str, store_dir: str | None = None) -> DataFrame:
+    """Load the sound records of raw CSV files for several tables, and set the others aside with a reason.
+
+    Below ``path``, each file lies in subfolders ``table_name=<table>/sep=<separator>``, and only a line feed ends a
+    line. Lists every record with its first and last line. For the files of a single table there is ``import_file``.
+    """
+    scan = spark.read.schema("value string, table_name string, sep string").text(path, lineSep="\n")
+    lines, store = find_records(scan, crlf=False), open_store(spark, data_dir, store_dir)
+    outcomes = loading.import_sound_records(store, parse_records(lines), f"records {fingerprint(lines)}")
+    return outcomes.selectExpr("file_name", "line_no AS first_line", "line_no + line_breaks AS last_line", "outcome")
+
+
+def csv_import(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append the delivered CSV files to their tables, each file completely or not at all."""
     lines = open_tables(spark, data_dir)["csv_lines"]
-    store = open_store(spark, data_dir, store_dir)
-    return loading.import_whole_files(store, lines, delivery or f"files {fingerprint(lines)}").drop("reason")
+    return loading.import_new_files(open_store(spark, data_dir, store_dir), lines).drop("reason")
 
 
-def csv_import_quarantine(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, delivery: str | None = None
-) -> DataFrame:
+def csv_import_quarantine(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load every sound record of the delivered CSV files and set the others aside with a reason."""
     lines = open_tables(spark, data_dir)["csv_lines"]
-    store = open_store(spark, data_dir, store_dir)
-    outcomes = loading.import_sound_records(store, parse_records(lines), delivery or f"records {fingerprint(lines)}")
+    outcomes = loading.import_new_records(open_store(spark, data_dir, store_dir), lines)
     return outcomes.select("line_id", "table_name", "outcome")
 
 
@@ -66,10 +74,34 @@ def append_rows(
     """Append the sound delivered rows of one table, quarantine the rest, and return the table."""
     lines = open_tables(spark, data_dir)["csv_lines"].where(F.col("table_name") == table)
     store = open_store(spark, data_dir, store_dir)
-    loading.import_sound_records(store, parse_records(lines), f"{table} {fingerprint(lines)}")
+    loading.import_new_records(store, lines)
     return store[table]
 
 
+def badge_log_by_date(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Add the badge events in ``data_dir`` to a store, by date, and sum up each date of the stored log."""
+    store = Store(spark, store_dir or new_work_folder(spark, "store"))
+    badge_log.store_badge_events(store, open_tables(spark, data_dir)[badge_log.BADGE_LOG])
+    return badge_log.daily_manifest(store[badge_log.BADGE_LOG])
+
+
+def table_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the rows that break a rule or depend on one that does, and write the tables without them."""
+    tables = open_tables(spark, data_dir)
+    unchecked = tables["unchecked_rows"] if "unchecked_rows" in tables else None
+    return repairing.repair_tables(tables, output_dir or new_work_folder(spark, "repaired"), unchecked)
+
+
+def database_refresh(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Import the new files, apply the new calls, publish the standard reports, and sum up each peer."""
+    feeds, store = open_tables(spark, data_dir), open_store(spark, data_dir, store_dir)
+    refresh.refresh_store(store, feeds["csv_lines"], feeds["write_calls"])
+    publishing.publish_reports(spark, store.location, output_dir or new_work_folder(spark, "reports"))
+    return peer_totals(*(store[name] for name in ("peers", "checks", "p2p", "verter", "xp", LEDGER, "time_tracking")))
+
+
 def csv_export(
     spark: SparkSession,
     data_dir: str,
@@ -80,8 +112,9 @@ def csv_export(
     """Export tables to folders of CSV files with headers, and return the records as they were written."""
     tables, output_dir = open_tables(spark, data_dir), output_dir or new_work_folder(spark, "export")
     paths = run_concurrently(spark, lambda name: publishing.export_csv(tables, name, output_dir, separator), names)
-    written = read_lines(spark, dict(zip(names, paths)), separator).where(F.col("line_no") > 1)
-    return written.select("table_name", F.col("line_text").alias("record_text"))
+    return stack(
+        written_records(spark, path).select(F.lit(name).alias("table_name"), "*") for name, path in zip(names, paths)
+    )
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +157,9 @@ def ledger_backfill(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def ledger_update(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Book the review events in ``data_dir`` as one batch of new events, and return the ledger."""
+    """Book the review events in ``data_dir`` that no earlier run has booked, and return the ledger."""
     events, store = open_tables(spark, data_dir)["p2p"], open_store(spark, data_dir, store_dir)
-    bookkeeping.book_review_events(store, events, f"review events {fingerprint(events)}")
+    bookkeeping.book_new_events(store, events)
     return store[LEDGER]
 
 

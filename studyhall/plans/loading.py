@@ -1,19 +1,19 @@
 """Bringing delivered files and rows into the store without breaking any of its rules.
 
-A delivery has a name under which it is committed in one step, together with its log. Running the same
-delivery again therefore changes nothing and returns the same answer.
+A delivery is committed in one step, together with its log. It is known by its name or, if it comes from a
+feed that keeps growing, by the logged digests of its files or records. Running it again changes nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyhall.operators.admission import Delivery, refused_files, refused_records
 from studyhall.operators.integrity import with_own_fault
-from studyhall.operators.joins import lookup
-from studyhall.operators.records import parse_records, records_as_rows, rows_as_records
+from studyhall.operators.joins import lookup, matching
+from studyhall.operators.records import parse_lines, parse_records, records_as_rows, rows_as_records
 from studyhall.plans.bookkeeping import rebuild_ledger
 from studyhall.schema import LEDGER, TABLES, fields_of
 from studyhall.sources import folders
@@ -26,6 +26,7 @@ FILE_LOG, RECORD_LOG, REFUSED_RECORDS = "imported_files", "imported_records", "r
 LOADED = "loaded"
 
 _EXAMPLES_IN_ERRORS = 5
+_FEED = "feed"
 
 
 class IntegrityError(ValueError):
@@ -49,14 +50,15 @@ def initial_load(spark: SparkSession, source_dir: str, store_dir: str, separator
 def import_csv(store: Store, table: str, path: str, separator: str = ",", quarantine: bool = False) -> DataFrame:
     """Append a CSV file, or a folder of them, to a table, and return the import's log.
 
-    A bad record raises ``IntegrityError``, or with ``quarantine`` is set aside while the others load.
+    A bad record raises ``IntegrityError``, or with ``quarantine`` is set aside while the others load. A ledger
+    amount may be as large as the store can hold, so that every export can be imported again.
     """
     fields_of(table)
     lines = read_lines(store.spark, {table: path}, separator)
     delivery = f"{'records' if quarantine else 'files'} {fingerprint(lines)}"
     if quarantine:
-        return import_sound_records(store, parse_records(lines), delivery)
-    return import_whole_files(store, lines, delivery, strict=True)
+        return import_sound_records(store, parse_records(lines, wide_counters=True), delivery)
+    return _import_files_once(store, parse_lines(lines, wide_counters=True), delivery, strict=True)
 
 
 def append_rows(store: Store, table: str, rows: DataFrame, delivery: str, quarantine: bool = False) -> DataFrame:
@@ -64,8 +66,7 @@ def append_rows(store: Store, table: str, rows: DataFrame, delivery: str, quaran
     records = rows_as_records(rows, table, delivery)
     if quarantine:
         return import_sound_records(store, records, delivery)
-    files = records.groupBy("file_name", "table_name").agg(F.count("*").alias("records"))
-    return _import_files(store, files, records, delivery, strict=True)
+    return _import_files_once(store, records, delivery, strict=True)
 
 
 def import_whole_files(store: Store, lines: DataFrame, delivery: str, strict: bool = False) -> DataFrame:
@@ -73,8 +74,35 @@ def import_whole_files(store: Store, lines: DataFrame, delivery: str, strict: bo
 
     Returns one row per file: its records, whether it was loaded, and else its first bad line and why.
     """
-    files = lines.groupBy("file_name", "table_name").agg(F.count_if(F.col("line_no") > 1).alias("records"))
-    return _import_files(store, files, parse_records(lines), delivery, strict)
+    return _import_files_once(store, parse_lines(lines), delivery, strict)
+
+
+def import_new_files(store: Store, lines: DataFrame) -> DataFrame:
+    """Like ``import_whole_files``, for a feed: files that were judged before keep their verdict."""
+    import_parsed_files(store, parse_lines(new_files(store, lines)), _FEED)
+    # Deliveries under names of their own may have brought the same file several times.
+    verdicts = matching(store[FILE_LOG], _file_digests(lines)).groupBy("file_name", "table_name", "records")
+    verdicts = verdicts.agg(F.max(F.struct(LOADED, "first_bad_line", "reason")).alias("verdict"))
+    return verdicts.select("file_name", "table_name", "records", "verdict.*")
+
+
+def new_files(store: Store, lines: DataFrame) -> DataFrame:
+    """The lines of the files that the store has not judged under this name and with this content."""
+    if FILE_LOG not in store:
+        return lines
+    judged = matching(_file_digests(lines), store[FILE_LOG].select("file_name", "digest"))
+    return lookup(lines, judged, ["file_name"], "left_anti")
+
+
+def import_new_records(store: Store, lines: DataFrame) -> DataFrame:
+    """Like ``import_sound_records``, for the lines of a feed: records that were judged before keep their outcome."""
+    fresh, identity = lines, ["line_id", "digest"]
+    if RECORD_LOG in store:
+        fresh = lines.withColumn("digest", _digest()).join(_log_of(store, RECORD_LOG, _FEED), identity, "left_anti")
+    with sound_record_changes(store, parse_records(fresh), _FEED) as (changes, _):
+        store.commit(changes)
+    log = _log_of(store, RECORD_LOG, _FEED)
+    return log if fresh is lines else log.join(lines.withColumn("digest", _digest()), identity, "left_semi")
 
 
 def import_sound_records(store: Store, records: DataFrame, delivery: str) -> DataFrame:
@@ -90,11 +118,17 @@ def sound_record_changes(
     store: Store, records: DataFrame, delivery: str
 ) -> Iterator[tuple[dict[str, Change], DataFrame]]:
     """Yield the changes that ``import_sound_records`` makes, and the outcomes, to commit within the block."""
-    with _staged(records.withColumn("delivery", F.lit(delivery))) as staged:
+    logged = {"delivery": F.lit(delivery), "digest": _digest(), "line_no": F.col("line_no").cast("bigint")}
+    with _staged(records.withColumns(logged)) as (staged, _):
         records, refusals = staged.records, refused_records(staged, store)
         sound = records.join(refusals, "line_id", "left_anti")
         outcomes = records.join(refusals, "line_id", "left").select(
-            "delivery", "line_id", "file_name", "table_name", F.coalesce("reason", F.lit(LOADED)).alias("outcome")
+            *logged,
+            "line_id",
+            "file_name",
+            "table_name",
+            F.regexp_count("line_text", F.lit("\n")).alias("line_breaks"),
+            F.coalesce("reason", F.lit(LOADED)).alias("outcome"),
         )
         quarantine = records.join(refusals, "line_id").select(
             "delivery", "table_name", "file_name", "line_no", "line_text", "reason"
@@ -103,35 +137,66 @@ def sound_record_changes(
         yield changes | {RECORD_LOG: Append(outcomes), REFUSED_RECORDS: Append(quarantine)}, outcomes
 
 
-def _import_files(store: Store, files: DataFrame, records: DataFrame, delivery: str, strict: bool) -> DataFrame:
+def import_parsed_files(
+    store: Store,
+    parsed: DataFrame,
+    delivery: str,
+    strict: bool = False,
+    once: bool = False,
+    effects: Callable[[DataFrame], dict[str, Change]] = lambda _: {},
+) -> None:
+    """Load and log whole files, given as parsed lines with their headers.
+
+    ``effects`` gets the loaded records and gives further changes for the same commit. With ``once`` the store
+    remembers the delivery's name.
+    """
+    with _staged(parsed.withColumn("digest", _digest()).drop("line_text")) as (staged, with_headers):
+        refusals = refused_files(staged, store)
+        if strict:
+            _raise_for(refusals)
+        sound = staged.records if strict else lookup(staged.records, refusals, ["file_name"], "left_anti")
+        files = with_headers.groupBy("file_name", "table_name").agg(
+            F.count_if(F.col("line_no") > 1).alias("records"), F.bit_xor("digest").alias("digest")
+        )
+        log = files.join(refusals, "file_name", "left").select(
+            F.lit(delivery).alias("delivery"),
+            *files.columns,
+            F.isnull("reason").alias(LOADED),
+            "first_bad_line",
+            "reason",
+        )
+        changes = {table: Append(records_as_rows(sound, table)) for table in staged.tables}
+        store.commit(changes | effects(sound) | {FILE_LOG: Append(log)}, delivery if once else None)
+
+
+def _import_files_once(store: Store, parsed: DataFrame, delivery: str, strict: bool) -> DataFrame:
     if not store.has_applied(delivery):
-        with _staged(records.drop("line_text")) as staged:
-            refusals = refused_files(staged, store)
-            if strict:
-                _raise_for(refusals)
-            sound = lookup(staged.records, refusals, ["file_name"], "left_anti")
-            log = files.join(refusals, "file_name", "left").select(
-                F.lit(delivery).alias("delivery"),
-                *files.columns,
-                F.col("reason").isNull().alias(LOADED),
-                "first_bad_line",
-                "reason",
-            )
-            changes = {table: Append(records_as_rows(sound, table)) for table in staged.tables}
-            store.commit(changes | {FILE_LOG: Append(log)}, delivery)
+        import_parsed_files(store, parsed, delivery, strict, once=True)
     return _log_of(store, FILE_LOG, delivery)
 
 
+def _digest() -> Column:
+    return F.xxhash64("table_name", "file_name", F.col("line_no").cast("bigint"), "line_text")
+
+
+def _file_digests(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_name").agg(F.bit_xor(_digest()).alias("digest"))
+
+
 @contextmanager
-def _staged(records: DataFrame) -> Iterator[Delivery]:
-    """Parse once into scratch Parquet, split by table so that each later step reads only what it needs."""
-    spark, table = records.sparkSession, F.col("table_name")
+def _staged(parsed: DataFrame) -> Iterator[tuple[Delivery, DataFrame]]:
+    """Parse once into scratch Parquet, split by table so that each later step reads only what it needs.
+
+    Yields the records, and all staged lines with the headers among them.
+    """
+    spark, table = parsed.sparkSession, F.col("table_name")
     with folders.scratch_folder(spark) as scratch:
-        with_own_fault(records).write.partitionBy("table_name").parquet(f"{scratch}/records")
-        staged = spark.read.schema(records.schema).parquet(f"{scratch}/records")
-        counts = staged.groupBy(F.when(table.isin(*TABLES), table)).agg(F.count("*"), F.count("fault")).collect()
+        with_own_fault(parsed).write.partitionBy("table_name").parquet(f"{scratch}/records")
+        staged = spark.read.schema(parsed.schema).parquet(f"{scratch}/records")
+        records = staged.where("line_no > 1")
+        counts = records.groupBy(F.when(table.isin(*TABLES), table)).agg(F.count("*"), F.count("fault")).collect()
         tables, sizes, faults = zip(*counts) if counts else ((), (), ())
-        yield Delivery(staged, sorted(filter(None, tables)), sum(sizes), sum(faults))
+        yield Delivery(records, sorted(filter(None, tables)), sum(sizes), sum(faults)), staged
 
 
 def _raise_for(refusals: DataFrame) -> None:

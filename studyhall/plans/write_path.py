@@ -19,9 +19,10 @@ from studyhall.operators.calls import (
 )
 from studyhall.operators.check_facts import by_check_id, tally_reviews
 from studyhall.operators.joins import matching, stack
-from studyhall.operators.ledger import PAIR, ledger_changes
+from studyhall.operators.ledger import PAIR
+from studyhall.plans.bookkeeping import ledger_upsert
 from studyhall.schema import LEDGER, key_of
-from studyhall.sources.store import Append, Change, Store, Upsert
+from studyhall.sources.store import Append, Change, Store
 
 KINDS = (REVIEW, AUTOCHECK, AWARD)
 
@@ -87,10 +88,11 @@ def _settle(store: Store, calls: DataFrame, kinds: list[str], check_tested_names
         return validate(of_kind(kind), known)
 
     if REVIEW in kinds:
-        settled[REVIEW] = settle_reviews(validated(REVIEW, "peer", "task", "checking_peer"), checks, p2p)
+        reviews = validated(REVIEW, "peer", "task", "checking_peer")
+        settled[REVIEW] = settle_reviews(reviews, checks, store.highest_id("checks"), store.highest_id("p2p"))
     if AUTOCHECK in kinds:
         tests = validated(AUTOCHECK, "peer", "task") if check_tested_names else validated(AUTOCHECK)
-        settled[AUTOCHECK] = settle_autochecks(tests, checks, p2p, store["verter"], settled.get(REVIEW))
+        settled[AUTOCHECK] = settle_autochecks(tests, checks, p2p, store.highest_id("verter"), settled.get(REVIEW))
     if AWARD in kinds:
         events = stack(settled.values()) if settled else None
         settled[AWARD] = settle_awards(
@@ -105,7 +107,7 @@ def _table_changes(store: Store, settled: dict[str, DataFrame]) -> dict[str, Cha
         events = new_events(settled[REVIEW])
         changes["checks"] = Append(new_checks(settled[REVIEW]))
         changes["p2p"] = Append(events)
-        changes[LEDGER] = Upsert(ledger_changes(store[LEDGER], materialize(tally_reviews(events, PAIR))), ["id"])
+        changes[LEDGER] = ledger_upsert(store, materialize(tally_reviews(events, PAIR)))
     if AUTOCHECK in settled:
         changes["verter"] = Append(new_events(settled[AUTOCHECK]))
     if AWARD in settled:

@@ -98,11 +98,14 @@ def _recent_daily_exits(swipes: DataFrame, days: int, as_of: datetime.date) -> D
 
 
 def _birth_month_swipes(swipes: DataFrame, peers: DataFrame) -> DataFrame:
-    in_birth_month = [F.col("peer") == F.col("nickname"), F.month("date") == F.month("birthday")]
+    # Counting first leaves even a shared badge only one row per month to join.
+    counts = swipes.groupBy("peer", F.trunc("date", "month").alias("month")).agg(
+        F.count("*").alias("swipes"), F.count_if(F.col("time") < NOON).alias("early_swipes")
+    )
     return (
-        swipes.join(peers, in_birth_month, "left_semi")
-        .groupBy(F.trunc("date", "month").alias("month"))
-        .agg(F.count("*").alias("swipes"), F.count_if(F.col("time") < NOON).alias("early_swipes"))
+        counts.join(peers, [F.col("peer") == F.col("nickname"), F.month("month") == F.month("birthday")])
+        .groupBy("month")
+        .agg(F.sum("swipes").alias("swipes"), F.sum("early_swipes").alias("early_swipes"))
         .withColumns(
             {"month": month_label("month"), "percentage": rounded_percent(F.col("early_swipes"), F.col("swipes"))}
         )

@@ -63,18 +63,22 @@ def unlocked_tasks(peers: DataFrame, tasks: DataFrame, checks: DataFrame, xp: Da
 def remaining_prerequisites(peers: DataFrame, tasks: DataFrame, checks: DataFrame, xp: DataFrame) -> DataFrame:
     """For each peer and final task: the tasks and XP left on the path to it, and which task comes next."""
     steps = materialize_sized(_paths_to_goals(tasks))
-    # A peer's set is no larger than the curriculum. With it, the paths are walked where the peer's row lies.
-    completed = awarded_checks(checks, xp).select("peer", "task").distinct()
-    standing = _names(peers).join(completed.groupBy("peer").agg(F.collect_set("task").alias("done")), "peer", "left")
-    left = ~F.array_contains("done", F.col("task")).eqNullSafe(True)
-    progress = (
-        for_every(standing, steps)
+    goals = steps.groupBy("goal").agg(F.count("*").alias("tasks"), F.sum("max_xp").alias("xp"))
+    done = (
+        awarded_checks(checks, xp)
+        .select("peer", "task")
+        .distinct()
+        .join(steps, "task")
         .groupBy("peer", "goal")
-        .agg(
-            F.count_if(left).alias("tasks_left"),
-            F.sum(F.when(left, F.col("max_xp")).otherwise(0)).alias("xp_left"),
-            F.max(F.when(left, F.col("distance"))).alias("distance"),
-        )
+        .agg(F.collect_list("distance").alias("passed"), F.sum("max_xp").alias("xp_done"))
+    )
+    left = F.array_except(F.sequence(F.lit(0), F.col("tasks").cast("int") - 1), F.coalesce("passed", F.array()))
+    progress = for_every(_names(peers), goals).join(done, ["peer", "goal"], "left").withColumns(
+        {
+            "tasks_left": F.size(left).cast("bigint"),
+            "xp_left": F.col("xp") - F.coalesce("xp_done", F.lit(0)),
+            "distance": F.array_max(left),
+        }
     )
     return progress.join(steps, ["goal", "distance"], "left").select(
         "peer", "goal", "tasks_left", "xp_left", F.col("task").alias("next_task")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from studyhall.functions.events import is_verdict
 from studyhall.functions.titles import block_of
-from studyhall.lineage import materialize
+from studyhall.lineage import materialize, materialize_and_measure
 from studyhall.operators.check_facts import by_check_id, paired_reviews
 from studyhall.operators.joins import for_every
 
@@ -47,20 +47,10 @@ def review_duration_quantiles(p2p: DataFrame, checks: DataFrame) -> DataFrame:
 
 
 def heavy_reviewers_approx(p2p: DataFrame, share: float) -> DataFrame:
-    """The peers who gave at least ``share`` of all verdicts, which must be 0.0002 or more.
-
-    A frequent-items sketch names at most 2 / ``share`` candidates, missing none who qualifies. Only they
-    are then counted, so the long tail of occasional reviewers is never shuffled.
-    """
-    verdicts = p2p.where(is_verdict()).select("checking_peer")
-    sketch = verdicts.freqItems(["checking_peer"], share / 2)
-    candidates = sketch.select(F.explode(sketch[0]).alias("checking_peer"))
-    return (
-        verdicts.join(F.broadcast(candidates), "checking_peer", "left_semi")
-        .groupBy("checking_peer")
-        .agg(F.count("*").alias("verdicts"))
-        .where(F.col("verdicts") >= math.ceil(Fraction(str(share)) * verdicts.count()))
-    )
+    """The peers who gave at least ``share`` of all verdicts. Counts combine before the shuffle, so they are exact."""
+    counts = p2p.where(is_verdict()).groupBy("checking_peer").agg(F.count("*").alias("verdicts"))
+    counts, measured = materialize_and_measure(counts, total=F.sum("verdicts"))
+    return counts.where(F.col("verdicts") >= math.ceil(Fraction(str(share)) * (measured["total"] or 0)))
 
 
 def block_overlap_approx(checks: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from studyhall.lineage import new_work_folder
+from studyhall.operators.communities import MIN_GAIN
 from studyhall.operators.ledger import reconcile_ledgers
 from studyhall.reports import (
     attendance,
@@ -225,9 +226,12 @@ def friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     return social.friend_circles(*read_tables(spark, data_dir, "peers", "friends"))
 
 
-def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closely knit study groups inside the friendship network."""
-    return social.friend_communities(*read_tables(spark, data_dir, "peers", "friends"))
+def friend_communities(spark: SparkSession, data_dir: str, min_gain: float = MIN_GAIN) -> DataFrame:
+    """Closely knit study groups inside the friendship network.
+
+    Groups keep merging until a step raises modularity by less than ``min_gain``.
+    """
+    return social.friend_communities(*read_tables(spark, data_dir, "peers", "friends"), min_gain)
 
 
 def friend_hops_to_helper(spark: SparkSession, data_dir: str, task: str = "ALG10_star_chart") -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from studyhall.functions.events import is_start
 from studyhall.operators.check_facts import sittings
-from studyhall.operators.joins import stack
+from studyhall.operators.joins import join_many_to_many, stack
 
 
 def points_pair_net(ledger: DataFrame) -> DataFrame:
@@ -14,9 +14,10 @@ def points_pair_net(ledger: DataFrame) -> DataFrame:
         F.col("checked_peer").alias("checking_peer"),
         F.col("checking_peer").alias("checked_peer"),
         F.col("points_amount").alias("paid_back"),
+        F.col("id").alias("opposite_id"),
     )
     net = F.col("points_amount").cast("bigint") - F.coalesce("paid_back", F.lit(0))
-    return ledger.join(opposite, ["checking_peer", "checked_peer"], "left").select(
+    return join_many_to_many(ledger, opposite, ["checking_peer", "checked_peer"], "left").select(
         F.col("checking_peer").alias("peer1_nickname"),
         F.col("checked_peer").alias("peer2_nickname"),
         net.alias("points_amount"),

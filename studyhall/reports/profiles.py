@@ -1,15 +1,16 @@
 """Everything about a peer in one row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyhall.functions.events import is_verdict
-from studyhall.operators.check_facts import by_check_id
+from studyhall.operators.check_facts import by_check_id, check_facts
 from studyhall.operators.graphs import friendships
 from studyhall.operators.joins import stack
 from studyhall.reports.points import ledger_postings
 
 MEASURES = ("attempts", "xp", "reviews_given", "points_change", "friend_count", "recommended_by", "campus_days")
+TOTALS = ("attempts", "review_events", "autocheck_events", "xp", "points_change", "badge_events")
 
 
 def peer_profile(
@@ -30,7 +31,6 @@ def peer_profile(
     earned = xp.groupBy("check_id").agg(F.sum("xp_amount").alias("xp"))
     praise = recommendations.withColumnRenamed("peer", "admirer").where("admirer != recommended_peer")
     contributions = [
-        peers.select(F.col("nickname").alias("peer"), F.lit(True).alias("enrolled")),
         by_check_id(checks).join(earned, "check_id", "left").withColumn("attempts", F.lit(1)),
         one_each(p2p.where(is_verdict()), "checking_peer", "check_id", "reviews_given"),
         ledger_postings(ledger).withColumnRenamed("points", "points_change"),
@@ -38,12 +38,38 @@ def peer_profile(
         one_each(praise, "recommended_peer", "admirer", "recommended_by"),
         one_each(swipes, "peer", "date", "campus_days"),
     ]
+    return _sums_per_peer(peers, contributions, MEASURES, F.max("date").alias("last_active"))
+
+
+def peer_totals(
+    peers: DataFrame,
+    checks: DataFrame,
+    p2p: DataFrame,
+    verter: DataFrame,
+    xp: DataFrame,
+    ledger: DataFrame,
+    swipes: DataFrame,
+) -> DataFrame:
+    """How much each written table holds about each peer: what to compare after a load."""
+    attempts = check_facts(checks, p2p, verter, xp).selectExpr(
+        "peer",
+        "1 AS attempts",
+        "starts + successes + failures AS review_events",
+        "auto_events AS autocheck_events",
+        "total_xp AS xp",
+    )
+    points = ledger_postings(ledger).withColumnRenamed("points", "points_change")
+    return _sums_per_peer(peers, [attempts, points, swipes.selectExpr("peer", "1 AS badge_events")], TOTALS)
+
+
+def _sums_per_peer(peers: DataFrame, contributions: list[DataFrame], sums: tuple[str, ...], *more: Column) -> DataFrame:
+    enrolled = peers.select(F.col("nickname").alias("peer"), F.lit(True).alias("enrolled"))
     return (
-        stack(contributions)
+        stack([enrolled, *contributions])
         .groupBy("peer")
         .agg(
-            *(F.coalesce(F.sum(measure), F.lit(0)).alias(measure) for measure in MEASURES),
-            F.max("date").alias("last_active"),
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sums),
+            *more,
             F.bool_or("enrolled").alias("enrolled"),
         )
         .where("enrolled")

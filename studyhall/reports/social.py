@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from studyhall.operators import graphs
 from studyhall.operators.check_facts import awarded_checks
-from studyhall.operators.communities import modularity_communities
-from studyhall.operators.joins import lookup
+from studyhall.operators.communities import MIN_GAIN, modularity_communities
+from studyhall.operators.joins import join_many_to_many, lookup
 
 
 def friend_recommendations(friends: DataFrame, recommendations: DataFrame) -> DataFrame:
@@ -28,9 +28,9 @@ def friend_circles(peers: DataFrame, friends: DataFrame) -> DataFrame:
     return _name_groups(peers, graphs.connected_components(_links(friends)), "circle")
 
 
-def friend_communities(peers: DataFrame, friends: DataFrame) -> DataFrame:
+def friend_communities(peers: DataFrame, friends: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """Closely knit groups within the friendship network, each named after its lowest nickname."""
-    return _name_groups(peers, modularity_communities(_links(friends)), "community")
+    return _name_groups(peers, modularity_communities(_links(friends), min_gain=min_gain), "community")
 
 
 def friend_hops_to_helper(
@@ -52,8 +52,7 @@ def _friend_votes(friends: DataFrame, recommendations: DataFrame) -> DataFrame:
     # Repeats are merged on both sides first, so a joined row is one friend's word on one candidate.
     votes = recommendations.groupBy(F.col("peer").alias("friend"), "recommended_peer").count()
     return (
-        graphs.friendships(friends)
-        .join(votes, "friend")
+        join_many_to_many(graphs.friendships(friends), votes, ["friend"])
         .where(F.col("peer") != F.col("recommended_peer"))
         .groupBy("peer", "recommended_peer")
         .agg(F.sum("count").alias("votes"))

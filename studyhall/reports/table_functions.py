@@ -6,29 +6,41 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from studyhall.schema import ENTRY, EXIT, LEDGER
-from studyhall.sources.tables import ParquetFolder, open_tables
+from studyhall.session import shuffle_partitions
+from studyhall.sources.store import watch
+from studyhall.sources.tables import ParquetFolder, Tables, open_tables
 
 USED_TABLES = ("peers", "checks", "xp", LEDGER, "time_tracking")
 
-# With merge_repeats, the rows of a pair come summed into one, without forming their combinations first.
+# With merge_repeats, the rows of a pair come summed into one, without forming their combinations first. Otherwise
+# a pair with many rows in the opposite direction is dealt out over several tasks, which each get all of those.
 _POINTS_PAIR_NET = """
     points_pair_net(merge_repeats BOOLEAN DEFAULT false)
     RETURNS TABLE (peer1_nickname STRING, peer2_nickname STRING, points_amount BIGINT)
     RETURN
-        WITH entries AS (
-            SELECT checking_peer, checked_peer, count(*) AS repeats, sum(points_amount) AS points
-            FROM transferred_points WHERE merge_repeats
+        WITH pairs AS (
+            SELECT checking_peer, checked_peer, count(*) AS repeats, sum(points_amount) AS points,
+                   least(ceil(count(*) / 500), {tasks}) AS shares
+            FROM transferred_points
             GROUP BY checking_peer, checked_peer
-            UNION ALL
-            SELECT checking_peer, checked_peer, 1, points_amount
-            FROM transferred_points WHERE NOT merge_repeats
+        ), dealt AS (
+            SELECT /*+ REPARTITION({tasks}, checking_peer, checked_peer, share) */
+                   own.*, pmod(xxhash64(own.id), back.shares) AS share
+            FROM transferred_points AS own LEFT JOIN pairs AS back ON {opposite}
+        ), copied AS (
+            SELECT checking_peer, checked_peer, points_amount, explode(sequence(0, shares - 1)) AS share
+            FROM transferred_points JOIN pairs USING (checking_peer, checked_peer)
         )
         SELECT own.checking_peer, own.checked_peer,
                coalesce(own.points * back.repeats - back.points * own.repeats, own.points)
-        FROM entries AS own
-        LEFT JOIN entries AS back
-            ON back.checking_peer = own.checked_peer AND back.checked_peer = own.checking_peer
+        FROM pairs AS own LEFT JOIN pairs AS back ON {opposite}
+        WHERE merge_repeats
+        UNION ALL
+        SELECT own.checking_peer, own.checked_peer, own.points_amount - coalesce(back.points_amount, 0)
+        FROM dealt AS own LEFT JOIN copied AS back ON {opposite} AND back.share = own.share
+        WHERE NOT merge_repeats
 """
+_OPPOSITE = "back.checking_peer = own.checked_peer AND back.checked_peer = own.checking_peer"
 
 _XP_AWARDS = """
     xp_awards()
@@ -73,14 +85,15 @@ def register_table_functions(spark: SparkSession, location: str, views: Iterable
     """Offer ``points_pair_net()``, ``xp_awards()`` and ``peers_no_exit(date)``, and the tables as views.
 
     On a folder of Parquet tables, every statement lists the files anew and so sees the tables as they
-    are then. On a store, the views show its latest commit; ``run_sql`` renews them for each statement.
+    are then. On a store, every commit of this session renews the views; ``run_sql`` also sees those of others.
     """
     tables = open_tables(spark, location)
-    frames = {name: tables[name] for name in {*USED_TABLES, *(tables if views is None else views)}}
-    for name, frame in frames.items():
-        frame.createOrReplaceTempView(name)
+    names = {*USED_TABLES, *(tables if views is None else views)}
+    frames = _create_views(tables, names)
+    watch(spark, location, lambda store: _create_views(store, names))
     for function in (_POINTS_PAIR_NET, _XP_AWARDS, _PEERS_NO_EXIT):
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {function}")
+        definition = function.format(tasks=shuffle_partitions(spark), opposite=_OPPOSITE)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
     if isinstance(tables, ParquetFolder):
         # A DataFrame's view keeps its list of files, whereas a view in SQL text is resolved on every use.
         for name, frame in frames.items():
@@ -89,6 +102,13 @@ def register_table_functions(spark: SparkSession, location: str, views: Iterable
             spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {columns} FROM parquet.`{path}`")
 
 
+def _create_views(tables: Tables, names: set[str]) -> dict[str, DataFrame]:
+    frames = {name: tables[name] for name in names}
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return frames
+
+
 def run_sql(spark: SparkSession, location: str, statement: str, **parameters) -> DataFrame:
     """Answer a statement from the current tables at ``location``, with the table functions available."""
     register_table_functions(spark, location)

@@ -1,4 +1,4 @@
-"""The ten stored tables with their integrity rules, and the two raw feeds that fill them."""
+"""The ten stored tables with their integrity rules, and the raw feeds that fill them."""
 
 from dataclasses import dataclass
 
@@ -97,7 +97,16 @@ TABLES: dict[str, tuple[Field, ...]] = {
     ),
 }
 
-# Unvalidated input: the log of write requests, and delivered CSV files with one row per line.
+# The tables in groups that point only to earlier groups, except that a task points to another task.
+GENERATIONS = (("peers", "tasks"), ("checks",), tuple(TABLES)[3:])
+
+_ROW_STRUCTS = ", ".join(
+    f"{table} struct<{', '.join(f'{field.name}: {field.spark_type}' for field in fields)}>"
+    for table, fields in TABLES.items()
+)
+
+# Unvalidated input: the log of write requests, delivered CSV files with one row per line, and typed rows that other
+# tools wrote past the rules, each in the struct that is named after its table.
 FEEDS = {
     "write_calls": (
         "seq bigint, called_at timestamp_ntz, kind string, peer string, checking_peer string, "
@@ -106,6 +115,7 @@ FEEDS = {
     "csv_lines": (
         "line_id bigint, file_name string, table_name string, sep string, line_no int, line_text string"
     ),
+    "unchecked_rows": f"row_id bigint, table_name string, {_ROW_STRUCTS}",
 }
 
 

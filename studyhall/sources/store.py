@@ -3,24 +3,34 @@
 One review call changes three tables, and a job can stop between any two writes. So writers only ever
 add new folders, and then publish them all at once in the next manifest. A stop leaves the previous
 state readable, and the folders of the unfinished attempt are never read. One writer runs at a time.
+
+A log of moments, which is a table with a ``date`` and a ``time``, has a subfolder per date in each folder.
 """
 
 import json
 import uuid
-from collections.abc import Iterator
+import weakref
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from studyhall.schema import FEEDS, TABLES, schema_of
-from studyhall.session import empty_frame, run_concurrently
+from studyhall.session import empty_frame, run_concurrently, shuffle_partitions
 from studyhall.sources import folders
 
 MANIFESTS = "_manifests"
 
+# A folder's name ends with this once for each merge that its rows have been through.
+_MERGED = "-merged"
+
+# For each session, the store that it watches and what to call after a commit to it.
+_watchers = weakref.WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Append:
@@ -45,6 +55,11 @@ class Replace:
 
 
 type Change = Append | Upsert | Replace
+type Filter = Callable[[DataFrame], DataFrame]
+
+
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class Store:
@@ -69,10 +84,14 @@ class Store:
         return iter(self._manifest["tables"])
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self.subset(name, _everything)
+
+    def subset(self, name: str, keep: Filter) -> DataFrame:
+        """A table with ``keep`` applied before upserts are resolved. It must keep all versions of a row or none."""
         if name not in self:
             raise KeyError(f"the store at {self.location} has no table {name!r}")
         table = self._manifest["tables"][name]
-        return self._read(table, table["parts"])
+        return self._read(table, table["parts"], keep)
 
     def create_tables(self) -> None:
         """Declare those of the ten tables that don't exist yet, empty and with their types."""
@@ -84,6 +103,15 @@ class Store:
         """Whether this batch of the named source, or a later one, has been committed."""
         return self._manifest["progress"].get(source, -1) >= batch
 
+    def highest_id(self, name: str) -> int:
+        """A table's highest ``id``, or 0. The next commit remembers it, so that each folder is looked at once."""
+        table = self._manifest["tables"][name]
+        known = table.get("highest", {"id": None, "parts": []})
+        if unseen := [part for part in table["parts"] if part not in known["parts"]]:
+            highest = self._read(table | {"key": None}, unseen).agg(F.greatest(F.max("id"), F.lit(known["id"])))
+            known = table["highest"] = {"id": highest.first()[0], "parts": table["parts"]}
+        return known["id"] or 0
+
     def commit(self, changes: dict[str, Change], source: str | None = None, batch: int = 0) -> None:
         """Apply changes to several tables, all or none. A batch of a named source applies only once."""
         if source is not None and self.has_applied(source, batch):
@@ -91,19 +119,31 @@ class Store:
         written = run_concurrently(self.spark, lambda name: self._write(name, changes[name]), changes)
         self._publish(dict(zip(changes, written)), {} if source is None else {source: batch})
 
-    def compact(self, max_parts: int = 1) -> None:
-        """Merge the folders of each table that has more than ``max_parts``, to keep reads cheap.
+    def compact(self) -> None:
+        """Rewrite each table as one sorted folder, so that Parquet statistics let filters skip most files."""
+        self._merge({name: len(table["parts"]) for name, table in self._manifest["tables"].items()}, at_least=2)
+
+    def merge_recent(self, width: int) -> None:
+        """Merge a table's newest folders once ``width`` of them have been merged equally often.
 
-        Unless a single folder is asked for, the oldest one, which holds the bulk, is not rewritten. Rows
-        are sorted, by date first where there is one, so that Parquet statistics let filters skip most files.
+        Older and larger folders are left alone, so a stream of n batches rewrites a row only log n times.
         """
-        untouched = min(1, max_parts - 1)
-        merged = {}
+        counts = {}
         for name, table in self._manifest["tables"].items():
-            if len(table["parts"]) > max_parts:
-                rows = self._read(table, table["parts"][untouched:])
-                part = self._write_part(name, rows.orderBy(*sorted(rows.columns, key=lambda column: column != "date")))
-                merged[name] = table | {"parts": [*table["parts"][:untouched], part]}
+            merges = [part.count(_MERGED) for part in reversed(table["parts"][1:])]
+            counts[name] = len(list(takewhile(merges[0].__eq__, merges))) if merges else 0
+        if max(counts.values(), default=0) >= width:
+            self._merge(counts, at_least=width)
+            self.merge_recent(width)
+
+    def _merge(self, counts: dict[str, int], at_least: int) -> None:
+        merged = {}
+        for name, count in counts.items():
+            if count >= at_least:
+                table = self._manifest["tables"][name]
+                rows, merges = self._read(table, table["parts"][-count:]), table["parts"][-1].count(_MERGED) + 1
+                rows = rows.orderBy(*sorted(rows.columns, key=lambda column: column != "date"))
+                merged[name] = table | {"parts": [*table["parts"][:-count], self._write_part(name, rows, merges)]}
         if merged:
             self._publish(merged)
 
@@ -124,17 +164,16 @@ class Store:
         """Own folders are listed relative to the store, so that it can be moved; adopted ones in full."""
         return part if ":/" in part else f"{self.location}/{part}"
 
-    def _read(self, table: dict, parts: list[str]) -> DataFrame:
+    def _read(self, table: dict, parts: list[str], keep: Filter = _everything) -> DataFrame:
+        schema = StructType.fromDDL(table["schema"])
         if not parts:
             # The limit tells the optimizer that the table is empty, so that it drops the joins with it.
-            return empty_frame(self.spark, StructType.fromDDL(table["schema"])).limit(0)
-        reader = self.spark.read.schema(table["schema"])
-        oldest, newer = reader.parquet(self._path(parts[0])), list(map(self._path, parts[1:]))
-        if not newer:
-            return oldest
-        if not table["key"]:
-            return oldest.unionByName(reader.parquet(*newer))
-        changed = _latest_per_key([reader.parquet(path) for path in newer], table["key"])
+            return empty_frame(self.spark, schema).limit(0)
+        reader = self.spark.read.schema(schema)
+        oldest, *newer = (keep(reader.parquet(self._path(part)).select(*schema.names)) for part in parts)
+        if not newer or not table["key"]:
+            return reduce(DataFrame.union, newer, oldest)
+        changed = _latest_per_key(newer, table["key"])
         kept = oldest.join(changed, table["key"], "left_anti")
         return kept.unionByName(changed).select(*oldest.columns)
 
@@ -146,11 +185,16 @@ class Store:
         if isinstance(change, Replace):
             return _table(table["schema"], [part])
         key = change.key if isinstance(change, Upsert) else table["key"]
-        return _table(table["schema"], [*table["parts"], part], key)
-
-    def _write_part(self, name: str, rows: DataFrame) -> str:
-        part = f"{name}/{self._manifest['version'] + 1:06d}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._path(part))
+        return table | {"parts": [*table["parts"], part], "key": key}
+
+    def _write_part(self, name: str, rows: DataFrame, merges: int = 0) -> str:
+        part = f"{name}/{self._manifest['version'] + 1:06d}-{uuid.uuid4().hex}{_MERGED * merges}"
+        if _is_by_date(rows.schema):
+            # Ranges of time give a quiet date one file and share a busy one among tasks.
+            in_ranges = rows.repartitionByRange(shuffle_partitions(self.spark), "date", "time", rows.columns[0])
+            in_ranges.write.partitionBy("date").parquet(self._path(part))
+        else:
+            rows.write.parquet(self._path(part))
         return part
 
     def _publish(self, tables: dict[str, dict], progress: dict[str, int] | None = None) -> None:
@@ -161,14 +205,25 @@ class Store:
         }
         folders.create_text(self.spark, self._manifest_path(manifest["version"]), json.dumps(manifest, indent=1))
         self._manifest = manifest
+        if (watcher := _watchers.get(self.spark)) and watcher[0] == folders.absolute(self.spark, self.location):
+            watcher[1](self)
+
+
+def watch(spark: SparkSession, location: str, on_commit: Callable[[Store], None]) -> None:
+    """Call ``on_commit`` whenever this session has committed to a store at ``location``. A session watches one."""
+    _watchers[spark] = (folders.absolute(spark, location), on_commit)
 
 
 def is_store(spark: SparkSession, location: str) -> bool:
     return folders.exists(spark, f"{location}/{MANIFESTS}")
 
 
-def _table(schema: str, parts: list[str], key: list[str] | None = None) -> dict:
-    return {"schema": schema, "parts": parts, "key": key}
+def _table(schema: str, parts: list[str]) -> dict:
+    return {"schema": schema, "parts": parts, "key": None}
+
+
+def _is_by_date(schema: StructType) -> bool:
+    return {"date", "time"} <= set(schema.names)
 
 
 def _ddl(rows: DataFrame) -> str:

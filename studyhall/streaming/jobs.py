@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from studyhall.operators.calls import ACCEPTED, REVIEW
+from studyhall.operators.calls import ACCEPTED, REVIEW, is_accepted
 from studyhall.plans.write_path import CALL_LOG, recorded_reviews
 from studyhall.schema import LEDGER
 from studyhall.sources.store import Store
@@ -50,6 +50,19 @@ def review_calls_stream(
     return recorded_reviews(store, store[CALL_LOG])
 
 
+def call_log_stream(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    files_per_batch: int | None = None,
+    inbox: str | None = None,
+) -> DataFrame:
+    """Apply calls of all kinds as they arrive, in ``inbox`` if it is given, and list what became of each."""
+    store = _follow(spark, data_dir, "write_calls", ingestion.apply_call_stream, store_dir, files_per_batch, inbox)
+    ids = (F.when(is_accepted(), F.col(name)).alias(name) for name in ("check_id", "row_id"))
+    return store[CALL_LOG].select("seq", "kind", is_accepted().alias("accepted"), *ids)
+
+
 def csv_import_stream(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -110,8 +123,9 @@ def _follow(
     start: Callable[[DataFrame, StoreSink], StreamingQuery],
     store_dir: str | None,
     files_per_batch: int | None,
+    inbox: str | None = None,
 ) -> Store:
     store = open_store(spark, data_dir, store_dir)
-    arrivals = read_arrivals(spark, ParquetFolder(spark, data_dir).path(table), table, files_per_batch)
+    arrivals = read_arrivals(spark, inbox or ParquetFolder(spark, data_dir).path(table), table, files_per_batch)
     start(arrivals, StoreSink(store)).awaitTermination()
     return store

@@ -8,14 +8,14 @@ from studyhall.functions.clock import hour_of
 from studyhall.functions.events import is_entry, is_exit
 from studyhall.lineage import materialize
 from studyhall.operators.check_facts import by_check_id, paired_reviews
-from studyhall.operators.joins import matching, narrow, stack
+from studyhall.operators.joins import lookup, matching, narrow, on_same_dates, stack
 from studyhall.reports.days import attempts_per_day, leading_tasks
 from studyhall.schema import ENTRY, FAILURE, SUCCESS
 from studyhall.sources.store import Append, Change, Replace, Upsert
 from studyhall.streaming.runner import StoreSink
 
 DAILY_ATTEMPTS, DAILY_TOP_TASKS = "daily_attempts", "daily_top_tasks"
-XP_TOTALS, XP_LEADER = "xp_totals", "xp_leader"
+XP_TOTALS, XP_LEADER, UNCOUNTED_AWARDS = "xp_totals", "xp_leader", "uncounted_awards"
 REVIEW_STATUS = "review_status"
 PRESENCE = "campus_presence"
 DISTINCT_SWIPES, HOURLY_TRAFFIC = "distinct_swipes", "hourly_traffic"
@@ -36,21 +36,26 @@ def keep_top_tasks(checks: DataFrame, sink: StoreSink) -> StreamingQuery:
 
 
 def keep_xp_totals(awards: DataFrame, sink: StoreSink) -> StreamingQuery:
-    """Keep each peer's number and sum of awards, and the leader, whom a negative award can also unseat."""
+    """Keep each peer's number and sum of awards, and the leader, whom a negative award can also unseat.
+
+    An award whose check is unknown is set aside.
+    """
 
     def changes(rows: DataFrame) -> dict[str, Change]:
         sums = [F.sum("awards").alias("awards"), F.sum("xp").alias("xp")]
+        checks = narrow(by_check_id(sink.store["checks"]), rows.select("check_id"))
         gains = materialize(
             rows.groupBy("check_id")
             .agg(F.count("*").alias("awards"), F.sum("xp_amount").alias("xp"))
-            .join(by_check_id(sink.store["checks"]), "check_id")
+            .join(checks, "check_id")
             .groupBy("peer")
             .agg(*sums)
         )
         before = sink.stored(XP_TOTALS, gains)
         updated = stack([gains, matching(before, gains.select("peer"))]).groupBy("peer").agg(*sums)
         leader = _overlay(before, updated, ["peer"]).orderBy(F.desc("xp"), "peer").limit(1)
-        return {XP_TOTALS: Upsert(updated, ["peer"]), XP_LEADER: Replace(leader)}
+        strays = lookup(rows, checks, ["check_id"], "left_anti")
+        return {XP_TOTALS: Upsert(updated, ["peer"]), XP_LEADER: Replace(leader), UNCOUNTED_AWARDS: Append(strays)}
 
     return sink.maintain("xp-totals", awards, changes)
 
@@ -92,9 +97,8 @@ def keep_hourly_traffic(swipes: DataFrame, sink: StoreSink) -> StreamingQuery:
     swipe = ["peer", "date", "time", "state"]
 
     def changes(rows: DataFrame) -> dict[str, Change]:
-        first, last, count = rows.agg(F.min("date"), F.max("date"), F.count("*")).first()
-        seen = sink.stored(DISTINCT_SWIPES, rows).where(F.col("date").between(first, last))
-        fresh = materialize(rows.distinct().join(narrow(seen, rows, count), swipe, "left_anti"))
+        seen = on_same_dates(sink.stored(DISTINCT_SWIPES, rows), rows)
+        fresh = materialize(rows.distinct().join(narrow(seen, rows), swipe, "left_anti"))
         added = fresh.groupBy("date", hour_of(F.col("time")).alias("hour")).agg(
             F.count_if(is_entry()).alias("entries"), F.count_if(is_exit()).alias("exits")
         )

@@ -11,8 +11,8 @@ from studyhall.schema import schema_of
 from studyhall.session import empty_frame, unless_set
 from studyhall.sources.store import Change, Store
 
-# A table is compacted once micro-batches have spread it over this many folders.
-MAX_PARTS = 32
+# The folders that micro-batches add to a table are merged this many at a time.
+MERGE_WIDTH = 16
 
 # State grows with the number of checks or peers, so it is not kept on the executors' heaps.
 _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,7 +56,7 @@ class StoreSink:
             self.store.refresh()
             if not self.store.has_applied(name, batch):
                 apply(rows, batch)
-                self.store.compact(MAX_PARTS)
+                self.store.merge_recent(MERGE_WIDTH)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
