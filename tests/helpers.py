@@ -1,6 +1,8 @@
 """Writing, reading and comparing small tables."""
 
 import os
+import re
+import uuid
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager
@@ -26,8 +28,13 @@ _ARROW_TYPES = {
 }
 
 
+def _arrow_fields(ddl: str) -> list[tuple[str, pa.DataType]]:
+    fields = re.findall(r"(\w+):? (?:struct<(.*?)>|(\w+))", ddl)
+    return [(name, pa.struct(_arrow_fields(inner)) if inner else _ARROW_TYPES[kind]) for name, inner, kind in fields]
+
+
 def arrow_table(rows: Iterable[tuple], ddl: str) -> pa.Table:
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, ddl.split(","))])
+    schema = pa.schema(_arrow_fields(ddl))
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
@@ -105,3 +112,18 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def shuffled_rows(spark):
+    """Yield a list that afterwards holds the rows which each stage of the block wrote to a shuffle."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    counts += [history.lastStageAttempt(n).shuffleWriteRecords() for n in stages if tracker.getStageInfo(n)]

@@ -66,7 +66,26 @@ def build(seed: int) -> dict[str, list[tuple]]:
         "xp": rows(160, lambda: (pick(check_ids), pick(AMOUNTS))),
         "time_tracking": rows(400, lambda: (person(), pick(DATES), pick(TIMES), pick([1, 2]))),
     }
-    return tables | {"write_calls": _calls(rng, tables), "csv_lines": _csv_lines(rng, tables)}
+    feeds = {"write_calls": _calls, "csv_lines": _csv_lines, "unchecked_rows": _unchecked_rows}
+    return tables | {name: make(rng, tables) for name, make in feeds.items()}
+
+
+def _unchecked_rows(rng: random.Random, tables: dict) -> list[tuple]:
+    """Stored rows again with some fields changed, so that they fight over few new keys and point to each other."""
+
+    def altered(table: str, field: Field, value):
+        if rng.random() < 0.05:
+            return None
+        if rng.random() < (0.9 if field is TABLES[table][0] else 0.5 if field.parent else 0.1 if field.allowed else 0):
+            return f"new {rng.randrange(30)}" if field.kind == "text" else 7_000 + rng.randrange(30)
+        return value
+
+    rows = [(1, "peers", *[None] * len(TABLES)), (2, "no table", *(tables[table][0] for table in TABLES))]
+    for row_id in rng.sample(range(3, 9_000), 400):
+        table = rng.choice(list(TABLES))
+        row = tuple(altered(table, *cell) for cell in zip(TABLES[table], rng.choice(tables[table])))
+        rows.append((row_id, table, *(row if other == table else None for other in TABLES)))
+    return rows
 
 
 def _calls(rng: random.Random, tables: dict) -> list[tuple]:

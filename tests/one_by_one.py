@@ -37,6 +37,66 @@ def split_fields(text: str, separator: str) -> list[str | None] | None:
     return fields
 
 
+def records_in(content: str, separator: str) -> list[tuple[int, str]]:
+    """The first line and the text of each record of a file that ends with a line feed."""
+    body, records, line, start, position = content.partition("\n")[2], [], 2, 0, 0
+    while position < len(body):
+        if body[position] == '"':
+            closing = position + 1
+            while (closing := body.find('"', closing)) >= 0 and body[closing + 1] == '"':
+                closing += 2
+            if closing >= 0 and body[closing + 1] in (separator, "\n"):
+                position = closing + 1
+        while body[position] not in (separator, "\n"):
+            position += 1
+        if body[position] == "\n":
+            records.append((line, body[start:position]))
+            line, start = line + body.count("\n", start, position) + 1, position + 1
+        position += 1
+    return records
+
+
+def raw_files(lines: list[tuple]) -> dict[tuple[str, str, str], str]:
+    """The content of each file of the ``csv_lines`` feed, by its name, table and separator."""
+    files = defaultdict(str)
+    for _, name, table, separator, _, text in sorted(lines, key=lambda line: line[4]):
+        files[name, table, separator] += text + "\n"
+    return files
+
+
+def repair(tables: dict[str, list[tuple]]) -> tuple[dict[str, list[tuple]], list[tuple]]:
+    """The sound rows of each table with its unchecked rows, and the report on those that had to go."""
+    rows = [(table, None, row) for table in TABLES for row in tables[table]]
+    for row_id, table, *structs in sorted(tables["unchecked_rows"], key=lambda row: row[0]):
+        if table in TABLES:
+            struct = structs[list(TABLES).index(table)] or {}
+            rows.append((table, row_id, tuple(struct.get(field.name) for field in TABLES[table])))
+    kept, removed, orphans = {table: {} for table in TABLES}, [], []
+
+    def report(table: str, row_id: int | None, row: tuple, reason: str, column: str) -> None:
+        removed.append((table, row_id, None if row[0] is None else str(row[0]), reason, column))
+
+    def dangling(table: str, row: tuple) -> list[str]:
+        return [f.name for v, f in zip(row, TABLES[table]) if f.parent and v is not None and v not in kept[f.parent]]
+
+    for table, row_id, row in rows:
+        cells = list(zip(row, TABLES[table]))
+        faults = [("missing_value", field.name) for value, field in cells if value is None and field.required]
+        faults += [("bad_state", field.name) for value, field in cells if field.allowed and value not in field.allowed]
+        faults += [("duplicate_key", TABLES[table][0].name)] * (row[0] in kept[table])
+        if faults:
+            report(table, row_id, row, *faults[0])
+        else:
+            kept[table][row[0]] = (row_id, row)
+    while found := [(table, *entry) for table in kept for entry in kept[table].values() if dangling(table, entry[1])]:
+        orphans += found
+        for table, _, row in found:
+            del kept[table][row[0]]
+    for table, row_id, row in orphans:
+        report(table, row_id, row, "missing_parent", dangling(table, row)[0])
+    return {table: [row for _, row in kept[table].values()] for table in TABLES}, removed
+
+
 def typed(text: str | None, kind: str):
     if text is None or kind == "text":
         return text
@@ -82,7 +142,28 @@ class School:
                 outcomes.append((line_id, table, fault or "loaded"))
         return outcomes
 
-    def import_files(self, lines: list[tuple]) -> list[tuple]:
+    def import_raw_files(self, files: dict[tuple[str, str, str], str]) -> list[tuple]:
+        records = [(*file, *record) for file in sorted(files) for record in records_in(files[file], file[2])]
+        outcomes = sorted(self.import_records([(n, *record) for n, record in enumerate(records)]))
+        return [
+            (name, line, line + text.count("\n"), outcome)
+            for (name, _, _, line, text), (_, _, outcome) in zip(records, outcomes)
+        ]
+
+    def refresh(self, lines: list[tuple], calls: list[tuple]) -> None:
+        self.import_files([line for line in lines if line[2] not in ("p2p", "xp")])
+        known_events = len(self.tables["p2p"])
+        self.import_files([line for line in lines if line[2] == "p2p"])
+        for _, check_id, reviewer, state, _ in self.rows("p2p")[known_events:]:
+            self.book(reviewer, self.tables["checks"][check_id][1], state)
+        self.import_files([line for line in lines if line[2] == "xp"], lambda row: self._deserves(*row[1:]))
+        self.apply_calls(calls)
+
+    def call_outcomes(self, calls: list[tuple]) -> list[tuple]:
+        ids = {seq: ids for seq, _, *ids in self.apply_calls(calls)}
+        return [(seq, kind, seq in ids, *ids.get(seq, (None, None))) for seq, _, kind, *_ in set(calls)]
+
+    def import_files(self, lines: list[tuple], is_welcome=lambda row: True) -> list[tuple]:
         files = {(name, table): [] for _, name, table, *_ in lines}
         for _, name, table, separator, line_no, text in sorted(lines, key=lambda line: line[4]):
             if line_no > 1:
@@ -93,7 +174,7 @@ class School:
             records, seen, first_bad = files[name, table], set(), None
             readable = {row[0]: row for _, row in records if isinstance(row, tuple)}
             for line_no, row in records:
-                if self._fault(table, row, own_file=readable) or row[0] in seen:
+                if self._fault(table, row, own_file=readable) or row[0] in seen or not is_welcome(row):
                     first_bad = line_no
                     break
                 seen.add(row[0])
@@ -165,12 +246,15 @@ class School:
         passed = [check for check in self._checks_of(peer, task) if "Success" in self._states("p2p", check)]
         return (max(passed), self._insert("verter", max(passed), state, time)) if passed else None
 
+    def _deserves(self, check_id, amount) -> bool:
+        verdicts = [state for state in self._states("p2p", check_id) if state != "Start"]
+        max_xp = self.tables["tasks"][self.tables["checks"][check_id][2]][2]
+        return amount <= max_xp and len(verdicts) <= 1 and "Failure" not in verdicts + self._states("verter", check_id)
+
     def _award(self, xp_id, check_id, amount):
         if None in (xp_id, amount) or xp_id in self.tables["xp"] or check_id not in self.tables["checks"]:
             return None
-        verdicts = [state for state in self._states("p2p", check_id) if state != "Start"]
-        max_xp = self.tables["tasks"][self.tables["checks"][check_id][2]][2]
-        if amount > max_xp or len(verdicts) > 1 or "Failure" in verdicts + self._states("verter", check_id):
+        if not self._deserves(check_id, amount):
             return None
         self.tables["xp"][xp_id] = (xp_id, check_id, amount)
         return check_id, xp_id

@@ -1,18 +1,20 @@
 """Imports equal inserting one by one, write all or nothing, and can be repeated."""
 
 from datetime import date
+from urllib.parse import quote
 
 import pytest
 from pyspark.sql import functions as F
 
+from studyhall import lineage
 from studyhall.operators.records import parse_records
 from studyhall.plans import jobs, loading
 from studyhall.plans.publishing import export_csv
 from studyhall.schema import LEDGER, TABLES
 from studyhall.sources.store import Store
 from studyhall.sources.tables import open_tables
-from tests.helpers import assert_same_rows, frame, load_tables, rows_of
-from tests.one_by_one import School
+from tests.helpers import assert_same_rows, frame, load_tables, rows_of, settings, write_tables
+from tests.one_by_one import School, raw_files
 
 
 def assert_store_equals(store: Store, school: School) -> None:
@@ -139,3 +141,75 @@ def test_an_export_loads_back_into_the_same_tables_even_after_a_stop(spark, odd_
 
     tables = load_tables(odd_dir) | {LEDGER: rows_of(jobs.ledger_backfill(spark, odd_dir))}
     assert_store_equals(store, School(tables))
+
+
+def test_files_with_blank_headers_load_from_their_first_record(spark, tmp_path):
+    records = {"peers": "ann,2000-01-01\nbo,2000-01-02\n", "tasks": "T1,,5\n", "checks": "1,ann,T1,2024-01-01\n"}
+    records["p2p"] = "1,1,bo,Success,09:00:00\n"
+    for table in set(TABLES) - {LEDGER}:
+        (tmp_path / f"{table}.csv").write_text("\n" + records.get(table, ""))
+    counts = jobs.initial_load(spark, str(tmp_path)).where("row_count > 0").select("table_name", "row_count")
+    assert dict(rows_of(counts)) == {"peers": 2, "tasks": 1, "checks": 1, "p2p": 1, LEDGER: 1}
+
+
+def test_a_field_of_many_lines_and_a_large_ledger_amount_survive_a_round_trip(spark, store, tmp_path):
+    name = 'a "line", and\n\n' * 10_000
+    tables = {"peers": [(name, date(2000, 1, 1)), ("bo", date(2000, 1, 2))], LEDGER: [(1, "bo", name, 2**40)]}
+    exported = jobs.csv_export(spark, write_tables(tmp_path / "data", **tables), str(tmp_path / "csv"), ",")
+    assert exported.count() == 3
+    for table, rows in tables.items():
+        loading.import_csv(store, table, str(tmp_path / "csv" / table))
+        assert_same_rows(store[table], rows)
+    rebuilt = loading.initial_load(spark, str(tmp_path / "csv"), str(tmp_path / "new"))
+    assert_same_rows(rebuilt["peers"], tables["peers"])
+
+
+def test_a_stray_quote_spoils_only_its_own_line(spark, store, tmp_path):
+    records = ['bad"x,2000-01-01', '"ann\nghost,2001-01-01\nlee",2000-01-01', "ok,2000-01-01", '"bo\nb",2000-01-01']
+    (tmp_path / "peers.csv").write_text("\n".join(["", *records]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "24", "spark.sql.files.openCostInBytes": "0"}):
+        loading.import_csv(store, "peers", str(tmp_path / "peers.csv"), quarantine=True)
+    assert_same_rows(store["peers"].select("nickname"), zip(["ann\nghost,2001-01-01\nlee", "ok", "bo\nb"]))
+    assert rows_of(store[loading.REFUSED_RECORDS].select("line_no", "line_text")) == [(2, records[0])]
+
+
+def test_raw_files_of_all_tables_load_as_if_one_by_one_and_only_once(spark, odd_dir, tmp_path):
+    tables, files = load_tables(odd_dir), {}
+    for (name, table, separator), content in raw_files(tables["csv_lines"]).items():
+        path = tmp_path / "raw" / f"table_name={table}" / f"sep={quote(separator)}" / name.partition("/")[2]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode())
+        files[f"file:{path}", table, separator] = content
+    school = School(tables)
+    expected = school.import_raw_files(files)
+    for _ in range(2):
+        assert_same_rows(jobs.csv_file_import(spark, odd_dir, str(tmp_path / "raw"), str(tmp_path / "store")), expected)
+    assert_store_equals(Store(spark, str(tmp_path / "store")), school)
+
+
+@pytest.mark.parametrize(
+    ("unit", "roots"), [("record", ["0,nobody,1"]), ("record", ["0,nobody,1", "0,,1"]), ("file", ["0,nobody,1"])]
+)
+def test_a_long_chain_of_tasks_is_settled_in_few_steps(spark, store, monkeypatch, unit, roots):
+    records = [*roots, *(f"{n},{n - 1},1" for n in range(1, 1_000))]
+    lines = lines_of(spark, {f"{n:04}": ("tasks", [record]) for n, record in enumerate(records)})
+    school, steps, materialize = School(dict.fromkeys(TABLES, [])), [], lineage.materialize
+    monkeypatch.setattr(lineage, "materialize", lambda rows: steps.append(1) or materialize(rows))
+    if unit == "record":
+        found = loading.import_new_records(store, lines).select("line_id", "table_name", "outcome")
+        assert_same_rows(found, school.import_records(rows_of(lines)))
+    else:
+        assert_same_rows(loading.import_new_files(store, lines).drop("reason"), school.import_files(rows_of(lines)))
+    assert len(steps) < 50
+
+
+@pytest.mark.parametrize(
+    ("job", "log"), [(jobs.csv_import, loading.FILE_LOG), (jobs.csv_import_quarantine, loading.RECORD_LOG)]
+)
+def test_on_a_grown_feed_only_the_new_part_is_judged(spark, tmp_path, job, log):
+    files = {"a": ("peers", ["ann,2000-01-01"]), "b": ("peers", ["bo,never"]), "c": ("peers", ["cy,2000-01-01"])}
+    lines, store_dir = sorted(rows_of(lines_of(spark, files))), str(tmp_path / "store")
+    job(spark, write_tables(tmp_path / "earlier", csv_lines=lines[:4]), store_dir)
+    grown = write_tables(tmp_path / "grown", csv_lines=lines)
+    assert_same_rows(job(spark, grown, store_dir), rows_of(job(spark, grown)))
+    assert Store(spark, store_dir)[log].count() == 3

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job survives large and skewed data."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from studyhall import lineage
 from studyhall.definitions import jobs_in
 from studyhall.operators import joins
-from studyhall.reports import jobs
+from studyhall.reports import jobs, points, social
+from studyhall.reports.table_functions import run_sql
 from studyhall.session import run_concurrently
-from tests.helpers import settings
+from tests.helpers import settings, write_tables
 
 # Make a few megabytes behave like a large table: no broadcasts, and low limits for what counts as skew.
 AS_IF_LARGE = {
@@ -70,6 +72,47 @@ def test_a_lookup_in_an_aggregate_splits_a_hot_key_where_a_plain_join_does_not(s
         assert busiest_task(joins.lookup(rows, totals, ["key"])) < 9_000
 
 
+def test_the_combinations_of_a_hot_key_are_made_by_many_tasks(spark, tmp_path):
+    pairs = [("ann", "bo"), ("bo", "ann")] * 1_600 + [("cy", "ann")]
+    folder = write_tables(tmp_path, transferred_points=[(n, *pair, n) for n, pair in enumerate(pairs)])
+    ledger = spark.read.parquet(f"{folder}/transferred_points.parquet")
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        for net in (points.points_pair_net(ledger), run_sql(spark, folder, "SELECT * FROM points_pair_net()")):
+            tasks = net.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("points_amount")).collect()
+            _, counts, sums = zip(*tasks)
+            assert sum(counts) == 2 * 1_600**2 + 1 and sum(sums) == 3_200
+            assert max(counts) < 0.3 * sum(counts)
+
+
+def test_votes_through_a_hub_are_the_same_when_its_combinations_are_tiled(spark, odd_dir, monkeypatch):
+    tables = [spark.read.parquet(f"{odd_dir}/{name}.parquet") for name in ("friends", "recommendations")]
+    plain = Counter(social.friend_recommendations(*tables).collect())
+    monkeypatch.setattr(joins, "_TILE_SIDE", 2)
+    assert Counter(social.friend_recommendations(*tables).collect()) == plain
+
+
+def test_badge_rows_are_counted_before_they_are_shuffled(spark, small_dir, capsys):
+    with settings(spark, AS_IF_LARGE):
+        jobs.birth_month_early_share(spark, small_dir).explain()
+    above_scan = capsys.readouterr().out.partition("FileScan parquet [peer")[0]
+    assert "partial_count" in above_scan.rpartition("Exchange")[2]
+
+
+def test_peers_are_multiplied_by_goals_and_not_by_the_steps_to_them(spark, small_dir, monkeypatch):
+    factors = []
+
+    def counted(rows: DataFrame, choices: DataFrame) -> DataFrame:
+        factors.append(rows.count() * choices.count())
+        return joins.for_every(rows, choices)
+
+    monkeypatch.setattr("studyhall.reports.curriculum.for_every", counted)
+    assert [jobs.remaining_prerequisites(spark, small_dir).count()] == factors
+
+
+def test_heavy_reviewers_need_no_second_scan_and_no_single_task(spark, small_dir, plan_of):
+    assert not re.search("Scan parquet|SinglePartition", plan_of(jobs.heavy_reviewers_approx(spark, small_dir)))
+
+
 def test_narrowing_broadcasts_only_a_short_list_of_keys(spark, plan_of, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
     table = spark.range(100)

@@ -66,6 +66,16 @@ def test_sql_on_a_store_sees_its_latest_commit(spark, empty_dir, tmp_path):
         assert rows_of(run_sql(spark, store.location, "SELECT * FROM points_pair_net()")) == [("ann", "bo", points)]
 
 
+def test_plain_sql_sees_commits_made_after_registration(spark, empty_dir, tmp_path):
+    store = open_store(spark, empty_dir, str(tmp_path))
+    store.commit({})
+    register_table_functions(spark, store.location)
+    for points in (1, 2):
+        change = Upsert(frame(spark, [(1, "ann", "bo", points)], LEDGER), ["id"])
+        open_store(spark, empty_dir, f"file:{tmp_path}/").commit({LEDGER: change})
+        assert rows_of(spark.sql("SELECT * FROM points_pair_net()")) == [("ann", "bo", points)]
+
+
 def test_publishing_completes_a_partial_set_without_doubling_rows(spark, odd_dir, tmp_path):
     nobody = {"early_peers": {"before": "00:00:00"}}
     partial = publish_reports(spark, odd_dir, str(tmp_path), ["early_peers", "top_xp_peer"], nobody)

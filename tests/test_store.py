@@ -12,6 +12,10 @@ from studyhall.sources.tables import fingerprint, open_store, open_tables
 from tests.helpers import assert_same_rows, frame, load_rows
 
 
+def folders_of(store: Store, table: str) -> set[str]:
+    return {file.rpartition("/")[0] for file in store[table].inputFiles()}
+
+
 @pytest.fixture
 def pairs(spark):
     return lambda *rows: frame(spark, rows, "key string, value int")
@@ -57,14 +61,36 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(store, pairs):
     batches = [[("a", 1), ("a", 2), ("b", 1), ("c", 1)], [("a", 3), ("b", 2), ("b", 3)], [], [("b", 4), ("d", 1)]]
     for batch in batches:
         store.commit({"table": Upsert(pairs(*batch), ["key"])})
-    for max_parts in (9, 2, 1):
-        store.compact(max_parts)
+    for merge, folders in [(lambda: store.merge_recent(4), 4), (lambda: store.merge_recent(3), 2), (store.compact, 1)]:
+        merge()
         assert_same_rows(store["table"], [("a", 3), ("b", 4), ("c", 1), ("d", 1)])
-        assert len({file.rpartition("/")[0] for file in store["table"].inputFiles()}) <= max_parts
+        assert len(folders_of(store, "table")) == folders
     store.commit({"table": Replace(pairs(("z", 0)))})
     assert_same_rows(store["table"], [("z", 0)])
 
 
+def test_merging_leaves_merged_folders_alone_until_enough_of_their_size_are_there(store, pairs):
+    seen = []
+    for batch in range(10):
+        store.commit({"log": Append(pairs(("a", batch)))})
+        store.merge_recent(3)
+        seen.append(folders_of(store, "log"))
+    assert list(map(len, seen)) == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2]
+    assert seen[3] < seen[6] < seen[8]
+    assert_same_rows(store["log"], [("a", batch) for batch in range(10)])
+
+
+def test_the_highest_id_follows_every_change_and_is_found_without_rereading(spark, store, monkeypatch):
+    store.create_tables()
+    assert store.highest_id("xp") == 0
+    for change, id_, highest in [(Append, -7, -7), (Append, 9, 9), (Append, 3, 9), (Replace, 2, 2)]:
+        store.commit({"xp": change(frame(spark, [(id_, 1, 1)], "xp"))})
+        assert store.highest_id("xp") == highest
+    store.commit({})
+    monkeypatch.delattr(Store, "_read")
+    assert Store(spark, store.location).highest_id("xp") == 2
+
+
 def test_a_store_builds_on_opening_tables_without_changing_them_and_can_be_copied(spark, odd_dir, tmp_path):
     before = load_rows(odd_dir, "xp")
     open_store(spark, odd_dir, str(tmp_path / "here")).commit({"xp": Append(frame(spark, [(-99, 1, 1)], "xp"))})

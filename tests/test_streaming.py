@@ -11,14 +11,16 @@ from studyhall.definitions import jobs_in, sql_definition
 from studyhall.sources import folders
 from studyhall.sources.store import Append, Store
 from studyhall.sources.tables import open_store
-from studyhall.streaming import ingestion, jobs
+from studyhall.streaming import ingestion, jobs, live_tables
 from studyhall.streaming.runner import StoreSink, read_arrivals
 from tests.helpers import ALL_TABLES, assert_same_rows, deliver, frame, load_tables, query, rows_of, write_tables
+from tests.one_by_one import School
 
 # The table that each stream follows, and whether it must arrive in the order of its first column.
 INPUTS = {
     "ledger_stream": ("p2p", True),
     "review_calls_stream": ("write_calls", True),
+    "call_log_stream": ("write_calls", True),
     "csv_import_stream": ("csv_lines", True),
     "xp_validate_stream": ("xp", False),
     "top_task_per_day_stream": ("checks", False),
@@ -64,7 +66,12 @@ def troubled_runs(spark, odd_dir, tmp_path_factory):
         return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in INPUTS}
 
 
-@pytest.mark.parametrize("name", jobs_in(jobs))
+def test_the_mixed_call_stream_equals_applying_calls_one_by_one(odd_dir, troubled_runs):
+    tables = load_tables(odd_dir)
+    assert_same_rows(troubled_runs["call_log_stream"].result(), School(tables).call_outcomes(tables["write_calls"]))
+
+
+@pytest.mark.parametrize("name", [name for name in jobs_in(jobs) if name != "call_log_stream"])
 def test_batching_and_restarts_change_nothing(odd_dir, troubled_runs, name):
     assert_same_rows(troubled_runs[name].result(), query(odd_dir, sql_definition("streaming", name))[1])
 
@@ -95,3 +102,22 @@ def test_csv_files_are_taken_up_as_they_appear_even_if_sent_twice(spark, tmp_pat
         ingestion.import_file_stream(str(inbox), "time_tracking", StoreSink(store), ";").awaitTermination()
     assert rows_of(store["time_tracking"]) == [(1, "a\nn", date(2025, 1, 2), 28_800, 1)]
     assert_same_rows(store[ingestion.FILE_COUNTS].drop("file_name"), [(1, 0, 1), (0, 1, 1)])
+
+
+def test_a_late_swipe_is_compared_only_with_its_own_date(spark, tmp_path):
+    days, store_dir = [date(2024, 1, day) for day in (1, 2, 3)], tmp_path / "store"
+    deliver(tmp_path, "time_tracking", [(n, "ann", day, 0, 1) for n, day in enumerate(days)])
+    jobs.badge_traffic_stream(spark, str(tmp_path), str(store_dir))
+    # The day in between is deliberately corrupted, so that reading it would fail.
+    (between,) = store_dir.glob(f"{live_tables.DISTINCT_SWIPES}/*/date={days[1]}/*.parquet")
+    between.write_bytes(b"not Parquet")
+
+    deliver(tmp_path, "time_tracking", [(7, "ann", days[0], 0, 1), (8, "bo", days[0], 0, 1), (9, "bo", days[2], 0, 2)])
+    traffic = jobs.badge_traffic_stream(spark, str(tmp_path), str(store_dir))
+    assert_same_rows(traffic, [(days[0], 0, 2, 0), (days[1], 0, 1, 0), (days[2], 0, 1, 1)])
+
+
+def test_an_award_for_an_unknown_check_is_set_aside(spark, tmp_path):
+    data = write_tables(tmp_path / "data", checks=[(1, "ann", "T1", date(2024, 1, 1))], xp=[(1, 1, 5), (2, 404, 7)])
+    assert rows_of(jobs.xp_totals_stream(spark, data, str(tmp_path / "store"))) == [("ann", 1, 5, True)]
+    assert rows_of(Store(spark, str(tmp_path / "store"))[live_tables.UNCOUNTED_AWARDS]) == [(2, 404, 7)]

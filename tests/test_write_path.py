@@ -1,5 +1,7 @@
 """Batches of calls and events equal applying them one by one, however they are cut, stopped or repeated."""
 
+from datetime import date
+
 import pytest
 
 from studyhall.operators import joins
@@ -10,7 +12,7 @@ from studyhall.schema import LEDGER
 from studyhall.sources import folders
 from studyhall.sources.store import Store
 from studyhall.sources.tables import open_store
-from tests.helpers import assert_same_rows, frame, load_tables, rows_of, write_tables
+from tests.helpers import assert_same_rows, frame, load_tables, rows_of, settings, shuffled_rows, write_tables
 from tests.one_by_one import School
 
 WRITTEN_TABLES = ("checks", "p2p", "verter", "xp", LEDGER)
@@ -79,3 +81,25 @@ def test_events_are_booked_once_in_any_batches_and_unknown_checks_are_reported(s
 def test_running_a_ledger_job_again_adds_no_points(spark, odd_dir, tmp_path, job):
     first = rows_of(job(spark, odd_dir, str(tmp_path)))
     assert_same_rows(job(spark, odd_dir, str(tmp_path)), first)
+
+
+def test_a_grown_feed_of_events_adds_only_its_new_points(spark, odd_dir, tmp_path):
+    tables, store_dir = load_tables(odd_dir), str(tmp_path / "store")
+    earlier = write_tables(tmp_path / "earlier", **tables | {"p2p": sorted(tables["p2p"])[:200]})
+    jobs.ledger_update(spark, earlier, store_dir)
+    assert_same_rows(jobs.ledger_update(spark, odd_dir, store_dir), rows_of(jobs.ledger_update(spark, odd_dir)))
+
+
+def test_a_small_batch_shuffles_no_stored_table(spark, odd_dir, tmp_path):
+    tables, size, day = load_tables(odd_dir), 20_000, date(2024, 1, 1)
+    others = [(10**6 + n, f"other {n}") for n in range(size)]
+    tables["peers"] += [(name, day) for _, name in others]
+    tables["checks"] += [(id_, name, "CPP1", day) for id_, name in others]
+    tables["p2p"] += [(id_, id_, name, "Success", 0) for id_, name in others]
+    tables[LEDGER] += [(id_, name, name, 1) for id_, name in others]
+    store = open_store(spark, write_tables(tmp_path / "data", **tables), str(tmp_path / "store"))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled_rows(spark) as per_stage:
+        apply_calls(store, frame(spark, tables["write_calls"][:30], "write_calls"))
+        book_review_events(store, frame(spark, tables["p2p"][:10], "p2p"), "events")
+    assert 0 < max(per_stage) < size / 20
