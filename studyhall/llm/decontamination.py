@@ -109,14 +109,14 @@ def _best_items(docs: DataFrame, items: DataFrame, shingle_words: int, min_conta
 
 
 def _sketched(items: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
-    """Each item with its ``size``, the shingles ``needed`` to contain it, its ``sketch`` and the ``sure_hits`` there."""
+    """Each item with its ``size``, the shingles ``needed`` to contain it, its ``sketch`` and its ``sure_hits``."""
 
     def needed(size: Column) -> Column:
         return F.ceil(size * F.lit(min_containment).cast("decimal(10, 9)")).cast("int")
 
     items = items.select("item_id", folded_bytes().alias("item_text")).distinct()
-    items = with_fields(items, per_text(partial(_hash_shingles, shingle_words), "hashes array<long>", F.col("item_text")))
-    items = items.withColumn("hashes", F.sort_array(F.array_distinct("hashes"))).withColumn("size", F.size("hashes"))
+    hashes = per_text(partial(_hash_shingles, shingle_words), "hashes array<long>", F.col("item_text"))["hashes"]
+    items = items.withColumn("hashes", F.sort_array(F.array_distinct(hashes))).withColumn("size", F.size("hashes"))
 
     size = F.col("size")
     partition_limit = F.pow(2, F.ceil(F.log2(size))).cast("int")

@@ -36,9 +36,8 @@ def hamming_components(fingerprints: DataFrame, max_distance: int, list_length:
     for side in ("left", "right"):
         members = lists.select(F.col("list").alias(side), F.col("members").alias(f"{side}_members"))
         pairs = pairs.join(members, side)
-    links = per_partition(
-        pairs.select("left_members", "right_members"), partial(_verified_links, max_distance), "source long, target long"
-    )
+    verify = partial(_verified_links, max_distance)
+    links = per_partition(pairs.select("left_members", "right_members"), verify, "source long, target long")
     both_ways = links.select(F.stack(F.lit(2), "source", "target", "target", "source").alias("source", "target"))
     return connected_components(both_ways.distinct()).withColumnRenamed("node", "fingerprint")
 

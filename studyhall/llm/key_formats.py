@@ -2,11 +2,14 @@
 
 import base64
 import json
+import re
 from collections.abc import Iterator
 
 # ASN.1 tags.
 _INTEGER, _OCTET_STRING, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# A DER key is a sequence with a length, in which either a version or an algorithm comes first.
+_DER_OPENING = re.compile(rb"\x30(?:[\x00-\x7f]|\x81.|\x82..)(?:\x02\x01[\x00\x01]|\x30\x81?.\x06)", re.DOTALL)
 
 # The bytes in a JSON Web Signature, by algorithm.
 _RSA_SIGNATURES = range(128, 1025, 64)
@@ -28,6 +31,11 @@ _SIGNATURE_BYTES = {
 }
 
 
+def opens_like_a_key(head: bytes) -> bool:
+    """Whether the first bytes of a candidate make it worth decoding the rest."""
+    return head.startswith(_OPENSSH_MAGIC) or bool(_DER_OPENING.match(head))
+
+
 def private_key_at_start(data: bytes) -> tuple[str, int] | None:
     """The kind and the length of the private key that ``data`` begins with, if it does."""
     try:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from studyhall.llm.key_formats import is_signed_token, private_key_at_start
+from studyhall.llm.key_formats import is_signed_token, opens_like_a_key, private_key_at_start
 from studyhall.llm.runtime import Columns, per_text, with_fields
 from studyhall.llm.texts import text_bytes
 
@@ -22,10 +22,10 @@ _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 _ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 _HEX_STRING = r"[0-9a-f]{16,}"
 _DOTTED_TOKEN = r"\be[wy][A-Za-z0-9_-]{14,}\.[A-Za-z0-9_-]*\.[A-Za-z0-9_-]{40,}"
-# Encoded keys may be wrapped, also inside a JSON string. They start as a DER sequence or an OpenSSH key does.
+# How a DER sequence or an OpenSSH key begins when encoded. The rest may be wrapped, also inside a JSON string.
+_BASE64_KEY = r"(?:M[A-I]|b3Bl)[A-Za-z0-9+/]{28}"
+_HEX_KEY = r"30[0-9A-Fa-f]{30}"
 _LINE_BREAK = r"(?:\r?\n[\x20\t]*|(?:\\r)?\\n|\x20)"
-_BASE64_KEY = rf"(?:M[A-I]|b3Bl)(?:[A-Za-z0-9+/]{{28,}}{_LINE_BREAK}?)+[A-Za-z0-9+/]*"
-_HEX_KEY = rf"30(?:[0-9A-Fa-f]{{30,}}{_LINE_BREAK}?)+[0-9A-Fa-f]*"
 # A whole PEM file in base64, as in configuration files; "-----BEGIN" always gives the same letters.
 _ENCODED_PEM = r"LS0tLS1CRUdJT[A-Za-z0-9+/]+"
 
@@ -62,18 +62,20 @@ def _matches(kind_of: Callable[[re.Match], str | None]) -> Callable[[re.Pattern,
 class _Encoding:
     """A way to write bytes as characters."""
 
+    character: str
     bits_per_character: int
     decode: Callable[[str], bytes]
 
     def keys(self, pattern: re.Pattern, text: str) -> Iterator[Finding]:
         """The candidates that decode to a key. The key's own lengths say where it ends, whatever follows it."""
-        position = 0
-        while candidate := pattern.search(text, position):
-            start, lines = candidate.start(), re.split(f"({_LINE_BREAK})", candidate[0])
-            key = private_key_at_start(self.decode("".join(lines[::2])))
-            position = start + (self._written_length(lines, key[1]) if key else len(lines[0]))
-            if key:
-                yield key[0], start, position
+        wrapped, position = re.compile(f"(?:{self.character}{{30,}}+{_LINE_BREAK})*{self.character}*"), 0
+        while head := pattern.search(text, position):
+            start, position = head.start(), head.start() + 1
+            if opens_like_a_key(self.decode(head[0])):
+                lines = re.split(f"({_LINE_BREAK})", wrapped.match(text, start)[0])
+                if key := private_key_at_start(self.decode("".join(lines[::2]))):
+                    position = start + self._written_length(lines, key[1])
+                    yield key[0], start, position
 
     def _written_length(self, lines_and_breaks: list[str], size: int) -> int:
         missing, passed = -(-8 * size // self.bits_per_character), 0
@@ -84,8 +86,8 @@ class _Encoding:
         return passed + missing
 
 
-_BASE64 = _Encoding(6, lambda letters: base64.b64decode(letters[: len(letters) - (len(letters) % 4 == 1)] + "=="))
-_HEX = _Encoding(4, lambda digits: bytes.fromhex(digits[: len(digits) // 2 * 2]))
+_BASE64 = _Encoding("[A-Za-z0-9+/]", 6, lambda text: base64.b64decode(text[: len(text) - (len(text) % 4 == 1)] + "=="))
+_HEX = _Encoding("[0-9A-Fa-f]", 4, lambda text: bytes.fromhex(text[: len(text) // 2 * 2]))
 
 
 def _kind_inside(encoded: re.Match) -> str | None:

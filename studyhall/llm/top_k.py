@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyhall.lineage import materialize
-from studyhall.llm.arrays import portions
 from studyhall.llm.runtime import Columns, broadcast_if_small, per_partition
 
 BLOCK_ROWS = 1024
@@ -53,7 +52,7 @@ def top_k_search(
     blocks = _in_blocks(_usable(candidates), block_rows)
 
     def best(phase: partial, asking: DataFrame) -> DataFrame:
-        asking = _in_blocks(asking, block_rows)
+        asking = _in_blocks(asking.hint("rebalance"), block_rows)
         asking = broadcast_if_small(asking, 8 * (F.size("vector") + 3 * F.size("vec_id")))
         tiles = blocks.select(F.struct("*").alias("rows")).crossJoin(asking.select(F.struct("*").alias("queries")))
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
@@ -79,9 +78,10 @@ def _pack(block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Column
     for batch in batches:
         lengths = pc.list_value_length(batch["vector"]).to_numpy()
         # Vectors of like length go together, so that a single long one can't make a whole block wide.
-        order = lengths.argsort(kind="stable")[::-1]
-        for part in portions(np.maximum(lengths[order], _BLOCK_COMPONENTS // block_rows), _BLOCK_COMPONENTS):
-            block, own_lengths = batch.take(order[part]), lengths[order[part]]
+        waiting = lengths.argsort(kind="stable")[::-1]
+        while len(waiting):
+            count = np.clip(_BLOCK_COMPONENTS // (lengths[waiting[0]] + 1), 1, block_rows)
+            block, own_lengths, waiting = batch.take(waiting[:count]), lengths[waiting[:count]], waiting[count:]
             matrix = np.zeros((len(block), own_lengths.max()), np.int64)
             matrix[np.arange(matrix.shape[1]) < own_lengths[:, None]] = block["vector"].flatten().to_numpy()
             yield [[matrix.ravel() if name == "vector" else block[name].to_numpy()] for name in block.schema.names]

@@ -57,7 +57,8 @@ def test_clean_rows_stay_also_when_nothing_is_small_enough_to_broadcast(spark, m
 
 
 def test_the_job_on_sample_documents(spark, medium_dir):
-    docs, items = read_rows(medium_dir, "documents", "doc_id", "text"), read_rows(medium_dir, "benchmark", "item_id", "text")
+    docs = read_rows(medium_dir, "documents", "doc_id", "text")
+    items = read_rows(medium_dir, "benchmark", "item_id", "text")
     expected = [(doc_id, count > 0, count, *best) for doc_id, count, *best in all_pairs(docs, items)]
     assert any(row[1] for row in expected)
     assert_same_rows(jobs.benchmark_contamination(spark, medium_dir), expected)

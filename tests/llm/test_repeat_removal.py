@@ -50,7 +50,8 @@ def tangled_rows() -> list[tuple]:
     texts = [f"{prose(chance.randint(0, 30), seed=n, letters='ab')}\n{passage} {prose(9, seed=-n)}" for n in range(45)]
     texts += [" ".join(word if chance.random() > 0.01 else "edit" for word in original) for _ in range(40)]
     texts += ["\t \n".join(original[100 : 100 + length]) for length in (7, 8, 9, 49, 50, 51)]
-    texts += [unit * times for unit in ("a", "la ", "x y ", "é", "p q r s t u v ") for times in (31, 60, 400, 401, 9000)]
+    periods = ("a", "la ", "x y ", "é", "p q r s t u v ")
+    texts += [period * times for period in periods for times in (31, 60, 400, 401, 9000)]
     texts += ["z" * 400, "y" * 401, "w" * 30, "v" * 31, f"{prose(90, seed=4)} | {prose(90, seed=4)}"]
     texts += [" ".join(chance.choices("ab", k=300)) for _ in range(6)]
     chance.shuffle(texts)

@@ -41,7 +41,8 @@ def expected_groups(rows: list[tuple]) -> list[tuple]:
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     text = prose(400, seed=1)
-    return [(5, text), (4, text.upper()), (3, f"{text} extra"), (2, text.replace(" ", "\n")), (1, "a b c d e"), *odd_texts()]
+    variants = [(5, text), (4, text.upper()), (3, f"{text} extra"), (2, text.replace(" ", "\n"))]
+    return [*variants, (1, "a b c d e"), *odd_texts()]
 
 
 @pytest.mark.parametrize(("distance", "list_length"), [(4, 1024), (3, 4)])
