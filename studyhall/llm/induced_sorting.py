@@ -13,16 +13,19 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from studyhall.llm.arrays import changes, stable_order
+from studyhall.llm.arrays import changes, ranges, stable_order
 from studyhall.llm.spilling import SpillQueue, Workspace
 
 MAX_SYMBOLS = 2**31 - 1
 
 _LOW_HALF = 0xFFFFFFFF
 _MIN_STEP = 512
+_NEVER = -2
 
 # Positions of suffixes in order, and the length of the prefix that each shares with the one before.
 type Suffixes = tuple[np.ndarray, np.ndarray]
+# Suffixes that leave the queue: priorities, positions, common prefixes and the priorities of their left neighbours.
+type Step = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def sort_suffixes(text: np.ndarray, alphabet: int, space: Workspace) -> Suffixes:
@@ -117,7 +120,7 @@ def _induce_both_ways(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """From valleys in ascending order, all suffixes but the last in descending order, and whether each rises."""
     falling, shared, count = space.zeros(len(text), np.int32), space.zeros(len(text) + 1, np.int32), 0
-    for positions, prefixes, is_induced in _induce(text, alphabet, seeds, space, with_prefixes, upward=True):
+    for positions, prefixes, is_induced in _Pass(text, alphabet, space, with_prefixes, upward=True).run(seeds):
         end = count + np.count_nonzero(is_induced)
         falling[count:end], shared[count:end] = positions[is_induced], prefixes[is_induced]
         count = end
@@ -125,44 +128,83 @@ def _induce_both_ways(
         (falling[block][::-1], shared[block.start + 1 : block.stop + 1][::-1])
         for block in reversed(space.blocks(0, count))
     )
-    return _induce(text, alphabet, backwards, space, with_prefixes, upward=False)
+    return _Pass(text, alphabet, space, with_prefixes, upward=False).run(backwards)
 
 
-def _induce(
-    text: np.ndarray, alphabet: int, seeds: Iterable[Suffixes], space: Workspace, with_prefixes: bool, upward: bool
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+class _Pass:
     """One pass: each suffix that leaves the queue puts in its left neighbour, if that one's turn is still to come.
 
-    Yields positions, common prefixes and whether each suffix was induced. A symbol has an even priority for induced
-    suffixes and the odd one after it for seeds. A step takes all suffixes that nothing they induce could overtake.
+    A symbol has an even priority for induced suffixes and the odd one after it for seeds. A step takes at once all
+    suffixes that nothing they induce could overtake.
     """
 
-    def priority_at(positions: np.ndarray) -> np.ndarray:
-        symbols = text.take(positions).astype(np.int64)
-        return 2 * (symbols if upward else alphabet - 1 - symbols)
-
-    queue, wanted = SpillQueue(space), _MIN_STEP
-    history = _PrefixHistory(text, alphabet, space) if with_prefixes else None
-    for positions, prefixes in seeds:
-        queue.push(priority_at(positions) + 1, positions.astype(np.int64) << 32 | prefixes)
-    while len(queue):
-        priorities, payloads = queue.peek(wanted)
+    def __init__(self, text: np.ndarray, alphabet: int, space: Workspace, with_prefixes: bool, upward: bool):
+        self._text, self._alphabet, self._upward, self._block = text, alphabet, upward, space.block
+        self._queue, self._wanted = SpillQueue(space), _MIN_STEP
+        self._history = _PrefixHistory(text, alphabet, space) if with_prefixes else None
+
+    def run(self, seeds: Iterable[Suffixes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Yield the positions in the pass's order, their common prefixes, and whether each suffix was induced."""
+        for positions, prefixes in seeds:
+            self._queue.push(self._priority_at(positions) + 1, positions.astype(np.int64) << 32 | prefixes)
+        while len(self._queue):
+            priorities, positions, prefixes, following = self._step()
+            parents = np.flatnonzero(following >= priorities)
+            following, children = following.take(parents), (positions.take(parents) - 1) << 32
+            if self._history:
+                self._history.mend_seams(priorities, positions, prefixes)
+                children |= self._history.extend(prefixes, parents, following >> 1)
+            self._queue.push(following, children)
+            yield positions, prefixes, priorities & 1 == 0
+
+    def _priority_at(self, positions: np.ndarray) -> np.ndarray:
+        symbols = self._text.take(positions).astype(np.int64)
+        priorities = (symbols if self._upward else self._alphabet - 1 - symbols) << 1
+        priorities[positions < 0] = _NEVER
+        return priorities
+
+    def _step(self) -> Step:
+        priorities, payloads = self._queue.peek(self._wanted)
         positions = payloads >> 32
-        following = priority_at(positions - 1)
-        parents = np.flatnonzero((following >= priorities) & (positions > 0))
-        following = following.take(parents)
-        count = int(priorities.searchsorted(following.min(), side="right")) if len(parents) else len(positions)
-        queue.pop(count)
-        wanted = max(_MIN_STEP, wanted // 2 + count)
-
-        priorities, positions, prefixes = priorities[:count], positions[:count], payloads[:count] & _LOW_HALF
-        parents = parents[: parents.searchsorted(count)]
-        following, children = following[: len(parents)], (positions.take(parents) - 1) << 32
-        if history:
-            history.mend_seams(priorities, positions, prefixes)
-            children |= history.extend(prefixes, parents, following >> 1)
-        queue.push(following, children)
-        yield positions, prefixes, priorities & 1 == 0
+        following = self._priority_at(positions - 1)
+        last = priorities[-1] + (len(priorities) == len(self._queue))
+        last = np.where(following > priorities, following, last).min(initial=last)
+
+        # Where a symbol is complete, the runs of it are followed to their ends instead of one step per suffix.
+        runners = np.flatnonzero((following == priorities) & (priorities < last))
+        lengths = _common_prefixes(self._text, positions[runners], positions[runners] - 1, direction=-1)
+        if len(runners):
+            exits = self._priority_at(positions[runners] - lengths - 1)
+            too_many = priorities[runners[lengths.cumsum() > self._block]]
+            last = min(exits[exits > priorities[runners]].min(initial=last), too_many.min(initial=last))
+            runners = runners[priorities[runners] < last]
+
+        count = int(priorities.searchsorted(last, side="right"))
+        self._queue.pop(count)
+        self._wanted = max(_MIN_STEP, self._wanted // 2 + count)
+        taken = priorities[:count], positions[:count], payloads[:count] & _LOW_HALF, following[:count]
+        return self._with_runs(taken, runners, lengths[: len(runners)]) if len(runners) else taken
+
+    def _with_runs(self, taken: Step, runners: np.ndarray, lengths: np.ndarray) -> Step:
+        """Add the suffixes inside the runs to the left of ``runners``: by symbol, then by distance, then by runner."""
+        priorities, positions, prefixes, following = taken
+        roots, distances = np.repeat(runners, lengths), ranges(np.ones_like(lengths), lengths)
+        order = np.lexsort((distances, priorities[roots]))
+        roots, distances = roots[order], distances[order]
+        inside, shared = positions[roots] - distances, np.zeros(len(roots), np.int64)
+        if self._history:
+            # The first at each distance is compared with the one before; the others inherit from their runners.
+            is_first = changes(priorities[roots])
+            before = np.where(is_first, priorities.searchsorted(priorities[roots], side="right") - 1, np.roll(roots, 1))
+            is_first |= changes(distances)
+            shared[is_first] = _common_prefixes(self._text, positions[roots[is_first]] - 1, positions[before[is_first]])
+            shared[~is_first] = _range_minima(prefixes, before[~is_first] + 1, roots[~is_first] + 1)
+            shared += distances - is_first
+        onward = self._priority_at(inside - 1)
+        following[runners] = onward[onward == priorities[roots]] = _NEVER
+        added = (priorities[roots], inside, shared, onward)
+        order = np.concatenate([priorities, added[0]]).argsort(kind="stable")
+        return tuple(np.concatenate(columns).take(order) for columns in zip(taken, added))
 
 
 class _PrefixHistory:
@@ -213,7 +255,7 @@ class _PrefixHistory:
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     levels = np.frexp((ends - starts).astype(np.float32))[1] - 1
-    table = np.empty((levels.max() + 1, len(values)), values.dtype)
+    table = np.empty((levels.max(initial=0) + 1, len(values)), values.dtype)
     table[0] = values
     for level in range(len(table) - 1):
         np.minimum(table[level, : -(1 << level)], table[level, 1 << level :], out=table[level + 1, : -(1 << level)])
@@ -222,16 +264,16 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
 
 
 def _common_prefixes(
-    text: np.ndarray, left: np.ndarray, right: np.ndarray, enough: np.ndarray | None = None
+    text: np.ndarray, left: np.ndarray, right: np.ndarray, enough: np.ndarray | None = None, direction: int = 1
 ) -> np.ndarray:
-    """How many symbols two different suffixes share. Counting may stop once it has reached ``enough``."""
+    """For how many symbols the text reads alike from two different places. Counting may stop at ``enough``."""
     lengths, undecided, compared = np.zeros(len(left), np.int64), np.arange(len(left)), 0
     while len(undecided):
         # The fewer pairs are left, the more symbols of each are compared at once.
         steps = compared + np.arange(max(1, min(compared + 4, 4096 // len(undecided))))[:, None]
-        differs = text.take(left[undecided] + steps, mode="clip") != text.take(right[undecided] + steps, mode="clip")
+        ours, theirs = (text.take(side[undecided] + direction * steps, mode="wrap") for side in (left, right))
         compared += len(steps)
-        lengths[undecided] = reached = np.where(differs, steps, compared).min(axis=0)
+        lengths[undecided] = reached = np.where(ours != theirs, steps, compared).min(axis=0)
         undecided = undecided[reached == compared]
         if enough is not None:
             undecided = undecided[enough[undecided] > compared]

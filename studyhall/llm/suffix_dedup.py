@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from studyhall.llm.arrays import changes, offsets_of, owners, true_runs, window_hashes, window_minima
+from studyhall.llm.arrays import changes, owners, true_runs, window_hashes, window_minima
 from studyhall.llm.induced_sorting import sort_suffixes
 from studyhall.llm.repeats import HOT_ANCHOR_COUNT, SHARD_BYTES, Anchors, WindowRanges, covered, with_repeats
 from studyhall.llm.runtime import Columns, per_text, small_batches, with_fields
