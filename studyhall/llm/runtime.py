@@ -1,11 +1,7 @@
 """Where the corpus operators meet Spark: Arrow kernels, tables between steps, and findings joined back to texts."""
 
-import io
 import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,22 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from studyhall.lineage import new_work_folder
 from studyhall.llm.arrays import portions
 from studyhall.llm.texts import text_or_empty
+from studyhall.shipping import ship_library
 
 # A kernel sees about this much text at a time, so that its temporary arrays stay in the processor's cache.
 KERNEL_BYTES = 1 << 18
 MAX_BROADCAST_BYTES = 32 << 20
+ARROW_BATCH_BYTES = 4 << 20
 
-type Columns = Sequence[pa.Array | np.ndarray | list]
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-_contexts_with_library = weakref.WeakSet()
+type Columns = Sequence[pa.Array | np.ndarray | list]
 
 
 def per_text(kernel: Callable[..., Columns], fields: str, text: Column, *others: Column | str) -> Column:
     """A struct column of ``fields`` that ``kernel`` computes from Arrow arrays of a binary ``text`` and others."""
-    _ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     result_type = StructType.fromDDL(fields)
     schema = to_arrow_schema(result_type)
 
@@ -45,7 +42,7 @@ def per_partition(
     rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], fields: str
 ) -> DataFrame:
     """The rows that ``kernel`` makes of each partition's Arrow batches. It yields their ``fields`` as columns."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,6 +56,13 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int = KERNEL_BYTES)
     return (batch[part] for batch in batches for part in _text_portions(batch["text"], limit))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Several copies of a batch lie outside the executor's heap, so batches are kept small unless the user chose."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def _text_portions(texts: pa.Array, limit: int = KERNEL_BYTES) -> Iterator[slice]:
     return portions(pc.binary_length(texts).to_numpy(), limit)
 
@@ -71,28 +75,6 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def _ship_library(spark: SparkSession) -> None:
-    """Let executors import this package without an installation, by handing it to Spark once per context."""
-    context = spark.sparkContext
-    if context in _contexts_with_library:
-        return
-    package, archive = Path(__file__).parents[1], io.BytesIO()
-    # A package that is no folder was itself submitted as an archive, and the executors have it.
-    if package.is_dir():
-        with zipfile.ZipFile(archive, "w") as files:
-            for source in sorted(package.rglob("*.py")):
-                files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        location = spark._jvm.org.apache.hadoop.fs.Path(f"{new_work_folder(spark, package.name)}.zip")
-        system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-        stream = system.create(location, False)
-        try:
-            stream.write(archive.getvalue())
-        finally:
-            stream.close()
-        context.addPyFile(system.makeQualified(location).toString())
-    _contexts_with_library.add(context)
-
-
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a helper column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}
