@@ -33,9 +33,10 @@ class Symbols:
         return Symbols(*(column.take(chosen) for column in vars(self).values()))
 
 
-def longest_interior_symbols(words: np.ndarray, window: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window, the name of its longest interior symbol, and whether it has one of ``min_words`` or more.
+def longest_interior_symbols(words: np.ndarray, window: int, min_words: int, room: int) -> tuple[Symbols, np.ndarray]:
+    """Symbols, and for each window the index of its longest interior one, or -1 if it has none.
 
+    Only symbols of ``min_words`` or more count, and only if they start ``room`` words or more before the window ends.
     Ties are broken by name and then by level and position, which equal windows do alike.
     """
     levels = [level.take(np.flatnonzero(level.ends - level.starts >= min_words)) for level in parse(words, window)]
@@ -47,9 +48,9 @@ def longest_interior_symbols(words: np.ndarray, window: int, min_words: int) ->
         | np.arange(1, len(found.names) + 1, dtype=np.uint64)
     )
     windows = len(words) - window + 1
-    firsts, lasts = np.maximum(found.context_ends - window, 0), np.minimum(found.context_starts, windows - 1)
-    numbers = (_greatest_covering(merits, firsts, lasts + 1, windows) & (1 << number_bits) - 1).astype(np.int64)
-    return np.append(np.uint64(0), found.names).take(numbers), numbers > 0
+    firsts = np.maximum(np.maximum(found.context_ends, found.starts + room) - window, 0)
+    ends = np.maximum(np.minimum(found.context_starts + 1, windows), firsts)
+    return found, (_greatest_covering(merits, firsts, ends, windows) & (1 << number_bits) - 1).view(np.int64) - 1
 
 
 def parse(words: np.ndarray, max_context: int) -> Iterator[Symbols]:

@@ -127,8 +127,9 @@ class _Search:
         shared = anchors.groupBy("anchor").agg(
             F.count("*").alias("count"),
             F.xxhash64(F.min("piece"), F.floor(F.min("start") / _WINDOWS_PER_ROUTE)).alias("route"),
+            (F.min("piece") < F.max("piece") if self._matcher.spares_first else F.count("*") > 1).alias("is_shared"),
         )
-        shared = shared.where("count > 1").select("anchor", "route", is_hot.alias("is_hot"))
+        shared = shared.where("is_shared").select("anchor", "route", is_hot.alias("is_hot"))
         ranges = (
             lookup(anchors, shared, ["anchor"], "inner")
             .groupBy("piece")

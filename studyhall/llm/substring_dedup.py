@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from studyhall.llm.arrays import changes, offsets_of, owners, ranges, true_runs, window_hashes, window_minima
+from studyhall.llm.arrays import changes, owners, pair_hashes, ranges, true_runs, window_hashes, window_minima
 from studyhall.llm.recompression import longest_interior_symbols
 from studyhall.llm.repeats import HOT_ANCHOR_COUNT, SHARD_BYTES, Anchors, WindowRanges, covered, with_repeats
 from studyhall.llm.runtime import Columns, per_text, small_batches, with_fields
@@ -45,10 +45,16 @@ class RecompressionMatcher:
         return texts.words()
 
     def anchors(self, symbols: np.ndarray) -> Anchors:
-        """The longest interior symbol. A window with only short ones, as in a long run, takes its lowest half."""
-        names, has_symbol = longest_interior_symbols(symbols, self.window, min_words=self.window // 10)
+        """The longest symbol in the window's first half, together with the half window of words that it begins.
+
+        Those words keep a mere common phrase from being shared. A window that has only short symbols, as within a
+        long run, takes the lowest hash of any of its halves instead.
+        """
         half = (self.window + 1) // 2
-        names = np.where(has_symbol, names, window_minima(window_hashes(symbols, half), self.window - half + 1))
+        found, chosen = longest_interior_symbols(symbols, self.window, min_words=self.window // 12, room=half)
+        halves = window_hashes(symbols, half)
+        with_sequels = np.append(pair_hashes(found.names, halves.take(found.starts, mode="clip"), 0), np.uint64(0))
+        names = np.where(chosen >= 0, with_sequels.take(chosen), window_minima(halves, self.window - half + 1))
         return names, changes(names)
 
     def match(self, shard: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, WindowRanges]]:
