@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyhall.functions.clock import moment
-from studyhall.functions.events import is_failure, is_success
+from studyhall.functions.events import is_failure, is_start, is_success
 from studyhall.lineage import materialize
 from studyhall.operators.check_facts import (
     any_failure,
     by_check_id,
-    check_facts,
     decided_checks,
+    event_totals,
     is_passed,
     paired_reviews,
     sittings,
@@ -33,21 +33,31 @@ def review_log_audit(
         "several_starts": starts > 1,
         "several_verdicts": verdicts > 1,
         "conflicting_verdicts": (successes > 0) & (failures > 0),
+        "several_reviewers": F.col("involved") > 1,
+        "self_review": F.col("own"),
         "autocheck_without_pass": (F.col("auto_events") > 0) & (successes == 0),
         "several_awards": awards > 1,
         "award_above_max": F.col("best_xp") > F.col("max_xp"),
         "award_on_failure": (awards > 0) & any_failure(),
         "award_missing": (awards == 0) & is_passed(),
     }
-    facts = check_facts(checks, p2p, verter, xp).join(tasks, F.col("task") == F.col("title"), "left")
-
-    staffing = (
-        sittings(p2p, checks)
-        .groupBy("check_id")
-        .agg(F.count("*").alias("involved"), F.bool_or(F.col("checking_peer") == F.col("peer")).alias("own"))
+    counts = {"starts": is_start(), "successes": is_success(), "failures": is_failure()}
+    per_peer = p2p.groupBy("check_id", "checking_peer").agg(*(F.count_if(counts[name]).alias(name) for name in counts))
+    facts = (
+        by_check_id(checks)
+        .join(per_peer, "check_id", "left")
+        .groupBy("check_id", "task")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.count("checking_peer").alias("involved"),
+            F.bool_or(F.col("checking_peer") == F.col("peer")).alias("own"),
+        )
+        .join(event_totals(p2p.limit(0), verter, xp).drop(*counts), "check_id", "left")
+        .fillna(0, [*counts, "auto_failures", "awards"])
+        .join(tasks, F.col("task") == F.col("title"), "left")
     )
-    staffing_findings = {"several_reviewers": F.col("involved") > 1, "self_review": F.col("own")}
-    return _list_findings(facts, findings).unionByName(_list_findings(staffing, staffing_findings))
+    found = F.array(*(F.when(applies, name) for name, applies in findings.items()))
+    return facts.select("check_id", F.explode(found).alias("finding")).dropna(subset="finding")
 
 
 def reviewer_scorecard(p2p: DataFrame, verter: DataFrame) -> DataFrame:
@@ -115,8 +125,3 @@ def review_rings(p2p: DataFrame, checks: DataFrame, minimum: int) -> DataFrame:
         .where((F.col("weight") >= minimum) & (F.col("source") != F.col("target")))
     )
     return directed_triangles(passes).toDF("peer_a", "peer_b", "peer_c", "weakest_link")
-
-
-def _list_findings(checks: DataFrame, findings: dict) -> DataFrame:
-    found = F.array(*(F.when(applies, name) for name, applies in findings.items()))
-    return checks.select("check_id", F.explode(found).alias("finding")).dropna(subset="finding")

@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # Without its native library, Hadoop starts a process for each local file that it writes.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork",
         "spark.ui.showConsoleProgress": "false",
         # Results must not depend on the zone, so the tests use one that is far from UTC and has summer time.
         "spark.sql.session.timeZone": "Pacific/Auckland",
