@@ -31,7 +31,7 @@ _RECORD = (
     "doc_id long, shard int, offset long, n_tokens long, "
     "words binary, word_offsets array<int>, escapes binary, escape_offsets array<int>"
 )
-_TEXT_BYTES_PER_STEP = 2 << 20
+_TEXT_BYTES_PER_STEP = 1 << 20
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, shards: int | None = None) -> None:
@@ -85,7 +85,7 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
 def _encode_shard(encoder: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     shard, written = TaskContext.get().partitionId(), 0
     for batch in small_batches(batches, _TEXT_BYTES_PER_STEP):
-        ids, lengths = encoder.value.encode(batch["text"].to_pylist(), end_id)
+        ids, lengths = encoder.value.encode(Texts.of(batch["text"]), end_id)
         id_offsets, first_blocks = simple8b.block_layout(lengths)
         packed = simple8b.pack(ids, id_offsets)
         yield [

@@ -2,13 +2,17 @@
 
 import json
 import re
-from array import array
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from studyhall.llm.arrays import offsets_of
+from studyhall.llm.texts import Texts
+from studyhall.llm.word_cache import WordCache
+
 # With these settings a tokenizer lower-cases, drops white space and codes each run of letters on its own.
 _WORD_NORMALIZERS = [
     {"type": "NFC"},
@@ -24,11 +28,12 @@ _WORD_SPLITTERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Latin-1 letters, which normalise to their lower case and nothing else, and then closing punctuation.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-
-MAX_CACHED_WORDS = 1_000_000
-_MAX_CACHED_BYTES = 32
+# Latin-1 letters, which normalise to their lower case and nothing else.
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b'!"#$%&()*+,-./:;=?@[]{}'))
+# In UTF-8, no combining mark begins with a lower byte.
+_FIRST_COMBINING_BYTE = 0xCC
+_WORDS_PER_STEP = 1 << 15
 
 
 class TextEncoder:
@@ -47,15 +52,32 @@ class TextEncoder:
             and not settings["model"].get("dropout")
         )
 
-    def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts, each followed by ``end_id``, in one array, and how many belong to each text."""
-        if self.is_wordwise:
-            coded = [b"".join(map(self._words.__getitem__, text.split())) for text in texts]
-        else:
-            strings = [text.decode(errors="replace") for text in texts]
-            coded = [_packed(text.ids) for text in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        ids = np.frombuffer(_packed([end_id]).join([*coded, b""]), np.uint32)
-        return ids, np.array([len(text) // ids.itemsize + 1 for text in coded], np.int64)
+        ids, offsets = self._by_words(texts) if self.is_wordwise else self._by_texts(texts)
+        return np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+
+    def _by_texts(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        strings = [text.decode(errors="replace") for text in texts.to_arrow().to_pylist()]
+        ids = [text.ids for text in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))
+
+    def _by_words(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Splitting off punctuation and lowering first letters, as the tokenizer would, leaves fewer distinct words."""
+        data = np.append(texts.data, np.uint8(0))
+        marks = np.flatnonzero(_IS_PUNCTUATION.take(data))
+        cuts = marks[data[marks - 1] - np.uint8(ord("a")) < 26]
+        words = Texts(texts.data, np.union1d(texts.offsets, cuts)).words()
+        capitals = words.starts[data.take(words.starts) - np.uint8(ord("A")) < 26]
+        data[capitals[data[capitals + 1] < _FIRST_COMBINING_BYTE]] += ord("a") - ord("A")
+
+        parts = [(np.empty(0, np.uint32), np.empty(0, np.int64))]
+        for first in range(0, len(words.starts), _WORDS_PER_STEP):
+            starts, ends = words.starts[first : first + _WORDS_PER_STEP], words.ends[first : first + _WORDS_PER_STEP]
+            stretch = data[starts[0] : ends[-1]].tobytes()
+            parts.append(self._cache.look_up(stretch, starts - starts[0], ends - starts[0]))
+        ids, counts = map(np.concatenate, zip(*parts))
+        return ids, offsets_of(counts)[words.starts.searchsorted(texts.offsets)]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -65,34 +87,20 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _words(self) -> "_WordIds":
-        return _WordIds(self._tokenizer)
-
-
-class _WordIds(dict):
-    """The packed ids of words, worked out when first asked for. It starts afresh when it is full."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._model = tokenizer, tokenizer.model
-        letters = filter(_PLAIN_WORD.match, map(chr, range(0x80, 0x100)))
-        self._spelling = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in letters}
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        plain = _PLAIN_WORD.fullmatch(text)
-        if not plain:
-            ids = _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        elif (letters := plain[1].lower()) != text:
-            ids = self[letters.encode()] + self[plain[2].encode()]
-        else:
-            # Normalising and splitting would change nothing, and take three times as long as the model.
-            ids = _packed([token.id for token in self._model.tokenize(text.translate(self._spelling))])
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        if len(word) <= _MAX_CACHED_BYTES:
-            self[word] = ids
-        return ids
-
-
-def _packed(ids: list[int]) -> bytes:
-    return array("I", ids).tobytes()
+    def _cache(self) -> WordCache:
+        tokenizer, tokenize = self._tokenizer, self._tokenizer.model.tokenize
+        spelling = [
+            tokenizer.pre_tokenizer.pre_tokenize_str(letter.lower())[0][0] if letter.isalpha() else None
+            for letter in map(chr, range(0x100))
+        ]
+
+        def encode_word(word: bytes) -> list[int]:
+            """A plain word goes straight to the model, since normalising and splitting it take thrice as long."""
+            if word.isalpha():
+                return [token.id for token in tokenize(word.lower().decode())]
+            text = word.decode("utf-8", "replace")
+            if _PLAIN_WORD.fullmatch(text):
+                return [token.id for token in tokenize(text.translate(spelling))]
+            return tokenizer.encode(text, add_special_tokens=False).ids
+
+        return WordCache(encode_word)

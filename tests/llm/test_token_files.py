@@ -6,17 +6,19 @@ import zlib
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from studyhall.llm import jobs, simple8b
+from studyhall.llm import jobs, simple8b, word_cache
+from studyhall.llm.texts import Texts
 from studyhall.llm.token_files import read_token_files, write_token_files
 from studyhall.llm.tokenizing import TextEncoder
 from tests.helpers import assert_same_rows
-from tests.llm.corpora import corpus, odd_texts, read_rows
+from tests.llm.corpora import corpus, odd_texts, prose, read_rows
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -36,13 +38,16 @@ def packed(*sequences: list[int]) -> simple8b.Packed:
 def test_words_hold_as_many_ids_as_fit():
     assert packed([0] * 240).words.tolist() == [0]
     assert packed([1] * 60).words.tolist() == [2 << 60 | 2**60 - 1]
-    assert packed([1, 2, 3, 20_000, 9]).words.tolist() == [12 << 60 | 20_000 << 45 | 3 << 30 | 2 << 15 | 1, 15 << 60 | 9]
+    four_ids = 12 << 60 | 20_000 << 45 | 3 << 30 | 2 << 15 | 1
+    assert packed([1, 2, 3, 20_000, 9]).words.tolist() == [four_ids, 15 << 60 | 9]
     with_outlier = packed([5, 2**32 - 1, 6, 7])
     assert len(with_outlier.words) == 1 and with_outlier.escapes.tolist() == [2**32 - 1]
 
 
 @settings(max_examples=100, deadline=None, database=None)
-@given(st.lists(st.lists(st.tuples(st.integers(0, 32), st.integers(0, 1), st.integers(1, 300)), max_size=5), max_size=4))
+@given(
+    st.lists(st.lists(st.tuples(st.integers(0, 32), st.integers(0, 1), st.integers(1, 300)), max_size=5), max_size=4)
+)
 def test_all_blocks_and_each_block_alone_come_back(shapes):
     sequences = [[max(2**bits - 1 - less, 0) for bits, less, times in shape for _ in range(times)] for shape in shapes]
     coded, ids = packed(*sequences), [value for sequence in sequences for value in sequence]
@@ -58,12 +63,14 @@ def test_a_damaged_selector_is_noticed():
 
 
 @pytest.mark.parametrize(("name", "is_wordwise"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-def test_the_encoder_gives_the_tokenizers_own_ids(name, is_wordwise):
+def test_the_encoder_gives_the_tokenizers_own_ids(name, is_wordwise, monkeypatch):
+    monkeypatch.setattr(word_cache, "MAX_WORDS", 60_000)
     chance = random.Random(1)
     parts = [*map(chr, range(0x100)), *"     ....aeJİΣ̌́ 東😀", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 8))) for _ in range(20_000)]
+    texts += [prose(40_000, seed=1, letters="abcAB.,é"), " ".join("x" * 23 + word for word in prose(40_000, 2).split())]
     encoder = TextEncoder(tokenizer_file(name))
-    ids, lengths = encoder.encode([text.encode() for text in texts], end_id=2)
+    ids, lengths = encoder.encode(Texts.of(pa.array(texts)), end_id=2)
     assert encoder.is_wordwise == is_wordwise
     assert [own.tolist() for own in np.split(ids, lengths.cumsum()[:-1])] == plain_ids(texts, tokenizer_file(name))
 
