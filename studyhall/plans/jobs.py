@@ -19,7 +19,7 @@ from studyhall.reports.profiles import peer_totals
 from studyhall.reports.table_health import column_profile
 from studyhall.schema import LEDGER, TABLES
 from studyhall.session import run_concurrently
-from studyhall.sources.csv_files import find_records, written_records
+from studyhall.sources.csv_files import read_delivery, written_records
 from studyhall.sources.store import Store
 from studyhall.sources.tables import fingerprint, open_store, open_tables
 
@@ -49,8 +49,7 @@ def csv_file_import(spark: SparkSession, data_dir: str, path: str, store_dir: st
     Below ``path``, each file lies in subfolders ``table_name=<table>/sep=<separator>``, and only a line feed ends a
     line. Lists every record with its first and last line. For the files of a single table there is ``import_file``.
     """
-    scan = spark.read.schema("value string, table_name string, sep string").text(path, lineSep="\n")
-    lines, store = find_records(scan, crlf=False), open_store(spark, data_dir, store_dir)
+    lines, store = read_delivery(spark, path), open_store(spark, data_dir, store_dir)
     outcomes = loading.import_sound_records(store, parse_records(lines), f"records {fingerprint(lines)}")
     return outcomes.selectExpr("file_name", "line_no AS first_line", "line_no + line_breaks AS last_line", "outcome")
 

@@ -3,7 +3,7 @@
 import threading
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +49,12 @@ def unless_set(spark: SparkSession, name: str, value: str) -> Iterator[None]:
                 spark.conf.unset(name)
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have a reader list many subfolders with one task per core, where Spark would start one per folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return unless_set(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

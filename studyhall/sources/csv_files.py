@@ -14,6 +14,7 @@ from studyhall.lineage import materialize, materialize_and_measure, materialize_
 from studyhall.operators.joins import repeat, stack
 from studyhall.operators.ordering import adjacent_pairs, running
 from studyhall.schema import fields_of
+from studyhall.session import few_listing_tasks
 
 RECORDS_PER_FILE = 500_000
 
@@ -58,6 +59,13 @@ def read_lines(spark: SparkSession, paths: dict[str, str | list[str]], separator
     )
 
 
+def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``read_lines``, for files in subfolders ``table_name=<table>/sep=<separator>`` whose lines end in LF."""
+    with few_listing_tasks(spark):
+        scan = spark.read.schema("value string, table_name string, sep string").text(folder, lineSep="\n")
+    return find_records(scan, crlf=False) if scan.inputFiles() else read_lines(spark, {"": folder})
+
+
 def find_records(*scans: DataFrame, crlf: bool = True) -> DataFrame:
     """The records in text scans that also have a ``table_name`` and a ``sep``, shaped like the ``csv_lines`` feed.
 

@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from studyhall.schema import FEEDS, TABLES, schema_of
-from studyhall.session import empty_frame, run_concurrently, shuffle_partitions, unless_set
+from studyhall.session import empty_frame, few_listing_tasks, run_concurrently, shuffle_partitions
 from studyhall.sources import folders
 
 MANIFESTS = "_manifests"
 
 # A folder's name ends with this once for each merge that its rows have been through.
 _MERGED = "-merged"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # For each session, the store that it watches and what to call after a commit to it.
 _watchers = weakref.WeakKeyDictionary()
@@ -170,8 +169,7 @@ class Store:
         if not parts:
             # The limit tells the optimizer that the table is empty, so that it drops the joins with it.
             return empty_frame(self.spark, schema).limit(0)
-        # By default Spark would start one task per date just to list its files.
-        with unless_set(self.spark, _LISTING_TASKS, str(self.spark.sparkContext.defaultParallelism)):
+        with few_listing_tasks(self.spark):
             scans = [self.spark.read.schema(schema).parquet(self._path(part)) for part in parts]
         oldest, *newer = (keep(scan.select(*schema.names)) for scan in scans)
         if not newer or not table["key"]:

@@ -61,12 +61,12 @@ def deliver(folder: Path, name: str, rows: list[tuple]) -> None:
     os.utime(target / f"{number}.parquet", (1_700_000_000 + number,) * 2)
 
 
-def load_rows(folder: str, name: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()]
+def load_rows(folder: str, name: str, columns: list[str] | None = None) -> list[tuple]:
+    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet", columns=columns).to_pylist()]
 
 
 def load_tables(folder: str) -> dict[str, list[tuple]]:
-    return {name: load_rows(folder, name) for name in ALL_TABLES}
+    return {name: load_rows(folder, name, list(dict(_arrow_fields(schema_of(name))))) for name in ALL_TABLES}
 
 
 def query(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
