@@ -26,7 +26,8 @@ SPAN_BYTES = 32
 MAX_MODEL_CELLS = 1 << 23
 
 _MAX_BUCKET_BITS, _MIN_BUCKET_BITS = 18, 6
-_EM_STEPS = 16
+# A text's proportions have converged when a step raises its log-likelihood by no more than this.
+_TOLERANCE = 1e-3
 # No span speaks against a language more strongly than this, so that a name or a URL can't decide a text.
 _LEAST_LIKELIHOOD = 1e-6
 _ONLY_LETTERS = bytes(code if code >= 0x80 or chr(code).isalpha() else 0x20 for code in range(256))
@@ -144,24 +145,35 @@ def _select_mixtures(likelihoods: np.ndarray, spans: np.ndarray, penalty: float)
     """Proportions by language and text, which are 0 for the languages outside the text's set."""
     unrestricted, _ = _fit_mixtures(likelihoods, spans, np.ones((len(likelihoods), len(spans)), bool))
     ranks = np.argsort(-unrestricted, axis=0, kind="stable").argsort(axis=0)
-    chosen, fit = _fit_mixtures(likelihoods, spans, ranks < 1, steps=0)
-    growing = np.ones(len(spans), bool)
+    chosen, fit = _fit_mixtures(likelihoods, spans, ranks < 1)
+    growing = np.arange(len(spans))
     for size in range(2, len(likelihoods) + 1):
-        larger, larger_fit = _fit_mixtures(likelihoods, spans, ranks < size)
-        growing &= larger_fit - fit > penalty * np.log(spans * SPAN_BYTES)
-        if not growing.any():
+        larger, larger_fit = _fit_mixtures(likelihoods, spans, ranks[:, growing] < size)
+        pays = larger_fit - fit > penalty * np.log(spans * SPAN_BYTES)
+        if not pays.any():
             break
-        chosen, fit = np.where(growing, larger, chosen), larger_fit
+        likelihoods, spans = _of_texts(likelihoods, spans, pays)
+        growing, fit = growing[pays], larger_fit[pays]
+        chosen[:, growing] = larger[:, pays]
     return chosen
 
 
-def _fit_mixtures(
-    likelihoods: np.ndarray, spans: np.ndarray, allowed: np.ndarray, steps: int = _EM_STEPS
-) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation-maximisation over each text's allowed languages: its proportions and its log-likelihood."""
-    starts, proportions = offsets_of(spans)[:-1], allowed / allowed.sum(axis=0)
-    joint = likelihoods * np.repeat(proportions, spans, axis=1)
-    for _ in range(steps):
-        proportions = np.add.reduceat(joint * (1 / joint.sum(axis=0)), starts, axis=1) / spans
-        joint = likelihoods * np.repeat(proportions, spans, axis=1)
-    return proportions, np.add.reduceat(np.log(joint.sum(axis=0)), starts)
+def _fit_mixtures(likelihoods: np.ndarray, spans: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Expectation-maximisation over each text's allowed languages: its proportions and its log-likelihood.
+
+    Each text leaves the loop when it has converged, so its result doesn't depend on the others in its batch.
+    """
+    proportions, fits, moving = allowed / allowed.sum(axis=0), np.full(len(spans), -np.inf), np.arange(len(spans))
+    while len(moving):
+        joint = likelihoods * np.repeat(proportions[:, moving], spans, axis=1)
+        totals, starts = joint.sum(axis=0), offsets_of(spans)[:-1]
+        reached = np.add.reduceat(np.log(totals), starts)
+        rises = reached - fits[moving] > _TOLERANCE
+        fits[moving], proportions[:, moving] = reached, np.add.reduceat(joint / totals, starts, axis=1) / spans
+        likelihoods, spans = _of_texts(likelihoods, spans, rises)
+        moving = moving[rises]
+    return proportions, fits
+
+
+def _of_texts(likelihoods: np.ndarray, spans: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return likelihoods.compress(np.repeat(wanted, spans), axis=1), spans[wanted]

@@ -7,7 +7,7 @@ from statistics import mean
 import numpy as np
 import pytest
 
-from studyhall.llm import jobs
+from studyhall.llm import jobs, language
 from studyhall.llm.ftrl import FtrlLearner, FtrlSettings
 from studyhall.llm.language import fit_languages, identify_languages
 from studyhall.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
@@ -39,6 +39,16 @@ def test_a_mixed_text_gets_its_proportions_but_a_stray_word_adds_no_language(spa
     assert stray == {"north": 1.0}
 
 
+def test_proportions_of_closely_related_languages_reach_the_likeliest_mixture():
+    # Every span is only 1.5 times likelier in one language. If 58% lean to the first, its likeliest share is 0.9.
+    slow = np.repeat([[1.5, 1.0], [1.0, 1.5]], [58_000, 42_000], axis=1)
+    quick = np.repeat([[1.0], [1e-6]], 5, axis=1)
+    alone = language._select_mixtures(slow, np.array([100_000]), penalty=0)
+    together = language._select_mixtures(np.hstack([quick, slow]), np.array([5, 100_000]), penalty=0)
+    assert alone[:, 0].tolist() == pytest.approx([0.9, 0.1], abs=0.01)
+    assert together.T.tolist() == [[1, 0], alone[:, 0].tolist()]
+
+
 def test_texts_without_a_letter_are_undetermined(spark, language_model):
     assert language_model.languages == ("east", "north", "south")
     result = identify_languages(corpus(spark, [*odd_texts(), (1, "12 + 3 = 15 😀")]), language_model).collect()
