@@ -10,7 +10,7 @@ Documents are scanned once against a Bloom filter of all sketches, and only thos
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,6 @@ from studyhall.llm.runtime import (
     save,
     small_batches,
     text_key,
-    with_fields,
 )
 from studyhall.llm.texts import Texts, folded_bytes
 from studyhall.operators.joins import lookup
@@ -42,6 +41,8 @@ _FILTER_BITS_PER_HASH = 256
 _PROBE_SHIFTS = (0, 12, 24, 36)
 # A sketch has this many hashes more than an item may lack, so that one common phrase doesn't make a candidate.
 _SURE_HITS = 3
+# A document's candidates are verified together, in lists of items that need about this many shingles in all.
+_LIST_SHINGLES = 1 << 17
 
 
 def find_contamination(
@@ -90,14 +91,11 @@ def _best_items(docs: DataFrame, items: DataFrame, shingle_words: int, min_conta
         candidates = (
             lookup(hits, broadcast_if_small(index), ["hash"], "inner")
             .where("shingles >= needed")
-            .groupBy("doc", "item", "sure_hits")
+            .groupBy("doc", "item", "needed", "sure_hits")
             .count()
             .where("count >= sure_hits")
         )
-        wording = broadcast_if_small(items.drop("sketch", "sure_hits"), F.length("item_text"))
-        pairs = lookup(candidates, wording, ["item"], "inner").join(suspects.select("doc", "text"), "doc")
-        pairs = with_fields(pairs, per_text(partial(_count_shared, shingle_words), "shared long", "text", "item_text"))
-        pairs = save(pairs.select("doc", "item_id", "size", "needed", "shared"), folder)
+        pairs = _verified(materialize(candidates.select("doc", "item", "needed")), items, suspects, shingle_words)
 
         containment = F.col("shared") / F.col("size")
         best = pairs.where("shared >= needed").groupBy("doc.doc_id", "doc.row_key").agg(
@@ -108,6 +106,26 @@ def _best_items(docs: DataFrame, items: DataFrame, shingle_words: int, min_conta
         return broadcast_if_small(materialize(best))
 
 
+def _verified(candidates: DataFrame, items: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Each candidate pair with the exact number of shingles ``shared``.
+
+    A page that holds a whole benchmark has thousands of candidates. Its text is copied and shingled once for each
+    list of them, not once for each item, and the lists go to different tasks.
+    """
+    parts = candidates.groupBy("doc").agg(F.ceil(F.sum("needed") / _LIST_SHINGLES).alias("parts")).where("parts > 1")
+    wording = broadcast_if_small(items.select("item", "item_id", "item_text", "size"), F.length("item_text"))
+    lists = (
+        lookup(lookup(candidates, parts, ["doc"]), wording, ["item"], "inner")
+        .groupBy("doc", F.pmod(F.xxhash64("item"), F.coalesce("parts", F.lit(1))).alias("part"))
+        .agg(F.collect_list(F.struct("item_id", "size", "needed", "item_text")).alias("listed"))
+    )
+    each_part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
+    lists = lists.join(texts.join(parts, "doc", "left").select("doc", "text", each_part), ["doc", "part"])
+    counts = per_text(partial(_count_shared, shingle_words), "shared array<long>", F.col("text"), "listed.item_text")
+    pairs = lists.select("doc", F.inline_outer(F.arrays_zip("listed", counts["shared"].alias("shared"))))
+    return pairs.select("doc", "listed.item_id", "listed.size", "listed.needed", "shared")
+
+
 def _sketched(items: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
     """Each item with its ``size``, the shingles ``needed`` to contain it, its ``sketch`` and its ``sure_hits``."""
 
@@ -184,6 +202,7 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[set[tuple[byt
         yield set(zip(*(spelled[start + skip : end] for skip in range(min(shingle_words, end - start)))))
 
 
-def _count_shared(shingle_words: int, texts: pa.Array, items: pa.Array) -> Columns:
-    pairs = zip(_shingle_sets(texts, shingle_words), _shingle_sets(items, shingle_words))
-    return [[len(in_text & in_item) for in_text, in_item in pairs]]
+def _count_shared(shingle_words: int, texts: pa.Array, items: pa.ListArray) -> Columns:
+    in_items, lengths = _shingle_sets(items.flatten(), shingle_words), items.value_lengths().to_pylist()
+    lists = zip(_shingle_sets(texts, shingle_words), lengths)
+    return [[[len(in_text & in_item) for in_item in islice(in_items, length)] for in_text, length in lists]]

@@ -3,7 +3,9 @@
 import random
 import re
 
-from studyhall.llm import jobs, runtime
+import pytest
+
+from studyhall.llm import decontamination, jobs, runtime
 from studyhall.llm.decontamination import drop_contaminated, find_contamination
 from tests.helpers import assert_same_rows, settings
 from tests.llm.corpora import corpus, odd_texts, prose, read_rows
@@ -46,6 +48,18 @@ def test_items_are_found_exactly_from_the_threshold_on(spark):
     assert_same_rows(found.select("doc_id", "n_items", "containment", "item_id"), all_pairs(docs, items))
 
 
+@pytest.mark.parametrize("list_shingles", [2_000, decontamination._LIST_SHINGLES])
+def test_a_page_with_a_whole_benchmark_is_verified_in_lists(spark, monkeypatch, list_shingles):
+    monkeypatch.setattr(decontamination, "_LIST_SHINGLES", list_shingles)
+    items = [(n, prose(20 + n % 7, seed=n)) for n in range(2_000)]
+    page = " ".join(text.split(" ", n % 8)[-1] for n, text in items)
+    docs = [(1, page), (2, items[5][1]), (3, prose(99, seed=7_000))]
+    found = find_contamination(corpus(spark, docs), corpus(spark, items, "benchmark"))
+    expected = all_pairs(docs, items)
+    assert 500 < expected[0][1] < 1_500
+    assert_same_rows(found.select("doc_id", "n_items", "containment", "item_id"), expected)
+
+
 def test_clean_rows_stay_also_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
     rows, items = planted()
