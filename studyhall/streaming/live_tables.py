@@ -38,7 +38,7 @@ def keep_top_tasks(checks: DataFrame, sink: StoreSink) -> StreamingQuery:
 def keep_xp_totals(awards: DataFrame, sink: StoreSink) -> StreamingQuery:
     """Keep each peer's number and sum of awards, and the leader, whom a negative award can also unseat.
 
-    An award whose check is unknown is set aside.
+    Only a batch that costs the leader XP ranks all peers again. An award whose check is unknown is set aside.
     """
 
     def changes(rows: DataFrame) -> dict[str, Change]:
@@ -51,9 +51,14 @@ def keep_xp_totals(awards: DataFrame, sink: StoreSink) -> StreamingQuery:
             .groupBy("peer")
             .agg(*sums)
         )
-        before = sink.stored(XP_TOTALS, gains)
-        updated = stack([gains, matching(before, gains.select("peer"))]).groupBy("peer").agg(*sums)
-        leader = _overlay(before, updated, ["peer"]).orderBy(F.desc("xp"), "peer").limit(1)
+        updated = rivals = gains
+        if XP_TOTALS in sink.store:
+            peers, count = gains.select("peer"), gains.count()
+            before = sink.store.subset(XP_TOTALS, lambda totals: narrow(totals, peers, count))
+            updated = materialize(stack([gains, matching(before, peers)]).groupBy("peer").agg(*sums))
+            is_safe = sink.store[XP_LEADER].join(gains.where("xp < 0"), "peer", "left_semi").isEmpty()
+            rivals = _overlay(sink.store[XP_LEADER if is_safe else XP_TOTALS], updated, ["peer"])
+        leader = rivals.orderBy(F.desc("xp"), "peer").limit(1)
         strays = lookup(rows, checks, ["check_id"], "left_anti")
         return {XP_TOTALS: Upsert(updated, ["peer"]), XP_LEADER: Replace(leader), UNCOUNTED_AWARDS: Append(strays)}
 

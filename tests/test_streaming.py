@@ -121,3 +121,19 @@ def test_an_award_for_an_unknown_check_is_set_aside(spark, tmp_path):
     data = write_tables(tmp_path / "data", checks=[(1, "ann", "T1", date(2024, 1, 1))], xp=[(1, 1, 5), (2, 404, 7)])
     assert rows_of(jobs.xp_totals_stream(spark, data, str(tmp_path / "store"))) == [("ann", 1, 5, True)]
     assert rows_of(Store(spark, str(tmp_path / "store"))[live_tables.UNCOUNTED_AWARDS]) == [(2, 404, 7)]
+
+
+def test_the_leader_stays_loses_a_tie_and_falls_behind_a_peer_outside_the_batch(spark, tmp_path):
+    for table in set(ALL_TABLES) - {"xp", "checks"}:
+        deliver(tmp_path, table, [])
+    deliver(tmp_path, "checks", [(n, peer, "T1", date(2024, 1, 1)) for n, peer in enumerate(["ann", "bo", "cy"])])
+    batches = [
+        ([(1, 0, 5), (2, 1, 9), (3, 2, 1)], ("bo", 9)),
+        ([(4, 2, -1)], ("bo", 9)),
+        ([(5, 0, 4)], ("ann", 9)),
+        ([(6, 0, -1)], ("bo", 9)),
+    ]
+    for awards, leader in batches:
+        deliver(tmp_path, "xp", awards)
+        totals = jobs.xp_totals_stream(spark, str(tmp_path), str(tmp_path / "store"))
+        assert rows_of(totals.where("is_leader").select("peer", "xp")) == [leader]
