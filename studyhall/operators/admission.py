@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studyhall.functions.bitsets import bit_of, word_of
 from studyhall.lineage import materialize, materialize_and_measure, materialize_sized
 from studyhall.operators import hierarchy, integrity
 from studyhall.operators.awards import AWARD_RULES
@@ -29,6 +30,7 @@ REASONS = [MALFORMED, BAD_VALUE, MISSING_VALUE, BAD_STATE, DUPLICATE_KEY, MISSIN
 
 _KEY = ["table_name", "key"]
 _MOST_USES = 1 + len(integrity.FOREIGN_KEY_POSITIONS)
+_NUMBERED = [table for table, fields in TABLES.items() if fields[0].kind != "text"]
 _SELF_REFERRING = [table for table in TABLES if table in integrity.parent_tables([table])]
 
 
@@ -99,22 +101,33 @@ def _disputed_uses(delivery: Delivery, counts: Column, unit: str, stored: Tables
     records = delivery.records.where(counts)
     uses = _uses(records, unit)
     taken = integrity.stored_keys(stored, sorted({*delivery.tables, *integrity.parent_tables(delivery.tables)}))
-    disputed, measured = materialize_and_measure(
-        stack([uses, narrow(taken, uses.select(*_KEY), delivery.size * _MOST_USES)])
-        .groupBy(*_KEY)
+    with_stored = stack([uses, narrow(taken, uses.select(*_KEY), delivery.size * _MOST_USES)])
+    if not delivery.faulty and not _has_conflicts(with_stored) and not _has_late_parents(records, unit):
+        return None
+    disputed = materialize_sized(
+        with_stored.groupBy(*_KEY)
         .agg(
             F.count_if("holds").alias("holders"),
             F.expr("bool_or(NOT holds) AS needed"),
             F.expr("bool_or(holds IS NULL) AS in_store"),
         )
-        .where("if(in_store, holders > 0, holders > 1 OR needed)"),
-        conflicts=F.expr("count_if(in_store OR holders != 1)"),
+        .where("if(in_store, holders > 0, holders > 1 OR needed)")
     )
-    if not delivery.faulty and not measured["conflicts"] and not _has_late_parents(records, unit):
-        return None
     return materialize(lookup(uses, disputed.select(*_KEY, "in_store"), _KEY, "inner").where("holds OR NOT in_store"))
 
 
+def _has_conflicts(uses: DataFrame) -> bool:
+    """Whether a key is held twice, or needed and not held. ``holds`` is null for the keys of stored rows."""
+    is_number, holds = F.col("table_name").isin(_NUMBERED), F.col("holds")
+    typed = uses.withColumn("number", F.when(is_number, F.col("key").cast("bigint")).otherwise(0))
+    roles = {"held": holds, "needed": ~holds, "stored": holds.isNull()}
+    words = typed.groupBy("table_name", F.when(~is_number, F.col("key")), word_of(F.col("number"))).agg(
+        F.count_if(holds).alias("holders"),
+        *(F.bit_or(F.when(role, bit_of(F.col("number"))).otherwise(0)).alias(name) for name, role in roles.items()),
+    )
+    return not words.where("holders > bit_count(held) OR (held & stored | needed & ~(held | stored)) != 0").isEmpty()
+
+
 def _uses(records: DataFrame, unit: str) -> DataFrame:
     """The keys that each unit ``holds`` or needs as parents, with the ``flaw`` that it has if that fails."""
     roles = ["table_name", KEY, F.lit(True), _flaw(F.lit(DUPLICATE_KEY))]

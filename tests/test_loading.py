@@ -95,6 +95,24 @@ def test_a_refused_file_frees_its_keys_and_takes_its_children_along(spark, store
     assert rows_of(store["checks"]) == [(1, "d", "late", date(2024, 1, 1))]
 
 
+@pytest.mark.parametrize(
+    ("award", "reason"),
+    [
+        ("1,64,5", None),
+        ("-65,64,5", "duplicate_key"),
+        ("128,64,5", "duplicate_key"),
+        ("1,0,5", "missing_parent"),
+        ("1,65,5", "missing_parent"),
+    ],
+)
+def test_one_conflict_among_neighbouring_keys_shows_in_an_otherwise_clean_delivery(spark, tmp_path, award, reason):
+    check = (64, "ann", "T1", date(2024, 1, 1))
+    store = Store(spark, str(tmp_path / "store"), write_tables(tmp_path / "data", checks=[check], xp=[(128, 64, 5)]))
+    sound = [f"{key},64,5" for key in (-(2**63), -65, -64, -1, 0, 63, 64, 127, 129, 2**63 - 1)]
+    log = loading.import_whole_files(store, lines_of(spark, {"awards": ("xp", [*sound, award])}), "delivery")
+    assert rows_of(log.select("reason")) == [(reason,)]
+
+
 def test_a_single_task_needs_its_prerequisite_loaded_before_it(spark, store):
     records = ["b,a,1", "a,,1", "c,b,1", "b,a,2", "c,b,2", "loop,loop,1"]
     outcomes = loading.import_sound_records(store, parse_records(lines_of(spark, {"t": ("tasks", records)})), "tasks")
