@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from studyhall.functions.clock import elapsed
 from studyhall.functions.events import is_failure, is_start, is_success, is_verdict
-from studyhall.operators.joins import stack
+from studyhall.lineage import materialize_and_measure
+from studyhall.operators.joins import narrow, stack
 
 
 def event_totals(p2p: DataFrame, verter: DataFrame | None = None, xp: DataFrame | None = None) -> DataFrame:
@@ -48,6 +49,16 @@ def check_facts(
     return by_check_id(checks).join(totals, "check_id", "left").fillna(0, sorted(counts))
 
 
+def chosen_check_totals(chosen: DataFrame, *events: DataFrame) -> DataFrame:
+    """Those of a selection of checks that have events, with their ``event_totals``.
+
+    If the selection is short, the events of all other checks are dropped before the shuffle.
+    """
+    chosen, measured = materialize_and_measure(by_check_id(chosen), checks=F.count("*"))
+    own = (narrow(table, chosen.select("check_id"), measured["checks"]) for table in events)
+    return chosen.join(event_totals(*own), "check_id")
+
+
 def any_failure() -> Column:
     """On check facts: the review or the auto-check failed at least once."""
     return F.col("failures") + F.col("auto_failures") > 0

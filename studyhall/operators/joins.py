@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyhall.lineage import materialize_and_measure
+from studyhall.lineage import materialize_sized
 from studyhall.session import shuffle_partitions
 
 MAX_BROADCAST_KEYS = 1_000_000
@@ -62,11 +62,10 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: list[str], how: s
     sizes = sides.groupBy(*keys).agg(
         F.count("_is_left").alias("_rows"), F.count_if(F.isnull("_is_left")).alias("_columns")
     )
-    crowded, measured = materialize_and_measure(
-        sizes.where(F.col("_rows").cast("double") * F.col("_columns") > _TILE_SIDE**2), keys=F.count("*")
-    )
-    if not measured["keys"]:
+    crowded = sizes.where(F.col("_rows").cast("double") * F.col("_columns") > _TILE_SIDE**2)
+    if crowded.isEmpty():
         return left.join(right, keys, how)
+    crowded = materialize_sized(crowded)
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         own_tiles, other_tiles = (F.least(F.ceil(F.col(size) / _TILE_SIDE), F.lit(partitions)) for size in (own, other))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from studyhall.functions.events import is_success
 from studyhall.functions.numbers import reaches_percent, truncated_percent
 from studyhall.lineage import materialize
-from studyhall.operators.check_facts import any_failure, by_check_id, check_facts, event_totals
+from studyhall.operators.check_facts import any_failure, by_check_id, check_facts, chosen_check_totals, event_totals
 from studyhall.operators.joins import stack
 from studyhall.operators.ordering import running
 
@@ -81,9 +81,7 @@ def birthday_outcomes(peers: DataFrame, checks: DataFrame, p2p: DataFrame) -> Da
         F.dayofmonth("date") == F.dayofmonth("birthday"),
     ]
     reviewed = (
-        by_check_id(checks)
-        .join(peers, is_birthday, "left_semi")
-        .join(event_totals(p2p), "check_id")
+        chosen_check_totals(checks.join(peers, is_birthday, "left_semi").select("id", "peer"), p2p)
         .groupBy("peer")
         .agg((F.max("successes") > 0).alias("passed"), (F.max("failures") > 0).alias("failed"))
     )

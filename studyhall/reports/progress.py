@@ -12,7 +12,7 @@ from studyhall.operators.check_facts import (
     awarded_checks,
     by_check_id,
     check_facts,
-    event_totals,
+    chosen_check_totals,
     is_passed,
 )
 from studyhall.operators.joins import lookup, repeat
@@ -46,8 +46,8 @@ def check_outcomes(checks: DataFrame, p2p: DataFrame, verter: DataFrame, xp: Dat
 def block_finishers(tasks: DataFrame, checks: DataFrame, p2p: DataFrame, verter: DataFrame, block: str) -> DataFrame:
     """Who passed the block's alphabetically last task, once per review and auto-check ``Success``."""
     last_task = tasks.where(block_of("title") == block).agg(F.max("title")).scalar()
-    attempts = by_check_id(checks).where(F.col("task") == last_task)
-    passes = attempts.join(event_totals(p2p.where(is_success()), verter.where(is_success())), "check_id").select(
+    attempts = checks.where(F.col("task") == last_task).select("id", "peer", "date")
+    passes = chosen_check_totals(attempts, p2p.where(is_success()), verter.where(is_success())).select(
         "peer", F.col("date").alias("day"), (F.col("successes") * F.col("auto_successes")).alias("times")
     )
     return repeat(passes.where("times > 0"), F.col("times")).select("peer", "day")

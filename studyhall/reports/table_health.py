@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from studyhall.functions.bitsets import bit_of, word_of
 from studyhall.functions.constants import constant
 from studyhall.operators.joins import stack
 from studyhall.schema import TABLES, Field
@@ -15,13 +16,16 @@ _KEY_ID = {table: _COLUMNS.index((table, fields[0])) for table, fields in TABLES
 
 def column_profile(tables: Tables) -> DataFrame:
     """For every column of the ten tables: the numbers of rows, of nulls and of distinct other values."""
+    number = F.col("number")
     measured = (
-        _value_counts(tables)
+        _cells(tables)
+        .groupBy("id", word_of(number), "text")
+        .agg(F.count("*").alias("count"), F.bit_count(F.bit_or(bit_of(number))).alias("numbers"))
         .groupBy("id")
         .agg(
             F.sum("count").alias("row_count"),
-            F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
-            F.count("value").alias("distinct_count"),
+            F.expr("sum(if(numbers IS NULL AND text IS NULL, count, 0)) AS null_count"),
+            F.expr("sum(if(text IS NULL, numbers, 1)) AS distinct_count"),
         )
     )
     return _per_column(tables.spark, measured)
@@ -64,13 +68,18 @@ def rule_violations(tables: Tables) -> DataFrame:
 
 def _value_counts(tables: Tables) -> DataFrame:
     """Column ``id``, ``value`` as text and ``count``, for all columns in one shuffle."""
+    counts = _cells(tables).groupBy("id", "number", "text").count()
+    return counts.selectExpr("id", "coalesce(text, string(number)) AS value", "count")
+
+
+def _cells(tables: Tables) -> DataFrame:
+    """Every cell of every table: its column's ``id``, and its value as a ``number`` or a ``text``."""
 
     def cells(table: str) -> DataFrame:
         parts = [f"{id_}, {_as_number_and_text(field)}" for id_, (of, field) in enumerate(_COLUMNS) if of == table]
         return tables[table].selectExpr(f"stack({len(parts)}, {', '.join(parts)}) AS (id, number, text)")
 
-    counts = stack(map(cells, TABLES)).groupBy("id", "number", "text").count()
-    return counts.selectExpr("id", "coalesce(text, string(number)) AS value", "count")
+    return stack(map(cells, TABLES))
 
 
 def _as_number_and_text(field: Field) -> str:

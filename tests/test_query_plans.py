@@ -13,7 +13,7 @@ from studyhall.operators import joins
 from studyhall.reports import jobs, points, social
 from studyhall.reports.table_functions import run_sql
 from studyhall.session import run_concurrently
-from tests.helpers import settings, write_tables
+from tests.helpers import load_rows, settings, shuffled_rows, write_tables
 
 # Make a few megabytes behave like a large table: no broadcasts, and low limits for what counts as skew.
 AS_IF_LARGE = {
@@ -113,6 +113,24 @@ def test_heavy_reviewers_need_no_second_scan_and_no_single_task(spark, small_dir
     assert not re.search("Scan parquet|SinglePartition", plan_of(jobs.heavy_reviewers_approx(spark, small_dir)))
 
 
+@pytest.mark.parametrize("job", [jobs.birthday_outcomes, jobs.block_finishers])
+def test_reports_on_few_checks_shuffle_only_the_events_of_those(spark, medium_dir, job):
+    with shuffled_rows(spark) as counts:
+        assert job(spark, medium_dir).collect()
+    assert max(counts) < len(load_rows(medium_dir, "checks")) / 10
+
+
+def test_distinct_numbers_are_counted_exactly_and_shuffled_in_words(spark, tmp_path):
+    ids = [-(2**63), *range(-3_200, 3_200), 2**40, 2**63 - 1]
+    folder = write_tables(tmp_path, xp=[(n, n // 2, None if n % 2 else 63) for n in ids])
+    with shuffled_rows(spark) as counts:
+        profile = {row[:2]: row[2:] for row in jobs.table_scan(spark, folder).collect()}
+    assert profile["xp", "id"] == (6_403, 0, 6_403)
+    assert profile["xp", "check_id"] == (6_403, 0, 3_203)
+    assert profile["xp", "xp_amount"] == (6_403, 3_201, 1)
+    assert max(counts) < 200
+
+
 def test_narrowing_broadcasts_only_a_short_list_of_keys(spark, plan_of, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
     table = spark.range(100)
