@@ -2,5 +2,5 @@
 
 A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise, a null text
 counts as an empty one, every input row gives one output row (also if its id is null or repeated), other columns
-pass through, and a column that bears the name of a result column is replaced by it.
+pass through, and a column that bears the name of a result column is kept as ``input_<name>``.
 """

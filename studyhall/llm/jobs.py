@@ -1,7 +1,8 @@
 """Each corpus operator with its standard settings, applied to a whole folder of Parquet tables.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``benchmark`` (item_id,
-text) and ``embeddings`` (vec_id, embedding). The jobs report counts and digests; the operators give the full output.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic, quality), ``benchmark``
+(item_id, text), ``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, html). The jobs report counts and
+digests; the operators give the full output.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +10,11 @@ from pyspark.sql import functions as F
 
 from studyhall.llm import recipe
 from studyhall.llm.decontamination import find_contamination
+from studyhall.llm.hard_negatives import mine_hard_negatives
 from studyhall.llm.language import fit_languages, identify_languages
+from studyhall.llm.lexical_search import rank_documents
 from studyhall.llm.mixing import plan_mix
+from studyhall.llm.quality import judge_quality
 from studyhall.llm.recipe import read_table
 from studyhall.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from studyhall.llm.simhash import near_duplicate_groups
@@ -97,3 +101,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document has 80% of the five-word shingles of a benchmark item, and of which one most."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "containment", "item_id")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 100 and each of its five positives, five hard negatives."""
+    return recipe.training_triples(read_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every benchmark item, the ``k`` documents that match its terms best by BM25."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, and whether it has enough content to be kept."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return judge_quality(docs, recipe.line_labeller(spark, data_dir)).drop("text", "line_labels")

@@ -6,8 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyhall.lineage import new_work_folder
+from studyhall.llm.crf import Crf
+from studyhall.llm.hard_negatives import mine_hard_negatives
+from studyhall.llm.line_examples import examples_from_pages, examples_from_ratings
+from studyhall.llm.quality import fit_line_labeller
 from studyhall.llm.token_files import read_token_files, write_token_files
 from studyhall.llm.toxicity import ToxicityModel, fit_toxicity
+from studyhall.llm.vector_blocks import quantize
+from studyhall.sources import folders
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
@@ -32,6 +38,11 @@ def held_out_for_toxicity() -> Column:
     return _fold(5) == 0
 
 
+def held_out_for_quality() -> Column:
+    """A fifth of the documents, whose ratings the line labeller doesn't learn from. Null for a null id."""
+    return _fold(5) == 1
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
@@ -41,6 +52,21 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
+def line_labeller(spark: SparkSession, data_dir: str) -> Crf:
+    """Learn what junk looks like from rated documents, and what surrounds content from ``pages``, if they exist."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out_for_quality())
+    examples = examples_from_ratings(read_table(spark, data_dir, "documents"), labels)
+    if folders.exists(spark, f"{data_dir}/pages.parquet"):
+        examples = examples.unionByName(examples_from_pages(read_table(spark, data_dir, "pages")))
+    return fit_line_labeller(examples)
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Positives and hard negatives for the embeddings whose ids are divisible by 100, in steps of 1/256."""
+    vectors = embeddings.select("vec_id", "label", quantize("embedding", 256).alias("vector"))
+    return mine_hard_negatives(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
 def export_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token files, and list from them each document's ``start``, ``n_tokens`` and the CRC-32 of its ids.
 

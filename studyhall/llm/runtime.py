@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,6 +51,17 @@ def per_partition(
     return rows.mapInArrow(transform, fields)
 
 
+def per_group(groups: GroupedData, kernel: Callable[[pa.RecordBatch], Columns], fields: str) -> DataFrame:
+    """The rows that ``kernel`` makes of each group. It gets a group in one piece, so their size must have a bound."""
+    _prepare(groups.session)
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+
+    def transform(group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_batch(kernel(pa.concat_batches(group.to_batches())), schema)])
+
+    return groups.applyInArrow(transform, fields)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], limit: int = KERNEL_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``text`` has about ``limit`` bytes."""
     return (batch[part] for batch in batches for part in _text_portions(batch["text"], limit))
@@ -84,10 +95,19 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add each field of a struct as a column, in place of any column of that name."""
+    """Add each field of a struct as a column. A column that has such a name already is kept as ``input_<name>``."""
     name = unused_name(rows, "fields")
     rows = rows.withColumn(name, struct)
-    return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
+    fields, taken = rows.schema[name].dataType.names, {column.lower() for column in rows.columns}
+    rows = rows.withColumnsRenamed({field: unused_name(rows, f"input_{field}") for field in fields if field in taken})
+    return rows.select("*", f"{name}.*").drop(name)
+
+
+def lowest_hashes(rows: DataFrame, keys: list[str], count: int) -> DataFrame:
+    """A repeatable sample of at most ``count`` rows, drawn by the hashes of their keys. The rows are read twice."""
+    total, lot = rows.count(), F.xxhash64(*keys).cast("double") / 2.0**64 + 0.5
+    # Thinning first keeps every task from sending a whole sample of its own.
+    return rows.where(lot * total <= 2 * count + 100).orderBy(lot, *keys).limit(count)
 
 
 def save(rows: DataFrame, folder: str) -> DataFrame:

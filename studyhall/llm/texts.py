@@ -53,6 +53,15 @@ class Texts:
     def symbols(self) -> np.ndarray:
         return self.data
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each text, the same that it has as a word."""
+        return scramble(span_hashes(self.data, self.offsets[:-1], self.offsets[1:]))
+
+    def pieces(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Like ``excerpts`` and much faster, for ranges that are in order and don't overlap."""
+        edges = np.append(np.column_stack([starts, ends]), len(self.data))
+        return Texts(self.data, edges).to_arrow().take(np.arange(0, len(edges) - 1, 2))
+
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The bytes from each start up to its end."""
         whole = memoryview(self.data)
@@ -81,6 +90,12 @@ class Texts:
         inside[three_bytes[:, None] + np.arange(3)] = False
         return self._runs(inside)
 
+    def terms(self) -> "Words":
+        """Runs of ASCII letters and digits and of all characters beyond ASCII, with A-Z in lower case."""
+        lowered = self.data.tobytes().lower()
+        inside = np.frombuffer(lowered.translate(_IS_LETTER_BYTE.tobytes()), bool)
+        return Texts(np.frombuffer(lowered, np.uint8), self.offsets)._runs(inside)
+
     def _runs(self, inside: np.ndarray) -> "Words":
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
@@ -108,8 +123,7 @@ class Words:
 
     def to_arrow(self) -> pa.Array:
         """One binary value per word."""
-        lengths = self.ends - self.starts
-        return Texts(self.texts.data[ranges(self.starts, lengths)], offsets_of(lengths)).to_arrow()
+        return self.texts.pieces(self.starts, self.ends)
 
 
 def window_starts(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -16,15 +16,17 @@ SCHEMAS = {
     "documents": pa.schema(
         {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
     ),
-    "labels": pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()}),
+    "labels": pa.schema({"doc_id": pa.int64(), "toxic": pa.int32(), "quality": pa.int32()}),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
-    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
+    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}),
+    "pages": pa.schema({"page_id": pa.int64(), "html": pa.string()}),
 }
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING_COLUMNS = (
     *("finding", "Fields", "row_key", "size", "count", "rows", "ranges", "offset", "fingerprint", "label", "score"),
     *("copies", "item_id", "kept", "secrets", "languages", "shard", "query", "_slice", "_spread", "a.b"),
+    *("anchor", "positives", "block", "matrix", "row", "item", "term", "team", "rank", "N_Words", "input_kept", "kind"),
 )
 
 
