@@ -27,7 +27,7 @@ _MEMBERS = {
 _KINDS = bytes(next((kind for kind, members in _MEMBERS.items() if code in members), _OTHER) for code in range(256))
 
 # Every line has one feature from each group, and a group has up to eight.
-GROUPS, _GROUP_SIZE = 13, 8
+GROUPS, _GROUP_SIZE = 12, 8
 FEATURE_COUNT = GROUPS * _GROUP_SIZE
 
 _WORD_STEPS = (2, 3, 5, 9, 17, 33, 65)
@@ -70,17 +70,15 @@ class Lines:
 
     def features(self) -> np.ndarray:
         """For each line, the numbers of its ``GROUPS`` features."""
-        counts, numbers = self._counts, np.arange(len(self.words))
+        counts = self._counts
         of_characters = (counts[kind] / self.characters.clip(1) for kind in (_UPPER, _DIGIT, _OTHER))
         of_words = (n / self.words for n in (counts[_SYMBOL], counts[_PAUSE], counts[_OUTCRY], self.repeated_words))
-        place = np.isin(numbers, self.offsets) + 2 * np.isin(numbers + 1, self.offsets)
         chosen = [
             np.digitize(self.words, _WORD_STEPS),
             np.digitize(self.characters / self.words, _LENGTH_STEPS),
             *(np.digitize(share, _SHARE_STEPS) for share in (*of_characters, *of_words)),
             *self._edges,
             self.is_copy,
-            place,
         ]
         return (np.stack(chosen, axis=1) + _GROUP_SIZE * np.arange(GROUPS)).astype(np.uint8)
 

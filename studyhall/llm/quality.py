@@ -19,7 +19,8 @@ from studyhall.llm.line_features import FEATURE_COUNT, GROUPS, Lines
 from studyhall.llm.runtime import Columns, lowest_hashes, per_partition, per_text, small_batches, text_key, with_fields
 from studyhall.llm.texts import Texts, text_bytes, text_or_empty
 
-STRETCH_LINES = 64
+# Learning from long runs of one label would teach the model to trust a line's neighbours and not look at the line.
+STRETCH_LINES = 4
 # Whatever its lines are, a text fails with fewer words than this, or with a higher percentage of them in repeats.
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 
@@ -29,11 +30,11 @@ _FIELDS = (
 )
 
 
-def fit_line_labeller(examples: DataFrame, max_stretches: int = 10_000, l2: float = 1.0) -> Crf:
+def fit_line_labeller(examples: DataFrame, max_stretches: int = 20_000, l2: float = 1.0) -> Crf:
     """Learn from rows with a ``text``, ``line_labels`` (true for content, one per line) and a ``kind``.
 
     Texts are cut into stretches of ``STRETCH_LINES`` lines, of which at most ``max_stretches`` are drawn by hash. Only
-    their features, 14 bytes a line, are gathered for the fit, in which every kind weighs the same. Blank lines and
+    their features, 13 bytes a line, are gathered for the fit, in which every kind weighs the same. Blank lines and
     lines whose label is null or missing are passed over. A model that had no example takes every line for content.
     """
     rows = examples.select(

@@ -5,11 +5,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyhall.lineage import new_work_folder
+from studyhall.lineage import materialize, new_work_folder
 from studyhall.llm.crf import Crf
 from studyhall.llm.hard_negatives import mine_hard_negatives
 from studyhall.llm.line_examples import examples_from_pages, examples_from_ratings
-from studyhall.llm.quality import fit_line_labeller
+from studyhall.llm.quality import fit_line_labeller, judge_quality
 from studyhall.llm.token_files import read_token_files, write_token_files
 from studyhall.llm.toxicity import ToxicityModel, fit_toxicity
 from studyhall.llm.vector_blocks import quantize
@@ -55,10 +55,13 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def line_labeller(spark: SparkSession, data_dir: str) -> Crf:
     """Learn what junk looks like from rated documents, and what surrounds content from ``pages``, if they exist."""
     labels = read_table(spark, data_dir, "labels").where(~held_out_for_quality())
-    examples = examples_from_ratings(read_table(spark, data_dir, "documents"), labels)
-    if folders.exists(spark, f"{data_dir}/pages.parquet"):
-        examples = examples.unionByName(examples_from_pages(read_table(spark, data_dir, "pages")))
-    return fit_line_labeller(examples)
+    rated = materialize(examples_from_ratings(read_table(spark, data_dir, "documents"), labels))
+    model = fit_line_labeller(rated)
+    if not folders.exists(spark, f"{data_dir}/pages.parquet"):
+        return model
+    # Markup shows where a page's main text is, but not whether that text is junk.
+    pages = judge_quality(examples_from_pages(read_table(spark, data_dir, "pages")), model).where("kept")
+    return fit_line_labeller(rated.union(pages.select("text", "input_line_labels", "kind")))
 
 
 def training_triples(embeddings: DataFrame) -> DataFrame:
