@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from studyhall.llm import recipe
 from studyhall.llm.decontamination import find_contamination
-from studyhall.llm.hard_negatives import mine_hard_negatives
 from studyhall.llm.language import fit_languages, identify_languages
 from studyhall.llm.lexical_search import rank_documents
 from studyhall.llm.mixing import plan_mix
@@ -21,8 +20,9 @@ from studyhall.llm.simhash import near_duplicate_groups
 from studyhall.llm.substring_dedup import remove_repeated_words
 from studyhall.llm.suffix_dedup import remove_repeated_bytes
 from studyhall.llm.texts import WHITE_SPACE
-from studyhall.llm.top_k import quantize, top_k_search
+from studyhall.llm.top_k import top_k_search
 from studyhall.llm.toxicity import score_toxicity
+from studyhall.llm.vector_blocks import quantize
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

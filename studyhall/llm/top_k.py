@@ -1,145 +1,140 @@
 """Exact top-k search by inner product, with the three-phase uniform threshold method (Cao and Wang, 2004).
 
-The components are cut into slices. Each slice gives a query one list of partial scores, and a row's score is the sum
-of its entries in these lists. Queries and rows meet in blocks, so that a task never holds more than two of them.
-
-1. Every local list nominates its k best rows. The k-th highest score of all nominees is the query's cutoff, and as
-   k rows really reach it, it is safe.
-2. The cutoff goes to all blocks. A row can reach it only with an entry of at least an equal share of it, so lists
-   report just those entries. Taking each missing entry as just below the share rules out more rows.
-3. The rows that remain are scored exactly, and only those that reach the cutoff are shuffled.
+The components are cut into slices. In each block of rows, a slice gives a query one list of partial scores, and a
+row's score is the sum of its entries in these lists.
+
+1. Every list nominates the rows at its head and reports its floor, the highest entry that it held back. The k-th best
+   score of all nominees is the query's cutoff, and as k rows really reach it, it is safe.
+2. The cutoff goes to those blocks whose floors add up to it; the others are done. A row can reach the cutoff only with
+   an entry of at least an equal share of it, so only lists whose floor is that high are gone through again.
+3. The rows with such an entry are scored exactly, unless the floors of the other lists rule them out.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from typing import Self
+from math import inf
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyhall.lineage import materialize
-from studyhall.llm.runtime import Columns, broadcast_if_small, per_partition
+from studyhall.llm.arrays import offsets_of
+from studyhall.llm.runtime import Columns, per_partition, save
+from studyhall.llm.vector_blocks import (
+    Block,
+    as_longs,
+    as_matrix,
+    block_pairs,
+    checked_score,
+    for_exact_products,
+    in_blocks,
+    tiles,
+)
+from studyhall.sources.folders import scratch_folder
 
 BLOCK_ROWS = 1024
 
-_BLOCK_COMPONENTS = 1 << 19
-# Vectors have a squared length below this, so every score and partial score lies between it and its negative.
-_SCORE_LIMIT = 1 << 62
-_SCORES = "query long, query_id long, vec_id long, score long"
-
-
-def quantize(vector: Column | str, scale: int = 1024) -> Column:
-    """``floor(scale * x)`` for each component. Null if one is null or not finite, or scores could exceed 64 bits."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-    return F.when(squared_length < float(_SCORE_LIMIT), F.transform(scaled, lambda x: F.floor(x)))
+_FOUND = "found array<struct<place: long, vec_id: long, score: long>>"
 
 
 def top_k_search(
-    queries: DataFrame, candidates: DataFrame, k: int = 10, slices: int = 2, block_rows: int = BLOCK_ROWS
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int = 10,
+    slices: int = 2,
+    depth: int = 32,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and the inner product ``score``.
 
-    Both inputs have ``vec_id`` and a ``vector`` made by ``quantize``; rows in which either is null take no part. A
-    query skips candidates with its own id, and gets all others if they are fewer than ``k``. Ties go to the smaller
-    id. Missing components count as 0. A repeated row counts each time, as a query and as a candidate.
+    Both inputs have ``vec_id`` and a ``vector`` made by ``quantize``; rows in which either is null take no part, and
+    other columns are ignored. A query skips candidates with its own id, and gets all others if they are fewer than
+    ``k``, so an empty input gives no rows. Ties go to the smaller id. Vectors may have any length, and missing
+    components count as 0. A repeated row counts each time, as a query and as a candidate. Components may be of any
+    size, but the job fails if a returned score does not fit into 64 bits.
+
+    The last three parameters affect only the cost; ``depth`` is the length of a list's head.
     """
-    queries = materialize(_usable(queries).withColumn("query", F.monotonically_increasing_id()))
-    blocks = _in_blocks(_usable(candidates), block_rows)
+    queries = materialize(_usable(queries).hint("rebalance").withColumn("query", F.monotonically_increasing_id()))
+    rows = in_blocks(_usable(candidates), block_rows)
+    with scratch_folder(queries.sparkSession) as folder:
+        nominate = partial(_nominate, k, slices, max(depth, k + 1))
+        fields = f"query long, team long, block long, floors array<double>, reach double, {_FOUND}"
+        heads = save(per_partition(tiles(in_blocks(queries, block_rows), rows), nominate, fields), folder)
+        nominees = materialize(_first(k, heads.select("query", "block", F.inline("found"))))
+
+        revisits = _open_blocks(heads, nominees, queries, k).join(rows, "block")
+        late = per_partition(revisits, partial(_collect_and_resolve, k, slices), f"query long, block long, {_FOUND}")
+        found = nominees.drop("rank").union(late.select("query", "block", F.inline("found"))).distinct()
+        best = materialize(_first(k, found))
+    named = best.join(queries.select("query", F.col("vec_id").alias("query_id")), "query")
+    return named.select("query_id", "rank", "vec_id", checked_score("score"))
 
-    def best(phase: partial, asking: DataFrame) -> DataFrame:
-        asking = _in_blocks(asking.hint("rebalance"), block_rows)
-        asking = broadcast_if_small(asking, 8 * (F.size("vector") + 3 * F.size("vec_id")))
-        tiles = blocks.select(F.struct("*").alias("rows")).crossJoin(asking.select(F.struct("*").alias("queries")))
-        rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-        return per_partition(tiles, partial(_scan, phase, k), _SCORES).withColumn("rank", rank).where(f"rank <= {k}")
 
-    nominees = best(partial(_nominate, k, slices), queries)
-    cutoffs = nominees.where(F.col("rank") == k).select("query", F.col("score").alias("cutoff"))
-    informed = queries.join(cutoffs, "query", "left").withColumn("cutoff", F.coalesce("cutoff", F.lit(-_SCORE_LIMIT)))
-    return best(partial(_collect_and_resolve, slices), informed).select("query_id", "rank", "vec_id", "score")
+def _usable(vectors: DataFrame) -> DataFrame:
+    return vectors.select(F.col("vec_id").cast("long"), "vector").dropna()
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    return vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
-
-
-def _in_blocks(vectors: DataFrame, block_rows: int) -> DataFrame:
-    """One row per block, in which every column is an array. Vectors are padded to one length and laid end to end."""
-    fields = ", ".join(f"{column} array<long>" for column in vectors.columns)
-    return materialize(per_partition(vectors, partial(_pack, block_rows), fields))
-
-
-def _pack(block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        lengths = pc.list_value_length(batch["vector"]).to_numpy()
-        # Vectors of like length go together, so that a single long one can't make a whole block wide.
-        waiting = lengths.argsort(kind="stable")[::-1]
-        while len(waiting):
-            count = np.clip(_BLOCK_COMPONENTS // (lengths[waiting[0]] + 1), 1, block_rows)
-            block, own_lengths, waiting = batch.take(waiting[:count]), lengths[waiting[:count]], waiting[count:]
-            matrix = np.zeros((len(block), own_lengths.max()), np.int64)
-            matrix[np.arange(matrix.shape[1]) < own_lengths[:, None]] = block["vector"].flatten().to_numpy()
-            yield [[matrix.ravel() if name == "vector" else block[name].to_numpy()] for name in block.schema.names]
-
-
-@dataclass(frozen=True)
-class _Block:
-    vec_id: np.ndarray
-    vector: np.ndarray
-    query: np.ndarray | None = None
-    cutoff: np.ndarray | None = None
-
-    @classmethod
-    def of(cls, packed: pa.StructScalar) -> Self:
-        columns = {name: column.values.to_numpy() for name, column in packed.items()}
-        return cls(**columns | {"vector": columns["vector"].reshape(len(columns["vec_id"]), -1)})
-
-
-def _scan(phase: partial, k: int, tiles: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Run a phase on each pair of blocks, keeping only every query's k best results of the whole task."""
-    best = {}
-    for batch in tiles:
-        for queries, rows in zip(map(_Block.of, batch["queries"]), map(_Block.of, batch["rows"])):
-            asking, found, scores = phase(queries, rows)
-            results = np.stack([queries.query[asking], queries.vec_id[asking], rows.vec_id[found], scores])
-            results = np.hstack([best.get(queries.query[0], results[:, :0]), results[:, results[1] != results[2]]])
-            results = results[:, np.lexsort((results[2], -results[3], results[0]))]
-            best[queries.query[0]] = results[:, np.arange(results.shape[1]) - results[0].searchsorted(results[0]) < k]
-    return (list(np.ascontiguousarray(results)) for results in best.values())
-
-
-def _score_lists(queries: _Block, rows: _Block, slices: int) -> np.ndarray:
-    """Partial scores by slice, query and row. Floating point is used where it is exact, as it is much faster."""
-    width = min(queries.vector.shape[1], rows.vector.shape[1])
-    bound = width * int(np.abs(queries.vector).max(initial=0)) * int(np.abs(rows.vector).max(initial=0))
-    left, right = (
-        np.array_split(block.vector[:, :width].astype(np.float64 if bound < 2**53 else np.int64), slices, axis=1)
-        for block in (queries, rows)
-    )
-    return np.stack([own @ other.T for own, other in zip(left, right)], dtype=np.int64, casting="unsafe")
-
-
-def _nominate(k: int, slices: int, queries: _Block, rows: _Block) -> tuple[np.ndarray, ...]:
-    lists = _score_lists(queries, rows, slices)
-    is_nominated, spare = np.zeros(lists.shape[1:], bool), max(len(rows.vec_id) - k, 0)
-    for entries in lists:
-        others = np.where(queries.vec_id[:, None] == rows.vec_id, -_SCORE_LIMIT, entries)
-        np.put_along_axis(is_nominated, others.argpartition(spare, axis=1)[:, spare:], True, axis=1)
-    asking, found = np.nonzero(is_nominated)
-    return asking, found, lists[:, asking, found].sum(axis=0)
-
-
-def _collect_and_resolve(slices: int, queries: _Block, rows: _Block) -> tuple[np.ndarray, ...]:
-    lists, share = _score_lists(queries, rows, slices), -(-queries.cutoff // slices)
-    asking, found = np.nonzero((lists >= share[:, None]).any(axis=0))
-    at_most = np.maximum(lists[:, asking, found], share[asking] - 1).sum(axis=0)
-    asking, found = asking[may_reach := at_most >= queries.cutoff[asking]], found[may_reach]
-
-    scores = lists[:, asking, found].sum(axis=0)
-    reaches = scores >= queries.cutoff[asking]
-    return asking[reaches], found[reaches], scores[reaches]
+def _first(k: int, found: DataFrame) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def _open_blocks(heads: DataFrame, nominees: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """For a ``block`` of rows, those queries of one block of queries that are still ``asking`` it."""
+    cutoffs = nominees.where(F.col("rank") == k).select("query", F.col("score").alias("cutoff"))
+    undecided = heads.drop("found").join(cutoffs, "query").where("reach >= cutoff").join(queries, "query")
+    asking = F.collect_list(F.struct("query", "vec_id", "vector", "cutoff", "floors"))
+    return undecided.groupBy("block", "team").agg(asking.alias("asking"))
+
+
+def _nominate(k: int, slices: int, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for queries, rows in block_pairs(batches):
+        left, right = for_exact_products(queries.matrix, rows.matrix)
+        lists = np.stack([left[first::slices].T @ right[first::slices] for first in range(slices)])
+        is_nominee, floors = np.ones(lists.shape[1:], bool), np.full(lists.shape[:2], -inf)
+        # Huge scores have no exact floor in a double, so their lists hold nothing back.
+        if (held_back := lists.shape[2] - depth) > 0 and lists.dtype != object:
+            order = lists.argpartition(held_back - 1, axis=2)
+            floors = np.take_along_axis(lists, order[:, :, held_back - 1, None], axis=2)[:, :, 0]
+            is_nominee[:] = False
+            np.put_along_axis(is_nominee, np.hstack(order[:, :, held_back:]), True, axis=1)
+        asking, places = np.nonzero(is_nominee)
+        found = _best_of(k, queries["vec_id"], rows, asking, places, lists[:, asking, places].sum(axis=0))
+        names = (pa.repeat(block.packed["block"], len(found)) for block in (queries, rows))
+        yield [queries["query"], *names, floors.T.tolist(), floors.sum(axis=0), found]
+
+
+def _collect_and_resolve(k: int, slices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for rows in (Block.of(packed) for batch in batches for packed in batch.to_struct_array()):
+        queries, query_ids, vectors, cutoffs, floors = rows["asking"].flatten()
+        cutoffs, floors = cutoffs.to_numpy(), floors.flatten().to_numpy().reshape(-1, slices).T
+        left, right = for_exact_products(as_matrix(vectors), rows.matrix)
+
+        at_most, has_share = np.zeros((len(queries), right.shape[1])), np.zeros((len(queries), right.shape[1]), bool)
+        for first, floor in enumerate(floors):
+            again = floor * slices >= cutoffs
+            entries = left[first::slices, again].T @ right[first::slices]
+            has_share[again] |= entries * slices >= cutoffs[again, None]
+            at_most[again] += entries
+            at_most[~again] += floor[~again, None]
+
+        asking, places = np.nonzero(has_share & (at_most >= cutoffs[:, None]))
+        scores = sum((own[asking] * other[places] for own, other in zip(left, right)), np.zeros(len(places)))
+        reaches = scores >= cutoffs[asking]
+        found = _best_of(k, query_ids, rows, asking[reaches], places[reaches], scores[reaches])
+        yield [queries, pa.repeat(rows.packed["block"], len(found)), found]
+
+
+def _best_of(
+    k: int, query_ids: pa.Array, rows: Block, asking: np.ndarray, places: np.ndarray, scores: np.ndarray
+) -> pa.ListArray:
+    """For each query, the ``k`` best of the scored rows that don't have its id."""
+    ids, scores = rows["vec_id"].to_numpy()[places], as_longs(scores)
+    order = np.lexsort((places, ~scores, asking))
+    order = order[(ids != query_ids.to_numpy()[asking])[order]]
+    order = order[np.arange(len(order)) - np.searchsorted(asking[order], asking[order]) < k]
+    entries = pa.StructArray.from_arrays([places[order], ids[order], scores[order]], ["place", "vec_id", "score"])
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(asking[order], minlength=len(query_ids))), entries)

@@ -5,9 +5,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
-from studyhall.llm import jobs
-from studyhall.llm.top_k import quantize, top_k_search
+from studyhall.llm import jobs, top_k
+from studyhall.llm.top_k import top_k_search
+from studyhall.llm.vector_blocks import quantize
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import corpus, sql_result
 
@@ -26,14 +28,14 @@ def search(spark, rows: list[tuple], k: int, **options):
     return top_k_search(vectors.where("vec_id % 10 = 0"), vectors, k, **options)
 
 
-@pytest.mark.parametrize("options", [{}, {"slices": 3, "block_rows": 4}])
+@pytest.mark.parametrize("options", [{}, {"slices": 3, "block_rows": 4}, {"slices": 3, "depth": 1}])
 def test_ties_signs_lengths_and_huge_values(spark, options):
     chance = random.Random(1)
     rows = [(n, [chance.gauss(0, 1) for _ in range(7)]) for n in range(-20, 100)]
     rows += [(n, [2.0] * 7) for n in range(100, 160)]
     rows += [(160, [0.0] * 7), (170, []), (180, [-0.0001] * 30), (190, [1e6 + 0.0625, 1e6]), (191, [1e6, 0.001])]
-    rows += [rows[0], rows[1]]
-    unusable = [(200, None), (210, [1.0, None]), (220, [math.nan]), (230, [-math.inf]), (240, [1e30]), (None, [9.0])]
+    rows += [rows[0], rows[1], (240, [0.0] * 40 + [1e30])]
+    unusable = [(200, None), (210, [1.0, None]), (220, [math.nan]), (230, [-math.inf]), (None, [9.0])]
     assert_same_rows(search(spark, rows + unusable, 5, **options), all_pairs(rows, 5))
 
 
@@ -42,5 +44,30 @@ def test_fewer_candidates_than_wanted_are_all_returned(spark):
     assert_same_rows(result, [(0, 1, 2, 1024 * 512), (0, 2, 1, -1024 * 1024)])
 
 
+def test_large_vectors_take_part_and_only_a_returned_score_must_fit(spark):
+    rows = [(0, [1.0, 0.0]), (1, [3e6, 0.0]), (2, [0.5, 0.0]), (100, [0.0, 3e6])]
+    assert len(all_pairs(rows, 10)) == 6
+    assert_same_rows(search(spark, rows, 10), all_pairs(rows, 10))
+    rows.append((3, [-1e30, -1e30]))
+    assert_same_rows(search(spark, rows, 3), all_pairs(rows, 3))
+    with pytest.raises(PySparkException, match="does not fit into 64 bits"):
+        search(spark, rows, 4).collect()
+
+
+@pytest.mark.parametrize(("depth", "share"), [(4, 0.6), (32, 0.02)])
+def test_the_second_phase_goes_through_fewer_lists_than_the_first(spark, monkeypatch, depth, share):
+    chance, revisited, open_blocks = random.Random(2), [], top_k._open_blocks
+
+    def counted(heads, *others):
+        blocks = open_blocks(heads, *others)
+        revisited.append(sum(len(row.asking) for row in blocks.collect()) / heads.count())
+        return blocks
+
+    monkeypatch.setattr(top_k, "_open_blocks", counted)
+    rows = [(n if n < 200 else 10 * n + 1, [chance.gauss(0, 1) for _ in range(16)]) for n in range(3_000)]
+    assert_same_rows(search(spark, rows, 3, depth=depth, block_rows=250), all_pairs(rows, 3))
+    assert revisited[0] < share
+
+
 def test_the_job_equals_its_sql(spark, small_dir):
     assert_same_rows(jobs.nearest_vectors(spark, small_dir), sql_result(small_dir, "nearest_vectors"))
