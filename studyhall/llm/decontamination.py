@@ -1,9 +1,10 @@
 """Finding benchmark items inside documents, by MinHash containment search over size partitions.
 
 A short item and a long document have almost no Jaccard similarity, so only the items are sketched: each by its lowest
-shingle hashes. Items are partitioned by size in powers of two, and a partition's sketches are longer than the number
-of shingles that its largest item may lack. A document that contains an item thus always holds a known part of its
-sketch, and the search misses nothing. Candidates are then verified on the shingles themselves.
+shingle hashes, those that fewer items share coming first. Items are partitioned by size in powers of two, and a
+partition's sketches are longer than the number of shingles that its largest item may lack. A document that contains an
+item thus always holds a known part of its sketch, and the search misses nothing. One that merely quotes a prompt
+which many items share holds none. Candidates are then verified on the shingles themselves.
 
 Documents are scanned once against a Bloom filter of all sketches, and only those with a hit are shuffled.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from studyhall.lineage import materialize
 from studyhall.llm.arrays import offsets_of, owners, ranges, scramble, span_hashes
+from studyhall.llm.bloom import BloomFilter
 from studyhall.llm.runtime import (
     Columns,
     attach,
@@ -29,16 +31,12 @@ from studyhall.llm.runtime import (
     save,
     small_batches,
     text_key,
+    with_fields,
 )
-from studyhall.llm.texts import Texts, folded_bytes
-from studyhall.operators.joins import lookup
+from studyhall.llm.texts import Texts, folded_bytes, window_starts
+from studyhall.operators.joins import join_many_to_many, lookup
 from studyhall.sources.folders import scratch_folder
 
-# The filter never grows beyond 32 MB. With a huge benchmark it just lets more documents through to the exact join.
-MAX_FILTER_BITS = 1 << 28
-
-_FILTER_BITS_PER_HASH = 256
-_PROBE_SHIFTS = (0, 12, 24, 36)
 # A sketch has this many hashes more than an item may lack, so that one common phrase doesn't make a candidate.
 _SURE_HITS = 3
 # A document's candidates are verified together, in lists of items that need about this many shingles in all.
@@ -51,19 +49,22 @@ def find_contamination(
     """Add ``n_items``, the number of benchmark items that the text contains, and the best one of them.
 
     ``items`` has ``item_id`` and ``text``. A text contains an item if it has ``min_containment`` of the item's
-    distinct shingles, anywhere. Words are runs of letters and digits in lower case. Fewer words than a shingle are
-    one shingle, so a very short item matches only a document that says nothing else; null and empty texts match
-    nothing. The best item, by ``containment`` and then the smaller id, is given as ``item_id``; without one these are
-    0 and null. A repeated item counts once, and ids may be null.
+    distinct shingles, anywhere. Words are runs of letters and digits in lower case. An item with fewer words than a
+    shingle is contained wherever these words stand together. The best item, by ``containment`` and then the smaller
+    id, is given as ``item_id``; without one these are 0 and null.
+
+    Texts of any length are read whole, and null or empty ones match nothing. A repeated item counts once, repeated
+    documents fare alike, and ids may be null. Without items all texts are clean, and no rows give no rows. A column
+    with the name of a result is kept as ``input_<name>``.
     """
     docs, name = attach(docs, _best_items(docs, items, shingle_words, min_containment), text_key())
     found = F.col(name)
-    summary = {
-        "n_items": F.coalesce(found["n_items"], F.lit(0)),
-        "containment": F.coalesce(found["containment"], F.lit(0.0)),
-        "item_id": found["item_id"],
-    }
-    return docs.withColumns(summary).drop(name)
+    summary = F.struct(
+        F.coalesce(found["n_items"], F.lit(0)).alias("n_items"),
+        F.coalesce(found["containment"], F.lit(0.0)).alias("containment"),
+        found["item_id"].alias("item_id"),
+    )
+    return with_fields(docs, summary).drop(name)
 
 
 def drop_contaminated(
@@ -77,20 +78,21 @@ def drop_contaminated(
 def _best_items(docs: DataFrame, items: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
-    spark, items = docs.sparkSession, materialize(_sketched(items, shingle_words, min_containment))
-    index = items.select("item", "needed", "sure_hits", F.explode("sketch").alias("hash"))
-    bloom_filter = spark.sparkContext.broadcast(_bloom_filter(index))
+    spark, items = docs.sparkSession, materialize(_shingled(items, shingle_words, min_containment))
+    widths = [row.width for row in items.select("width").distinct().collect()]
+    index = materialize(_sketches(items, min_containment))
+    probe = partial(_probe, spark.sparkContext.broadcast(BloomFilter.of(index)), widths)
 
     with scratch_folder(spark) as folder:
         texts = docs.select(F.col("doc_id").cast("long"), text_key().alias("row_key"), folded_bytes().alias("text"))
-        fields = "doc_id long, row_key long, text binary, shingles long, hits array<long>"
-        suspects = per_partition(texts, partial(_probe, bloom_filter, shingle_words), fields)
+        fields = "doc_id long, row_key long, text binary, words long, hits array<long>"
+        suspects = per_partition(texts, probe, fields)
         suspects = save(suspects.withColumn("doc", F.struct("doc_id", "row_key")).dropDuplicates(["doc"]), folder)
 
-        hits = suspects.select("doc", "shingles", F.explode(F.array_distinct("hits")).alias("hash"))
+        hits = suspects.select("doc", "words", F.explode(F.array_distinct("hits")).alias("hash"))
         candidates = (
-            lookup(hits, broadcast_if_small(index), ["hash"], "inner")
-            .where("shingles >= needed")
+            join_many_to_many(hits, broadcast_if_small(index), ["hash"])
+            .where("words >= needed")
             .groupBy("doc", "item", "needed", "sure_hits")
             .count()
             .where("count >= sure_hits")
@@ -126,83 +128,78 @@ def _verified(candidates: DataFrame, items: DataFrame, texts: DataFrame, shingle
     return pairs.select("doc", "listed.item_id", "listed.size", "listed.needed", "shared")
 
 
-def _sketched(items: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
-    """Each item with its ``size``, the shingles ``needed`` to contain it, its ``sketch`` and its ``sure_hits``."""
+def _needed(size: Column, min_containment: float) -> Column:
+    return F.ceil(size * F.lit(min_containment).cast("decimal(10, 9)")).cast("int")
 
-    def needed(size: Column) -> Column:
-        return F.ceil(size * F.lit(min_containment).cast("decimal(10, 9)")).cast("int")
 
+def _shingled(items: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
+    """Each item with the ``width`` of its shingles, their ``size`` distinct ``hashes``, and how many are ``needed``."""
     items = items.select("item_id", folded_bytes().alias("item_text")).distinct()
-    hashes = per_text(partial(_hash_shingles, shingle_words), "hashes array<long>", F.col("item_text"))["hashes"]
-    items = items.withColumn("hashes", F.sort_array(F.array_distinct(hashes))).withColumn("size", F.size("hashes"))
-
-    size = F.col("size")
-    partition_limit = F.pow(2, F.ceil(F.log2(size))).cast("int")
-    sketch = F.slice("hashes", 1, partition_limit - needed(partition_limit) + _SURE_HITS)
-    return items.where(size > 0).select(
-        F.monotonically_increasing_id().alias("item"),
-        "item_id",
-        "item_text",
-        size,
-        needed(size).alias("needed"),
-        sketch.alias("sketch"),
-        (F.size(sketch) - (size - needed(size))).alias("sure_hits"),
+    shingles = per_text(partial(_hash_shingles, shingle_words), "width int, hashes array<long>", F.col("item_text"))
+    items, size = with_fields(items, shingles).withColumn("hashes", F.array_distinct("hashes")), F.size("hashes")
+    return items.where("width > 0").withColumns(
+        {"item": F.monotonically_increasing_id(), "size": size, "needed": _needed(size, min_containment)}
     )
 
 
-def _bloom_filter(index: DataFrame) -> np.ndarray:
-    bits = min(1 << (_FILTER_BITS_PER_HASH * (index.count() + 1)).bit_length(), MAX_FILTER_BITS)
-    probes = F.array(*(F.shiftrightunsigned("hash", shift).bitwiseAND(bits - 1) for shift in _PROBE_SHIFTS))
-    filled = (
-        index.select(F.explode(probes).alias("bit"))
-        .groupBy(F.shiftright("bit", 6).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits"))
-        .toArrow()
+def _sketches(items: DataFrame, min_containment: float) -> DataFrame:
+    """One row per item and ``hash`` of its sketch, with the ``sure_hits`` of a document that contains the item."""
+    shingles = items.select("item", "size", "needed", F.explode("hashes").alias("hash"))
+    ranked = (
+        lookup(shingles, shingles.groupBy("hash").agg(F.count("*").alias("sharers")), ["hash"], "inner")
+        .groupBy("item", "size", "needed")
+        .agg(F.sort_array(F.collect_list(F.struct("sharers", "hash"))).alias("ranked"))
     )
-    words = np.zeros(bits // 64, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return words.view(np.uint64)
+    may_lack, partition_limit = F.col("size") - F.col("needed"), F.pow(2, F.ceil(F.log2("size"))).cast("int")
+    sketch = F.slice("ranked", 1, partition_limit - _needed(partition_limit, min_containment) + _SURE_HITS)
+    # One hash more than the item may lack is enough, so no further one is taken if more items share it.
+    sketch = F.filter(sketch, lambda shingle: shingle["sharers"] <= F.col("ranked")[may_lack]["sharers"])
+    sketched = ranked.withColumn("sketch", sketch).withColumn("sure_hits", F.size("sketch") - may_lack)
+    return sketched.select("item", "needed", "sure_hits", F.explode("sketch.hash").alias("hash"))
 
 
-def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all shingles, and the offsets of the texts among them."""
+def _hash_shingles(shingle_words: int, texts: pa.Array) -> Columns:
     words = Texts.of(texts).bare_words()
     lengths = np.diff(words.offsets)
-    widths = lengths.clip(1, shingle_words)
-    counts = lengths - widths + 1
+    widths = np.minimum(lengths, shingle_words)
+    counts = lengths - widths + (lengths > 0)
     starts = ranges(words.offsets[:-1], counts)
-    return scramble(span_hashes(words.symbols(), starts, starts + np.repeat(widths, counts))), offsets_of(counts)
+    hashes = scramble(span_hashes(words.symbols(), starts, starts + np.repeat(widths, counts)))
+    return [widths, pa.ListArray.from_arrays(offsets_of(counts), hashes.view(np.int64))]
 
 
-def _hash_shingles(shingle_words: int, texts: pa.Array) -> Columns:
-    hashes, offsets = _shingle_hashes(texts, shingle_words)
-    return [pa.ListArray.from_arrays(offsets, hashes.view(np.int64))]
-
-
-def _probe(bloom_filter: Broadcast, shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The texts that have a shingle in the filter, with their number of shingles and the hashes that are in it."""
-    words = bloom_filter.value
+def _probe(sketches: Broadcast, widths: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The texts that have a shingle of any width in the filter, with their words and the hashes that are in it."""
     for batch in small_batches(batches):
-        hits, offsets = _shingle_hashes(batch["text"], shingle_words)
-        places = np.arange(len(hits))
-        for shift in _PROBE_SHIFTS:
-            bits = hits >> shift & 64 * len(words) - 1
-            present = np.flatnonzero(words.take((bits >> 6).view(np.int64)) >> (bits & 63) & 1 != 0)
-            hits, places = hits[present], places[present]
-        rows, counts = np.unique(owners(offsets, places), return_counts=True)
+        words, places, hits = Texts.of(batch["text"]).bare_words(), np.empty(0, np.int64), np.empty(0, np.uint64)
+        symbols = words.symbols()
+        for width in widths:
+            starts, _ = window_starts(words.offsets, width)
+            hashes = scramble(span_hashes(symbols, starts, starts + width))
+            passing = sketches.value.passing(hashes)
+            places, hits = np.append(places, starts[passing]), np.append(hits, hashes[passing])
+        rows, counts = np.unique(owners(words.offsets, places), return_counts=True)
         if len(rows):
-            listed = pa.ListArray.from_arrays(offsets_of(counts), hits.view(np.int64))
-            yield [*batch.take(rows).columns, np.diff(offsets)[rows], listed]
+            listed = pa.ListArray.from_arrays(offsets_of(counts), hits[np.argsort(places)].view(np.int64))
+            yield [*batch.take(rows).columns, np.diff(words.offsets)[rows], listed]
 
 
-def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[set[tuple[bytes, ...]]]:
+def _word_lists(texts: pa.Array) -> Iterator[list[bytes]]:
     words = Texts.of(texts).bare_words()
     spelled = words.to_arrow().to_numpy(zero_copy_only=False).tolist()
-    for start, end in pairwise(words.offsets.tolist()):
-        yield set(zip(*(spelled[start + skip : end] for skip in range(min(shingle_words, end - start)))))
+    return (spelled[start:end] for start, end in pairwise(words.offsets.tolist()))
+
+
+def _shingles(words: list[bytes], width: int) -> Iterator[tuple[bytes, ...]]:
+    return zip(*(islice(words, skip, None) for skip in range(width)))
 
 
 def _count_shared(shingle_words: int, texts: pa.Array, items: pa.ListArray) -> Columns:
-    in_items, lengths = _shingle_sets(items.flatten(), shingle_words), items.value_lengths().to_pylist()
-    lists = zip(_shingle_sets(texts, shingle_words), lengths)
-    return [[[len(in_text & in_item) for in_item in islice(in_items, length)] for in_text, length in lists]]
+    """A text's shingles only pass by those of its items, so that a long one never has to hold all of its own."""
+    item_words, shared = _word_lists(items.flatten()), []
+    for words, count in zip(_word_lists(texts), items.value_lengths().to_pylist()):
+        in_items = [set(_shingles(own, min(shingle_words, len(own)))) for own in islice(item_words, count)]
+        wanted = set().union(*in_items)
+        in_text = set().union(*(wanted.intersection(_shingles(words, width)) for width in set(map(len, wanted))))
+        shared.append([len(in_text & in_item) for in_item in in_items])
+    return [shared]

@@ -7,19 +7,21 @@ import pytest
 
 from studyhall.llm import decontamination, jobs, runtime
 from studyhall.llm.decontamination import drop_contaminated, find_contamination
+from studyhall.operators import joins
 from tests.helpers import assert_same_rows, settings
 from tests.llm.corpora import corpus, odd_texts, prose, read_rows
 
 
-def shingles(text: str | None) -> set[tuple]:
+def shingles(text: str | None, widths: tuple[int, ...] = ()) -> set[tuple]:
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[n : n + 5]) for n in range(max(len(words) - 4, bool(words)))}
+    widths = widths or [min(len(words), 5) or 1]
+    return {tuple(words[n : n + width]) for width in widths for n in range(len(words) - width + 1)}
 
 
 def all_pairs(docs: list[tuple], items: list[tuple]) -> list[tuple]:
     sets, result = [(item_id, own) for item_id, text in set(items) if (own := shingles(text))], []
     for doc_id, text in docs:
-        present = shingles(text)
+        present = shingles(text, (1, 2, 3, 4, 5))
         found = sorted((-len(own & present) / len(own), n) for n, own in sets if 5 * len(own & present) >= 4 * len(own))
         result.append((doc_id, len(found), -found[0][0], found[0][1]) if found else (doc_id, 0, 0.0, None))
     return result
@@ -48,6 +50,39 @@ def test_items_are_found_exactly_from_the_threshold_on(spark):
     assert_same_rows(found.select("doc_id", "n_items", "containment", "item_id"), all_pairs(docs, items))
 
 
+def test_items_of_one_to_four_words_are_found_inside_long_documents(spark):
+    items = [(n, prose(n, seed=n, letters="vwxyz")) for n in (1, 2, 3, 4)]
+    docs = [(n, f"{prose(200, n)} {item}, {prose(200, -n)}") for n, item in items]
+    docs += [(5, items[3][1].replace(" ", " and ", 1)), (6, f"{items[0][1]}s")]
+    found = find_contamination(corpus(spark, docs), corpus(spark, items, "benchmark"))
+    expected = [(n, n if n < 5 else None, "mine") for n, _ in docs]
+    assert_same_rows(found.select("doc_id", "item_id", "input_item_id"), expected)
+
+
+def test_a_prompt_that_all_items_share_makes_no_candidates(spark, monkeypatch):
+    prompt, joined = prose(30, seed=1), []
+
+    def counted(*arguments):
+        joined.append(joins.join_many_to_many(*arguments).count())
+        return joins.join_many_to_many(*arguments)
+
+    monkeypatch.setattr(decontamination, "join_many_to_many", counted)
+    items = [(n, f"{prompt} {prose(8 + n % 30, seed=1_000 + n)}") for n in range(600)]
+    docs = [(n, f"{prose(20, seed=2_000 + n)} {prompt if n % 100 else items[n][1]} end") for n in range(600)]
+    found = find_contamination(corpus(spark, docs), corpus(spark, items, "benchmark"))
+    assert_same_rows(found.select("doc_id", "n_items", "containment", "item_id"), all_pairs(docs, items))
+    assert 6 <= joined[0] < 600
+
+
+def test_items_that_are_nearly_all_prompt_are_found_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_TILE_SIDE", 4)
+    prompt = prose(40, seed=1)
+    items = [(n, f"{prompt} {prose(n, seed=100 + n)}") for n in range(15)]
+    docs = [(n, f"{prose(20, seed=200 + n)} {prompt.split(' ', n)[-1]}") for n in range(12)]
+    found = find_contamination(corpus(spark, docs), corpus(spark, items, "benchmark"))
+    assert_same_rows(found.select("doc_id", "n_items", "containment", "item_id"), all_pairs(docs, items))
+
+
 @pytest.mark.parametrize("list_shingles", [2_000, decontamination._LIST_SHINGLES])
 def test_a_page_with_a_whole_benchmark_is_verified_in_lists(spark, monkeypatch, list_shingles):
     monkeypatch.setattr(decontamination, "_LIST_SHINGLES", list_shingles)
