@@ -7,10 +7,11 @@ mixture. Languages join the text's set in order of proportion for as long as the
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +23,9 @@ from studyhall.llm.texts import folded_bytes, text_or_empty
 UNDETERMINED = "und"
 GRAM_BYTES = (1, 2, 3, 4)
 SPAN_BYTES = 32
-# The model has at most this many numbers, whatever the corpus: with many languages each gets fewer buckets.
-MAX_MODEL_CELLS = 1 << 23
 
-_MAX_BUCKET_BITS, _MIN_BUCKET_BITS = 18, 6
+# A task counts or scores this many languages at a time in full tables, and keeps only so many tables for scoring.
+_LANGUAGES_PER_TABLE, _KEPT_TABLES = 32, 8
 # A text's proportions have converged when a step raises its log-likelihood by no more than this.
 _TOLERANCE = 1e-3
 # No span speaks against a language more strongly than this, so that a name or a URL can't decide a text.
@@ -35,40 +35,46 @@ _GOLDEN_32 = 0x9E3779B1
 _FIELDS = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """The languages' names, and the log-likelihood of each n-gram bucket (rows) in each language (columns)."""
+    """For each language, the n-gram buckets that it was seen with and how much likelier each is than if it were not.
 
+    The ``gains`` are logarithms. What an unseen n-gram is worth is the same for all languages, and so is left out.
+    """
+
+    bucket_bits: int
     languages: tuple[str, ...]
-    log_likelihoods: np.ndarray
+    buckets: tuple[np.ndarray, ...]
+    gains: tuple[np.ndarray, ...]
 
 
-def fit_languages(examples: DataFrame, smoothing: float = 0.02) -> LanguageModel:
+def fit_languages(examples: DataFrame, smoothing: float = 0.02, bucket_bits: int = 18) -> LanguageModel:
     """Count the n-grams of all rows that have a ``lang`` and a ``text`` with a letter. Repeated rows count again.
 
     ``smoothing`` is the weight with which the average of all languages is mixed into each. An n-gram that was never
-    seen thus favours none, however different the amounts of text that they were learned from.
+    seen thus favours none, however different the amounts of text that they were learned from. Each language has
+    ``2 ** bucket_bits`` buckets, however many there are, and takes eight bytes for each one that it fills.
     """
     examples = examples.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull() & _has_letter())
-    most = MAX_MODEL_CELLS >> _MIN_BUCKET_BITS
-    languages = tuple(sorted(row.lang for row in examples.select("lang").distinct().take(most + 1)))
-    if len(languages) > most:
-        raise ValueError(f"lang has more than {most} values, so it can't be naming languages")
-    if not languages:
-        return LanguageModel((), np.zeros((1 << _MIN_BUCKET_BITS, 0), np.float32))
-
-    bits = min(_MAX_BUCKET_BITS, (MAX_MODEL_CELLS // len(languages)).bit_length() - 1)
     texts = examples.select("lang", folded_bytes().alias("text"))
-    cells = per_partition(texts, partial(_count_grams, languages, bits), "cell int, count long")
-    cells = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros((1 << bits, len(languages)))
-    counts.ravel()[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    for blank in _gram_buckets(_in_spans([b""])[0], bits):
-        counts[blank] = 0
-
-    shares = counts / np.maximum(counts.sum(axis=0), 1)
-    average = np.maximum(shares.mean(axis=1, keepdims=True), 1e-12)
-    return LanguageModel(languages, np.log((1 - smoothing) * shares + smoothing * average).astype(np.float32))
+    blank = np.unique([*_gram_buckets(_in_spans([b""])[0], bucket_bits)]).tolist()
+    counted = (
+        per_partition(texts, partial(_count_grams, bucket_bits), "lang string, bucket int, count long")
+        .where(~F.col("bucket").isin(blank))
+        .groupBy("lang", "bucket")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("lang")
+        .agg(F.collect_list(F.struct("bucket", "count")).alias("cells"))
+        .toArrow()
+        .sort_by("lang")
+    )
+    buckets, counts = ([own.values.field(name).to_numpy() for own in counted["cells"]] for name in ("bucket", "count"))
+    shares, average = [own / own.sum() for own in counts], np.zeros(1 << bucket_bits)
+    for own, share in zip(buckets, shares):
+        average[own] += share / len(shares)
+    odds = ((1 - smoothing) * share / (smoothing * average[own]) for own, share in zip(buckets, shares))
+    gains = tuple(np.log1p(own).astype(np.float32) for own in odds)
+    return LanguageModel(bucket_bits, tuple(counted["lang"].to_pylist()), tuple(buckets), gains)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4.0) -> DataFrame:
@@ -76,7 +82,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4
 
     A further language must raise the log-likelihood by ``penalty`` times the logarithm of the text's length. Ties go
     to the name that sorts first. A text that is null or has no letter, and any text if the model learned no language,
-    gets ``und``, the score 0 and an empty list. Nothing but the text is looked at.
+    gets ``und``, the score 0 and an empty list. Nothing but the text is looked at, and that whole however long it is,
+    so repeated rows fare alike and no rows give no rows. A column with the name of a result is kept as
+    ``input_<name>``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_fields(docs, per_text(partial(_identify, shared, penalty), _FIELDS, folded_bytes(), _has_letter()))
@@ -104,15 +112,23 @@ def _gram_buckets(data: np.ndarray, bits: int) -> Iterator[np.ndarray]:
             yield (grams * np.uint32(_GOLDEN_32) >> 32 - bits).reshape(-1, SPAN_BYTES)
 
 
-def _count_grams(languages: tuple[str, ...], bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    counts, numbers = np.zeros(len(languages) << bits, np.int64), {name: n for n, name in enumerate(languages)}
+def _count_grams(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Count the first languages that a task meets in tables of their own, and hand on the others batch by batch."""
+    tables = {}
     for batch in small_batches(batches):
-        data, spans = _in_spans(batch["text"].to_pylist())
-        columns = np.repeat([numbers[name] for name in batch["lang"].to_pylist()], spans)[:, None]
-        for buckets in _gram_buckets(data, bits):
-            np.add.at(counts, (buckets * len(languages) + columns).ravel(), 1)
-    cells = np.flatnonzero(counts)
-    yield [cells, counts[cells]]
+        for name in batch["lang"].unique():
+            data, _ = _in_spans(batch["text"].filter(pc.equal(batch["lang"], name)).to_pylist())
+            buckets = np.concatenate([*_gram_buckets(data, bits)], axis=None)
+            if name not in tables and len(tables) < _LANGUAGES_PER_TABLE:
+                tables[name] = np.zeros(1 << bits, np.int64)
+            if name in tables:
+                np.add.at(tables[name], buckets, 1)
+            else:
+                filled, counts = np.unique(buckets, return_counts=True)
+                yield [pa.repeat(name, len(filled)), filled, counts]
+    for name, counts in tables.items():
+        filled = np.flatnonzero(counts)
+        yield [pa.repeat(name, len(filled)), filled, counts[filled]]
 
 
 def _identify(shared: Broadcast, penalty: float, texts: pa.Array, has_letter: pa.Array) -> Columns:
@@ -132,15 +148,26 @@ def _identify(shared: Broadcast, penalty: float, texts: pa.Array, has_letter: pa
 
 def _span_likelihoods(data: np.ndarray, model: LanguageModel) -> np.ndarray:
     """By language and span, relative to the span's best language. The n-gram lengths share each byte's evidence."""
-    table = model.log_likelihoods
-    sums = np.zeros((len(data) // SPAN_BYTES, table.shape[1]), np.float32)
-    for buckets in _gram_buckets(data, len(table).bit_length() - 1):
-        for column in buckets.T:
-            sums += table.take(column, axis=0)
-    sums = np.ascontiguousarray(sums.T, np.float64) / len(GRAM_BYTES)
+    buckets, parts = [*_gram_buckets(data, model.bucket_bits)], []
+    for first in range(0, len(model.languages), _LANGUAGES_PER_TABLE):
+        table = _gain_table(model, first)
+        parts.append(np.zeros((len(data) // SPAN_BYTES, table.shape[1]), np.float32))
+        for column in (column for of_length in buckets for column in of_length.T):
+            parts[-1] += table.take(column, axis=0)
+    sums = np.ascontiguousarray(np.hstack(parts).T, np.float64) / len(GRAM_BYTES)
     return np.exp(sums - sums.max(axis=0)) + _LEAST_LIKELIHOOD
 
 
+@lru_cache(_KEPT_TABLES)
+def _gain_table(model: LanguageModel, first: int) -> np.ndarray:
+    """The gains by bucket and language, for some languages from the ``first`` on."""
+    chosen = range(first, min(first + _LANGUAGES_PER_TABLE, len(model.languages)))
+    table = np.zeros((1 << model.bucket_bits, len(chosen)), np.float32)
+    for language in chosen:
+        table[model.buckets[language], language - first] = model.gains[language]
+    return table
+
+
 def _select_mixtures(likelihoods: np.ndarray, spans: np.ndarray, penalty: float) -> np.ndarray:
     """Proportions by language and text, which are 0 for the languages outside the text's set."""
     unrestricted, _ = _fit_mixtures(likelihoods, spans, np.ones((len(likelihoods), len(spans)), bool))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from studyhall.lineage import materialize
 from studyhall.llm.arrays import pair_hashes, scramble
 from studyhall.llm.ftrl import FtrlLearner, FtrlSettings, sigmoid
-from studyhall.llm.runtime import Columns, per_partition, per_text, small_batches
+from studyhall.llm.runtime import Columns, per_partition, per_text, small_batches, with_fields
 from studyhall.llm.texts import Texts, Words, folded_bytes
 from studyhall.operators.joins import matching, stack
 
@@ -86,8 +86,12 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability that the text is toxic. A null or empty text is scored by the bias alone."""
-    return docs.withColumn("score", _score_column(docs, model))
+    """Add ``score``, the probability that the text is toxic.
+
+    A text of any length is scored whole, and a null or empty one by the bias alone. Ids play no part, so repeated rows
+    fare alike, and no rows give no rows. A column ``score`` is kept as ``input_score``.
+    """
+    return with_fields(docs, F.struct(_score_column(docs, model).alias("score")))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

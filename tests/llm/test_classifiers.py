@@ -2,6 +2,7 @@
 
 import math
 import zlib
+from collections import Counter
 from statistics import mean
 
 import numpy as np
@@ -49,6 +50,43 @@ def test_proportions_of_closely_related_languages_reach_the_likeliest_mixture():
     assert together.T.tolist() == [[1, 0], alone[:, 0].tolist()]
 
 
+def test_forty_languages_get_the_same_buckets_as_four(spark):
+    def text(language: int, seed: int) -> str:
+        return prose(100, seed, "".join(chr(0x4E00 + 4 * language + n) for n in range(6)))
+
+    examples = [(n, text(n, n), f"{n:02}") for n in range(40)]
+    few, many = (fit_languages(corpus(spark, examples[:count]).coalesce(1)) for count in (4, 40))
+    assert few.bucket_bits == many.bucket_bits and [*map(sorted, few.buckets)] == [*map(sorted, many.buckets[:4])]
+    identified = identify_languages(corpus(spark, [(n, text(n, 100 + n)) for n in range(40)]), many)
+    assert_same_rows(identified.select("doc_id", "lang_pred"), [(n, lang) for n, _, lang in examples])
+
+
+def test_a_short_text_gets_the_language_that_plain_n_gram_counts_favour(spark):
+    def grams(text: str) -> list[str]:
+        padded = f"   {text}   "
+        return [gram for n in range(1, 5) for at in range(len(text) + 3) if (gram := padded[at : at + n]).strip()]
+
+    alphabets = {"one": "abcdde", "three": "abbcde", "two": "abcdee"}
+    examples = [(n, prose(300, lang, letters), lang) for n, (lang, letters) in enumerate(alphabets.items())]
+    counts = {lang: Counter(grams(text)) for _, text, lang in examples}
+    totals = {lang: own.total() for lang, own in counts.items()}
+
+    def log_likelihood(text: str, lang: str) -> float:
+        shares = ({name: counts[name][gram] / totals[name] for name in counts} for gram in grams(text))
+        return sum(math.log(0.98 * share[lang] + 0.02 * mean(share.values()) or 1) for share in shares)
+
+    docs = [(n, prose(3, n, "abcde")) for n in range(200)]
+    expected = [(n, max(counts, key=lambda lang: log_likelihood(text, lang))) for n, text in docs]
+    model = fit_languages(corpus(spark, examples), bucket_bits=22)
+    assert_same_rows(identify_languages(corpus(spark, docs), model).select("doc_id", "lang_pred"), expected)
+
+
+def test_a_second_score_keeps_the_first(spark, language_model):
+    docs = corpus(spark, [(1, prose(50, 1, ALPHABETS["north"]))])
+    scored = score_toxicity(identify_languages(docs, language_model), fit_toxicity(docs, corpus(spark, [], "labels")))
+    assert rows_of(scored.selectExpr("input_score", "input_score_", "score < 0.5")) == [("mine", 1.0, True)]
+
+
 def test_texts_without_a_letter_are_undetermined(spark, language_model):
     assert language_model.languages == ("east", "north", "south")
     result = identify_languages(corpus(spark, [*odd_texts(), (1, "12 + 3 = 15 😀")]), language_model).collect()
@@ -67,6 +105,24 @@ def test_one_ftrl_step_worked_out_by_hand():
     assert learner.weights().tolist() == pytest.approx([(0.5 - 0.1) / ((0.5 + 0.5) / 2 + 0.3), 0, 0])
 
 
+def test_ftrl_equals_its_update_rule_applied_coordinate_by_coordinate():
+    chance, (alpha, beta, l1, l2) = np.random.default_rng(1), (0.7, 0.5, 0.8, 0.2)
+    learner, pulls, squares = FtrlLearner(12, FtrlSettings(alpha, beta, l1, l2)), [0.0] * 12, [0.0] * 12
+
+    def weight(n: int) -> float:
+        return -math.copysign(max(abs(pulls[n]) - l1, 0), pulls[n]) / ((beta + math.sqrt(squares[n])) / alpha + l2)
+
+    for _ in range(300):
+        features, values = chance.choice(12, 4, replace=False), chance.random(4)
+        label = int(features.min() < 2)
+        learner.learn(features, values, label)
+        error = 1 / (1 + math.exp(-sum(weight(n) * value for n, value in zip(features, values)))) - label
+        for n, gradient in zip(features, error * values):
+            pulls[n] += gradient - (math.sqrt(squares[n] + gradient**2) - math.sqrt(squares[n])) / alpha * weight(n)
+            squares[n] += gradient**2
+    assert learner.weights().tolist() == pytest.approx([weight(n) for n in range(12)], abs=1e-4)
+
+
 def test_toxicity_of_held_out_documents(spark, large_dir):
     truth = dict(read_rows(large_dir, "labels", "doc_id", "toxic"))
     result = jobs.toxicity_scores(spark, large_dir).collect()
