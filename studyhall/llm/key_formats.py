@@ -36,10 +36,10 @@ def opens_like_a_key(head: bytes) -> bool:
     return head.startswith(_OPENSSH_MAGIC) or bool(_DER_OPENING.match(head))
 
 
-def private_key_at_start(data: bytes) -> tuple[str, int] | None:
-    """The kind and the length of the private key that ``data`` begins with, if it does."""
+def private_key_at_start(data: bytes | memoryview) -> tuple[str, int] | None:
+    """The kind and the length of the private key that ``data`` begins with, if it does. The rest is not looked at."""
     try:
-        return _openssh_key(data) if data.startswith(_OPENSSH_MAGIC) else _der_key(data)
+        return _openssh_key(data) if data[: len(_OPENSSH_MAGIC)] == _OPENSSH_MAGIC else _der_key(data)
     except ValueError:
         return None
 

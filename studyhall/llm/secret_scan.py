@@ -2,8 +2,11 @@
 
 import base64
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,9 @@ _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 _ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 _HEX_STRING = r"[0-9a-f]{16,}"
 _DOTTED_TOKEN = r"\be[wy][A-Za-z0-9_-]{14,}\.[A-Za-z0-9_-]*\.[A-Za-z0-9_-]{40,}"
+# The same for a backtracking matcher, which must try each run of characters only once to take linear time.
+_DOTTED_RUNS = re.compile(r"(?<![\w-])[\w-]{16,}+(?=(\.[\w-]*+\.[\w-]{40,}+))", re.ASCII)
+_TOKEN_OPENING = re.compile(r"\be[wy][\w-]{14}", re.ASCII)
 # How a DER sequence or an OpenSSH key begins when encoded. The rest may be wrapped, also inside a JSON string.
 _BASE64_KEY = r"(?:M[A-I]|b3Bl)[A-Za-z0-9+/]{28}"
 _HEX_KEY = r"30[0-9A-Fa-f]{30}"
@@ -38,7 +44,10 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     The ``PATTERN_KINDS`` are a value of 12 or more characters assigned to a name like ``password``, an access key id,
     and 16 or more lower-case hex digits. The ``CONFIRMED_KINDS`` are reported only if they decode from base64 or hex
     to a well-formed private key or signed token, so public keys, certificates and look-alikes are not. Findings of
-    different kinds may overlap; at one position they come in the order of these lists. A null text has none.
+    different kinds may overlap; at one position they come in the order of these lists.
+
+    A text is read whole, in time proportional to its length, and a null or empty one has no secrets. Ids play no part,
+    so repeated rows fare alike, and no rows give no rows. A column ``secrets`` is kept as ``input_secrets``.
     """
     fields = "secrets array<struct<kind: string, start: long, end: long>>"
     return with_fields(docs, per_text(_scan, fields, text_bytes()))
@@ -58,6 +67,15 @@ def _matches(kind_of: Callable[[re.Match], str | None]) -> Callable[[re.Pattern,
     return lambda pattern, text: ((kind, *match.span()) for match in pattern.finditer(text) if (kind := kind_of(match)))
 
 
+def _signed_tokens(_: re.Pattern, text: str) -> Iterator[Finding]:
+    end = 0
+    for run in _DOTTED_RUNS.finditer(text):
+        opening = run.start() >= end and _TOKEN_OPENING.search(text, *run.span())
+        if opening and is_signed_token(text[opening.start() : run.end(1)]):
+            end = run.end(1)
+            yield "signed_token", opening.start(), end
+
+
 @dataclass(frozen=True)
 class _Encoding:
     """A way to write bytes as characters."""
@@ -68,22 +86,39 @@ class _Encoding:
 
     def keys(self, pattern: re.Pattern, text: str) -> Iterator[Finding]:
         """The candidates that decode to a key. The key's own lengths say where it ends, whatever follows it."""
-        wrapped, position = re.compile(f"(?:{self.character}{{30,}}+{_LINE_BREAK})*{self.character}*"), 0
+        wrapped = re.compile(f"(?:{self.character}{{30,}}+{_LINE_BREAK})*+{self.character}*")
+        position, passage = 0, None
         while head := pattern.search(text, position):
             start, position = head.start(), head.start() + 1
             if opens_like_a_key(self.decode(head[0])):
-                lines = re.split(f"({_LINE_BREAK})", wrapped.match(text, start)[0])
-                if key := private_key_at_start(self.decode("".join(lines[::2]))):
-                    position = start + self._written_length(lines, key[1])
-                    yield key[0], start, position
-
-    def _written_length(self, lines_and_breaks: list[str], size: int) -> int:
-        missing, passed = -(-8 * size // self.bits_per_character), 0
-        for line, line_break in zip(lines_and_breaks[::2], lines_and_breaks[1::2]):
-            if missing <= len(line):
-                break
-            missing, passed = missing - len(line), passed + len(line) + len(line_break)
-        return passed + missing
+                if passage is None or start >= passage.end:
+                    passage = _Passage(self, wrapped.match(text, start))
+                if key := passage.key_at(start):
+                    kind, position = key
+                    yield kind, start, position
+
+
+class _Passage:
+    """Encoded text, perhaps wrapped. It is decoded once for each alignment, however many candidates begin in it."""
+
+    def __init__(self, encoding: _Encoding, match: re.Match):
+        pieces = re.split(f"({_LINE_BREAK})", match[0])
+        digits = "".join(pieces[::2])
+        self.end, self._bits = match.end(), encoding.bits_per_character
+        self._line_starts = [*accumulate(map(len, pieces), initial=match.start())][::2]
+        self._digits_before = [*accumulate(map(len, pieces[::2]), initial=0)]
+        self._decoded_from = cache(lambda first: memoryview(encoding.decode(digits[first:])))
+
+    def key_at(self, start: int) -> tuple[str, int] | None:
+        """The kind of the key that begins at this place in the text, if one does, and the place where it ends."""
+        line = bisect_right(self._line_starts, start) - 1
+        first = self._digits_before[line] + start - self._line_starts[line]
+        # Four digits make whole bytes in either encoding.
+        if not (key := private_key_at_start(self._decoded_from(first % 4)[first // 4 * self._bits // 2 :])):
+            return None
+        end = first - (-8 * key[1] // self._bits)
+        line = bisect_left(self._digits_before, end) - 1
+        return key[0], self._line_starts[line] + end - self._digits_before[line]
 
 
 _BASE64 = _Encoding("[A-Za-z0-9+/]", 6, lambda text: base64.b64decode(text[: len(text) - (len(text) % 4 == 1)] + "=="))
@@ -99,7 +134,7 @@ _FINDERS = {
     _ASSIGNMENT: _matches(lambda match: "assign" if len(match[1]) >= MIN_ASSIGNED_LENGTH else None),
     _ACCESS_KEY: _matches(lambda match: "access"),
     _HEX_STRING: _matches(lambda match: "hex"),
-    _DOTTED_TOKEN: _matches(lambda match: "signed_token" if is_signed_token(match[0]) else None),
+    _DOTTED_TOKEN: _signed_tokens,
     _BASE64_KEY: _BASE64.keys,
     _HEX_KEY: _HEX.keys,
     _ENCODED_PEM: _matches(_kind_inside),
