@@ -34,7 +34,8 @@ def plan_mix(docs: DataFrame, weight: Column, volume: float = 1.0, max_repeats:
     its expectation rounded up or down, and a source misses its target by less than its largest document.
 
     The null source is a source, a null text has size 0, and ids may be null. Rows that agree in id, source and text
-    are drawn as one large document and get the same copies. The same rows and ``seed`` give the same plan.
+    are drawn as one large document and get the same copies. The same rows and ``seed`` give the same plan. A text is
+    taken whole or not at all, however long it is. Other columns are ignored, and no rows give no rows.
     """
     drawn = _draw(docs, weight, volume, max_repeats, seed)
     each_row = drawn.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))

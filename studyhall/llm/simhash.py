@@ -16,6 +16,7 @@ from studyhall.llm.texts import text_bytes
 from studyhall.operators.joins import lookup
 
 _SHINGLE_SEED = 42
+_HASHES_PER_COUNT = 1 << 15
 
 
 def fingerprint(shingle_words: int = 4) -> Column:
@@ -32,7 +33,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that a chain of links leads to.
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits; those of texts without words are no
-    exception. A row with a null id links like any other, and a group that has only such rows has a null id.
+    exception. A row with a null id links like any other, and a group that has only such rows has a null id. A text of
+    any length is hashed whole. Repeated rows are each listed, other columns are ignored, and no rows give no rows.
     """
     return _grouped(docs, shingle_words, max_distance).select(
         "doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id")
@@ -75,6 +77,7 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> Columns:
         words = text.lower().split()
         shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
         hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SHINGLE_SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        parts = (hashes[start : start + _HASHES_PER_COUNT] for start in range(0, len(hashes), _HASHES_PER_COUNT))
+        votes = sum(np.unpackbits(part.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32) for part in parts)
         majorities[row] = votes > len(hashes) // 2
     return [np.packbits(majorities).view(np.int64)]

@@ -23,7 +23,8 @@ def remove_repeated_words(
     Words are separated by ASCII white space and compared exactly, and windows are judged on the input. Adds
     ``n_words``, ``n_removed``, ``removed`` (``start``/``end`` byte ranges, each with the white space after it) and
     ``kept`` (the rest of the text, unchanged). A null text is empty. Rows with the same id take nothing from each
-    other, and a row with a null id neither loses words nor causes a loss.
+    other, and a row with a null id neither loses words nor causes a loss. A text of any length is searched whole, no
+    rows give no rows, and a column with the name of a result is kept as ``input_<name>``.
 
     The other parameters affect only the cost: how much text a shard gets, and from how many occurrences on a
     symbol's windows are split up.

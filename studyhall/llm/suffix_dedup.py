@@ -33,7 +33,8 @@ def remove_repeated_bytes(
     All occurrences go, the first too. They may overlap or lie in one text, but never span two, and are judged on
     the input. Adds ``n_bytes``, ``n_removed``, ``removed`` (the maximal ``start``/``end`` byte ranges) and ``kept``
     (the other bytes, as binary, because a cut can fall inside a character). A null text is empty. Ids play no part,
-    so they may be null, and repeated rows repeat each other.
+    so they may be null, and repeated rows repeat each other. A text of any length is searched whole, no rows give no
+    rows, and a column with the name of a result is kept as ``input_<name>``.
 
     The other parameters affect only the cost: what a task may hold before its sort goes to disk, how much text a
     shard gets, and from how many occurrences on an anchor's windows are split up.

@@ -38,7 +38,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """Encode every text, append ``end_id`` to each, and write the ids to the new folder ``path``.
 
     A null text gives only the end id. Rows with the same ``doc_id`` all get their own ids, in an order that their
-    texts fix, and rows with a null id come last. Without ``shards``, Spark chooses their number as for any shuffle.
+    texts fix, and rows with a null id come last. A text of any length is encoded whole. Other columns are ignored,
+    and no rows give files without any. Without ``shards``, Spark chooses their number as for any shuffle.
     """
     spark = docs.sparkSession
     # The input partition comes last in the order, so that even a flood of identical rows is spread over shards.

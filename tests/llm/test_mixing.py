@@ -1,6 +1,7 @@
 """Source targets worked out by hand, and the guarantees of systematic sampling."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -25,6 +26,24 @@ def test_a_full_source_passes_its_excess_on_until_none_is_above_its_limit(spark)
         assert sum(row.size * row.copies for row in own) == own[0].target
 
 
+def test_targets_equal_plain_resharing_and_copies_follow_from_one_offset_per_source(spark):
+    chance, sources = random.Random(1), [*"abcdefg", None]
+    rows = [(n, "word " * n, None, chance.choices(sources, [40, 1, 2, 9, 3, 20, 1, 5])[0]) for n in range(1, 400)]
+    sizes = {source: sum(row[0] for row in rows if row[3] == source) for source in sources}
+    weights, full = {source: n % 3 + 1 for n, source in enumerate(sources)}, set()
+    for _ in sources:
+        rest = (sum(sizes.values()) - 3 * sum(map(sizes.get, full))) / sum(map(weights.get, weights.keys() - full))
+        full |= {source for source in sources if rest * weights[source] > 3 * sizes[source]}
+
+    plan = plan_mix(corpus(spark, rows), source_weight()).sort("size").collect()
+    for source in sources:
+        own, target = [row for row in plan if row.source == source], min(rest * weights[source], 3 * sizes[source])
+        assert [row.target for row in own] == pytest.approx([target] * len(own))
+        # One offset explains all draws exactly if the copies' lead over their expectation varies by less than 1.
+        leads = [sum(row.copies for row in own[:n]) - n * target / sizes[source] for n in range(len(own) + 1)]
+        assert max(leads) - min(leads) < 1
+
+
 def test_weights_volume_and_seed_are_the_callers(spark):
     docs = corpus(spark, [(n, "two words", None, "xy"[n % 2]) for n in range(200)])
     only_x = F.when(F.col("source") == "x", 1)

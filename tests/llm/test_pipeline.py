@@ -7,9 +7,9 @@ import pytest
 
 import corpus_pipeline
 from studyhall.definitions import jobs_in
-from studyhall.llm import jobs
+from studyhall.llm import jobs, runtime
 from studyhall.llm.token_files import read_token_files
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, settings
 from tests.llm.corpora import corpus, odd_texts, prose, write_folder
 
 ITEM = prose(30, seed=777)
@@ -48,6 +48,28 @@ def test_each_stage_takes_out_its_planted_cases_and_nothing_else(spark, tmp_path
     assert read_token_files(spark, output_dir).count() == len(stream)
 
 
+def test_odd_rows_and_a_huge_text_pass_all_stages_without_labels_or_benchmark(spark, tmp_path):
+    huge = " ".join([prose(50_000, seed=1)] * 70)
+    assert len(huge.encode()) > 20_000_000
+    written = corpus_pipeline.run(spark, write_folder(tmp_path, documents=[*odd_texts(), (7, huge)])).collect()
+    # Of the blank texts only 900 stays, 906 has two different texts, and one text without an id is unique.
+    kept = Counter(row.doc_id for row in written if row.doc_id != 2**63 - 1)
+    assert kept == Counter([-(2**63), 7, 900, 903, 904, 905, 906, 906, None])
+    assert max(written, key=lambda row: row.n_tokens).n_tokens > 3_500_000
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.simhash_groups, jobs.repeated_word_removal, jobs.repeated_byte_removal, corpus_pipeline.run],
+    ids=lambda job: job.__name__,
+)
+def test_findings_that_are_too_many_to_broadcast_give_the_same_result(spark, small_dir, monkeypatch, job):
+    expected = rows_of(job(spark, small_dir))
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", -1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(job(spark, small_dir), expected)
+
+
 @pytest.mark.parametrize("job", [*jobs_in(jobs).values(), corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
     assert job(spark, write_folder(tmp_path)).collect() == []
