@@ -4,7 +4,9 @@ Run it as ``python corpus_pipeline.py DATA OUT``. ``DATA`` holds ``documents``,
 Parquet. Each stage's result is written to the shared folder, and the next stage reads it from there.
 
 In every stage a null text counts as an empty one, the null source is a source, ids may be null or repeated, and no
-rows give no rows. All but the last stage return the columns that they were given, whatever these are called.
+rows give no rows. A text is read whole however long it is, and stays or goes as a whole. Without labels nothing is
+toxic, and without a benchmark nothing leaks. All but the last stage return the columns that they were given, whatever
+these are called.
 """
 
 import argparse
