@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, ask a question in SQL, or compact a store."""
+"""The command line: list the jobs, run one, ask a question in SQL, or look after a store."""
 
 import argparse
 import inspect
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from studyhall.definitions import Job, jobs_in
 from studyhall.models import jobs as models
 from studyhall.plans import jobs as plans
+from studyhall.plans.erasing import retired_folders
 from studyhall.reports import jobs as reports
 from studyhall.reports.table_functions import run_sql
 from studyhall.session import build_session
@@ -50,10 +51,19 @@ def _sql(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
+    _store(args).compact()
+
+
+def _retired(args: argparse.Namespace) -> None:
+    for folder in retired_folders(_store(args)):
+        print(folder)
+
+
+def _store(args: argparse.Namespace) -> Store:
     spark = build_session(args.master)
     if not is_store(spark, args.store):
         raise FileNotFoundError(f"there is no store at {args.store}")
-    Store(spark, args.store).compact()
+    return Store(spark, args.store)
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
@@ -82,6 +92,10 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     compact = commands.add_parser("compact", parents=[session], help="merge each table of a store into one folder")
     compact.add_argument("store")
     compact.set_defaults(action=_compact)
+
+    retired = commands.add_parser("retired", parents=[session], help="list the folders that a store no longer uses")
+    retired.add_argument("store")
+    retired.set_defaults(action=_retired)
     return parser
 
 

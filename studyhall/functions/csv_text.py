@@ -40,19 +40,15 @@ def unquote(field: Column) -> Column:
     )
 
 
-def canonical_value(text: Column, kind: str) -> Column:
-    """A text that casts to the field's value, or null if the field doesn't fit its kind.
-
-    Text is kept exactly; other kinds may be padded with spaces and tabs. An integer gets its one plain
-    spelling (`` +07`` gives ``7``), so that keys compare by value, and a time becomes its seconds.
-    """
+def typed_value(text: Column, kind: str) -> Column:
+    """A field's value, or null if it doesn't fit its kind. Text is kept exactly; others may be padded with blanks."""
     if kind == "text":
         return text
     if kind == "time":
-        return F.when(_matches(text, TIME_OF_DAY), seconds_in(text).cast("string"))
+        return F.when(_matches(text, TIME_OF_DAY), seconds_in(text))
     if kind == "date":
-        return F.when(_matches(text, _DATE) & text.try_cast("date").isNotNull(), text)
-    return F.when(_matches(text, _INTEGER), text.try_cast("bigint" if kind == "bigint" else "int").cast("string"))
+        return F.when(_matches(text, _DATE), text.try_cast("date"))
+    return F.when(_matches(text, _INTEGER), text.try_cast("bigint" if kind == "bigint" else "int"))
 
 
 def quote_roles(line: Column, separator: Column) -> Column:

@@ -8,19 +8,24 @@ share or need a delivered key are looked at further.
 Records are decided table by table, in one step each. Tasks, which point to each other, and files, which hold
 many keys, are judged repeatedly against the previous verdicts until none changes. Since units depend on earlier
 ones only, that end state is unique, and it is the sequential result.
+
+A pass moves a verdict only one unit on, so long chains are crossed by doubling: chains of prerequisites, chains of
+files that each overlap the one before, and rolling exports that overlap several. What doubling finds is just the next
+pass's assumption, so it can save passes but never change the result.
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyhall.functions.bitsets import bit_of, word_of
 from studyhall.lineage import materialize, materialize_and_measure, materialize_sized
 from studyhall.operators import hierarchy, integrity
 from studyhall.operators.awards import AWARD_RULES
 from studyhall.operators.integrity import BAD_STATE, DUPLICATE_KEY, MISSING_PARENT, MISSING_VALUE
 from studyhall.operators.joins import lookup, narrow, stack
+from studyhall.operators.ordering import adjacent_pairs
 from studyhall.operators.records import BAD_VALUE, KEY, MALFORMED, VALUES
 from studyhall.schema import GENERATIONS, TABLES
 from studyhall.sources.tables import Tables
@@ -29,6 +34,8 @@ from studyhall.sources.tables import Tables
 REASONS = [MALFORMED, BAD_VALUE, MISSING_VALUE, BAD_STATE, DUPLICATE_KEY, MISSING_PARENT, *AWARD_RULES]
 
 _KEY = ["table_name", "key"]
+# An ordinary delivery is settled within so many passes, which cost less than doubling.
+_PLAIN_PASSES = 4
 _MOST_USES = 1 + len(integrity.FOREIGN_KEY_POSITIONS)
 _NUMBERED = [table for table, fields in TABLES.items() if fields[0].kind != "text"]
 _SELF_REFERRING = [table for table in TABLES if table in integrity.parent_tables([table])]
@@ -77,6 +84,17 @@ def refused_files(delivery: Delivery, stored: Tables) -> DataFrame:
     )
 
 
+def refused_in_turn(claims: DataFrame) -> DataFrame:
+    """``unit`` and ``reason`` of the claims that fail when granted singly, in the order of their ``unit``.
+
+    A claim is for a ``key`` that no earlier one got, and unless its ``parent`` is null, an earlier one must have that.
+    """
+    roles = f"key, true, {REASONS.index(DUPLICATE_KEY)}L, parent, false, {REASONS.index(MISSING_PARENT)}L"
+    uses = claims.selectExpr("unit", f"stack(2, {roles}) AS (key, holds, flaw)").dropna()
+    uses = materialize_sized(uses.selectExpr("*", "'' AS table_name", "true AS in_own_table", "false AS in_store"))
+    return _settle(uses.limit(0), uses).select("unit", _reason().alias("reason"))
+
+
 def _flaw(reason: Column) -> Column:
     """A record's line and a reason as one number, whose minimum is a unit's first reason on its first line."""
     return F.col("line_no").cast("bigint") * len(REASONS) + F.array_position(F.lit(REASONS), reason) - 1
@@ -117,15 +135,9 @@ def _disputed_uses(delivery: Delivery, counts: Column, unit: str, stored: Tables
 
 
 def _has_conflicts(uses: DataFrame) -> bool:
-    """Whether a key is held twice, or needed and not held. ``holds`` is null for the keys of stored rows."""
-    is_number, holds = F.col("table_name").isin(_NUMBERED), F.col("holds")
-    typed = uses.withColumn("number", F.when(is_number, F.col("key").cast("bigint")).otherwise(0))
-    roles = {"held": holds, "needed": ~holds, "stored": holds.isNull()}
-    words = typed.groupBy("table_name", F.when(~is_number, F.col("key")), word_of(F.col("number"))).agg(
-        F.count_if(holds).alias("holders"),
-        *(F.bit_or(F.when(role, bit_of(F.col("number"))).otherwise(0)).alias(name) for name, role in roles.items()),
-    )
-    return not words.where("holders > bit_count(held) OR (held & stored | needed & ~(held | stored)) != 0").isEmpty()
+    is_number = F.col("table_name").isin(_NUMBERED)
+    typed = {"number": F.when(is_number, F.col("key").cast("bigint")), "text": F.when(~is_number, F.col("key"))}
+    return integrity.has_key_conflicts(uses.withColumns(typed))
 
 
 def _uses(records: DataFrame, unit: str) -> DataFrame:
@@ -188,26 +200,30 @@ def _settle(faults: DataFrame, uses: DataFrame) -> DataFrame:
     """``unit`` and lowest ``flaw`` of all refused units, given certain ``faults`` and the disputed ``uses``."""
     certain = _lowest_flaws(faults, uses.where("in_store"))
     uses, refused = uses.where("NOT in_store"), certain.select("unit")
-    while True:
+    next_guess = _PLAIN_PASSES + 1
+    for passes in count(1):
         verdicts, measured = materialize_and_measure(
             _judge(uses, certain, refused),
             changed=F.count_if("changed"),
-            changed_in_chains=F.expr("count_if(changed AND provider IS NOT NULL)"),
+            changed_in_chains=F.expr("count_if(changed AND decider IS NOT NULL)"),
         )
         if not measured["changed"]:
             return verdicts.select("unit", "flaw").dropna()
-        outcomes = verdicts.selectExpr("unit AS node", "provider AS parent", "flaw IS NOT NULL AS value")
-        if measured["changed_in_chains"]:
-            # Hand verdicts down whole chains at once, by doubling. The next pass confirms or corrects them.
-            tops = outcomes.selectExpr("parent AS node").dropna().subtract(outcomes.select("node"))
-            outcomes = hierarchy.root_values(materialize_sized(stack([outcomes, tops])))
-        refused = outcomes.where("value").selectExpr("node AS unit")
+        if passes == next_guess:
+            # A wrong guess undoes the passes before it, so guesses come ever more rarely.
+            refused = _guess_for_rolling_exports(uses, verdicts.where("fails_alone").select("unit"))
+            next_guess *= 2
+        elif passes >= _PLAIN_PASSES and measured["changed_in_chains"]:
+            refused = _handed_down(verdicts)
+        else:
+            refused = verdicts.dropna(subset="flaw").select("unit")
 
 
 def _judge(uses: DataFrame, certain: DataFrame, refused: DataFrame) -> DataFrame:
     """One pass: each unit's ``flaw`` if the ``refused`` are out, and whether its verdict has thereby ``changed``.
 
-    A unit that stands or falls with just one earlier unit of its own table also names that ``provider``.
+    A unit whose fate hangs on just one earlier unit of its own table also names that ``decider``. It shares the verdict
+    of one that brings its parent, and ``flips`` that of a rival for a key. One that ``fails_alone`` needs no rival.
     """
     refused = refused.withColumn("was_refused", F.lit(True))
     holders = uses.where("holds").join(certain.select("unit"), "unit", "left_anti").join(refused, "unit", "left")
@@ -217,15 +233,44 @@ def _judge(uses: DataFrame, certain: DataFrame, refused: DataFrame) -> DataFrame
     judged = lookup(uses, owners, _KEY).selectExpr(
         "unit",
         "if(if(holds, owner < unit, owner IS NULL OR in_own_table AND owner >= unit), flaw, NULL) AS flaw",
-        "if(in_own_table AND NOT holds AND first < unit, if(owner < unit, owner, first), NULL) AS provider",
+        "if(in_own_table AND first < unit, if(owner < unit, owner, first), NULL) AS decider",
+        "holds AS flips",
     )
-    is_simple = "min(provider) = max(provider) AND count_if(provider IS NULL AND flaw IS NOT NULL) = 0"
+    has_one_link = "min(decider) = max(decider) AND min(flips) = max(flips)"
+    is_simple = f"{has_one_link} AND count_if(decider IS NULL AND flaw IS NOT NULL) = 0"
     return (
-        stack([certain, judged.dropna(how="all", subset=["flaw", "provider"]), refused])
+        stack([certain, judged.dropna(how="all", subset=["flaw", "decider"]), refused])
         .groupBy("unit")
         .agg(
             F.min("flaw").alias("flaw"),
-            F.expr(f"if({is_simple}, min(provider), NULL) AS provider"),
+            F.expr(f"if({is_simple}, min(decider), NULL) AS decider"),
+            F.min("flips").alias("flips"),
+            F.expr("count_if(flaw IS NOT NULL AND flips IS NOT TRUE) > 0 AS fails_alone"),
             F.expr("(count(flaw) > 0) != (count(was_refused) > 0) AS changed"),
         )
     )
+
+
+def _handed_down(verdicts: DataFrame) -> DataFrame:
+    """The units that are refused once every chain of deciders has followed the verdict at its top."""
+    links = verdicts.selectExpr("unit AS node", "decider AS parent", "flips", "flaw IS NOT NULL AS value")
+    tops = links.selectExpr("parent AS node").dropna().subtract(links.select("node")).withColumn("value", F.lit(False))
+    outcomes = hierarchy.flipped_root_values(materialize_sized(stack([links, tops])))
+    return outcomes.where("value").selectExpr("node AS unit")
+
+
+def _guess_for_rolling_exports(uses: DataFrame, failing: DataFrame) -> DataFrame:
+    """The units that are refused if each overlaps an unbroken run of later ones, and the ``failing`` are out.
+
+    A unit without an earlier rival then loads, and after any that loads so does the one that follows its last rival.
+    """
+    holders = materialize(uses.where("holds").join(failing, "unit", "left_anti").select("unit", *_KEY))
+    ends = F.min("first").alias("first"), F.max("last").alias("last")
+    per_key = holders.selectExpr(*_KEY, "unit AS first", "unit AS last").groupBy(*_KEY).agg(*ends)
+    rivals = materialize_sized(lookup(holders, per_key, _KEY).groupBy(F.col("unit").alias("node")).agg(*ends))
+    neighbours = adjacent_pairs(holders, _KEY, ["unit"]).selectExpr("earlier.unit AS last", "later.unit AS parent")
+    successors = neighbours.dropna().groupBy("last").agg(F.min("parent").alias("parent"))
+
+    links = materialize_sized(lookup(rivals, successors, ["last"]).select("node", "parent"))
+    loaded = hierarchy.passed_through(links, rivals.where("first = node").select("node"))
+    return failing.union(rivals.join(loaded, "node", "left_anti").select("node"))

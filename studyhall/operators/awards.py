@@ -7,7 +7,8 @@ from studyhall.functions.events import is_failure, is_start, is_verdict
 from studyhall.lineage import materialize
 from studyhall.operators.calls import ACCEPTED, REVIEW, is_accepted, new_checks
 from studyhall.operators.check_facts import check_facts
-from studyhall.operators.joins import lookup, narrow, stack
+from studyhall.operators.joins import lookup, stack
+from studyhall.operators.pruning import KeyFilter
 
 # What speaks against an award for a check that exists, in the order in which it is reported.
 AWARD_RULES = {
@@ -52,7 +53,7 @@ def settle_awards(
 
     sound = judged.where(F.col("fault").isNull()).select("xp_id", "seq")
     winners = (
-        stack([sound, narrow(xp.select(F.col("id").alias("xp_id")), sound.select("xp_id"))])
+        stack([sound, KeyFilter(sound.select("xp_id"))(xp.select(F.col("id").alias("xp_id")))])
         .groupBy(F.col("xp_id").alias("row_id"))
         .agg(F.min("seq").alias("seq"), F.bool_or(F.col("seq").isNull()).alias("stored"))
         .where("NOT stored")
@@ -74,13 +75,9 @@ def _broken_rule() -> Column:
 def _with_standing(
     awards: DataFrame, checks: DataFrame, tasks: DataFrame, p2p: DataFrame, verter: DataFrame
 ) -> DataFrame:
-    """Add what the rule needs to know. Only the history of the awarded checks is aggregated."""
-    wanted, count = awards.select("check_id"), awards.count()
-    facts = check_facts(
-        narrow(checks, wanted.toDF("id"), count),
-        narrow(p2p.where(is_verdict()), wanted, count),
-        narrow(verter.where(is_failure()), wanted, count),
-    )
+    """Add what the rule needs to know. Only the history of the awarded checks is read."""
+    awarded = KeyFilter(awards.select("check_id"))
+    facts = check_facts(awarded(checks, "id"), awarded(p2p.where(is_verdict())), awarded(verter.where(is_failure())))
     standing = facts.join(tasks, F.col("task") == F.col("title"), "left").select(
         "check_id", "max_xp", (F.col("successes") + F.col("failures")).alias("verdicts"), "failures", "auto_failures"
     )

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from studyhall.functions.clock import parse_time
 from studyhall.functions.events import is_start, is_success
 from studyhall.lineage import materialize
-from studyhall.operators.check_facts import by_check_id
-from studyhall.operators.joins import lookup, narrow, stack
+from studyhall.operators.joins import lookup, stack
 from studyhall.operators.ordering import number_rows, running
+from studyhall.operators.pruning import KeyFilter
 from studyhall.schema import CHECK_STATES
 
 REVIEW, AUTOCHECK, AWARD = "review", "autocheck", "award"
 ACCEPTED, INVALID = "accepted", "invalid"
 
-_WORK = ["peer", "task"]
+WORK = ["peer", "task"]
 
 
 def is_accepted() -> Column:
@@ -34,25 +34,43 @@ def validate(calls: DataFrame, known: dict[str, DataFrame]) -> DataFrame:
     calls = calls.drop("check_id").withColumn("valid", (complete & F.col("state").isin(*CHECK_STATES)).eqNullSafe(True))
     named, count = calls, calls.count() if known else 0
     for column, keys in known.items():
-        wanted = narrow(keys.toDF(column), named.select(column), count)
+        wanted = KeyFilter(named.select(column), count)(keys.toDF(column))
         found = calls.join(wanted.toDF("known"), F.col(column) == F.col("known"), "left")
         calls = found.withColumn("valid", F.col("valid") & F.col("known").isNotNull()).drop("known")
     return materialize(calls) if known else calls
 
 
-def settle_reviews(calls: DataFrame, checks: DataFrame, last_check: int, last_event: int) -> DataFrame:
+def latest_checks(checks: DataFrame, p2p: DataFrame | None = None) -> DataFrame:
+    """Per peer and task the highest id, ``latest_check``; given ``p2p``, also the highest ``latest_passed`` review."""
+    if p2p is None:
+        return checks.groupBy(*WORK).agg(F.max("id").alias("latest_check"))
+    passed = p2p.where(is_success()).select("check_id").distinct()
+    attempts = checks.join(passed, F.col("id") == F.col("check_id"), "left")
+    return attempts.groupBy(*WORK).agg(F.max("id").alias("latest_check"), F.max("check_id").alias("latest_passed"))
+
+
+def search_latest_checks(calls: DataFrame, checks: DataFrame, p2p: DataFrame | None = None) -> DataFrame:
+    """The ``latest_checks`` that some calls need, from one scan of the history and without shuffling the rest."""
+    attempts = KeyFilter(calls.select(*WORK))(checks.select("id", *WORK))
+    if p2p is None:
+        return latest_checks(attempts)
+    attempts = materialize(attempts)
+    return latest_checks(attempts, KeyFilter(attempts.select("id"))(p2p, "check_id"))
+
+
+def settle_reviews(calls: DataFrame, latest: DataFrame, last_check: int, last_event: int) -> DataFrame:
     """A Start opens a check. A verdict goes to the latest check that its peer has for the task by then.
 
-    New ids count on from the given ones. Refused calls are ``invalid`` or find ``no_check``, and use up no id.
+    ``latest`` has the stored ``latest_checks``. New ids count on from the given ones. Refused calls are ``invalid`` or
+    find ``no_check``, and use up no id.
     """
-    valid = calls.where("valid")
     openings = (
-        stack([narrow(checks, valid.select(*_WORK)), valid.where(is_start()).select(*_WORK, "seq")])
-        .groupBy(*_WORK)
-        .agg(F.max("id").alias("stored_check"), F.min("seq").alias("first_start"))
+        stack([latest, calls.where(F.col("valid") & is_start()).select(*WORK, "seq")])
+        .groupBy(*WORK)
+        .agg(F.max("latest_check").alias("stored_check"), F.min("seq").alias("first_start"))
     )
     has_check = F.col("stored_check").isNotNull() | (F.col("first_start") <= F.col("seq"))
-    judged = materialize(lookup(calls, openings, _WORK).withColumn("outcome", _outcome(has_check, "no_check")))
+    judged = materialize(lookup(calls, openings, WORK).withColumn("outcome", _outcome(has_check, "no_check")))
 
     counts = {"events": F.lit(1), "starts": is_start().cast("int")}
     numbered = materialize(
@@ -60,35 +78,28 @@ def settle_reviews(calls: DataFrame, checks: DataFrame, last_check: int, last_ev
         .withColumn("row_id", last_event + F.col("events"))
         .withColumn("new_check", F.when(is_start(), last_check + F.col("starts")))
     )
-    accepted = running(numbered, _WORK, ["seq"], latest={"latest_check": F.col("new_check")}).withColumn(
+    accepted = running(numbered, WORK, ["seq"], latest={"latest_check": F.col("new_check")}).withColumn(
         "check_id", F.coalesce("latest_check", "stored_check")
     )
     return _with_refused(accepted, judged)
 
 
 def settle_autochecks(
-    calls: DataFrame, checks: DataFrame, p2p: DataFrame, last_event: int, reviews: DataFrame | None = None
+    calls: DataFrame, latest: DataFrame, last_event: int, reviews: DataFrame | None = None
 ) -> DataFrame:
     """An auto-check goes to the latest check of its peer and task that has a review ``Success`` by then.
 
-    ``reviews`` are the settled review calls of the same batch, if any. Refused calls are ``invalid`` or
-    find ``no_passed_review``.
+    ``latest`` has the stored ``latest_checks``, and ``reviews`` are the settled review calls of the same batch, if
+    any. Refused calls are ``invalid`` or find ``no_passed_review``.
     """
-    attempts = materialize(by_check_id(narrow(checks, calls.select(*_WORK))).select("check_id", *_WORK))
-    successes = narrow(p2p.where(is_success()), attempts.select("check_id"))
-    passed = (
-        attempts.join(successes.select("check_id").distinct(), "check_id", "left_semi")
-        .groupBy(*_WORK)
-        .agg(F.max("check_id").alias("check_id"))
-    )
-    calls = lookup(calls, passed, _WORK)
+    calls = lookup(calls, latest.select(*WORK, F.col("latest_passed").alias("check_id")), WORK)
 
     if reviews is not None:
         # A verdict goes to the highest check, so the latest Success of the batch is also the highest one.
         calls = materialize(calls)
-        passes = reviews.where(is_accepted() & is_success()).select(*_WORK, "seq", F.col("check_id").alias("passed"))
+        passes = reviews.where(is_accepted() & is_success()).select(*WORK, "seq", F.col("check_id").alias("passed"))
         informed = (
-            running(stack([calls.where("valid"), passes]), _WORK, ["seq"], latest={"passed": F.col("passed")})
+            running(stack([calls.where("valid"), passes]), WORK, ["seq"], latest={"passed": F.col("passed")})
             .where("valid")
             .withColumn("check_id", F.coalesce("passed", "check_id"))
         )
@@ -101,7 +112,7 @@ def settle_autochecks(
 def new_checks(reviews: DataFrame) -> DataFrame:
     """The rows that settled review calls add to ``checks``."""
     starts = reviews.where(is_accepted() & is_start())
-    return starts.select(F.col("check_id").alias("id"), *_WORK, F.col("called_at").cast("date").alias("date"))
+    return starts.select(F.col("check_id").alias("id"), *WORK, F.col("called_at").cast("date").alias("date"))
 
 
 def new_events(settled: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Each step joins the paths found so far to themselves and so doubles their length
 takes log d steps, where a recursive query would take d and stop at a configured limit.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyhall.lineage import materialize_and_measure
@@ -20,8 +20,30 @@ def root_values(links: DataFrame) -> DataFrame:
     return _walk_to_roots(links).select("node", "value")
 
 
-def _walk_to_roots(links: DataFrame) -> DataFrame:
-    walks = links.select("node", "parent", F.col("parent").isNotNull().cast("int").alias("depth"), "value")
+def flipped_root_values(links: DataFrame) -> DataFrame:
+    """Like ``root_values`` for a truth value, which turns into its opposite at every link that ``flips``."""
+    walks = _walk_to_roots(links, F.col("flips"))
+    return walks.select("node", (F.col("value") != (F.col("depth") % 2 == 1)).alias("value"))
+
+
+def passed_through(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Every ``node`` on the way up from one of the ``starts``, these included. The links must have no loop."""
+    walks = links.join(starts.withColumn("reached", F.lit(True)), "node", "full")
+    while True:
+        arrivals = walks.where("reached").selectExpr("parent AS node", "reached").dropna()
+        doubled = walks.join(walks.selectExpr("node AS parent", "parent AS next"), "parent", "left")
+        walks, measured = materialize_and_measure(
+            doubled.unionByName(arrivals, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.max("next").alias("parent"), F.bool_or("reached").alias("reached")),
+            walking=F.expr("count_if(reached AND parent IS NOT NULL)"),
+        )
+        if not measured["walking"]:
+            return walks.where("reached").select("node")
+
+
+def _walk_to_roots(links: DataFrame, counts: Column | bool = True) -> DataFrame:
+    walks = links.select("node", "parent", (F.col("parent").isNotNull() & counts).cast("int").alias("depth"), "value")
     finished, moves = None, F.col("further").isNotNull()
     while True:
         onward = walks.toDF("parent", "next", "further", "value_there")

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studyhall.functions.bitsets import bit_of, word_of
 from studyhall.lineage import materialize
 from studyhall.operators.joins import lookup, narrow, stack
 from studyhall.operators.records import KEY, VALUES, by_field
@@ -15,6 +16,11 @@ MISSING_VALUE, BAD_STATE = "missing_value", "bad_state"
 DUPLICATE_KEY, MISSING_PARENT = "duplicate_key", "missing_parent"
 
 FOREIGN_KEY_POSITIONS = sorted({n for fields in TABLES.values() for n, field in enumerate(fields) if field.parent})
+EXAMPLES_IN_ERRORS = 5
+
+
+class IntegrityError(ValueError):
+    """A write that takes all rows or none met some that break the tables' rules, and changed nothing."""
 
 
 def missing_values(records: DataFrame) -> DataFrame:
@@ -52,6 +58,21 @@ def missing_parents(records: DataFrame, stored: Tables) -> DataFrame:
     return orphans.select("line_id", "table_name", "column_name", F.col("value").alias("missing_key"))
 
 
+def has_key_conflicts(uses: DataFrame) -> bool:
+    """Whether a key is held twice, or needed and not held, or a row holds none. Numbers are compared in 64-bit words.
+
+    A use has the ``table_name`` and the ``number`` or ``text`` of a key. ``holds`` is true for a new row's own key,
+    false for one that it needs, and null for a stored row's.
+    """
+    holds, number = F.col("holds"), F.coalesce("number", F.when(F.isnotnull("text"), 0))
+    roles = {"held": holds, "needed": ~holds, "stored": holds.isNull()}
+    words = uses.groupBy("table_name", "text", word_of(number)).agg(
+        F.count_if(holds).alias("holders"),
+        *(F.bit_or(F.coalesce(F.when(role, bit_of(number)), F.lit(0))).alias(name) for name, role in roles.items()),
+    )
+    return not words.where("holders > bit_count(held) OR (held & stored | needed & ~(held | stored)) != 0").isEmpty()
+
+
 def with_own_fault(records: DataFrame) -> DataFrame:
     """Extend ``fault`` to all that shows without looking at other rows: missing values and bad states."""
 

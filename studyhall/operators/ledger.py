@@ -7,11 +7,11 @@ starts, and opens a pair with one point whatever its first event is. They differ
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyhall.functions.events import is_verdict
+from studyhall.functions.events import is_start, is_verdict
 from studyhall.lineage import materialize
 from studyhall.operators.check_facts import sittings
 from studyhall.operators.joins import lookup
-from studyhall.operators.ordering import number_rows
+from studyhall.operators.ordering import number_rows, running
 
 PAIR = ["checking_peer", "checked_peer"]
 
@@ -47,6 +47,21 @@ def ledger_changes(known: DataFrame, pairs: DataFrame, last_id: int) -> DataFram
     return raised.unionByName(added.drop("first_event"))
 
 
+def running_pair_points(known: DataFrame, pairs: DataFrame, events: DataFrame) -> DataFrame:
+    """Each materialized event's ``id`` and ``pair_points``, the sum of its pair's ledger rows just after it is booked.
+
+    ``known`` and ``pairs`` are as for ``ledger_changes``.
+    """
+    held = known.groupBy(*PAIR).agg(F.sum("points_amount").alias("points"), F.count("*").alias("entries"))
+    openings = pairs.join(held, PAIR, "left").select(
+        *PAIR,
+        F.coalesce("points", _running_points() - F.col("starts")).alias("points"),
+        F.coalesce("entries", F.lit(1)).alias("entries"),
+    )
+    counted = running(events.select("id", *PAIR, "state"), PAIR, ["id"], sums={"starts": is_start().cast("int")})
+    return lookup(counted, openings, PAIR).selectExpr("id", "points + entries * starts AS pair_points")
+
+
 def reconcile_ledgers(p2p: DataFrame, checks: DataFrame) -> DataFrame:
     """The pairs on which the two ways of counting disagree when both start from an empty ledger."""
     return (

@@ -6,7 +6,8 @@ large group spans many slices, while small ones are hardly ever cut. All that pa
 the next is a single value per cut. The sample only balances the work: any cuts give the same result.
 
 The input is read several times, so pass a table scan or a materialized result. Key and order columns
-must not be null, and together they should tell the rows apart.
+must not be null, and together they should tell the rows apart. A ``size`` saves counting the rows if their
+number is roughly known.
 """
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
@@ -41,6 +42,7 @@ def running(
     order: list[str],
     sums: dict[str, Column] | None = None,
     latest: dict[str, Column] | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Add values accumulated along ``order`` within each group of ``keys``, up to and including the row.
 
@@ -48,7 +50,7 @@ def running(
     last one that is not null is kept, which makes an as-of join out of two stacked tables.
     """
     sums, latest = sums or {}, latest or {}
-    slices = Slices(rows, keys, order)
+    slices = Slices(rows, keys, order, size)
     sliced = slices.assign(rows).withColumns(sums | latest)
     carried = _carried_into_slices(sliced, slices, list(sums), list(latest))
 
@@ -59,13 +61,13 @@ def running(
     ).drop("_slice")
 
 
-def adjacent_pairs(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+def adjacent_pairs(rows: DataFrame, keys: list[str], order: list[str], size: int | None = None) -> DataFrame:
     """Every two rows that follow each other in a group, as the structs ``earlier`` and ``later``.
 
     The structs hold the order columns. A group's first row also comes once with a null ``earlier``, and
     its last row once with a null ``later``.
     """
-    slices = Slices(rows, keys, order)
+    slices = Slices(rows, keys, order, size)
     index = F.col("_slice")
     # A cut row ends its slice, and a copy of it begins the next, so that no pair straddles two slices.
     sliced = (
@@ -92,10 +94,10 @@ def adjacent_pairs(rows: DataFrame, keys: list[str], order: list[str]) -> DataFr
 class Slices:
     """Cuts through the order of ``keys`` and ``order``. Slice n runs from after cut n-1 up to cut n."""
 
-    def __init__(self, rows: DataFrame, keys: list[str], order: list[str]):
+    def __init__(self, rows: DataFrame, keys: list[str], order: list[str], size: int | None = None):
         self.keys, self.order = keys, order
         positions = rows.select(*keys, *order)
-        self.cuts = _sample_cuts(positions)
+        self.cuts = _sample_cuts(positions, positions.count() if size is None else size)
         self._position_type = positions.schema.toNullable()
         cuts = [cut.asDict(recursive=True) for cut in self.cuts]
         self._cut_array = _array(rows.sparkSession, cuts, self._position_type)
@@ -131,8 +133,7 @@ def _array(spark: SparkSession, values: list, element: DataType) -> Column:
     return materialize(spark.range(0, 1, numPartitions=1).select(array.alias("values"))).scalar()
 
 
-def _sample_cuts(positions: DataFrame) -> list[Row]:
-    total = positions.count()
+def _sample_cuts(positions: DataFrame, total: int) -> list[Row]:
     partitions = shuffle_partitions(positions.sparkSession)
     slices = min(partitions * SLICES_PER_PARTITION, MAX_SLICES, total // MIN_SLICE_ROWS)
     if slices < 2:

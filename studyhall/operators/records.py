@@ -10,8 +10,7 @@ from collections.abc import Callable, Hashable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyhall.functions.clock import DAY
-from studyhall.functions.csv_text import canonical_value, split_record, unquote
+from studyhall.functions.csv_text import split_record, typed_value, unquote
 from studyhall.operators.joins import add_once
 from studyhall.schema import TABLES, Field, fields_of
 
@@ -50,7 +49,7 @@ def parse_lines(lines: DataFrame, wide_counters: bool = False) -> DataFrame:
         return field.spark_type if wide_counters and field.kind == "counter" else field.kind
 
     def value(position: int) -> Column:
-        return by_field(position, kind_of, lambda kind: canonical_value(F.col(texts[position]), kind))
+        return by_field(position, kind_of, lambda kind: typed_value(F.col(texts[position]), kind).cast("string"))
 
     records = add_once(lines, fields=split_record(F.col("line_text"), F.col("sep")))
     records = records.withColumns({text: unquote(F.get("fields", n)) for n, text in enumerate(texts)})
@@ -67,25 +66,17 @@ def readable_records(lines: DataFrame) -> DataFrame:
     return parse_records(lines).where(F.col("fault").isNull())
 
 
-def rows_as_records(rows: DataFrame, table: str, origin: str) -> DataFrame:
-    """Typed rows of a table as records, in the order of the frame. They count as line 2 of the file ``origin``."""
+def parse_rows(lines: DataFrame, table: str, separator: str) -> DataFrame:
+    """Read the CSV lines of one table straight into its types. A record that is unreadable gets a null key."""
     fields = fields_of(table)
-    typed = [F.col(field.name).try_cast(field.spark_type) for field in fields]
-    unfit = F.lit(False)
-    for value, field in zip(typed, fields):
-        unfit |= F.col(field.name).isNotNull() & value.isNull()
-        if field.kind == "time":
-            unfit |= ~value.between(0, DAY - 1)
-    typed += [F.lit(None)] * (len(VALUES) - len(fields))
-    return rows.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.lit(origin).alias("file_name"),
-        F.lit(table).alias("table_name"),
-        F.lit(2).alias("line_no"),
-        F.to_json(F.struct(*(field.name for field in fields))).alias("line_text"),
-        *(value.cast("string").alias(name) for name, value in zip(VALUES, typed)),
-        F.when(unfit, BAD_VALUE).alias("fault"),
-    )
+    texts = [f"text_{position}" for position in range(len(fields))]
+    split = add_once(lines.where("line_no > 1"), fields=split_record(F.col("line_text"), F.lit(separator)))
+    split = split.select("fields", *(unquote(F.get("fields", n)).alias(text) for n, text in enumerate(texts)))
+    rows = add_once(split, **{field.name: typed_value(F.col(text), field.kind) for field, text in zip(fields, texts)})
+
+    key, *others = (field.name for field in fields)
+    fits = " AND ".join(f"({field.name} IS NOT NULL OR {text} IS NULL)" for field, text in zip(fields, texts))
+    return rows.selectExpr(f"if(array_size(fields) = {len(fields)} AND {fits}, {key}, NULL) AS {key}", *others)
 
 
 def records_as_rows(records: DataFrame, table: str) -> DataFrame:

@@ -2,19 +2,32 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from studyhall.functions.events import is_entry
-from studyhall.operators.joins import narrow, on_same_dates
+from studyhall.lineage import materialize
+from studyhall.operators.constraints import has_violations, judge_rows, own_fault, related_keys
+from studyhall.operators.pruning import KeyFilter
+from studyhall.plans.inserting import refusal
+from studyhall.schema import schema_of
 from studyhall.sources.store import Append, Store
 
 BADGE_LOG = "time_tracking"
 
 
 def store_badge_events(store: Store, events: DataFrame) -> None:
-    """Add a batch of events, each under its own date. One whose id that date holds already is not added again."""
-    store.create_tables()
-    stored_ids = narrow(on_same_dates(store[BADGE_LOG], events), events.select("id")).select("id")
-    store.commit({BADGE_LOG: Append(events.join(stored_ids, "id", "left_anti"))})
+    """Add a batch of events, each under its own date. Those that are stored already, just as they are, are skipped.
+
+    If any other has a null, a bad state, an id that some date holds or an unknown peer, ``IntegrityError`` is raised
+    and none is added. A store that keeps only the badge log, and has no table of peers, takes any name.
+    """
+    events = events.to(StructType.fromDDL(schema_of(BADGE_LOG)))
+    if BADGE_LOG in store:
+        events = materialize(events.join(KeyFilter(events.select("id"))(store[BADGE_LOG]), events.columns, "left_anti"))
+    if has_violations({BADGE_LOG: events}, related_keys(events, BADGE_LOG, store)):
+        offered = events.withColumns({"row_id": F.monotonically_increasing_id(), "fault": own_fault(BADGE_LOG)})
+        raise refusal(judge_rows(materialize(offered), BADGE_LOG, store), BADGE_LOG)
+    store.commit({BADGE_LOG: Append(events)})
 
 
 def daily_manifest(swipes: DataFrame) -> DataFrame:

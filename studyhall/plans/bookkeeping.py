@@ -1,12 +1,14 @@
-"""Writing the points ledger: rebuilding it from history, or keeping it current with new review events."""
+"""The bookkeeping that goes with a write: review events earn points in the ledger, and awards must be deserved."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyhall.lineage import materialize, materialize_and_measure
+from studyhall.operators.awards import AWARD_RULES, judge_awards
 from studyhall.operators.check_facts import by_check_id, sittings
-from studyhall.operators.joins import lookup, narrow
+from studyhall.operators.joins import lookup
 from studyhall.operators.ledger import PAIR, backfill_ledger, ledger_changes, pair_totals
+from studyhall.operators.pruning import KeyFilter
 from studyhall.schema import LEDGER
 from studyhall.sources.store import Append, Change, Replace, Store, Upsert
 
@@ -29,13 +31,13 @@ def book_review_events(store: Store, events: DataFrame, source: str, batch: int
 def book_new_events(store: Store, events: DataFrame) -> None:
     """Add the points of those events whose ids no earlier run has seen, so that a feed may grow between runs."""
     if SEEN_EVENTS in store:
-        events = materialize(events.join(narrow(store[SEEN_EVENTS], events.select("id")), "id", "left_anti"))
+        events = materialize(events.join(KeyFilter(events.select("id"))(store[SEEN_EVENTS]), "id", "left_anti"))
     store.commit(booking_changes(store, events) | {SEEN_EVENTS: Append(events.select("id"))})
 
 
 def booking_changes(store: Store, events: DataFrame) -> dict[str, Change]:
     """What review events do to the ledger, taken in the order of their ``id``."""
-    checks = narrow(store["checks"], events.select(F.col("check_id").alias("id")))
+    checks = KeyFilter(events.select("check_id"))(store["checks"], "id")
     pairs, measured = materialize_and_measure(
         pair_totals(sittings(events, checks, "left")), strays=F.count_if(F.isnull("checked_peer"))
     )
@@ -45,8 +47,19 @@ def booking_changes(store: Store, events: DataFrame) -> dict[str, Change]:
     return changes
 
 
-def ledger_upsert(store: Store, pairs: DataFrame) -> Upsert:
-    """The change for materialized tallies per pair. If they are few, only their own ledger rows are shuffled."""
-    count = pairs.count()
-    known = store.subset(LEDGER, lambda rows: narrow(rows, pairs.select(*PAIR), count))
+def ledger_rows_of(store: Store, pairs: DataFrame) -> DataFrame:
+    """At least the ledger rows of some pairs. If they are few, hardly any others are read."""
+    return store.subset(LEDGER, KeyFilter(pairs.select(*PAIR)))
+
+
+def ledger_upsert(store: Store, pairs: DataFrame, known: DataFrame | None = None) -> Upsert:
+    """The change for materialized tallies per pair. ``known`` saves finding the ``ledger_rows_of`` them again."""
+    known = ledger_rows_of(store, pairs) if known is None else known
     return Upsert(ledger_changes(known, pairs, store.highest_id(LEDGER)), ["id"])
+
+
+def with_award_fault(store: Store, awards: DataFrame) -> DataFrame:
+    """Give the awards that have no ``fault`` yet the rule that they break. One for an unknown check breaks none."""
+    judged = judge_awards(awards, *(store[name] for name in ("checks", "tasks", "p2p", "verter")))
+    fault = F.coalesce("fault", F.when(F.col("outcome").isin(*AWARD_RULES), F.col("outcome")))
+    return judged.withColumn("fault", fault).drop("outcome")

@@ -4,6 +4,8 @@
 new, and files go to ``output_dir``. If either is left out, a fresh folder in shared storage is used.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,11 @@ from studyhall.functions.events import is_start, is_verdict
 from studyhall.lineage import new_work_folder
 from studyhall.operators import integrity
 from studyhall.operators.calls import AUTOCHECK, AWARD, REVIEW, is_accepted
-from studyhall.operators.joins import stack
+from studyhall.operators.erasure import find_leavers
 from studyhall.operators.ordering import highest_id, number_rows
 from studyhall.operators.records import parse_records, readable_records
-from studyhall.plans import badge_log, bookkeeping, loading, publishing, refresh, repairing, write_path
+from studyhall.plans import badge_log, erasing, inserting, loading, publishing, refresh, repairing, write_path
+from studyhall.plans.bookkeeping import book_new_events, rebuild_ledger
 from studyhall.reports.profiles import peer_totals
 from studyhall.reports.table_health import column_profile
 from studyhall.schema import LEDGER, TABLES
@@ -38,19 +41,34 @@ def import_file(
     separator: str = ",",
     quarantine: bool = False,
     store_dir: str | None = None,
+    bookkeeping: bool = False,
+    crlf: bool = True,
+    wide_counters: bool = True,
 ) -> DataFrame:
-    """Append one CSV file or folder to a table; a bad record fails the import or is quarantined."""
-    return loading.import_csv(open_store(spark, data_dir, store_dir), table, path, separator, quarantine)
+    """Append one CSV file or folder to a table; a bad record fails the import or is quarantined.
+
+    With ``bookkeeping``, review events earn their points and awards must pass the award rule. With ``crlf`` a line may
+    end in a carriage return too, and with ``wide_counters`` a ledger amount may have 64 bits, as in an export.
+    """
+    store = open_store(spark, data_dir, store_dir)
+    return loading.import_csv(store, table, path, separator, quarantine, bookkeeping, crlf, wide_counters)
 
 
-def csv_file_import(spark: SparkSession, data_dir: str, path: str, store_dir: str | None = None) -> DataFrame:
+def csv_file_import(
+    spark: SparkSession,
+    data_dir: str,
+    path: str,
+    store_dir: str | None = None,
+    crlf: bool = False,
+    wide_counters: bool = False,
+) -> DataFrame:
     """Load the sound records of raw CSV files for several tables, and set the others aside with a reason.
 
-    Below ``path``, each file lies in subfolders ``table_name=<table>/sep=<separator>``, and only a line feed ends a
-    line. Lists every record with its first and last line. For the files of a single table there is ``import_file``.
+    Below ``path``, each file lies in subfolders ``table_name=<table>/sep=<separator>``. Lists every record with its
+    first and last line. ``crlf`` and ``wide_counters`` are as for ``import_file``, which takes a single table's files.
     """
-    lines, store = read_delivery(spark, path), open_store(spark, data_dir, store_dir)
-    outcomes = loading.import_sound_records(store, parse_records(lines), f"records {fingerprint(lines)}")
+    lines, store = read_delivery(spark, path, crlf), open_store(spark, data_dir, store_dir)
+    outcomes = loading.import_sound_records(store, parse_records(lines, wide_counters), f"records {fingerprint(lines)}")
     return outcomes.selectExpr("file_name", "line_no AS first_line", "line_no + line_breaks AS last_line", "outcome")
 
 
@@ -68,15 +86,60 @@ def csv_import_quarantine(spark: SparkSession, data_dir: str, store_dir: str | N
 
 
 def append_rows(
-    spark: SparkSession, data_dir: str, table: str = "time_tracking", store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "time_tracking",
+    store_dir: str | None = None,
+    bookkeeping: bool = False,
 ) -> DataFrame:
-    """Append the sound delivered rows of one table, quarantine the rest, and return the table."""
+    """Append the sound delivered rows of one table, quarantine the rest, and return the table.
+
+    With ``bookkeeping``, review events earn their points and awards must pass the award rule.
+    """
     lines = open_tables(spark, data_dir)["csv_lines"].where(F.col("table_name") == table)
     store = open_store(spark, data_dir, store_dir)
-    loading.import_new_records(store, lines)
+    loading.import_new_records(store, lines, table if bookkeeping else None)
     return store[table]
 
 
+def guarded_insert(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    quarantine: bool = True,
+    table: str | None = None,
+    path: str | None = None,
+) -> DataFrame:
+    """Insert typed rows under all rules, booking review points and refusing bad awards, and list each row's outcome.
+
+    The rows are those of ``unchecked_rows``, or else the Parquet rows at ``path`` for one ``table``. Refused ones are
+    set aside; without ``quarantine`` one of them refuses all. An inserted review event has its pair's new points.
+    """
+    if (table is None) != (path is None):
+        raise ValueError("table and path go together")
+    store = open_store(spark, data_dir, store_dir)
+    if path is None:
+        return inserting.insert_feed(store, open_tables(spark, data_dir)["unchecked_rows"], quarantine)
+    rows = spark.read.parquet(path)
+    return inserting.insert_rows(store, table, rows, f"{table} rows {fingerprint(rows)}", quarantine)
+
+
+def peer_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str = "2024-01-01",
+    placeholder: str = "erased_peer",
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Erase the peers who were last active before ``cutoff``, and list the rows that were deleted, renamed or added.
+
+    All others keep their checks, verdicts, XP and points, because a ``placeholder`` stands in where they met a leaver.
+    """
+    day, store = datetime.date.fromisoformat(cutoff), open_store(spark, data_dir, store_dir)
+    leavers = find_leavers(store["peers"], store["checks"], store["time_tracking"], day)
+    return erasing.erase_peers(store, leavers, placeholder)
+
+
 def badge_log_by_date(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the badge events in ``data_dir`` to a store, by date, and sum up each date of the stored log."""
     store = Store(spark, store_dir or new_work_folder(spark, "store"))
@@ -111,9 +174,7 @@ def csv_export(
     """Export tables to folders of CSV files with headers, and return the records as they were written."""
     tables, output_dir = open_tables(spark, data_dir), output_dir or new_work_folder(spark, "export")
     paths = run_concurrently(spark, lambda name: publishing.export_csv(tables, name, output_dir, separator), names)
-    return stack(
-        written_records(spark, path).select(F.lit(name).alias("table_name"), "*") for name, path in zip(names, paths)
-    )
+    return written_records(spark, paths, separator)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,14 +212,14 @@ def assign_ids(
 def ledger_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild the points ledger from the whole review history."""
     store = open_store(spark, data_dir, store_dir)
-    bookkeeping.rebuild_ledger(store)
+    rebuild_ledger(store)
     return store[LEDGER]
 
 
 def ledger_update(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Book the review events in ``data_dir`` that no earlier run has booked, and return the ledger."""
     events, store = open_tables(spark, data_dir)["p2p"], open_store(spark, data_dir, store_dir)
-    bookkeeping.book_new_events(store, events)
+    book_new_events(store, events)
     return store[LEDGER]
 
 

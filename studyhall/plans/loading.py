@@ -1,72 +1,91 @@
-"""Bringing delivered files and rows into the store without breaking any of its rules.
+"""Bringing delivered files into the store without breaking any of its rules.
 
 A delivery is committed in one step, together with its log. It is known by its name or, if it comes from a
 feed that keeps growing, by the logged digests of its files or records. Running it again changes nothing.
+
+A delivery for a single table can name it as ``booked``. Review events then earn their points in the same commit, and
+awards must pass the award rule. Otherwise they are loaded as they are, as history whose points are counted already.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from functools import partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studyhall.lineage import materialize
 from studyhall.operators.admission import Delivery, refused_files, refused_records
-from studyhall.operators.integrity import with_own_fault
+from studyhall.operators.constraints import has_violations
+from studyhall.operators.integrity import EXAMPLES_IN_ERRORS, IntegrityError, with_own_fault
 from studyhall.operators.joins import lookup, matching
-from studyhall.operators.records import parse_lines, parse_records, records_as_rows, rows_as_records
-from studyhall.plans.bookkeeping import rebuild_ledger
+from studyhall.operators.ordering import number_rows
+from studyhall.operators.records import parse_lines, parse_records, parse_rows, records_as_rows, typed_fields
+from studyhall.plans.bookkeeping import booking_changes, rebuild_ledger, with_award_fault
 from studyhall.schema import LEDGER, TABLES, fields_of
+from studyhall.session import run_concurrently
 from studyhall.sources import folders
-from studyhall.sources.csv_files import read_lines
+from studyhall.sources.csv_files import open_files, read_lines
 from studyhall.sources.store import Append, Change, Store
-from studyhall.sources.tables import fingerprint
+from studyhall.sources.tables import Tables, fingerprint
 
 # Logs kept in the store: the fate of every file and of every singly loaded record, and the quarantine.
 FILE_LOG, RECORD_LOG, REFUSED_RECORDS = "imported_files", "imported_records", "refused_records"
 LOADED = "loaded"
 
-_EXAMPLES_IN_ERRORS = 5
-_FEED = "feed"
-
+# A smaller delivery takes a few megabytes, which are read faster than a subfolder for each date is even listed.
+MIN_ROWS_BY_DATE = 2_000_000
 
-class IntegrityError(ValueError):
-    """A strict load met rows that break the tables' rules, and wrote nothing."""
+_FEED, _INITIAL_LOAD, _INITIAL_LEDGER = "feed", "initial load", "initial ledger"
 
 
 def initial_load(spark: SparkSession, source_dir: str, store_dir: str, separator: str = ",") -> Store:
     """Build a store from ``<table>.csv`` or ``<table>/`` in ``source_dir``, and derive the ledger.
 
-    All nine tables other than the ledger must be there. If any file is refused, nothing is loaded.
+    All nine tables other than the ledger must be there. Each is parsed straight into its types and written once, and
+    the written tables are published if they keep all rules. Otherwise nothing is loaded, and the files are gone
+    through again to say where they fail.
     """
     store = Store(spark, store_dir)
     store.create_tables()
-    if not store.has_applied("initial load"):
-        paths = {table: _source_path(spark, source_dir, table) for table in TABLES if table != LEDGER}
-        import_whole_files(store, read_lines(spark, paths, separator), "initial load", strict=True)
-    rebuild_ledger(store, "initial ledger")
+    if not store.has_applied(_INITIAL_LOAD):
+        tables = [table for table in TABLES if table != LEDGER]
+        files = open_files(spark, {table: _source_path(spark, source_dir, table) for table in tables}, separator)
+        with suppress(IntegrityError), store.transaction(_INITIAL_LOAD) as draft:
+            rows = run_concurrently(spark, lambda t: parse_rows(files.lines(tables.index(t)), t, separator), tables)
+            draft.commit({table: Append(own, files.size >= MIN_ROWS_BY_DATE) for table, own in zip(tables, rows)})
+            test = partial(has_violations, {table: draft[table] for table in tables}, {})
+            if any(run_concurrently(spark, call, [test, partial(rebuild_ledger, draft, _INITIAL_LEDGER)])):
+                raise IntegrityError
+        if not store.has_applied(_INITIAL_LOAD):
+            import_whole_files(store, files.lines(), _INITIAL_LOAD, strict=True)
+    rebuild_ledger(store, _INITIAL_LEDGER)
     return store
 
 
-def import_csv(store: Store, table: str, path: str, separator: str = ",", quarantine: bool = False) -> DataFrame:
+def import_csv(
+    store: Store,
+    table: str,
+    path: str,
+    separator: str = ",",
+    quarantine: bool = False,
+    bookkeeping: bool = False,
+    crlf: bool = True,
+    wide_counters: bool = True,
+) -> DataFrame:
     """Append a CSV file, or a folder of them, to a table, and return the import's log.
 
-    A bad record raises ``IntegrityError``, or with ``quarantine`` is set aside while the others load. A ledger
-    amount may be as large as the store can hold, so that every export can be imported again.
+    A bad record raises ``IntegrityError``, or with ``quarantine`` is set aside while the others load. ``bookkeeping``
+    applies the ledger and award rules. With ``crlf`` a line may end in a carriage return too, and with
+    ``wide_counters`` a ledger amount may be as large as the store can hold, so that every export can be imported again.
     """
     fields_of(table)
-    lines = read_lines(store.spark, {table: path}, separator)
+    lines, booked = read_lines(store.spark, {table: path}, separator, crlf), table if bookkeeping else None
     delivery = f"{'records' if quarantine else 'files'} {fingerprint(lines)}"
     if quarantine:
-        return import_sound_records(store, parse_records(lines, wide_counters=True), delivery)
-    return _import_files_once(store, parse_lines(lines, wide_counters=True), delivery, strict=True)
-
-
-def append_rows(store: Store, table: str, rows: DataFrame, delivery: str, quarantine: bool = False) -> DataFrame:
-    """Append typed rows to a table under the same rules as ``import_csv``, and return the import's log."""
-    records = rows_as_records(rows, table, delivery)
-    if quarantine:
-        return import_sound_records(store, records, delivery)
-    return _import_files_once(store, records, delivery, strict=True)
+        return import_sound_records(store, parse_records(lines, wide_counters), delivery, booked)
+    return _import_files_once(store, parse_lines(lines, wide_counters), delivery, strict=True, booked=booked)
 
 
 def import_whole_files(store: Store, lines: DataFrame, delivery: str, strict: bool = False) -> DataFrame:
@@ -94,32 +113,32 @@ def new_files(store: Store, lines: DataFrame) -> DataFrame:
     return lookup(lines, judged, ["file_name"], "left_anti")
 
 
-def import_new_records(store: Store, lines: DataFrame) -> DataFrame:
+def import_new_records(store: Store, lines: DataFrame, booked: str | None = None) -> DataFrame:
     """Like ``import_sound_records``, for the lines of a feed: records that were judged before keep their outcome."""
     fresh, identity = lines, ["line_id", "digest"]
     if RECORD_LOG in store:
         fresh = lines.withColumn("digest", _digest()).join(_log_of(store, RECORD_LOG, _FEED), identity, "left_anti")
-    with sound_record_changes(store, parse_records(fresh), _FEED) as (changes, _):
+    with sound_record_changes(store, parse_records(fresh), _FEED, booked) as (changes, _):
         store.commit(changes)
     log = _log_of(store, RECORD_LOG, _FEED)
     return log if fresh is lines else log.join(lines.withColumn("digest", _digest()), identity, "left_semi")
 
 
-def import_sound_records(store: Store, records: DataFrame, delivery: str) -> DataFrame:
+def import_sound_records(store: Store, records: DataFrame, delivery: str, booked: str | None = None) -> DataFrame:
     """Load every sound record and quarantine the others. Returns each record's ``outcome``."""
     if not store.has_applied(delivery):
-        with sound_record_changes(store, records, delivery) as (changes, _):
+        with sound_record_changes(store, records, delivery, booked) as (changes, _):
             store.commit(changes, delivery)
     return _log_of(store, RECORD_LOG, delivery)
 
 
 @contextmanager
 def sound_record_changes(
-    store: Store, records: DataFrame, delivery: str
+    store: Tables, records: DataFrame, delivery: str, booked: str | None = None
 ) -> Iterator[tuple[dict[str, Change], DataFrame]]:
     """Yield the changes that ``import_sound_records`` makes, and the outcomes, to commit within the block."""
     logged = {"delivery": F.lit(delivery), "digest": _digest(), "line_no": F.col("line_no").cast("bigint")}
-    with _staged(records.withColumns(logged)) as (staged, _):
+    with _staged(_screened(store, records, booked).withColumns(logged)) as (staged, _):
         records, refusals = staged.records, refused_records(staged, store)
         sound = records.join(refusals, "line_id", "left_anti")
         outcomes = records.join(refusals, "line_id", "left").select(
@@ -133,24 +152,16 @@ def sound_record_changes(
         quarantine = records.join(refusals, "line_id").select(
             "delivery", "table_name", "file_name", "line_no", "line_text", "reason"
         )
-        changes = {table: Append(records_as_rows(sound, table)) for table in staged.tables}
+        changes = _appends(staged, sound) | _points_earned(store, sound, ["line_id"], booked)
         yield changes | {RECORD_LOG: Append(outcomes), REFUSED_RECORDS: Append(quarantine)}, outcomes
 
 
 def import_parsed_files(
-    store: Store,
-    parsed: DataFrame,
-    delivery: str,
-    strict: bool = False,
-    once: bool = False,
-    effects: Callable[[DataFrame], dict[str, Change]] = lambda _: {},
+    store: Store, parsed: DataFrame, delivery: str, strict: bool = False, once: bool = False, booked: str | None = None
 ) -> None:
-    """Load and log whole files, given as parsed lines with their headers.
-
-    ``effects`` gets the loaded records and gives further changes for the same commit. With ``once`` the store
-    remembers the delivery's name.
-    """
-    with _staged(parsed.withColumn("digest", _digest()).drop("line_text")) as (staged, with_headers):
+    """Load and log whole files, given as parsed lines with their headers. ``once`` has the delivery's name kept."""
+    parsed = _screened(store, parsed.withColumn("digest", _digest()).drop("line_text"), booked)
+    with _staged(parsed) as (staged, with_headers):
         refusals = refused_files(staged, store)
         if strict:
             _raise_for(refusals)
@@ -165,16 +176,36 @@ def import_parsed_files(
             "first_bad_line",
             "reason",
         )
-        changes = {table: Append(records_as_rows(sound, table)) for table in staged.tables}
-        store.commit(changes | effects(sound) | {FILE_LOG: Append(log)}, delivery if once else None)
+        changes = _appends(staged, sound) | _points_earned(store, sound, ["file_name", "line_no", "line_id"], booked)
+        store.commit(changes | {FILE_LOG: Append(log)}, delivery if once else None)
 
 
-def _import_files_once(store: Store, parsed: DataFrame, delivery: str, strict: bool) -> DataFrame:
+def _import_files_once(
+    store: Store, parsed: DataFrame, delivery: str, strict: bool, booked: str | None = None
+) -> DataFrame:
     if not store.has_applied(delivery):
-        import_parsed_files(store, parsed, delivery, strict, once=True)
+        import_parsed_files(store, parsed, delivery, strict, once=True, booked=booked)
     return _log_of(store, FILE_LOG, delivery)
 
 
+def _appends(staged: Delivery, sound: DataFrame) -> dict[str, Change]:
+    return {table: Append(records_as_rows(sound, table), staged.size >= MIN_ROWS_BY_DATE) for table in staged.tables}
+
+
+def _screened(store: Store, records: DataFrame, booked: str | None) -> DataFrame:
+    if booked != "xp":
+        return records
+    awards = materialize(with_own_fault(records).select("*", *typed_fields("xp")))
+    return with_award_fault(store, awards).select(*records.columns)
+
+
+def _points_earned(store: Store, records: DataFrame, order: list[str], booked: str | None) -> dict[str, Change]:
+    if booked != "p2p":
+        return {}
+    events = materialize(records.select(*order, *typed_fields("p2p")).drop("id"))
+    return booking_changes(store, materialize(number_rows(events, order, "id").drop(*order)))
+
+
 def _digest() -> Column:
     return F.xxhash64("table_name", "file_name", F.col("line_no").cast("bigint"), "line_text")
 
@@ -200,7 +231,7 @@ def _staged(parsed: DataFrame) -> Iterator[tuple[Delivery, DataFrame]]:
 
 
 def _raise_for(refusals: DataFrame) -> None:
-    examples = refusals.orderBy("file_name").take(_EXAMPLES_IN_ERRORS)
+    examples = refusals.orderBy("file_name").take(EXAMPLES_IN_ERRORS)
     if examples:
         details = "; ".join(f"{row.file_name}, line {row.first_bad_line}: {row.reason}" for row in examples)
         raise IntegrityError(f"{refusals.count()} file(s) refused, nothing loaded. {details}")

@@ -7,15 +7,10 @@ after a stop or on feeds that have grown.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyhall.lineage import materialize
-from studyhall.operators.awards import AWARD_RULES, judge_awards
-from studyhall.operators.integrity import with_own_fault
-from studyhall.operators.ordering import number_rows
-from studyhall.operators.records import parse_lines, typed_fields
-from studyhall.plans.bookkeeping import booking_changes
+from studyhall.operators.records import parse_lines
 from studyhall.plans.loading import import_parsed_files, new_files
 from studyhall.plans.write_path import apply_calls
-from studyhall.sources.store import Change, Store
+from studyhall.sources.store import Store
 
 _DELIVERY = "refresh"
 
@@ -27,23 +22,7 @@ def refresh_store(store: Store, lines: DataFrame, calls: DataFrame) -> None:
     Awards come last; one that the award rule refuses spoils its file.
     """
     lines, table = new_files(store, lines), F.col("table_name")
-    if not (plain := lines.where(~table.isin("p2p", "xp"))).isEmpty():
-        import_parsed_files(store, parse_lines(plain), _DELIVERY)
-    if not (events := lines.where(table == "p2p")).isEmpty():
-        import_parsed_files(store, parse_lines(events), _DELIVERY, effects=lambda sound: _points_earned(store, sound))
-    if not (awards := lines.where(table == "xp")).isEmpty():
-        import_parsed_files(store, _under_award_rule(store, parse_lines(awards)), _DELIVERY)
+    for booked, chosen in [(None, ~table.isin("p2p", "xp")), ("p2p", table == "p2p"), ("xp", table == "xp")]:
+        if not (own := lines.where(chosen)).isEmpty():
+            import_parsed_files(store, parse_lines(own), _DELIVERY, booked=booked)
     apply_calls(store, calls)
-
-
-def _points_earned(store: Store, records: DataFrame) -> dict[str, Change]:
-    order = ["file_name", "line_no", "line_id"]
-    events = materialize(records.select(*order, *typed_fields("p2p")).drop("id"))
-    return booking_changes(store, materialize(number_rows(events, order, "id").drop(*order)))
-
-
-def _under_award_rule(store: Store, records: DataFrame) -> DataFrame:
-    awards = materialize(with_own_fault(records).select("*", *typed_fields("xp")))
-    judged = judge_awards(awards, *(store[name] for name in ("checks", "tasks", "p2p", "verter")))
-    fault = F.coalesce("fault", F.when(F.col("outcome").isin(*AWARD_RULES), F.col("outcome")))
-    return judged.withColumn("fault", fault).select(*records.columns)

@@ -13,6 +13,7 @@ from studyhall.operators.calls import (
     is_accepted,
     new_checks,
     new_events,
+    search_latest_checks,
     settle_autochecks,
     settle_reviews,
     validate,
@@ -21,6 +22,7 @@ from studyhall.operators.check_facts import by_check_id, tally_reviews
 from studyhall.operators.joins import matching, stack
 from studyhall.operators.ledger import PAIR
 from studyhall.plans.bookkeeping import ledger_upsert
+from studyhall.plans.latest_checks import LATEST_CHECKS, KeptChecks
 from studyhall.schema import LEDGER, key_of
 from studyhall.sources.store import Append, Change, Store
 
@@ -29,17 +31,21 @@ KINDS = (REVIEW, AUTOCHECK, AWARD)
 # Logs kept in the store: the outcome of every call, and the refused calls in full.
 CALL_LOG, REFUSED_CALLS = "call_outcomes", "refused_calls"
 
+# The tables in which calls look rows up by the columns that these are sorted by.
+LOOKED_UP = ("peers", "checks", "p2p", "verter", "xp", LEDGER, LATEST_CHECKS, CALL_LOG)
+
 _NAMED_TABLE = {"peer": "peers", "checking_peer": "peers", "task": "tasks"}
 
 
-def apply_calls(store: Store, calls: DataFrame, check_tested_names: bool = True) -> None:
+def apply_calls(store: Store, calls: DataFrame, check_tested_names: bool = True, keep_latest: bool = False) -> None:
     """Apply calls as if one by one in ``seq`` order, each seeing what the earlier ones wrote.
 
     All tables and logs change in one commit. A ``seq`` that is repeated, or that an earlier batch has
     applied, is skipped, so a batch can be sent again and a log can be cut into batches anywhere.
 
     An auto-check for an unknown peer or task is invalid. Without ``check_tested_names`` its names are not
-    looked up, and it is refused for having no passed review instead.
+    looked up, and it is refused for having no passed review instead. With ``keep_latest``, which pays if more batches
+    follow, the calls' checks come from the ``KeptChecks`` and not from a scan of the history.
     """
     arguments, fresh = calls.columns, calls.dropDuplicates(["seq"])
     if CALL_LOG in store:
@@ -52,7 +58,8 @@ def apply_calls(store: Store, calls: DataFrame, check_tested_names: bool = True)
     if not counts["all"] and CALL_LOG in store:
         return
 
-    settled = _settle(store, calls, [kind for kind in KINDS if counts[kind]], check_tested_names)
+    kept = KeptChecks(store, calls) if keep_latest else None
+    settled = _settle(store, calls, [kind for kind in KINDS if counts[kind]], check_tested_names, kept)
     unknown = calls.where(~F.col("kind").isin(*KINDS)).withColumns(
         {"outcome": F.lit(INVALID), "row_id": F.lit(None).cast("bigint")}
     )
@@ -61,7 +68,7 @@ def apply_calls(store: Store, calls: DataFrame, check_tested_names: bool = True)
         CALL_LOG: Append(results.select("seq", "kind", "outcome", "check_id", "row_id", "xp_id", "xp_amount")),
         REFUSED_CALLS: Append(results.where(~is_accepted()).select(*arguments, F.col("outcome").alias("reason"))),
     }
-    store.commit(_table_changes(store, settled) | logs)
+    store.commit(_table_changes(store, settled) | logs | (kept.changes(settled.get(REVIEW)) if kept else {}))
 
 
 def outcomes_of(store: Store, calls: DataFrame) -> DataFrame:
@@ -76,7 +83,9 @@ def recorded_reviews(store: Store, outcomes: DataFrame) -> DataFrame:
     return events.join(by_check_id(store["checks"]), "check_id").select(*events.columns, "peer", "task", "date")
 
 
-def _settle(store: Store, calls: DataFrame, kinds: list[str], check_tested_names: bool) -> dict[str, DataFrame]:
+def _settle(
+    store: Store, calls: DataFrame, kinds: list[str], check_tested_names: bool, kept: KeptChecks | None
+) -> dict[str, DataFrame]:
     """Reviews depend on no other kind, auto-checks on reviews, and awards on both: three passes suffice."""
     checks, p2p, settled = store["checks"], store["p2p"], {}
 
@@ -89,10 +98,12 @@ def _settle(store: Store, calls: DataFrame, kinds: list[str], check_tested_names
 
     if REVIEW in kinds:
         reviews = validated(REVIEW, "peer", "task", "checking_peer")
-        settled[REVIEW] = settle_reviews(reviews, checks, store.highest_id("checks"), store.highest_id("p2p"))
+        latest = kept.rows if kept else search_latest_checks(reviews, checks)
+        settled[REVIEW] = settle_reviews(reviews, latest, store.highest_id("checks"), store.highest_id("p2p"))
     if AUTOCHECK in kinds:
         tests = validated(AUTOCHECK, "peer", "task") if check_tested_names else validated(AUTOCHECK)
-        settled[AUTOCHECK] = settle_autochecks(tests, checks, p2p, store.highest_id("verter"), settled.get(REVIEW))
+        latest = kept.rows if kept else search_latest_checks(tests, checks, p2p)
+        settled[AUTOCHECK] = settle_autochecks(tests, latest, store.highest_id("verter"), settled.get(REVIEW))
     if AWARD in kinds:
         events = stack(settled.values()) if settled else None
         settled[AWARD] = settle_awards(

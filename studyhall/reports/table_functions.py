@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studyhall.schema import ENTRY, EXIT, LEDGER
 from studyhall.session import shuffle_partitions
-from studyhall.sources.store import watch
-from studyhall.sources.tables import ParquetFolder, Tables, open_tables
+from studyhall.sources.catalog import scan_query, share_views
+from studyhall.sources.store import Store
+from studyhall.sources.tables import open_tables
 
 USED_TABLES = ("peers", "checks", "xp", LEDGER, "time_tracking")
 
@@ -84,29 +85,32 @@ _PEER_OVERVIEW = """
 def register_table_functions(spark: SparkSession, location: str, views: Iterable[str] | None = None) -> None:
     """Offer ``points_pair_net()``, ``xp_awards()`` and ``peers_no_exit(date)``, and the tables as views.
 
-    On a folder of Parquet tables, every statement lists the files anew and so sees the tables as they
-    are then. On a store, every commit of this session renews the views; ``run_sql`` also sees those of others.
+    Every statement sees the tables as they are then: on a folder of Parquet tables it lists the files anew, and on a
+    store it goes through the views in the shared ``catalog``, which follow the commits of all sessions.
     """
     tables = open_tables(spark, location)
-    names = {*USED_TABLES, *(tables if views is None else views)}
-    frames = _create_views(tables, names)
-    watch(spark, location, lambda store: _create_views(store, names))
+    frames = {name: tables[name] for name in {*USED_TABLES, *(tables if views is None else views)}}
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
     for function in (_POINTS_PAIR_NET, _XP_AWARDS, _PEERS_NO_EXIT):
         definition = function.format(tasks=shuffle_partitions(spark), opposite=_OPPOSITE)
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
-    if isinstance(tables, ParquetFolder):
-        # A DataFrame's view keeps its list of files, whereas a view in SQL text is resolved on every use.
-        for name, frame in frames.items():
-            columns = ", ".join(f"CAST({column} AS {data_type}) AS {column}" for column, data_type in frame.dtypes)
-            path = tables.path(name).replace("`", "``")
-            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {columns} FROM parquet.`{path}`")
 
-
-def _create_views(tables: Tables, names: set[str]) -> dict[str, DataFrame]:
-    frames = {name: tables[name] for name in names}
+    # A DataFrame's view keeps its list of files, whereas a view in SQL text is resolved on every use.
+    database = _shared_database(tables) if isinstance(tables, Store) else None
     for name, frame in frames.items():
-        frame.createOrReplaceTempView(name)
-    return frames
+        query = f"SELECT * FROM {database}.{name}" if database else scan_query(frame.schema, tables.path(name))
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+
+
+def _shared_database(store: Store) -> str:
+    """Share the views again if a commit came in between, lest they set back what its writer has put there."""
+    while True:
+        layouts = store.layouts()
+        database = share_views(store.spark, store.location, layouts)
+        store.refresh()
+        if store.layouts() == layouts:
+            return database
 
 
 def run_sql(spark: SparkSession, location: str, statement: str, **parameters) -> DataFrame:

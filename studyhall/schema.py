@@ -100,6 +100,14 @@ TABLES: dict[str, tuple[Field, ...]] = {
 # The tables in groups that point only to earlier groups, except that a task points to another task.
 GENERATIONS = (("peers", "tasks"), ("checks",), tuple(TABLES)[3:])
 
+# What a table is sorted by, where rows are looked up by something other than its key, and the rows of a Parquet page.
+SORT_ORDER = {
+    "p2p": ("check_id",),
+    "verter": ("check_id",),
+    LEDGER: ("checking_peer", "checked_peer"),
+}
+PAGE_ROWS = 1_024
+
 _ROW_STRUCTS = ", ".join(
     f"{table} struct<{', '.join(f'{field.name}: {field.spark_type}' for field in fields)}>"
     for table, fields in TABLES.items()

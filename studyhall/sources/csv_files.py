@@ -5,7 +5,7 @@ record for the header if the real header is blank. So files are read as text, in
 records that span lines are joined up afterwards.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studyhall.functions.clock import format_time
@@ -20,7 +20,6 @@ RECORDS_PER_FILE = 500_000
 
 _SPLIT = ["table_name", "path", "split"]
 _LINE = ["line_id", "file_name", "table_name", "sep", "line_no", "line_text"]
-_WRITTEN_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
@@ -42,58 +41,83 @@ def write_csv(rows: DataFrame, table: str, folder: str, separator: str = ",", he
     )
 
 
-def written_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``record_text`` of all that ``write_csv`` put below its headers. Its files are small and well-formed."""
-    records = F.posexplode(F.regexp_extract_all("value", F.lit(_WRITTEN_RECORD))).alias("position", "record_text")
-    return spark.read.text(folder, wholetext=True).select(records).where("position > 0").drop("position")
+def written_records(spark: SparkSession, folders: list[str], separator: str) -> DataFrame:
+    """``table_name`` and ``record_text`` of all that ``write_csv`` put into folders that are named after their tables.
 
+    The files are read line by line, so no row ever holds more than one record.
+    """
+    folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    files = RawFiles([_text_scan(spark, folders, folder_name, separator)], crlf=False)
+    return files.lines().where("line_no > 1").selectExpr("table_name", "line_text AS record_text")
+
+
+def open_files(
+    spark: SparkSession, paths: dict[str, str | list[str]], separator: str = ",", crlf: bool = True
+) -> "RawFiles":
+    """The CSV files at ``{table: files or folder}``, with one scan for each table."""
+    return RawFiles([_text_scan(spark, path, F.lit(table), separator) for table, path in paths.items()], crlf)
 
-def read_lines(spark: SparkSession, paths: dict[str, str | list[str]], separator: str = ",") -> DataFrame:
-    """The CSV files at ``{table: files or folder}``, as ``find_records`` gives them."""
-    sep = F.lit(_checked(separator))
-    return find_records(
-        *(
-            spark.read.text(path, lineSep="\n").withColumns({"table_name": F.lit(table), "sep": sep})
-            for table, path in paths.items()
-        )
-    )
 
+def read_lines(
+    spark: SparkSession, paths: dict[str, str | list[str]], separator: str = ",", crlf: bool = True
+) -> DataFrame:
+    """The records of the CSV files at ``{table: files or folder}``."""
+    return open_files(spark, paths, separator, crlf).lines()
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_lines``, for files in subfolders ``table_name=<table>/sep=<separator>`` whose lines end in LF."""
+
+def read_delivery(spark: SparkSession, folder: str, crlf: bool = False) -> DataFrame:
+    """Like ``read_lines``, for files in subfolders ``table_name=<table>/sep=<separator>``."""
     with few_listing_tasks(spark):
         scan = spark.read.schema("value string, table_name string, sep string").text(folder, lineSep="\n")
-    return find_records(scan, crlf=False) if scan.inputFiles() else read_lines(spark, {"": folder})
+    return RawFiles([scan], crlf).lines() if scan.inputFiles() else read_lines(spark, {"": folder})
 
 
-def find_records(*scans: DataFrame, crlf: bool = True) -> DataFrame:
-    """The records in text scans that also have a ``table_name`` and a ``sep``, shaped like the ``csv_lines`` feed.
+class RawFiles:
+    """The records in text scans that also have a ``table_name`` and a ``sep``. ``size`` is their number of lines.
 
     A line feed ends a record unless it is inside a quoted field. A quote opens a field only at a field's start, and
     only if the next undoubled quote ends that field; a stray quote thus spoils no more than its own line. Line 1 is
-    always a row of its own. ``line_no`` is the line on which a record begins, and ``line_id`` follows the order of
-    tables, file names and lines. With ``crlf``, a carriage return at a record's end belongs to the line ending.
+    always a row of its own. With ``crlf``, a carriage return at a record's end belongs to the line ending.
     """
-    spark = scans[0].sparkSession
-    # Lines are known by their place in a split, so the splits must not follow the number of live executors.
-    if spark.conf.get(_LEAST_SPLITS, None) is None:
-        spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
-    physical = stack(map(_with_places, scans))
-    text = without_return(F.col("line_text")) if crlf else F.col("line_text")
-
-    # One pass counts the lines of each split, and singles out those that could open or close a quoted line break.
-    outline, measured = materialize_and_measure(
-        physical.withColumn("roles", quote_roles(text, F.col("sep")))
-        .groupBy(*_SPLIT, "roles", F.when(F.col("roles").isNotNull(), F.col("counter")).alias("own"))
-        .agg(F.min("counter").alias("counter"), F.count("*").alias("lines")),
-        openers=F.count_if("roles.opens"),
-    )
-    splits = _split_offsets(outline)
-    lines = _numbered(physical, splits).select(*_LINE)
-    if measured["openers"]:
-        marks = _numbered(outline.dropna(subset="roles"), splits).where("line_no > 1")
-        lines = _join_up(lines, _quoted_stretches(marks.select("table_name", "file_name", "line_id", "roles")))
-    return lines.withColumn("line_text", text)
+
+    def __init__(self, scans: list[DataFrame], crlf: bool):
+        spark = scans[0].sparkSession
+        # Lines are known by their place in a split, so the splits must not follow the number of live executors.
+        if spark.conf.get(_LEAST_SPLITS, None) is None:
+            spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
+        self._scans = [_with_places(scan) for scan in scans]
+        self._text = without_return(F.col("line_text")) if crlf else F.col("line_text")
+
+        # One pass counts the lines of each split, and singles out those that could open or close a quoted line break.
+        outline, measured = materialize_and_measure(
+            stack(self._scans)
+            .withColumn("roles", quote_roles(self._text, F.col("sep")))
+            .groupBy(*_SPLIT, "roles", F.when(F.col("roles").isNotNull(), F.col("counter")).alias("own"))
+            .agg(F.min("counter").alias("counter"), F.count("*").alias("lines")),
+            lines=F.sum("lines"),
+            splits=F.count_if(F.isnull("roles")),
+            marks=F.count("roles"),
+            openers=F.count_if("roles.opens"),
+            hinges=F.expr("count_if(roles.closes AND (roles.opens OR roles.reopens))"),
+        )
+        self.size = measured["lines"] or 0
+        self._splits, self._members = _split_offsets(outline, measured["splits"]), None
+        if measured["openers"]:
+            marks = _numbered(outline.dropna(subset="roles"), self._splits).where("line_no > 1")
+            self._members = _members(_quoted_stretches(marks, measured["marks"], may_chain=measured["hinges"] > 0))
+
+    def lines(self, scan: int | None = None) -> DataFrame:
+        """The records of one scan or of all, shaped like the ``csv_lines`` feed.
+
+        ``line_no`` is the line on which a record begins, and ``line_id`` follows the order of tables, file names and
+        lines.
+        """
+        lines = _numbered(stack(self._scans) if scan is None else self._scans[scan], self._splits).select(*_LINE)
+        return (lines if self._members is None else _join_up(lines, self._members)).withColumn("line_text", self._text)
+
+
+def _text_scan(spark: SparkSession, path: str | list[str], table: Column, separator: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n").withColumns({"table_name": table, "sep": F.lit(_checked(separator))})
 
 
 def _checked(separator: str) -> str:
@@ -113,12 +137,12 @@ def _with_places(scan: DataFrame) -> DataFrame:
     )
 
 
-def _split_offsets(outline: DataFrame) -> DataFrame:
+def _split_offsets(outline: DataFrame, count: int) -> DataFrame:
     """A split's lines are read in order, so numbering them takes only adding up the sizes of the splits."""
     sizes = outline.groupBy(*_SPLIT).agg(F.min("counter").alias("first"), F.sum("lines").alias("size"))
-    sizes = materialize(sizes.withColumn("file_name", F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))))
+    sizes = sizes.withColumn("file_name", F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))))
     return materialize_sized(
-        running(sizes, [], ["table_name", "file_name", "split"], sums={"through": F.col("size")})
+        running(sizes, [], ["table_name", "file_name", "split"], sums={"through": F.col("size")}, size=count)
         .withColumn("before_split", F.col("through") - F.col("size"))
         .withColumn("before_file", F.min("before_split").over(Window.partitionBy("table_name", "file_name")))
     )
@@ -132,19 +156,22 @@ def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
     return numbered.withColumn("line_no", F.col("line_id") - F.col("before_file"))
 
 
-def _quoted_stretches(marks: DataFrame) -> DataFrame:
+def _quoted_stretches(marks: DataFrame, count: int, may_chain: bool) -> DataFrame:
     """The ``start`` and ``end`` line of each field that spans lines, and the line ``opening`` its record.
 
-    Such a field runs from a line with ``quote_roles`` to the very next one.
+    Such a field runs from a line with ``quote_roles`` to the very next one. Fields ``may_chain`` only if some line
+    could both close one and open another.
     """
-    possible = materialize_sized(
-        adjacent_pairs(materialize(marks), ["table_name", "file_name"], ["line_id", "roles"])
+    possible = (
+        adjacent_pairs(marks, ["table_name", "file_name"], ["line_id", "roles"], count)
         .where("(earlier.roles.opens OR earlier.roles.reopens) AND later.roles.closes")
         .selectExpr("earlier.line_id AS start", "later.line_id AS end", "earlier.roles.opens", "earlier.roles.reopens")
     )
-    linked, measured = materialize_and_measure(_with_continues(possible), chained=F.count_if("continues"))
-    if not measured["chained"]:
-        return linked.where("opens").withColumn("opening", F.col("start"))
+    if may_chain:
+        linked, measured = materialize_and_measure(_with_continues(possible), chained=F.count_if("continues"))
+        possible, may_chain = linked, measured["chained"]
+    if not may_chain:
+        return possible.where("opens").withColumn("opening", F.col("start"))
 
     # Where a line may close one field and open the next, it sets the state, keeps it or flips it. So the state is
     # the one last set, flipped as often as it has been since.
@@ -161,15 +188,19 @@ def _with_continues(stretches: DataFrame) -> DataFrame:
     return stretches.join(ends, "start", "left").fillna(False, "continues")
 
 
-def _join_up(lines: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Merge the lines of each record that spans several. Only lines of real records are ever gathered."""
+def _members(stretches: DataFrame) -> DataFrame:
+    """The ``line_id`` of every line of a record that spans several, with that of the record's ``opening`` line."""
     own_lines = F.col("end") - F.col("start") + (F.col("start") == F.col("opening")).cast("int")
     members = repeat(stretches.select("opening", "start", "end"), own_lines)
-    members = materialize_sized(members.selectExpr("opening", "end + 1 - position AS line_id"))
+    return materialize_sized(members.selectExpr("opening", "end + 1 - position AS line_id"))
+
+
+def _join_up(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """Merge the lines of each record that spans several. Only lines of real records are ever gathered."""
     merged = (
         lines.join(members, "line_id")
         .groupBy("opening")
         .agg(F.sort_array(F.collect_list(F.struct(*lines.columns))).alias("pieces"))
         .select(F.col("pieces")[0].withField("line_text", F.array_join("pieces.line_text", "\n")).alias("record"))
     )
-    return lines.join(members, "line_id", "left_anti").unionByName(materialize(merged.select("record.*")))
+    return lines.join(members, "line_id", "left_anti").unionByName(merged.select("record.*"))

@@ -38,6 +38,14 @@ def last_match(spark: SparkSession, folder: str, pattern: str) -> str:
     return matches[len(matches) - 1].getPath().toString()
 
 
+def visible_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder that Spark's readers don't pass over. A file has only its own."""
+    system, location = _locate(spark, path)
+    entries = system.listStatus(location)
+    names = (entries[n].getPath().getName() for n in range(len(entries)))
+    return (name for name in names if not name.startswith(("_", ".")))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

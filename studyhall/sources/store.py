@@ -7,36 +7,36 @@ state readable, and the folders of the unfinished attempt are never read. One wr
 A log of moments, which is a table with a ``date`` and a ``time``, has a subfolder per date in each folder.
 """
 
+import copy
 import json
 import uuid
-import weakref
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
-from itertools import takewhile
+from itertools import dropwhile, takewhile
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from studyhall.schema import FEEDS, TABLES, schema_of
+from studyhall.schema import FEEDS, PAGE_ROWS, SORT_ORDER, TABLES, schema_of
 from studyhall.session import empty_frame, few_listing_tasks, run_concurrently, shuffle_partitions
-from studyhall.sources import folders
+from studyhall.sources import catalog, folders
 
 MANIFESTS = "_manifests"
 
 # A folder's name ends with this once for each merge that its rows have been through.
 _MERGED = "-merged"
 
-# For each session, the store that it watches and what to call after a commit to it.
-_watchers = weakref.WeakKeyDictionary()
-
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table."""
+    """Add rows to a table. Without ``by_date`` a log gets no subfolders, so that few rows make few files."""
 
     rows: DataFrame
+    by_date: bool = True
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,8 @@ class Replace:
     rows: DataFrame
 
 
-type Change = Append | Upsert | Replace
+# None takes a table out of the store.
+type Change = Append | Upsert | Replace | None
 type Filter = Callable[[DataFrame], DataFrame]
 
 
@@ -68,8 +69,8 @@ class Store:
     def __init__(self, spark: SparkSession, location: str, opening_tables: str | None = None):
         """Open a store. A new one starts from the Parquet tables in ``opening_tables``, read in place."""
         self.spark = spark
-        self.location = location.rstrip("/")
-        self._manifest = {"version": 0, "tables": {}, "progress": {}}
+        self.location, self._root = location.rstrip("/"), folders.absolute(spark, location)
+        self._manifest, self._is_draft = {"version": 0, "tables": {}, "progress": {}}, False
         self.refresh()
         if opening_tables is not None and self._manifest["version"] == 0:
             self._adopt(folders.absolute(spark, opening_tables))
@@ -93,6 +94,16 @@ class Store:
         table = self._manifest["tables"][name]
         return self._read(table, table["parts"], keep)
 
+    def layouts(self) -> dict[str, catalog.Layout]:
+        return {
+            name: catalog.Layout(table["schema"], [self._path(part) for part in table["parts"]], table["key"])
+            for name, table in self._manifest["tables"].items()
+        }
+
+    def written_in(self, name: str) -> int:
+        """The number of the commit that last changed a table's rows, or 0 if none has."""
+        return self._manifest["tables"].get(name, {}).get("written", 0)
+
     def create_tables(self) -> None:
         """Declare those of the ten tables that don't exist yet, empty and with their types."""
         missing = {name: _table(schema_of(name), []) for name in TABLES if name not in self}
@@ -119,9 +130,30 @@ class Store:
         written = run_concurrently(self.spark, lambda name: self._write(name, changes[name]), changes)
         self._publish(dict(zip(changes, written)), {} if source is None else {source: batch})
 
+    @contextmanager
+    def transaction(self, source: str | None = None) -> Iterator[Self]:
+        """Yield a draft that alone sees its commits. If the block ends without an error, they are published as one."""
+        draft = copy.copy(self)
+        draft._is_draft = True
+        yield draft
+        tables = dict.fromkeys(self) | draft._manifest["tables"]
+        self._publish(tables, draft._manifest["progress"] | ({} if source is None else {source: 0}))
+
     def compact(self) -> None:
-        """Rewrite each table as one sorted folder, so that Parquet statistics let filters skip most files."""
-        self._merge({name: len(table["parts"]) for name, table in self._manifest["tables"].items()}, at_least=2)
+        """Rewrite each table as one sorted folder, so that Parquet statistics let filters skip most pages."""
+        parts = {name: table["parts"] for name, table in self._manifest["tables"].items() if name not in FEEDS}
+        self._merge({name: len(own) for name, own in parts.items() if len(own) > 1 or _unsorted(own)})
+
+    def sort_for_lookups(self, names: Iterable[str], tolerated_rows: int) -> None:
+        """Merge, and thereby sort, the unsorted folders of those named tables that have more rows in them than this."""
+
+        def due(name: str) -> int:
+            table = self._manifest["tables"][name]
+            parts = _unsorted(table["parts"])
+            return len(parts) if parts and self._read(table | {"key": None}, parts).count() > tolerated_rows else 0
+
+        names = [name for name in names if name in self]
+        self._merge(dict(zip(names, run_concurrently(self.spark, due, names))))
 
     def merge_recent(self, width: int) -> None:
         """Merge a table's newest folders once ``width`` of them have been merged equally often.
@@ -132,26 +164,29 @@ class Store:
         for name, table in self._manifest["tables"].items():
             merges = [part.count(_MERGED) for part in reversed(table["parts"][1:])]
             counts[name] = len(list(takewhile(merges[0].__eq__, merges))) if merges else 0
-        if max(counts.values(), default=0) >= width:
-            self._merge(counts, at_least=width)
+        if due := {name: count for name, count in counts.items() if count >= width}:
+            self._merge(due)
             self.merge_recent(width)
 
-    def _merge(self, counts: dict[str, int], at_least: int) -> None:
-        merged = {}
-        for name, count in counts.items():
-            if count >= at_least:
-                table = self._manifest["tables"][name]
-                rows, merges = self._read(table, table["parts"][-count:]), table["parts"][-1].count(_MERGED) + 1
-                rows = rows.orderBy(*sorted(rows.columns, key=lambda column: column != "date"))
-                merged[name] = table | {"parts": [*table["parts"][:-count], self._write_part(name, rows, merges)]}
-        if merged:
-            self._publish(merged)
+    def _merge(self, counts: dict[str, int]) -> None:
+        def merged(name: str) -> dict:
+            table = self._manifest["tables"][name]
+            kept, rows = table["parts"][: -counts[name]], self._read(table, table["parts"][-counts[name] :])
+            rows = rows.orderBy(*dict.fromkeys([*SORT_ORDER.get(name, ()), *rows.columns]))
+            parts = [*kept, self._write_part(name, rows, table["parts"][-1].count(_MERGED) + 1)]
+            if name in TABLES and "id" in rows.columns:
+                self.highest_id(name)
+                return table | {"parts": parts, "highest": table["highest"] | {"parts": parts}}
+            return table | {"parts": parts}
+
+        if names := [name for name, count in counts.items() if count]:
+            self._publish(dict(zip(names, run_concurrently(self.spark, merged, names))))
 
     def _adopt(self, folder: str) -> None:
         if is_store(self.spark, folder):
             origin = Store(self.spark, folder)
             for name, table in origin._manifest["tables"].items():
-                self._manifest["tables"][name] = table | {"parts": list(map(origin._path, table["parts"]))}
+                self._manifest["tables"][name] = table | {"parts": [*map(origin._path, table["parts"])], "written": 0}
             return
         for name in (*TABLES, *FEEDS):
             if folders.exists(self.spark, path := f"{folder}/{name}.parquet"):
@@ -162,7 +197,7 @@ class Store:
 
     def _path(self, part: str) -> str:
         """Own folders are listed relative to the store, so that it can be moved; adopted ones in full."""
-        return part if ":/" in part else f"{self.location}/{part}"
+        return part if ":/" in part else f"{self._root}/{part}"
 
     def _read(self, table: dict, parts: list[str], keep: Filter = _everything) -> DataFrame:
         schema = StructType.fromDDL(table["schema"])
@@ -178,53 +213,58 @@ class Store:
         kept = oldest.join(changed, table["key"], "left_anti")
         return kept.unionByName(changed).select(*oldest.columns)
 
-    def _write(self, name: str, change: Change) -> dict:
+    def _write(self, name: str, change: Change) -> dict | None:
         """Write the change's rows and return the table's next manifest entry."""
+        if change is None:
+            return None
         schema = schema_of(name) if name in TABLES else _ddl(change.rows)
         table = self._manifest["tables"].get(name) or _table(schema, [])
-        part = self._write_part(name, change.rows.to(StructType.fromDDL(table["schema"])))
         if isinstance(change, Replace):
-            return _table(table["schema"], [part])
+            table = _table(table["schema"], [])
+        by_date = not isinstance(change, Append) or change.by_date
+        part = self._write_part(name, change.rows.to(StructType.fromDDL(table["schema"])), by_date=by_date)
         key = change.key if isinstance(change, Upsert) else table["key"]
-        return table | {"parts": [*table["parts"], part], "key": key}
+        return table | {"parts": [*table["parts"], part], "key": key, "written": self._manifest["version"] + 1}
 
-    def _write_part(self, name: str, rows: DataFrame, merges: int = 0) -> str:
+    def _write_part(self, name: str, rows: DataFrame, merges: int = 0, by_date: bool = True) -> str:
         part = f"{name}/{self._manifest['version'] + 1:06d}-{uuid.uuid4().hex}{_MERGED * merges}"
-        if _is_by_date(rows.schema):
+        if by_date and is_log(rows.columns):
             # Ranges of time give a quiet date one file and share a busy one among tasks.
             in_ranges = rows.repartitionByRange(shuffle_partitions(self.spark), "date", "time", rows.columns[0])
             in_ranges.write.partitionBy("date").parquet(self._path(part))
         else:
-            rows.write.parquet(self._path(part))
+            writer = rows.write.option("parquet.page.row.count.limit", PAGE_ROWS) if merges else rows.write
+            writer.parquet(self._path(part))
         return part
 
-    def _publish(self, tables: dict[str, dict], progress: dict[str, int] | None = None) -> None:
+    def _publish(self, tables: dict[str, dict | None], progress: dict[str, int] | None = None) -> None:
         manifest = {
-            "version": self._manifest["version"] + 1,
-            "tables": self._manifest["tables"] | tables,
+            "version": self._manifest["version"] + (not self._is_draft),
+            "tables": {name: table for name, table in (self._manifest["tables"] | tables).items() if table},
             "progress": self._manifest["progress"] | (progress or {}),
         }
+        if self._is_draft:
+            self._manifest = manifest
+            return
         folders.create_text(self.spark, self._manifest_path(manifest["version"]), json.dumps(manifest, indent=1))
         self._manifest = manifest
-        if (watcher := _watchers.get(self.spark)) and watcher[0] == folders.absolute(self.spark, self.location):
-            watcher[1](self)
-
-
-def watch(spark: SparkSession, location: str, on_commit: Callable[[Store], None]) -> None:
-    """Call ``on_commit`` whenever this session has committed to a store at ``location``. A session watches one."""
-    _watchers[spark] = (folders.absolute(spark, location), on_commit)
+        catalog.renew_views(self.spark, self.location, self.layouts())
 
 
 def is_store(spark: SparkSession, location: str) -> bool:
     return folders.exists(spark, f"{location}/{MANIFESTS}")
 
 
+def is_log(columns: Iterable[str]) -> bool:
+    return {"date", "time"} <= set(columns)
+
+
 def _table(schema: str, parts: list[str]) -> dict:
     return {"schema": schema, "parts": parts, "key": None}
 
 
-def _is_by_date(schema: StructType) -> bool:
-    return {"date", "time"} <= set(schema.names)
+def _unsorted(parts: list[str]) -> list[str]:
+    return list(dropwhile(lambda part: part.endswith(_MERGED), parts))
 
 
 def _ddl(rows: DataFrame) -> str:

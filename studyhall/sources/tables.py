@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from studyhall.lineage import new_work_folder
 from studyhall.schema import FEEDS, TABLES, schema_of
+from studyhall.sources.catalog import renew_views
 from studyhall.sources.folders import exists, publish_folder
 from studyhall.sources.store import Store, is_store
 
@@ -47,7 +48,10 @@ def open_store(spark: SparkSession, data_dir: str, store_dir: str | None = None)
 
     Without ``store_dir`` it is a fresh one in the shared work folder, which makes the job a trial run.
     """
-    return Store(spark, store_dir or new_work_folder(spark, "store"), opening_tables=data_dir)
+    store = Store(spark, store_dir or new_work_folder(spark, "store"), opening_tables=data_dir)
+    # The previous writer may have stopped between its commit and the renewal of the views.
+    renew_views(spark, store.location, store.layouts())
+    return store
 
 
 def publish_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:

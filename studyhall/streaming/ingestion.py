@@ -7,15 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 from studyhall.lineage import materialize
 from studyhall.operators.awards import judge_awards
 from studyhall.operators.calls import is_accepted
-from studyhall.operators.integrity import DUPLICATE_KEY, flag_orphans
+from studyhall.operators.constraints import related_keys
+from studyhall.operators.integrity import DUPLICATE_KEY, flag_orphans, parent_tables
 from studyhall.operators.joins import matching, stack
-from studyhall.operators.records import parse_records
+from studyhall.operators.pruning import KeyFilter
+from studyhall.operators.records import parse_records, records_as_rows
 from studyhall.plans.bookkeeping import book_review_events
 from studyhall.plans.loading import LOADED, sound_record_changes
-from studyhall.plans.write_path import apply_calls
+from studyhall.plans.write_path import LOOKED_UP, apply_calls
+from studyhall.schema import LEDGER, SORT_ORDER, fields_of
 from studyhall.sources.csv_files import read_lines
 from studyhall.sources.folders import literal_path
-from studyhall.sources.store import Append, Change, Upsert
+from studyhall.sources.store import Append, Change, Upsert, is_log
 from studyhall.streaming.runner import StoreSink, read_file_names
 
 ACCEPTED_AWARDS, REFUSED_AWARDS = "accepted_awards", "refused_awards"
@@ -24,12 +27,20 @@ FILE_COUNTS = "streamed_files"
 
 def keep_ledger(events: DataFrame, sink: StoreSink) -> StreamingQuery:
     """Book review events, which arrive in id order, in the ledger. Those of unknown checks are set aside."""
-    return sink.start("ledger", events, lambda rows, batch: book_review_events(sink.store, rows, "ledger", batch))
+
+    def apply(rows: DataFrame, batch: int) -> None:
+        book_review_events(sink.store, rows, "ledger", batch)
+
+    return sink.start("ledger", events, apply, looked_up=("checks", LEDGER))
 
 
 def apply_call_stream(calls: DataFrame, sink: StoreSink) -> StreamingQuery:
     """Apply calls, which arrive in ``seq`` order. The store's call log recognises repeats and replays."""
-    return sink.start("calls", calls, lambda rows, _: apply_calls(sink.store, rows))
+
+    def apply(rows: DataFrame, _: int) -> None:
+        apply_calls(sink.store, rows, keep_latest=True)
+
+    return sink.start("calls", calls, apply, looked_up=LOOKED_UP)
 
 
 def screen_awards(awards: DataFrame, sink: StoreSink) -> StreamingQuery:
@@ -42,13 +53,17 @@ def screen_awards(awards: DataFrame, sink: StoreSink) -> StreamingQuery:
             REFUSED_AWARDS: Append(judged.where(~is_accepted()).withColumnRenamed("outcome", "reason")),
         }
 
-    return sink.maintain("awards", awards, changes)
+    return sink.maintain("awards", awards, changes, looked_up=("checks", "p2p", "verter"))
 
 
 def import_line_stream(lines: DataFrame, table: str, sink: StoreSink) -> StreamingQuery:
     """Load the sound records among a table's arriving CSV lines, and keep count per file."""
     name, own_lines = f"{table}-lines", lines.where(F.col("table_name") == table)
-    return sink.start(name, own_lines, lambda rows, batch: _import_lines(rows, table, sink, name, batch))
+
+    def apply(rows: DataFrame, batch: int) -> None:
+        _import_lines(rows, table, sink, name, batch)
+
+    return sink.start(name, own_lines, apply, looked_up=_sorted_by_key(table))
 
 
 def import_file_stream(
@@ -61,7 +76,13 @@ def import_file_stream(
         if paths := [literal_path(row.path) for row in arrived.collect()]:
             _import_lines(read_lines(spark, {table: paths}, separator), table, sink, name, batch)
 
-    return sink.start(name, read_file_names(spark, folder, files_per_batch), apply)
+    return sink.start(name, read_file_names(spark, folder, files_per_batch), apply, looked_up=_sorted_by_key(table))
+
+
+def _sorted_by_key(table: str) -> list[str]:
+    """Of a table and its parents, those in which sorting helps to find a key."""
+    names = {table, *parent_tables([table])} - SORT_ORDER.keys()
+    return [name for name in names if not is_log(field.name for field in fields_of(name))]
 
 
 def _import_lines(lines: DataFrame, table: str, sink: StoreSink, name: str, batch: int) -> None:
@@ -70,8 +91,9 @@ def _import_lines(lines: DataFrame, table: str, sink: StoreSink, name: str, batc
     A record's parents must be stored when it arrives. One that lacks a parent is invalid, even if its key
     is taken as well; only otherwise sound records count as duplicates.
     """
-    records = flag_orphans(parse_records(lines), sink.store, table)
-    with sound_record_changes(sink.store, records, name) as (changes, outcomes):
+    records = materialize(parse_records(lines))
+    nearby = related_keys(records_as_rows(records, table), table, sink.store)
+    with sound_record_changes(nearby, flag_orphans(records, nearby, table), name) as (changes, outcomes):
         outcome = F.col("outcome")
         counted = outcomes.select(
             "file_name",
@@ -79,9 +101,10 @@ def _import_lines(lines: DataFrame, table: str, sink: StoreSink, name: str, batc
             (outcome == DUPLICATE_KEY).cast("bigint").alias("duplicates"),
             (~outcome.isin(LOADED, DUPLICATE_KEY)).cast("bigint").alias("invalid"),
         )
-        files = lines.select("file_name")
+        files = lines.select("file_name").distinct()
+        earlier = sink.store.subset(FILE_COUNTS, KeyFilter(files)) if FILE_COUNTS in sink.store else counted.limit(0)
         totals = (
-            stack([files, counted, matching(sink.stored(FILE_COUNTS, counted), files)])
+            stack([files, counted, matching(earlier, files)])
             .groupBy("file_name")
             .agg(*(F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in counted.columns[1:]))
         )

@@ -9,6 +9,7 @@ from studyhall.functions.events import is_entry, is_exit
 from studyhall.lineage import materialize
 from studyhall.operators.check_facts import by_check_id, paired_reviews
 from studyhall.operators.joins import lookup, matching, narrow, on_same_dates, stack
+from studyhall.operators.pruning import KeyFilter
 from studyhall.reports.days import attempts_per_day, leading_tasks
 from studyhall.schema import ENTRY, FAILURE, SUCCESS
 from studyhall.sources.store import Append, Change, Replace, Upsert
@@ -43,7 +44,7 @@ def keep_xp_totals(awards: DataFrame, sink: StoreSink) -> StreamingQuery:
 
     def changes(rows: DataFrame) -> dict[str, Change]:
         sums = [F.sum("awards").alias("awards"), F.sum("xp").alias("xp")]
-        checks = narrow(by_check_id(sink.store["checks"]), rows.select("check_id"))
+        checks = KeyFilter(rows.select("check_id"))(by_check_id(sink.store["checks"]))
         gains = materialize(
             rows.groupBy("check_id")
             .agg(F.count("*").alias("awards"), F.sum("xp_amount").alias("xp"))
@@ -53,16 +54,16 @@ def keep_xp_totals(awards: DataFrame, sink: StoreSink) -> StreamingQuery:
         )
         updated = rivals = gains
         if XP_TOTALS in sink.store:
-            peers, count = gains.select("peer"), gains.count()
-            before = sink.store.subset(XP_TOTALS, lambda totals: narrow(totals, peers, count))
+            peers = gains.select("peer")
+            before = sink.store.subset(XP_TOTALS, KeyFilter(peers))
             updated = materialize(stack([gains, matching(before, peers)]).groupBy("peer").agg(*sums))
-            is_safe = sink.store[XP_LEADER].join(gains.where("xp < 0"), "peer", "left_semi").isEmpty()
+            is_safe = not sink.store[XP_LEADER].join(gains.where("xp < 0"), "peer", "left_anti").isEmpty()
             rivals = _overlay(sink.store[XP_LEADER if is_safe else XP_TOTALS], updated, ["peer"])
         leader = rivals.orderBy(F.desc("xp"), "peer").limit(1)
         strays = lookup(rows, checks, ["check_id"], "left_anti")
         return {XP_TOTALS: Upsert(updated, ["peer"]), XP_LEADER: Replace(leader), UNCOUNTED_AWARDS: Append(strays)}
 
-    return sink.maintain("xp-totals", awards, changes)
+    return sink.maintain("xp-totals", awards, changes, looked_up=("checks", XP_TOTALS))
 
 
 def keep_review_status(events: DataFrame, sink: StoreSink) -> StreamingQuery:

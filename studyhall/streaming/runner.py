@@ -1,18 +1,20 @@
 """Reading arriving files as a stream, and running a stream into a store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from studyhall.lineage import materialize
-from studyhall.schema import schema_of
+from studyhall.schema import PAGE_ROWS, schema_of
 from studyhall.session import empty_frame, unless_set
 from studyhall.sources.store import Change, Store
 
 # The folders that micro-batches add to a table are merged this many at a time.
 MERGE_WIDTH = 16
+# A table in which batches look up their keys is sorted once its unsorted rows make up this many batches, and a page.
+UNSORTED_BATCHES = 2 * MERGE_WIDTH
 
 # State grows with the number of checks or peers, so it is not kept on the executors' heaps.
 _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,9 +45,18 @@ class StoreSink:
     interval: str | None = None
 
     def start(
-        self, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], object], mode: str = "append"
+        self,
+        name: str,
+        stream: DataFrame,
+        apply: Callable[[DataFrame, int], object],
+        mode: str = "append",
+        looked_up: Iterable[str] = (),
     ) -> StreamingQuery:
-        """Call ``apply`` with the rows and the number of each micro-batch that is not yet in the store."""
+        """Call ``apply`` with the rows and the number of each micro-batch that is not yet in the store.
+
+        The first batch that is small beside the ``looked_up`` tables has them sorted, and later ones read only a few
+        pages of them. From then on the store has its own copy of any that it took from the opening folder.
+        """
 
         def handle(rows: DataFrame, batch: int) -> None:
             # The union moves the batch to the store's session, where adaptive execution is not switched off.
@@ -57,6 +68,8 @@ class StoreSink:
             if not self.store.has_applied(name, batch):
                 apply(rows, batch)
                 self.store.merge_recent(MERGE_WIDTH)
+                if looked_up:
+                    self.store.sort_for_lookups(looked_up, UNSORTED_BATCHES * rows.count() + PAGE_ROWS)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
@@ -64,10 +77,15 @@ class StoreSink:
             return writer.start(checkpointLocation=f"{self.store.location}/_checkpoints/{name}")
 
     def maintain(
-        self, name: str, stream: DataFrame, changes: Callable[[DataFrame], dict[str, Change]], mode: str = "append"
+        self,
+        name: str,
+        stream: DataFrame,
+        changes: Callable[[DataFrame], dict[str, Change]],
+        mode: str = "append",
+        looked_up: Iterable[str] = (),
     ) -> StreamingQuery:
         """Commit the ``changes`` that each micro-batch calls for."""
-        return self.start(name, stream, lambda rows, batch: self.store.commit(changes(rows), name, batch), mode)
+        return self.start(name, stream, lambda rows, n: self.store.commit(changes(rows), name, n), mode, looked_up)
 
     def stored(self, table: str, like: DataFrame) -> DataFrame:
         """A table that a stream keeps, or no rows of the given shape before its first batch."""

@@ -114,16 +114,29 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
-@contextmanager
 def shuffled_rows(spark):
     """Yield a list that afterwards holds the rows which each stage of the block wrote to a shuffle."""
-    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        yield counts
-    finally:
+    return _per_stage(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+def scanned_rows(spark):
+    """Yield a list that afterwards holds the rows which each stage of the block read from files."""
+    return _per_stage(spark, lambda stage: stage.inputRecords())
+
+
+@contextmanager
+def _per_stage(spark, measure):
+    """Stages are numbered in the order of their making, so two marker jobs enclose those of all threads."""
+    context, tracker, counts = spark.sparkContext, spark.sparkContext.statusTracker(), []
+
+    def marker() -> int:
+        context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+        spark.range(0, 1, 1, 1).collect()
         context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    counts += [history.lastStageAttempt(n).shuffleWriteRecords() for n in stages if tracker.getStageInfo(n)]
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return tracker.getJobInfo(tracker.getJobIdsForGroup(group)[0]).stageIds[0]
+
+    first = marker() + 1
+    yield counts
+    history = context._jsc.sc().statusStore()
+    counts += [measure(history.lastStageAttempt(n)) for n in range(first, marker()) if tracker.getStageInfo(n)]

@@ -64,13 +64,43 @@ def raw_files(lines: list[tuple]) -> dict[tuple[str, str, str], str]:
     return files
 
 
-def repair(tables: dict[str, list[tuple]]) -> tuple[dict[str, list[tuple]], list[tuple]]:
-    """The sound rows of each table with its unchecked rows, and the report on those that had to go."""
-    rows = [(table, None, row) for table in TABLES for row in tables[table]]
-    for row_id, table, *structs in sorted(tables["unchecked_rows"], key=lambda row: row[0]):
+def typed_offers(unchecked_rows: list[tuple]) -> list[tuple[str, int, tuple]]:
+    """The table, the id and the values of each row of the feed that is for a stored table, in the order of the ids."""
+    rows = []
+    for row_id, table, *structs in sorted(unchecked_rows, key=lambda row: row[0]):
         if table in TABLES:
             struct = structs[list(TABLES).index(table)] or {}
             rows.append((table, row_id, tuple(struct.get(field.name) for field in TABLES[table])))
+    return rows
+
+
+def erase(tables: dict[str, list[tuple]], cutoff: datetime.date, placeholder: str) -> tuple[dict, list[tuple]]:
+    """The tables without the peers who were last active before the cutoff, and the report on the affected rows."""
+    traces = [(row[1], row[3]) for row in tables["checks"]] + [row[1:3] for row in tables["time_tracking"]]
+    leavers = {peer for peer, _ in traces} - {peer for peer, day in traces if day >= cutoff} - {placeholder}
+    checks = {row[0] for row in tables["checks"] if row[1] in leavers}
+    kept, report = {table: [] for table in TABLES}, []
+    for table, fields in TABLES.items():
+        names = [n for n, field in enumerate(fields) if field.parent == "peers" or field.name == "nickname"]
+        for row in tables[table]:
+            gone = [n for n in names if row[n] in leavers]
+            if table in ("p2p", "verter", "xp"):
+                is_deleted = row[1] in checks
+            else:
+                is_deleted = len(gone) > (table == LEDGER)
+            if is_deleted or gone:
+                report.append((table, str(row[0]), "deleted" if is_deleted else "renamed"))
+            if not is_deleted:
+                kept[table].append(tuple(placeholder if n in gone else value for n, value in enumerate(row)))
+    if placeholder not in dict(tables["peers"]):
+        kept["peers"].append((placeholder, datetime.date(1970, 1, 1)))
+        report.append(("peers", placeholder, "added"))
+    return kept, report
+
+
+def repair(tables: dict[str, list[tuple]]) -> tuple[dict[str, list[tuple]], list[tuple]]:
+    """The sound rows of each table with its unchecked rows, and the report on those that had to go."""
+    rows = [(table, None, row) for table in TABLES for row in tables[table]] + typed_offers(tables["unchecked_rows"])
     kept, removed, orphans = {table: {} for table in TABLES}, [], []
 
     def report(table: str, row_id: int | None, row: tuple, reason: str, column: str) -> None:
@@ -159,6 +189,22 @@ class School:
         self.import_files([line for line in lines if line[2] == "xp"], lambda row: self._deserves(*row[1:]))
         self.apply_calls(calls)
 
+    def insert_offers(self, unchecked_rows: list[tuple]) -> list[tuple]:
+        """Id, table, outcome and pair points of each typed row."""
+        turns, outcomes = {**_LOAD_ORDER, "p2p": 4, "xp": 5}, []
+        for table, row_id, row in sorted(typed_offers(unchecked_rows), key=lambda offer: turns.get(offer[0], 3)):
+            fault, points = self._fault(table, row, own_file=row[:1]), None
+            if table == "xp" and fault != "missing_value" and row[1] in self.tables["checks"]:
+                fault = self._broken_award_rule(*row[1:]) or fault
+            if not fault:
+                self.tables[table][row[0]] = row
+            if not fault and table == "p2p":
+                pair = (row[2], self.tables["checks"][row[1]][1])
+                self.book(*pair, row[3])
+                points = sum(entry[3] for entry in self.rows(LEDGER) if entry[1:3] == pair)
+            outcomes.append((row_id, table, fault or "inserted", points))
+        return outcomes
+
     def call_outcomes(self, calls: list[tuple]) -> list[tuple]:
         ids = {seq: ids for seq, _, *ids in self.apply_calls(calls)}
         return [(seq, kind, seq in ids, *ids.get(seq, (None, None))) for seq, _, kind, *_ in set(calls)]
@@ -247,9 +293,17 @@ class School:
         return (max(passed), self._insert("verter", max(passed), state, time)) if passed else None
 
     def _deserves(self, check_id, amount) -> bool:
+        return not self._broken_award_rule(check_id, amount)
+
+    def _broken_award_rule(self, check_id, amount) -> str | None:
         verdicts = [state for state in self._states("p2p", check_id) if state != "Start"]
-        max_xp = self.tables["tasks"][self.tables["checks"][check_id][2]][2]
-        return amount <= max_xp and len(verdicts) <= 1 and "Failure" not in verdicts + self._states("verter", check_id)
+        broken = {
+            "above_max": amount > self.tables["tasks"][self.tables["checks"][check_id][2]][2],
+            "several_verdicts": len(verdicts) > 1,
+            "review_failed": "Failure" in verdicts,
+            "autocheck_failed": "Failure" in self._states("verter", check_id),
+        }
+        return next(filter(broken.get, broken), None)
 
     def _award(self, xp_id, check_id, amount):
         if None in (xp_id, amount) or xp_id in self.tables["xp"] or check_id not in self.tables["checks"]:

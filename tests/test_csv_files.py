@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from studyhall.functions.csv_text import canonical_value, split_record, unquote
+from studyhall.functions.csv_text import split_record, typed_value, unquote
 from studyhall.plans import jobs
 from studyhall.plans.publishing import export_csv
 from studyhall.schema import SPARK_TYPES, TABLES
@@ -16,7 +16,7 @@ from studyhall.sources import folders
 from studyhall.sources.csv_files import read_lines
 from studyhall.sources.tables import open_tables
 from tests import one_by_one
-from tests.helpers import assert_same_rows, frame, load_tables, rows_of, settings, write_tables
+from tests.helpers import assert_same_rows, frame, load_tables, rows_of, scanned_rows, settings, write_tables
 
 
 def all_texts(alphabet: str, longest: int) -> list[str]:
@@ -57,7 +57,7 @@ def test_values_fit_their_types_strictly(spark, kind):
         except ValueError:
             return None
 
-    value = canonical_value(F.col("text"), kind).cast(SPARK_TYPES[kind])
+    value = typed_value(F.col("text"), kind).cast(SPARK_TYPES[kind])
     found = frame(spark, zip(texts), "text string").select("text", value)
     assert dict(rows_of(found)) == {text: expected(text) for text in texts}
 
@@ -101,6 +101,15 @@ def test_export_quotes_exactly_where_needed(spark, odd_dir, tmp_path):
     assert_same_rows(exported, [(table, spelled(row, table)) for table in TABLES for row in tables[table]])
 
 
+def test_an_export_with_long_names_is_read_back_in_pieces(spark, tmp_path):
+    peers = [(f"{n} " + ("x" * 999 + "\n;"[n % 2]) * 30, date(2000, 1, 1)) for n in range(300)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        exported = jobs.csv_export(spark, write_tables(tmp_path, peers=peers), str(tmp_path / "out"), names=("peers",))
+        with scanned_rows(spark) as counts:
+            assert_same_rows(exported, [("peers", spelled(row, "peers")) for row in peers])
+    assert len(exported.inputFiles()) == 1 and max(counts) >= 150 * 32
+
+
 def test_a_new_export_takes_the_place_of_the_earlier_one(spark, odd_dir, empty_dir, tmp_path):
     for data in (odd_dir, empty_dir):
         folder = export_csv(open_tables(spark, data), "xp", str(tmp_path), "|")

@@ -1,12 +1,15 @@
 """Imports equal inserting one by one, write all or nothing, and can be repeated."""
 
+import random
+import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from urllib.parse import quote
 
 import pytest
-from pyspark.sql import functions as F
 
 from studyhall import lineage
+from studyhall.operators import admission
 from studyhall.operators.records import parse_records
 from studyhall.plans import jobs, loading
 from studyhall.plans.publishing import export_csv
@@ -120,20 +123,6 @@ def test_a_single_task_needs_its_prerequisite_loaded_before_it(spark, store):
     assert_same_rows(store["tasks"], [("a", None, 1), ("b", "a", 2), ("c", "b", 2)])
 
 
-def test_typed_rows_are_appended_all_or_nothing(spark, store):
-    day = date(2000, 1, 1)
-    loading.append_rows(store, "peers", frame(spark, [("", day), ("NULL", day)], "peers"), "first")
-    with pytest.raises(loading.IntegrityError, match="duplicate_key"):
-        loading.append_rows(store, "peers", frame(spark, [("new", day), ("new", day)], "peers"), "second")
-    assert_same_rows(store["peers"], [("", day), ("NULL", day)])
-
-    swipes = [(1, "", day, 5, 1), (1, "", day, 6, 2), (2, "?", day, 5, 1), (3, "", day, 86_400, 1), (4, "", None, 5, 3)]
-    loading.append_rows(store, "time_tracking", frame(spark, swipes, "time_tracking"), "third", quarantine=True)
-    assert rows_of(store["time_tracking"]) == swipes[:1]
-    reasons = store[loading.REFUSED_RECORDS].agg(F.sort_array(F.collect_list("reason"))).first()[0]
-    assert reasons == ["bad_value", "duplicate_key", "missing_parent", "missing_value"]
-
-
 def test_a_file_is_imported_by_path_with_its_blank_header_discarded(store, tmp_path):
     (tmp_path / "good.csv").write_bytes(b'\r\nann|2000-01-02\t\t\r\n"b\r\nob"|2001-02-03')
     (tmp_path / "bad.csv").write_text("nickname|birthday\ncy|2000-01-01\ndi|2000-02-30\n")
@@ -170,6 +159,53 @@ def test_files_with_blank_headers_load_from_their_first_record(spark, tmp_path):
     assert dict(rows_of(counts)) == {"peers": 2, "tasks": 1, "checks": 1, "p2p": 1, LEDGER: 1}
 
 
+@pytest.mark.parametrize(
+    ("table", "record", "reason"),
+    [
+        ("tasks", "T2,,5,", "malformed"),
+        ("tasks", "T2,T3,5", "missing_parent"),
+        ("peers", "ann,2000-01-02", "duplicate_key"),
+        ("checks", "2,ann,T1,2024-02-30", "bad_value"),
+        ("checks", "01,ann,T1,2024-01-01", "duplicate_key"),
+        ("p2p", "1,65,ann,Start,09:00:00", "missing_parent"),
+        ("friends", "1,ann,", "missing_value"),
+        ("time_tracking", "1,ann,2024-01-01,09:00:00,3", "bad_state"),
+    ],
+)
+def test_one_bad_record_stops_the_initial_load_and_is_named(refused_loads, table, record, reason):
+    message, rows = refused_loads[table, record].result()
+    assert re.search(f"{table}.csv, line [23]: {reason}", message) and rows == 0
+
+
+@pytest.fixture(scope="module")
+def refused_loads(request, spark, tmp_path_factory):
+    """The error and the rows left in the store, for each bad record. Small loads mostly wait, so all run at once."""
+    sound = {"peers": "ann,2000-01-01\n", "tasks": "T1,,5\n", "checks": "1,ann,T1,2024-01-01\n"}
+
+    def load(table: str, record: str, folder) -> tuple[str, int]:
+        for name in set(TABLES) - {LEDGER}:
+            (folder / f"{name}.csv").write_text("\n" + sound.get(name, "") + record * (name == table))
+        with pytest.raises(loading.IntegrityError) as refusal:
+            loading.initial_load(spark, str(folder), str(folder / "store"))
+        return str(refusal.value), sum(Store(spark, str(folder / "store"))[name].count() for name in TABLES)
+
+    cases = [item.callspec.params for item in request.session.items if "refused_loads" in item.fixturenames]
+    cases = [(case["table"], case["record"]) for case in cases]
+    with ThreadPoolExecutor(len(cases)) as pool:
+        return {case: pool.submit(load, *case, tmp_path_factory.mktemp("load")) for case in cases}
+
+
+@pytest.mark.parametrize("lenient", [False, True])
+def test_both_importers_by_path_read_alike_under_the_same_options(spark, tmp_path, lenient):
+    data = write_tables(tmp_path / "data", peers=[("ann", date(2000, 1, 1))])
+    (folder := tmp_path / "raw" / f"table_name={LEDGER}" / "sep=,").mkdir(parents=True)
+    (folder / "points.csv").write_bytes(b"\n1,ann,ann,3000000000\n2,ann,ann,5\r\n")
+    options = {"crlf": lenient, "wide_counters": lenient}
+    one_table = jobs.import_file(spark, data, LEDGER, str(folder), quarantine=True, **options)
+    for log in (one_table, jobs.csv_file_import(spark, data, str(tmp_path / "raw"), **options)):
+        assert rows_of(log.select("outcome")) == [("loaded" if lenient else "bad_value",)] * 2
+
+
 def test_a_field_of_many_lines_and_a_large_ledger_amount_survive_a_round_trip(spark, store, tmp_path):
     name = 'a "line", and\n\n' * 10_000
     tables = {"peers": [(name, date(2000, 1, 1)), ("bo", date(2000, 1, 2))], LEDGER: [(1, "bo", name, 2**40)]}
@@ -221,6 +257,28 @@ def test_a_long_chain_of_tasks_is_settled_in_few_steps(spark, store, monkeypatch
     assert len(steps) < 50
 
 
+def overlapping_files(shape: str) -> list[list[int | str]]:
+    """The keys of each file in name order. The key "" is missing, and so spoils its file."""
+    chance = random.Random(1)
+    return {
+        "chain": [[n, n + 1] for n in range(1_000)],
+        "chain with corrections": [[n, n + 1, -n - 1] for n in range(500)] + [[-n - 1] for n in range(500)],
+        "rolling": [[*range(n, n + 7 + n // 100), *[""] * (chance.random() < 0.1)] for n in range(1_000)],
+        "two rolling sources": [[*range(n, n + 8, 2)] for n in range(1_000)],
+        "tangle": [chance.sample(range(n, n + 6), 3) for n in range(40)],
+    }[shape]
+
+
+@pytest.mark.parametrize("shape", ["chain", "chain with corrections", "rolling", "two rolling sources", "tangle"])
+def test_overlapping_files_are_settled_in_few_passes(spark, store, monkeypatch, shape):
+    keys, passes, judge = overlapping_files(shape), [], admission._judge
+    lines = lines_of(spark, {f"{n:04}": ("peers", [f"{key},2000-01-01" for key in own]) for n, own in enumerate(keys)})
+    monkeypatch.setattr(admission, "_judge", lambda *arguments: passes.append(1) or judge(*arguments))
+    expected = School(dict.fromkeys(TABLES, [])).import_files(rows_of(lines))
+    assert_same_rows(loading.import_new_files(store, lines).drop("reason"), expected)
+    assert len(passes) <= (20 if shape == "tangle" else 6)
+
+
 @pytest.mark.parametrize(
     ("job", "log"), [(jobs.csv_import, loading.FILE_LOG), (jobs.csv_import_quarantine, loading.RECORD_LOG)]
 )

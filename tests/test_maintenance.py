@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from studyhall.definitions import sql_definition
-from studyhall.plans import jobs, refresh
+from studyhall.plans import bookkeeping, jobs, refresh
 from studyhall.plans.loading import FILE_LOG
 from studyhall.plans.publishing import STANDARD_REPORTS
 from studyhall.reports import jobs as reports
@@ -39,7 +39,7 @@ def test_a_refresh_equals_working_one_by_one_even_after_a_stop(spark, small_dir,
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(refresh, "judge_awards", stop)
+        patch.setattr(bookkeeping, "judge_awards", stop)
         jobs.database_refresh(spark, small_dir, store_dir, str(output_dir))
     assert_same_rows(jobs.database_refresh(spark, small_dir, store_dir, str(output_dir)), peer_totals(school))
 

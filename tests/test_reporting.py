@@ -10,7 +10,8 @@ from studyhall.plans.publishing import STANDARD_REPORTS, publish_reports
 from studyhall.reports import jobs, points
 from studyhall.reports.table_functions import USED_TABLES, register_table_functions, run_sql
 from studyhall.schema import LEDGER
-from studyhall.sources.store import Upsert
+from studyhall.sources import catalog
+from studyhall.sources.store import Append, Upsert
 from studyhall.sources.tables import open_store, read_tables
 from tests.helpers import assert_same_rows, deliver, frame, load_tables, query, rows_of, write_tables
 
@@ -76,6 +77,33 @@ def test_plain_sql_sees_commits_made_after_registration(spark, empty_dir, tmp_pa
         assert rows_of(spark.sql("SELECT * FROM points_pair_net()")) == [("ann", "bo", points)]
 
 
+def test_plain_sql_sees_the_commits_of_another_session(spark, empty_dir, tmp_path, monkeypatch):
+    writer, day = spark.newSession(), date(2024, 5, 6)
+    store = open_store(writer, empty_dir, str(tmp_path))
+    store.commit({LEDGER: Append(frame(writer, [(1, "ann", "bo", 1), (2, "cy", "bo", 7)], LEDGER))})
+    store.compact()
+    register_table_functions(spark, store.location)
+
+    def seen() -> tuple[list, list]:
+        statements = ("SELECT points_amount FROM points_pair_net()", f"SELECT * FROM peers_no_exit(DATE '{day}')")
+        return tuple(sorted(value for (value,) in spark.sql(statement).collect()) for statement in statements)
+
+    def commit(points: int, *swipes: tuple) -> None:
+        ledger = Upsert(frame(writer, [(1, "ann", "bo", points)], LEDGER), ["id"])
+        store.commit({LEDGER: ledger, "time_tracking": Append(frame(writer, swipes, "time_tracking"))})
+
+    commit(2)
+    assert seen() == ([2, 7], [])
+    commit(3, (1, "ann", day, 0, 1))
+    assert seen() == ([3, 7], ["ann"])
+
+    with monkeypatch.context() as patch:
+        patch.setattr(catalog, "renew_views", lambda *_: None)
+        commit(4, (2, "ann", day, 9, 2))
+    open_store(writer, empty_dir, store.location)
+    assert seen() == ([4, 7], [])
+
+
 def test_publishing_completes_a_partial_set_without_doubling_rows(spark, odd_dir, tmp_path):
     nobody = {"early_peers": {"before": "00:00:00"}}
     partial = publish_reports(spark, odd_dir, str(tmp_path), ["early_peers", "top_xp_peer"], nobody)

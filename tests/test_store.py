@@ -50,6 +50,20 @@ def test_a_batch_applies_once(store, pairs):
     assert_same_rows(store["log"], [("one", 0), ("two", 0), ("one", 1)])
 
 
+def test_a_transaction_shows_its_commits_only_to_itself_until_it_ends(spark, store, pairs):
+    store.commit({"log": Append(pairs(("a", 1))), "dropped": Append(pairs())})
+    with pytest.raises(ZeroDivisionError), store.transaction("failing") as draft:
+        draft.commit({"log": Append(pairs(("lost", 0)))})
+        raise ZeroDivisionError
+    with store.transaction("both") as draft:
+        draft.commit({"log": Append(pairs(("b", 2))), "dropped": None})
+        draft.commit({"copy": Append(draft["log"])})
+        assert store["log"].count() == Store(spark, store.location)["log"].count() == 1
+    for opened in (store, Store(spark, store.location)):
+        assert_same_rows(opened["copy"], [("a", 1), ("b", 2)])
+        assert opened.has_applied("both") and not opened.has_applied("failing") and "dropped" not in opened
+
+
 def test_a_writer_that_missed_a_commit_is_refused(spark, store, pairs):
     rival = Store(spark, store.location)
     store.commit({"log": Append(pairs(("first", 1)))})
