@@ -200,10 +200,10 @@ def _settle(faults: DataFrame, uses: DataFrame) -> DataFrame:
     """``unit`` and lowest ``flaw`` of all refused units, given certain ``faults`` and the disputed ``uses``."""
     certain = _lowest_flaws(faults, uses.where("in_store"))
     uses, refused = uses.where("NOT in_store"), certain.select("unit")
-    next_guess = _PLAIN_PASSES + 1
+    holders, next_guess = uses.where("holds").join(refused, "unit", "left_anti"), _PLAIN_PASSES + 1
     for passes in count(1):
         verdicts, measured = materialize_and_measure(
-            _judge(uses, certain, refused),
+            _judge(uses, holders, certain, refused),
             changed=F.count_if("changed"),
             changed_in_chains=F.expr("count_if(changed AND decider IS NOT NULL)"),
         )
@@ -219,34 +219,36 @@ def _settle(faults: DataFrame, uses: DataFrame) -> DataFrame:
             refused = verdicts.dropna(subset="flaw").select("unit")
 
 
-def _judge(uses: DataFrame, certain: DataFrame, refused: DataFrame) -> DataFrame:
-    """One pass: each unit's ``flaw`` if the ``refused`` are out, and whether its verdict has thereby ``changed``.
+def _judge(uses: DataFrame, holders: DataFrame, certain: DataFrame, refused: DataFrame) -> DataFrame:
+    """One pass: each unit's ``flaw`` if the ``refused`` are out, and whether that has ``changed`` who holds a key.
 
     A unit whose fate hangs on just one earlier unit of its own table also names that ``decider``. It shares the verdict
     of one that brings its parent, and ``flips`` that of a rival for a key. One that ``fails_alone`` needs no rival.
     """
     refused = refused.withColumn("was_refused", F.lit(True))
-    holders = uses.where("holds").join(certain.select("unit"), "unit", "left_anti").join(refused, "unit", "left")
-    owners = holders.groupBy(*_KEY).agg(
-        F.expr("min(if(was_refused, NULL, unit)) AS owner"), F.min("unit").alias("first")
+    owners = (
+        holders.join(refused, "unit", "left")
+        .groupBy(*_KEY)
+        .agg(F.expr("min(if(was_refused, NULL, unit)) AS owner"), F.min("unit").alias("first"))
     )
     judged = lookup(uses, owners, _KEY).selectExpr(
         "unit",
         "if(if(holds, owner < unit, owner IS NULL OR in_own_table AND owner >= unit), flaw, NULL) AS flaw",
         "if(in_own_table AND first < unit, if(owner < unit, owner, first), NULL) AS decider",
-        "holds AS flips",
+        "if(in_own_table AND first < unit, holds, NULL) AS flips",
+        "holds",
     )
     has_one_link = "min(decider) = max(decider) AND min(flips) = max(flips)"
     is_simple = f"{has_one_link} AND count_if(decider IS NULL AND flaw IS NOT NULL) = 0"
     return (
-        stack([certain, judged.dropna(how="all", subset=["flaw", "decider"]), refused])
+        stack([certain, judged.where("holds OR flaw IS NOT NULL OR decider IS NOT NULL"), refused])
         .groupBy("unit")
         .agg(
             F.min("flaw").alias("flaw"),
             F.expr(f"if({is_simple}, min(decider), NULL) AS decider"),
             F.min("flips").alias("flips"),
-            F.expr("count_if(flaw IS NOT NULL AND flips IS NOT TRUE) > 0 AS fails_alone"),
-            F.expr("(count(flaw) > 0) != (count(was_refused) > 0) AS changed"),
+            F.expr("count_if(flaw IS NOT NULL AND holds IS NOT TRUE) > 0 AS fails_alone"),
+            F.expr("bool_or(holds) AND (count(flaw) > 0) != (count(was_refused) > 0) AS changed"),
         )
     )
 

@@ -4,9 +4,10 @@ A join can't tell a scan what to skip, but a comparison with literals can. Parqu
 value of every row group and page, so in a table that is sorted by the key, a key costs one page.
 """
 
-from collections.abc import Callable
-from functools import partial, reduce
-from itertools import batched
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import batched, starmap
 from operator import or_
 
 import numpy as np
@@ -14,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from studyhall.operators import joins
+from studyhall.operators.joins import narrow
 from studyhall.schema import PAGE_ROWS
 
-MAX_LISTED_KEYS = 1_000
-# A filter on one column is a choice among at most this many lists, ranges or beginnings.
+# What is gathered of a batch to make a filter: so many texts, or the ends of so many stretches of integers.
+MAX_TEXTS, MAX_STRETCHES = 1_000, 100_000
+# A filter on one column is a choice among at most this many lists, and as many ranges or beginnings.
 MAX_TERMS = 24
 
 # Spark has Parquet test the values of a list singly only up to this length, and otherwise as one range.
@@ -26,64 +28,73 @@ _SHORT_LIST = 10
 # Of a longer text only the beginning is gathered.
 _BEGINNING = 400
 
-type Condition = Callable[[str], Column]
-
 
 class KeyFilter:
     """Reduces tables to the rows that a batch wants, and a few more. The batch is looked at once for all of them.
 
-    A few keys are listed in the filter. More integers become the ranges between their widest gaps, or if there are
-    too many to broadcast, one range. What such a filter lets through is thinned by ``joins.narrow``.
+    Scattered keys are listed in the filter, and crowds of integers become the ranges between their widest gaps. Unless
+    all keys could be listed, what the filter lets through is thinned by ``joins.narrow``.
     """
 
     def __init__(self, wanted: DataFrame, count: int | None = None):
         """``wanted`` has the keys, texts or integers. ``count`` saves counting them if an upper bound is known."""
-        self._wanted, self._count = wanted, wanted.count() if count is None else count
-        self._conditions: dict[str, Condition] = {}
-        self._unlisted = set(wanted.columns)
+        wanted = wanted.dropna()
+        self._wanted, self._count, self._choices = wanted, count, {}
         numbers = [field.name for field in wanted.schema if isinstance(field.dataType, IntegralType)]
-        texts = [name for name in wanted.columns if name not in numbers and self._count <= MAX_LISTED_KEYS]
-        if self._count > joins.MAX_BROADCAST_KEYS:
-            for name in numbers:
-                self._conditions[name] = partial(_within, wanted.agg(F.min(name), F.max(name)).dropna().collect())
-        elif numbers or texts:
-            keys = wanted.select(*numbers, *(F.substring(name, 1, _BEGINNING).alias(name) for name in texts)).toArrow()
-            for name in numbers:
-                self._add_numbers(name, np.unique(keys[name].drop_null().to_numpy()))
-            for name in texts:
-                self._add_texts(name, sorted(set(keys[name].drop_null().to_pylist())))
+        for name in numbers:
+            self._add_numbers(name)
+        if self._count is None:
+            self._count = wanted.count()
+        if len(numbers) < len(wanted.columns) and self._count <= MAX_TEXTS:
+            self._add_texts(wanted.drop(*numbers))
 
     def __call__(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Filter ``rows``, whose key ``columns`` need naming only if the batch calls them otherwise."""
         names = dict(zip(self._wanted.columns, columns or self._wanted.columns, strict=True))
-        for name, condition in self._conditions.items():
-            rows = rows.where(condition(names[name]))
-        return joins.narrow(rows, self._wanted.toDF(*names.values()), self._count) if self._unlisted else rows
-
-    def _add_numbers(self, name: str, values: np.ndarray) -> None:
-        if len(values) <= MAX_TERMS * _SHORT_LIST:
-            self._conditions[name] = partial(_among, values.tolist(), [])
-            self._unlisted.remove(name)
-            return
-        gaps = np.diff(values.astype(np.uint64))
-        cuts = np.sort(gaps.argpartition(1 - MAX_TERMS)[1 - MAX_TERMS :])
-        cuts = cuts[gaps[cuts] > PAGE_ROWS]
-        ranges = zip(values[np.append(0, cuts + 1)].tolist(), values[np.append(cuts, -1)].tolist())
-        self._conditions[name] = partial(_within, list(ranges))
-
-    def _add_texts(self, name: str, values: list[str]) -> None:
-        beginnings = [value for value in values if len(value) == _BEGINNING]
-        if len(beginnings) <= MAX_TERMS:
-            self._conditions[name] = partial(_among, values, beginnings)
-        if not beginnings:
-            self._unlisted.remove(name)
-
-
-def _among(values: list, beginnings: list[str], name: str) -> Column:
-    column, length = F.col(name), max(_SHORT_LIST, -(-len(values) // MAX_TERMS))
-    terms = [column.isin(*some) for some in batched(values, length)] + [*map(column.startswith, beginnings)]
-    return reduce(or_, terms, F.lit(False))
-
-
-def _within(ranges: list[tuple[int, int]], name: str) -> Column:
-    return reduce(or_, (F.col(name).between(*ends) for ends in ranges), F.lit(False))
+        for name, choice in self._choices.items():
+            rows = rows.where(choice.admits(F.col(names[name])))
+        if sum(not (choice.ranges or choice.beginnings) for choice in self._choices.values()) == len(names):
+            return rows
+        return narrow(rows, self._wanted.toDF(*names.values()), self._count)
+
+    def _add_numbers(self, name: str) -> None:
+        ends = F.min(name).alias("low"), F.max(name).alias("high"), F.count("*").alias("count")
+        page = F.shiftright(name, PAGE_ROWS.bit_length() - 1)
+        stretches = self._wanted.groupBy(page).agg(*ends).orderBy("low").limit(MAX_STRETCHES).toArrow()
+        if len(stretches) == MAX_STRETCHES:
+            stretches = self._wanted.agg(*ends).toArrow()
+        lows, highs, counts = (stretches[column].to_numpy().astype(np.int64) for column in ("low", "high", "count"))
+        self._count = int(counts.sum())
+
+        listed = np.flatnonzero(lows == highs)[: MAX_TERMS * _SHORT_LIST]
+        ranges = _bridged(np.delete(lows, listed), np.delete(highs, listed))
+        self._choices[name] = _Choice(lows[listed].tolist(), ranges)
+
+    def _add_texts(self, texts: DataFrame) -> None:
+        gathered = texts.select(*(F.substring(name, 1, _BEGINNING).alias(name) for name in texts.columns)).collect()
+        for name in texts.columns:
+            values = sorted({row[name] for row in gathered} - {None})
+            if len(beginnings := [value for value in values if len(value) == _BEGINNING]) <= MAX_TERMS:
+                self._choices[name] = _Choice(values, beginnings=beginnings)
+
+
+@dataclass(frozen=True)
+class _Choice:
+    values: Sequence
+    ranges: Sequence[tuple[int, int]] = ()
+    beginnings: Sequence[str] = ()
+
+    def admits(self, key: Column) -> Column:
+        lists = batched(self.values, max(_SHORT_LIST, -(-len(self.values) // MAX_TERMS)))
+        terms = [*starmap(key.isin, lists), *starmap(key.between, self.ranges), *map(key.startswith, self.beginnings)]
+        return reduce(or_, terms, F.lit(False))
+
+
+def _bridged(lows: np.ndarray, highs: np.ndarray) -> list[tuple[int, int]]:
+    """At most ``MAX_TERMS`` ranges that cover the given ones, which are in order, and as little else as they can."""
+    if not len(lows):
+        return []
+    gaps = (lows[1:] - highs[:-1]).view(np.uint64)
+    cuts = np.sort(gaps.argsort()[1 - MAX_TERMS :])
+    cuts = cuts[gaps[cuts] > PAGE_ROWS]
+    return list(zip(lows[np.append(0, cuts + 1)].tolist(), highs[np.append(cuts, -1)].tolist()))

@@ -20,11 +20,15 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One micro-batch of the write path needs more generated classes than the 100 that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Let equal generated code be compiled once, whichever stage, executor thread or session it is for.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-MAX_CONCURRENT_JOBS = 8
+# Enough to write all ten tables and their logs at once.
+MAX_CONCURRENT_JOBS = 12
 
 _settings_lock = threading.Lock()
 

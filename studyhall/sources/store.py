@@ -4,7 +4,7 @@ One review call changes three tables, and a job can stop between any two writes.
 add new folders, and then publish them all at once in the next manifest. A stop leaves the previous
 state readable, and the folders of the unfinished attempt are never read. One writer runs at a time.
 
-A log of moments, which is a table with a ``date`` and a ``time``, has a subfolder per date in each folder.
+A log of moments, which is a table with a ``date`` and a ``time``, normally has a subfolder per date in each folder.
 """
 
 import copy
@@ -89,15 +89,14 @@ class Store:
 
     def subset(self, name: str, keep: Filter) -> DataFrame:
         """A table with ``keep`` applied before upserts are resolved. It must keep all versions of a row or none."""
-        if name not in self:
+        if not (table := self._entries().get(name)):
             raise KeyError(f"the store at {self.location} has no table {name!r}")
-        table = self._manifest["tables"][name]
         return self._read(table, table["parts"], keep)
 
     def layouts(self) -> dict[str, catalog.Layout]:
         return {
             name: catalog.Layout(table["schema"], [self._path(part) for part in table["parts"]], table["key"])
-            for name, table in self._manifest["tables"].items()
+            for name, table in self._entries().items()
         }
 
     def written_in(self, name: str) -> int:
@@ -106,9 +105,8 @@ class Store:
 
     def create_tables(self) -> None:
         """Declare those of the ten tables that don't exist yet, empty and with their types."""
-        missing = {name: _table(schema_of(name), []) for name in TABLES if name not in self}
-        if missing:
-            self._publish(missing)
+        if TABLES.keys() - set(self):
+            self._publish(self._entries())
 
     def has_applied(self, source: str, batch: int = 0) -> bool:
         """Whether this batch of the named source, or a later one, has been committed."""
@@ -116,7 +114,7 @@ class Store:
 
     def highest_id(self, name: str) -> int:
         """A table's highest ``id``, or 0. The next commit remembers it, so that each folder is looked at once."""
-        table = self._manifest["tables"][name]
+        table = self._entries()[name]
         known = table.get("highest", {"id": None, "parts": []})
         if unseen := [part for part in table["parts"] if part not in known["parts"]]:
             highest = self._read(table | {"key": None}, unseen).agg(F.greatest(F.max("id"), F.lit(known["id"])))
@@ -182,6 +180,10 @@ class Store:
         if names := [name for name, count in counts.items() if count]:
             self._publish(dict(zip(names, run_concurrently(self.spark, merged, names))))
 
+    def _entries(self) -> dict[str, dict]:
+        """Those of the ten tables that have not been created yet read as empty."""
+        return {name: _table(schema_of(name), []) for name in TABLES} | self._manifest["tables"]
+
     def _adopt(self, folder: str) -> None:
         if is_store(self.spark, folder):
             origin = Store(self.spark, folder)
@@ -217,8 +219,7 @@ class Store:
         """Write the change's rows and return the table's next manifest entry."""
         if change is None:
             return None
-        schema = schema_of(name) if name in TABLES else _ddl(change.rows)
-        table = self._manifest["tables"].get(name) or _table(schema, [])
+        table = self._entries().get(name) or _table(_ddl(change.rows), [])
         if isinstance(change, Replace):
             table = _table(table["schema"], [])
         by_date = not isinstance(change, Append) or change.by_date

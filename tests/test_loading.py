@@ -144,7 +144,10 @@ def test_an_export_loads_back_into_the_same_tables_even_after_a_stop(spark, odd_
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(loading, "rebuild_ledger", stop)
         loading.initial_load(spark, source, target, ";")
+    monkeypatch.setattr(loading, "MIN_ROWS_BY_DATE", 100)
+    monkeypatch.delattr(loading, "import_whole_files")
     store = loading.initial_load(spark, source, target, ";")
+    assert all("/date=" in file for file in store["time_tracking"].inputFiles())
 
     tables = load_tables(odd_dir) | {LEDGER: rows_of(jobs.ledger_backfill(spark, odd_dir))}
     assert_store_equals(store, School(tables))

@@ -115,3 +115,4 @@ def test_a_late_batch_and_a_date_report_touch_only_their_own_dates(spark, odd_di
         file.write_bytes(b"not Parquet")
     for report in (reports.peers_no_exit, reports.frequent_exits):
         assert_same_rows(report(spark, str(store_dir)), rows_of(report(spark, odd_dir)))
+    assert Store(spark, str(store_dir))["peers"].isEmpty()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyhall.definitions import jobs_in
-from studyhall.operators import joins
+from studyhall.operators import joins, pruning
 from studyhall.operators.calls import latest_checks
 from studyhall.operators.pruning import KeyFilter
 from studyhall.plans.latest_checks import LATEST_CHECKS
@@ -99,6 +99,7 @@ def test_a_batch_of_ten_rows_reads_no_more_of_a_history_ten_times_as_long(spark,
 @pytest.mark.parametrize(("count", "broadcast_limit"), [(0, 10**6), (7, 10**6), (600, 10**6), (3_000, 10**6), (50, 9)])
 def test_no_wanted_row_is_filtered_out(spark, monkeypatch, count, broadcast_limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(pruning, "MAX_STRETCHES", broadcast_limit)
     chance = random.Random(count)
     rows = [(-(2**63), ""), (2**63 - 1, "😀" * 500), (0, "😀" * 400), (1, "it's \\ %_\n")]
     rows += [(chance.randrange(-(2**chance.randrange(63)), 2**40), f"name {n}") for n in range(4_000)]
