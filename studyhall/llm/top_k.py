@@ -91,20 +91,36 @@ def _open_blocks(heads: DataFrame, nominees: DataFrame, queries: DataFrame, k: i
 
 
 def _nominate(k: int, slices: int, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A task remembers each query's k best scores so far, and doesn't report a block that can't reach them."""
+    leaders = {}
     for queries, rows in block_pairs(batches):
-        left, right = for_exact_products(queries.matrix, rows.matrix)
-        lists = np.stack([left[first::slices].T @ right[first::slices] for first in range(slices)])
-        is_nominee, floors = np.ones(lists.shape[1:], bool), np.full(lists.shape[:2], -inf)
-        # Huge scores have no exact floor in a double, so their lists hold nothing back.
-        if (held_back := lists.shape[2] - depth) > 0 and lists.dtype != object:
-            order = lists.argpartition(held_back - 1, axis=2)
-            floors = np.take_along_axis(lists, order[:, :, held_back - 1, None], axis=2)[:, :, 0]
-            is_nominee[:] = False
-            np.put_along_axis(is_nominee, np.hstack(order[:, :, held_back:]), True, axis=1)
-        asking, places = np.nonzero(is_nominee)
-        found = _best_of(k, queries["vec_id"], rows, asking, places, lists[:, asking, places].sum(axis=0))
-        names = (pa.repeat(block.packed["block"], len(found)) for block in (queries, rows))
-        yield [queries["query"], *names, floors.T.tolist(), floors.sum(axis=0), found]
+        team, count = queries.packed["block"], len(queries["query"])
+        best = leaders.get(team, np.full((count, k), np.iinfo(np.int64).min))
+        asking, places, scores, floors = _heads(queries, rows, slices, depth)
+        rises = as_longs(scores) >= best[asking, 0]
+        found = _best_of(k, queries["vec_id"], rows, asking[rises], places[rises], scores[rises])
+
+        lengths, added = found.value_lengths().to_numpy(), np.repeat(best[:, :1], k, axis=1)
+        added[np.arange(k) < lengths[:, None]] = found.values.field("score").to_numpy()
+        best = leaders[team] = np.sort(np.hstack([best, added]))[:, k:]
+        told = np.flatnonzero((lengths > 0) | (floors.sum(axis=1) >= best[:, 0]))
+        names = (pa.repeat(name, len(told)) for name in (team, rows.packed["block"]))
+        yield [queries["query"].take(told), *names, floors[told].tolist(), floors[told].sum(axis=1), found.take(told)]
+
+
+def _heads(queries: Block, rows: Block, slices: int, depth: int) -> tuple[np.ndarray, ...]:
+    """The query, the place and the score of every nominee, and the floors by query and slice."""
+    left, right = for_exact_products(queries.matrix, rows.matrix)
+    lists = np.stack([left[first::slices].T @ right[first::slices] for first in range(slices)])
+    is_nominee, floors = np.ones(lists.shape[1:], bool), np.full(lists.shape[:2], -inf)
+    # Huge scores have no exact floor in a double, so their lists hold nothing back.
+    if (held_back := lists.shape[2] - depth) > 0 and lists.dtype != object:
+        order = lists.argpartition(held_back - 1, axis=2)
+        floors = np.take_along_axis(lists, order[:, :, held_back - 1, None], axis=2)[:, :, 0]
+        is_nominee[:] = False
+        np.put_along_axis(is_nominee, np.hstack(order[:, :, held_back:]), True, axis=1)
+    asking, places = np.nonzero(is_nominee)
+    return asking, places, lists[:, asking, places].sum(axis=0), floors.T
 
 
 def _collect_and_resolve(k: int, slices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

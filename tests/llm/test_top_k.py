@@ -58,15 +58,15 @@ def test_large_vectors_take_part_and_only_a_returned_score_must_fit(spark):
 def test_the_second_phase_goes_through_fewer_lists_than_the_first(spark, monkeypatch, depth, share):
     chance, revisited, open_blocks = random.Random(2), [], top_k._open_blocks
 
-    def counted(heads, *others):
-        blocks = open_blocks(heads, *others)
-        revisited.append(sum(len(row.asking) for row in blocks.collect()) / heads.count())
+    def counted(*arguments):
+        blocks = open_blocks(*arguments)
+        revisited.append(sum(len(row.asking) for row in blocks.collect()))
         return blocks
 
     monkeypatch.setattr(top_k, "_open_blocks", counted)
     rows = [(n if n < 200 else 10 * n + 1, [chance.gauss(0, 1) for _ in range(16)]) for n in range(3_000)]
     assert_same_rows(search(spark, rows, 3, depth=depth, block_rows=250), all_pairs(rows, 3))
-    assert revisited[0] < share
+    assert revisited[0] < share * 20 * 3_000 / 250
 
 
 def test_the_job_equals_its_sql(spark, small_dir):
