@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studyhall.lineage import materialize_and_measure
 from studyhall.llm.arrays import offsets_of
 from studyhall.llm.runtime import Columns, per_partition, per_text, small_batches, with_fields
 from studyhall.llm.texts import folded_bytes, text_or_empty
@@ -48,26 +49,31 @@ class LanguageModel:
     gains: tuple[np.ndarray, ...]
 
 
-def fit_languages(examples: DataFrame, smoothing: float = 0.02, bucket_bits: int = 18) -> LanguageModel:
+def fit_languages(
+    examples: DataFrame, smoothing: float = 0.02, bucket_bits: int = 18, max_model_bytes: int = 1 << 30
+) -> LanguageModel:
     """Count the n-grams of all rows that have a ``lang`` and a ``text`` with a letter. Repeated rows count again.
 
     ``smoothing`` is the weight with which the average of all languages is mixed into each. An n-gram that was never
     seen thus favours none, however different the amounts of text that they were learned from. Each language has
-    ``2 ** bucket_bits`` buckets, however many there are, and takes eight bytes for each one that it fills.
+    ``2 ** bucket_bits`` buckets, however many there are, and takes eight bytes for each one that it fills. As every
+    task gets the model, one that measures more than ``max_model_bytes`` raises ``ValueError``; it is never shrunk.
     """
     examples = examples.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull() & _has_letter())
     texts = examples.select("lang", folded_bytes().alias("text"))
     blank = np.unique([*_gram_buckets(_in_spans([b""])[0], bucket_bits)]).tolist()
-    counted = (
+    counted, measured = materialize_and_measure(
         per_partition(texts, partial(_count_grams, bucket_bits), "lang string, bucket int, count long")
         .where(~F.col("bucket").isin(blank))
         .groupBy("lang", "bucket")
         .agg(F.sum("count").alias("count"))
         .groupBy("lang")
-        .agg(F.collect_list(F.struct("bucket", "count")).alias("cells"))
-        .toArrow()
-        .sort_by("lang")
+        .agg(F.collect_list(F.struct("bucket", "count")).alias("cells")),
+        size=F.sum(8 * F.size("cells").cast("long")),
     )
+    if (measured["size"] or 0) > max_model_bytes:
+        raise ValueError(f"the model would take {measured['size']} bytes; does lang really name languages?")
+    counted = counted.toArrow().sort_by("lang")
     buckets, counts = ([own.values.field(name).to_numpy() for own in counted["cells"]] for name in ("bucket", "count"))
     shares, average = [own / own.sum() for own in counts], np.zeros(1 << bucket_bits)
     for own, share in zip(buckets, shares):

@@ -59,6 +59,8 @@ def test_forty_languages_get_the_same_buckets_as_four(spark):
     assert few.bucket_bits == many.bucket_bits and [*map(sorted, few.buckets)] == [*map(sorted, many.buckets[:4])]
     identified = identify_languages(corpus(spark, [(n, text(n, 100 + n)) for n in range(40)]), many)
     assert_same_rows(identified.select("doc_id", "lang_pred"), [(n, lang) for n, _, lang in examples])
+    with pytest.raises(ValueError, match="the model would take"):
+        fit_languages(corpus(spark, examples), max_model_bytes=1_000)
 
 
 def test_a_short_text_gets_the_language_that_plain_n_gram_counts_favour(spark):
