@@ -28,7 +28,7 @@ from studyhall.operators.joins import lookup, narrow, stack
 from studyhall.operators.ordering import adjacent_pairs
 from studyhall.operators.records import BAD_VALUE, KEY, MALFORMED, VALUES
 from studyhall.schema import GENERATIONS, TABLES
-from studyhall.sources.tables import Tables
+from studyhall.sources.tables import StoredRows
 
 # Reasons for refusal. Of several that apply to a record, the first is reported.
 REASONS = [MALFORMED, BAD_VALUE, MISSING_VALUE, BAD_STATE, DUPLICATE_KEY, MISSING_PARENT, *AWARD_RULES]
@@ -51,7 +51,7 @@ class Delivery:
     faulty: int
 
 
-def refused_records(delivery: Delivery, stored: Tables) -> DataFrame:
+def refused_records(delivery: Delivery, stored: StoredRows) -> DataFrame:
     """``line_id`` and ``reason`` of the records that fail when inserted singly, in ``line_id`` order."""
     sound = F.col("fault").isNull()
     refusals, uses = _own_faults(delivery, "line_id"), _disputed_uses(delivery, sound, "line_id", stored)
@@ -60,7 +60,7 @@ def refused_records(delivery: Delivery, stored: Tables) -> DataFrame:
     return refusals.select(F.col("unit").alias("line_id"), _reason().alias("reason"))
 
 
-def refused_files(delivery: Delivery, stored: Tables) -> DataFrame:
+def refused_files(delivery: Delivery, stored: StoredRows) -> DataFrame:
     """``file_name``, ``first_bad_line`` and its ``reason`` for files that fail when loaded in name order.
 
     A file is checked as a whole, so a task may name a prerequisite from anywhere in its own file.
@@ -109,7 +109,7 @@ def _own_faults(delivery: Delivery, unit: str) -> DataFrame:
     return faulty.select(F.col(unit).alias("unit"), _flaw(F.col("fault")).alias("flaw"))
 
 
-def _disputed_uses(delivery: Delivery, counts: Column, unit: str, stored: Tables) -> DataFrame | None:
+def _disputed_uses(delivery: Delivery, counts: Column, unit: str, stored: StoredRows) -> DataFrame | None:
     """The uses of keys that could get a unit refused or that such a use depends on.
 
     Only records for which ``counts`` is true use keys. The result is None if the whole delivery is clean.

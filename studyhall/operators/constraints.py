@@ -39,7 +39,7 @@ def own_fault(table: str) -> Column:
 
 
 def related_keys(rows: DataFrame, table: str, stored: Tables, count: int | None = None) -> dict[str, DataFrame]:
-    """Of the table and its parents, as far as they are stored: the keys that the rows hold or name, and a few more."""
+    """Of the table and each of its parents, the stored keys that the rows hold or name, and a few more."""
     columns, count = defaultdict(list, {table: [key_of(table)]}), rows.count() if count is None else count
     for field in fields_of(table):
         if field.parent:
@@ -49,7 +49,7 @@ def related_keys(rows: DataFrame, table: str, stored: Tables, count: int | None
         wanted = rows.select(F.explode(F.array(*columns[name])).alias(key_of(name)))
         return KeyFilter(wanted, count * len(columns[name]))(stored[name].select(key_of(name)))
 
-    return {name: keys_of(name) for name in columns if name in stored}
+    return {name: keys_of(name) for name in columns}
 
 
 def has_violations(offered: Mapping[str, DataFrame], stored_keys: Mapping[str, DataFrame]) -> bool:
@@ -71,16 +71,15 @@ def has_violations(offered: Mapping[str, DataFrame], stored_keys: Mapping[str, D
     return has_key_conflicts(stack(named))
 
 
-def judge_rows(rows: DataFrame, table: str, stored: Tables, count: int | None = None) -> DataFrame:
+def judge_rows(rows: DataFrame, table: str, known: Mapping[str, DataFrame]) -> DataFrame:
     """Complete each row's ``fault`` as if the rows were inserted singly, in the order of their unique ``row_id``.
 
     A fault that a row has already stands. After it come a key that a stored or an inserted row holds, and then a
-    reference to no such row; a task may name itself. The rows are read several times.
+    reference to no such row; a task may name itself. ``known`` has the ``related_keys``, and a reference to a table
+    that it lacks is not tested.
     """
-    key, known = key_of(table), related_keys(rows, table, stored, count)
-    judged = rows.withColumns({"is_orphan": F.lit(False), "found": F.lit(False)})
-    if table in known:
-        judged = _with_found(judged, key, known[table])
+    key = key_of(table)
+    judged = _with_found(rows, key, known[table]).withColumn("is_orphan", F.lit(False))
     judged = judged.withColumn("fault", F.coalesce("fault", F.when(F.col("found"), DUPLICATE_KEY)))
     references = [field for field in fields_of(table) if field.parent in known]
     for field in references:

@@ -10,7 +10,7 @@ from studyhall.lineage import materialize
 from studyhall.operators.joins import lookup, narrow, stack
 from studyhall.operators.records import KEY, VALUES, by_field
 from studyhall.schema import TABLES, key_of
-from studyhall.sources.tables import Tables
+from studyhall.sources.tables import StoredRows
 
 MISSING_VALUE, BAD_STATE = "missing_value", "bad_state"
 DUPLICATE_KEY, MISSING_PARENT = "duplicate_key", "missing_parent"
@@ -34,7 +34,7 @@ def disallowed_states(records: DataFrame) -> DataFrame:
     return disallowed.select("line_id", "table_name", F.col("value").alias("state_value"))
 
 
-def duplicate_keys(records: DataFrame, stored: Tables) -> DataFrame:
+def duplicate_keys(records: DataFrame, stored: StoredRows) -> DataFrame:
     """The keys that several records hold or that a stored table has already."""
     held = materialize(records.select("table_name", F.col(KEY).alias("key"), "line_id").dropna(subset="key"))
     return (
@@ -49,7 +49,7 @@ def duplicate_keys(records: DataFrame, stored: Tables) -> DataFrame:
     )
 
 
-def missing_parents(records: DataFrame, stored: Tables) -> DataFrame:
+def missing_parents(records: DataFrame, stored: StoredRows) -> DataFrame:
     """One row per record and foreign key that names neither a stored row nor one of the records."""
     parents = parent_tables(TABLES)
     delivered = records.where(F.col("table_name").isin(parents)).select("table_name", F.col(KEY).alias("key"))
@@ -83,7 +83,7 @@ def with_own_fault(records: DataFrame) -> DataFrame:
     return records.withColumn("fault", F.coalesce("fault", broken))
 
 
-def flag_orphans(records: DataFrame, stored: Tables, table: str) -> DataFrame:
+def flag_orphans(records: DataFrame, stored: StoredRows, table: str) -> DataFrame:
     """Give a ``fault`` to the records of one table that point to a row that is not stored."""
     records = with_own_fault(records)
     for name, field in zip(VALUES, TABLES[table]):
@@ -94,7 +94,7 @@ def flag_orphans(records: DataFrame, stored: Tables, table: str) -> DataFrame:
     return records
 
 
-def stored_keys(stored: Tables, names: Iterable[str]) -> DataFrame:
+def stored_keys(stored: StoredRows, names: Iterable[str]) -> DataFrame:
     """``table_name`` and ``key``, spelled as in records, of all rows of the named tables."""
     return stack(stored[name].selectExpr(f"'{name}' AS table_name", f"string({key_of(name)}) AS key") for name in names)
 

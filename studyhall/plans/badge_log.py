@@ -24,9 +24,12 @@ def store_badge_events(store: Store, events: DataFrame) -> None:
     events = events.to(StructType.fromDDL(schema_of(BADGE_LOG)))
     if BADGE_LOG in store:
         events = materialize(events.join(KeyFilter(events.select("id"))(store[BADGE_LOG]), events.columns, "left_anti"))
-    if has_violations({BADGE_LOG: events}, related_keys(events, BADGE_LOG, store)):
+    known = related_keys(events, BADGE_LOG, store)
+    if "peers" not in store:
+        del known["peers"]
+    if has_violations({BADGE_LOG: events}, known):
         offered = events.withColumns({"row_id": F.monotonically_increasing_id(), "fault": own_fault(BADGE_LOG)})
-        raise refusal(judge_rows(materialize(offered), BADGE_LOG, store), BADGE_LOG)
+        raise refusal(judge_rows(materialize(offered), BADGE_LOG, known), BADGE_LOG)
     store.commit({BADGE_LOG: Append(events)})
 
 

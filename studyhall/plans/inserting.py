@@ -93,7 +93,7 @@ def _insert(
         rows = rows.withColumn("fault", F.coalesce("fault", own_fault(table)))
         if table == "xp" and bookkeeping:
             rows = materialize(with_award_fault(draft, rows))
-        rows = materialize(judge_rows(rows, table, draft, count))
+        rows = materialize(judge_rows(rows, table, related_keys(rows, table, draft, count)))
         if not quarantine and not rows.dropna(subset="fault").isEmpty():
             raise refusal(rows, table)
         return rows

@@ -28,7 +28,7 @@ from studyhall.session import run_concurrently
 from studyhall.sources import folders
 from studyhall.sources.csv_files import open_files, read_lines
 from studyhall.sources.store import Append, Change, Store
-from studyhall.sources.tables import Tables, fingerprint
+from studyhall.sources.tables import StoredRows, fingerprint
 
 # Logs kept in the store: the fate of every file and of every singly loaded record, and the quarantine.
 FILE_LOG, RECORD_LOG, REFUSED_RECORDS = "imported_files", "imported_records", "refused_records"
@@ -134,7 +134,7 @@ def import_sound_records(store: Store, records: DataFrame, delivery: str, booked
 
 @contextmanager
 def sound_record_changes(
-    store: Tables, records: DataFrame, delivery: str, booked: str | None = None
+    store: StoredRows, records: DataFrame, delivery: str, booked: str | None = None
 ) -> Iterator[tuple[dict[str, Change], DataFrame]]:
     """Yield the changes that ``import_sound_records`` makes, and the outcomes, to commit within the block."""
     logged = {"delivery": F.lit(delivery), "digest": _digest(), "line_no": F.col("line_no").cast("bigint")}

@@ -1,6 +1,6 @@
 """Reading tables by name, always with their declared schemas."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,8 @@ class ParquetFolder:
 
 
 type Tables = ParquetFolder | Store
+# Whole tables, or just those of their rows that concern a batch.
+type StoredRows = Tables | Mapping[str, DataFrame]
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
