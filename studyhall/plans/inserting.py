@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from studyhall.lineage import materialize, materialize_and_measure
 from studyhall.operators.check_facts import tally_reviews
-from studyhall.operators.constraints import declared_fields, judge_rows, own_fault
+from studyhall.operators.constraints import declared_fields, judge_rows, own_fault, related_keys
 from studyhall.operators.integrity import EXAMPLES_IN_ERRORS, IntegrityError
 from studyhall.operators.joins import lookup, stack
 from studyhall.operators.ledger import PAIR, running_pair_points
