@@ -5,130 +5,173 @@ The method follows Nong, Zhang and Chan (2009) and its external form by Bingmann
 upward pass over the symbols induces the order of all falling suffixes, and a downward pass that of the rising ones.
 The valleys themselves are ordered by naming the substrings between them and sorting the text of names recursively.
 
-In a pass, suffixes wait in a disk-backed priority queue as tuples of first symbol, position and common prefix with
-the suffix before. Everything else is handled in blocks over arrays of the workspace, so memory stays bounded.
+In a pass, suffixes wait in a disk-backed priority queue under their first symbol. A *tuple* carries the position, the
+common prefix with the suffix before, whether the first symbol is doubled, and the symbols to the left, so it induces
+its neighbour without the text. Between the passes, arrays on disk are permuted by sorting and scanning.
+
+Two things are still fetched out of order: more text where a substring outruns the symbols that a tuple carries, and
+one cell per symbol of the alphabet, which lies on disk too if the names of a deeper level are very many.
 """
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 from studyhall.llm.arrays import changes, ranges, stable_order
+from studyhall.llm.disk_arrays import Array
+from studyhall.llm.excerpts import Excerpts, common_prefixes
 from studyhall.llm.spilling import SpillQueue, Workspace
 
 MAX_SYMBOLS = 2**31 - 1
 
-_LOW_HALF = 0xFFFFFFFF
+_DOUBLED = 1 << 31
 _MIN_STEP = 512
+_SHORT_RUN = 4
 _NEVER = -2
 
 # Positions of suffixes in order, and the length of the prefix that each shares with the one before.
-type Suffixes = tuple[np.ndarray, np.ndarray]
-# Suffixes that leave the queue: priorities, positions, common prefixes and the priorities of their left neighbours.
-type Step = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+type Suffixes = tuple[Array, Array]
+
+
+class _Step(NamedTuple):
+    """Suffixes that leave the queue. ``following`` is the priority of the left neighbour that each could induce."""
+
+    priorities: np.ndarray
+    positions: np.ndarray
+    prefixes: np.ndarray
+    is_doubled: np.ndarray
+    preceding: np.ndarray
+    following: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> "_Step":
+        return _Step(*(column.take(chosen, axis=0) for column in self))
 
-def sort_suffixes(text: np.ndarray, alphabet: int, space: Workspace) -> Suffixes:
+
+def sort_suffixes(text: Array, alphabet: int, space: Workspace) -> Suffixes:
     """All suffixes of a text whose symbols are below ``alphabet`` and which has its only 0 at the end."""
     if len(text) > MAX_SYMBOLS:
         raise ValueError("positions have 31 bits; cut the text into more shards")
     if len(text) == 1:
         return np.zeros(1, np.int32), np.zeros(1, np.int32)
-    valleys = _find_valleys(text, space)
-    seeds = _valley_suffixes(text, valleys, _order_valleys(text, alphabet, valleys, space), space)
-
-    order, shared, end = space.zeros(len(text), np.int32), space.zeros(len(text) + 1, np.int32), len(text)
-    for positions, prefixes, _ in _induce_both_ways(text, alphabet, seeds, space, with_prefixes=True):
-        start = end - len(positions)
-        order[start:end], shared[start + 1 : end + 1] = positions[::-1], prefixes[::-1]
+    excerpts, valleys = Excerpts(text, alphabet), _find_valleys(text, space)
+    seeds = _sorted_seeds(excerpts, valleys, _order_valleys(excerpts, valleys, space), space)
+
+    order, shared, end = space.zeros(len(text), np.int32), space.zeros(len(text), np.int32), len(text)
+    for step in _induce_both_ways(excerpts, seeds, space, with_prefixes=True):
+        start = end - len(step.positions)
+        order[start:end] = step.positions[::-1]
+        shared[start + 1 : end + 1] = step.prefixes[::-1][: len(text) - start - 1]
         end = start
-    order[0] = len(text) - 1
-    return order, shared[:-1]
+    order[:1] = len(text) - 1
+    return order, shared
 
 
-def _find_valleys(text: np.ndarray, space: Workspace) -> np.ndarray:
-    valleys, count, steps = space.zeros(len(text) // 2 + 1, np.int32), 0, np.empty(0, np.int64)
+def _find_valleys(text: Array, space: Workspace) -> Array:
+    found, count, fell_at = space.zeros(len(text) // 2 + 1, np.int32), 0, np.empty(0, np.int64)
     for block in space.blocks(1, len(text)):
-        in_block = block.start + np.flatnonzero(text[block] != text[block.start - 1 : block.stop - 1])
-        steps = np.concatenate([steps[-1:], in_block])
-        falls = text[steps] < text[steps - 1]
-        found = steps[:-1][falls[:-1] & ~falls[1:]]
-        valleys[count : count + len(found)] = found
-        count += len(found)
-    valleys[count] = len(text) - 1
-    return valleys[: count + 1]
-
-
-def _order_valleys(text: np.ndarray, alphabet: int, valleys: np.ndarray, space: Workspace) -> Suffixes:
+        symbols = text[block.start - 1 : block.stop]
+        turns = np.flatnonzero(symbols[1:] != symbols[:-1])
+        steps = np.concatenate([fell_at, block.start + turns])
+        falls = np.concatenate([np.ones(len(fell_at), bool), symbols[turns + 1] < symbols[turns]])
+        in_block, fell_at = steps[:-1][falls[:-1] & ~falls[1:]], steps[-1:][falls[-1:]]
+        found[count : count + len(in_block)] = in_block
+        count += len(in_block)
+    valleys = space.zeros(count + 1, np.int32)
+    for block in space.blocks(0, count):
+        valleys[block] = found[block]
+    valleys[count:] = len(text) - 1
+    return valleys
+
+
+def _order_valleys(excerpts: Excerpts, valleys: Array, space: Workspace) -> Suffixes:
     """The valleys' numbers in the order of their suffixes, and how many whole substrings neighbours share."""
-    names, distinct = _name_substrings(text, alphabet, valleys, space)
+    names = space.scatter(space.zeros(len(valleys), np.int32), _name_substrings(excerpts, valleys, space))
+    distinct = max(int(names[block].max()) for block in space.blocks(0, len(names))) + 1
     if distinct < len(names):
         return sort_suffixes(names, distinct, space)
-    order = space.zeros(len(names), np.int32)
-    for block in space.blocks(0, len(names)):
-        order[names[block]] = np.arange(block.start, block.stop)
-    return order, space.zeros(len(names), np.int32)
-
-
-def _name_substrings(text: np.ndarray, alphabet: int, valleys: np.ndarray, space: Workspace) -> tuple[np.ndarray, int]:
-    """The rank of each substring from one valley to the next, equal ones sharing it, and the number of ranks."""
-    order = _sort_substrings(text, alphabet, valleys, space)
-    names, highest = space.zeros(len(valleys), np.int32), 0
-    for block in space.blocks(1, len(valleys)):
-        numbers = order[block.start - 1 : block.stop]
-        starts = valleys[numbers]
-        lengths = valleys.take(numbers + 1, mode="clip") - starts + 1
-        alike = np.flatnonzero(lengths[1:] == lengths[:-1])
-        is_new = np.ones(len(numbers) - 1, bool)
-        is_new[alike] = _common_prefixes(text, starts[alike], starts[alike + 1], lengths[alike]) < lengths[alike]
-        names[numbers[1:]] = highest + np.cumsum(is_new)
-        highest += int(is_new.sum())
-    return names, highest + 1
-
-
-def _sort_substrings(text: np.ndarray, alphabet: int, valleys: np.ndarray, space: Workspace) -> np.ndarray:
-    """Inducing from unsorted valleys orders them by the text up to the next valley."""
+    inverse = ((names[block], np.arange(block.start, block.stop)) for block in space.blocks(0, len(names)))
+    return space.scatter(space.zeros(len(names), np.int32), inverse), space.zeros(len(names), np.int32)
+
+
+def _name_substrings(excerpts: Excerpts, valleys: Array, space: Workspace) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers of valleys with the rank of the substring from each to the next. Equal ones share it; the last has 0."""
     # Valleys are never adjacent, so half a position identifies one.
-    number_at = space.zeros(len(text) // 2 + 1, np.int32)
+    number_at = space.zeros(len(excerpts.text) // 2 + 1, np.int32)
     for block in space.blocks(0, len(valleys)):
-        number_at[valleys[block] >> 1] = np.arange(block.start, block.stop)
-    seeds = ((valleys[block], 0) for block in space.blocks(0, len(valleys)))
+        number_at.put(valleys[block] >> 1, np.arange(block.start, block.stop))
+
+    def describe(starts: np.ndarray) -> np.ndarray:
+        numbers = number_at.take(starts >> 1)
+        return np.column_stack([numbers, valleys.take(numbers + 1, mode="clip") - starts + 1, excerpts.onward(starts)])
+
+    order, previous, highest = _sort_substrings(excerpts, valleys, space), describe(valleys[-1:]), 0
+    for rows in space.gather(excerpts.text, (order[block] for block in space.blocks(1, len(order))), describe):
+        before, lengths = np.concatenate([previous, rows[:-1]]), rows[:, 1]
+        enough = np.where(before[:, 1] == lengths, lengths, 0)
+        ranks = highest + np.cumsum((enough == 0) | (excerpts.shared(before[:, 2:], rows[:, 2:], enough) < lengths))
+        yield rows[:, 0], ranks
+        previous, highest = rows[-1:], ranks[-1]
 
+
+def _sort_substrings(excerpts: Excerpts, valleys: Array, space: Workspace) -> Array:
+    """Inducing from unsorted valleys orders them by the text up to the next valley."""
+    seeds = (_seeds_at(excerpts, valleys[block]) for block in space.blocks(0, len(valleys)))
     order, end = space.zeros(len(valleys), np.int32), len(valleys)
-    for positions, _, rises in _induce_both_ways(text, alphabet, seeds, space, with_prefixes=False):
-        rising = positions[rises]
-        found = rising[text[rising - 1] > text[rising]]
-        order[end - len(found) : end] = number_at[found[::-1] >> 1]
+    for step in _induce_both_ways(excerpts, seeds, space, with_prefixes=False):
+        found = step.positions[(step.priorities & 1 == 0) & (step.following >= 0) & (step.following < step.priorities)]
+        order[end - len(found) : end] = found[::-1]
         end -= len(found)
-    order[0] = len(valleys) - 1
+    order[:1] = valleys[-1:]
     return order
 
 
-def _valley_suffixes(text: np.ndarray, valleys: np.ndarray, by_name: Suffixes, space: Workspace) -> Iterator[Suffixes]:
+def _tuples(positions: np.ndarray, prefixes: np.ndarray | int, is_doubled: np.ndarray, left: np.ndarray) -> np.ndarray:
+    return np.column_stack([positions.astype(np.int64, copy=False) << 32 | is_doubled * _DOUBLED | prefixes, left])
+
+
+def _seeds_at(excerpts: Excerpts, positions: np.ndarray) -> np.ndarray:
+    """Rows of a first symbol followed by a tuple, whose common prefix is still 0."""
+    first, second = excerpts.text.take(positions + np.arange(2)[:, None], mode="wrap")
+    return np.column_stack([first, _tuples(positions, 0, first == second, excerpts.before(positions))])
+
+
+def _sorted_seeds(excerpts: Excerpts, valleys: Array, by_name: Suffixes, space: Workspace) -> Iterator[np.ndarray]:
     """Translate sorted suffixes of the text of names back into positions and prefix lengths in symbols."""
     order, shared_names = by_name
-    yield valleys[-1:], np.zeros(1, np.int32)
-    for block in space.blocks(1, len(order)):
-        starts = valleys[order[block]]
-        parting = valleys[order[block] + shared_names[block]]
-        other = valleys[order[block.start - 1 : block.stop - 1] + shared_names[block]]
-        yield starts, parting - starts + _common_prefixes(text, parting, other)
+
+    def partings(back: int) -> Iterator[np.ndarray]:
+        """Where the shared substrings end, in each suffix or in the one before it."""
+        blocks = space.blocks(1, len(order))
+        numbers = (order[block.start - back : block.stop - back] + shared_names[block] for block in blocks)
+        return space.gather(excerpts.text, numbers, lambda chosen: excerpts.onward(valleys.take(chosen)))
+
+    yield _seeds_at(excerpts, valleys[-1:])
+    in_order = (order[block] for block in space.blocks(1, len(order)))
+    bare = space.gather(excerpts.text, in_order, lambda chosen: _seeds_at(excerpts, valleys.take(chosen)))
+    for seeds, ours, theirs in zip(bare, partings(0), partings(1)):
+        seeds[:, 1] |= ours[:, 0] - (seeds[:, 1] >> 32) + excerpts.shared(ours, theirs)
+        yield seeds
 
 
 def _induce_both_ways(
-    text: np.ndarray, alphabet: int, seeds: Iterable[Suffixes], space: Workspace, with_prefixes: bool
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """From valleys in ascending order, all suffixes but the last in descending order, and whether each rises."""
-    falling, shared, count = space.zeros(len(text), np.int32), space.zeros(len(text) + 1, np.int32), 0
-    for positions, prefixes, is_induced in _Pass(text, alphabet, space, with_prefixes, upward=True).run(seeds):
-        end = count + np.count_nonzero(is_induced)
-        falling[count:end], shared[count:end] = positions[is_induced], prefixes[is_induced]
-        count = end
-    backwards = (
-        (falling[block][::-1], shared[block.start + 1 : block.stop + 1][::-1])
-        for block in reversed(space.blocks(0, count))
-    )
-    return _Pass(text, alphabet, space, with_prefixes, upward=False).run(backwards)
+    excerpts: Excerpts, seeds: Iterable[np.ndarray], space: Workspace, with_prefixes: bool
+) -> Iterator[_Step]:
+    """From valleys in ascending order, all suffixes but the last in descending order."""
+    falling, count = space.zeros((len(excerpts.text), 2 + excerpts.width), np.int64), 0
+    for step in _Pass(excerpts, space, with_prefixes, upward=True).run(seeds):
+        rows = np.column_stack([step.priorities >> 1, _tuples(*step[1:-1])]).compress(step.priorities & 1 == 0, axis=0)
+        falling[count : count + len(rows)] = rows
+        count += len(rows)
+
+    def backwards() -> Iterator[np.ndarray]:
+        """In this direction, the suffix before is the next greater one."""
+        for block in space.blocks(0, count, backwards=True):
+            rows = falling[block.start : block.stop + 1][::-1].copy()
+            rows[1:, 1] = rows[1:, 1] & -_DOUBLED | rows[:-1, 1] & _DOUBLED - 1
+            yield rows[1:]
+
+    return _Pass(excerpts, space, with_prefixes, upward=False).run(backwards())
 
 
 class _Pass:
@@ -138,43 +181,47 @@ class _Pass:
     suffixes that nothing they induce could overtake.
     """
 
-    def __init__(self, text: np.ndarray, alphabet: int, space: Workspace, with_prefixes: bool, upward: bool):
-        self._text, self._alphabet, self._upward, self._block = text, alphabet, upward, space.block
+    def __init__(self, excerpts: Excerpts, space: Workspace, with_prefixes: bool, upward: bool):
+        self._excerpts, self._text, self._upward, self._block = excerpts, excerpts.text, upward, space.block
         self._queue, self._wanted = SpillQueue(space), _MIN_STEP
-        self._history = _PrefixHistory(text, alphabet, space) if with_prefixes else None
+        self._history = _PrefixHistory(excerpts.text, excerpts.alphabet, space) if with_prefixes else None
 
-    def run(self, seeds: Iterable[Suffixes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Yield the positions in the pass's order, their common prefixes, and whether each suffix was induced."""
-        for positions, prefixes in seeds:
-            self._queue.push(self._priority_at(positions) + 1, positions.astype(np.int64) << 32 | prefixes)
+    def run(self, seeds: Iterable[np.ndarray]) -> Iterator[_Step]:
+        """Yield the seeds and all that they induce, in the pass's order."""
+        for rows in seeds:
+            self._queue.push(self._priority(rows[:, 0]) + 1, rows[:, 1:])
         while len(self._queue):
-            priorities, positions, prefixes, following = self._step()
-            parents = np.flatnonzero(following >= priorities)
-            following, children = following.take(parents), (positions.take(parents) - 1) << 32
+            step, prefixes = self._step(), 0
+            parents = np.flatnonzero(step.following >= step.priorities)
+            following, children = step.following.take(parents), step.positions.take(parents) - 1
             if self._history:
-                self._history.mend_seams(priorities, positions, prefixes)
-                children |= self._history.extend(prefixes, parents, following >> 1)
-            self._queue.push(following, children)
-            yield positions, prefixes, priorities & 1 == 0
-
-    def _priority_at(self, positions: np.ndarray) -> np.ndarray:
-        symbols = self._text.take(positions).astype(np.int64)
-        priorities = (symbols if self._upward else self._alphabet - 1 - symbols) << 1
-        priorities[positions < 0] = _NEVER
+                self._history.mend_seams(step)
+                prefixes = self._history.extend(step.prefixes, parents, following >> 1)
+            preceding = self._excerpts.move_left(step.preceding.take(parents, axis=0), children)
+            is_doubled = following == step.priorities.take(parents)
+            self._queue.push(following, _tuples(children, prefixes, is_doubled, preceding))
+            yield step
+
+    def _priority(self, symbols: np.ndarray) -> np.ndarray:
+        return (symbols if self._upward else self._excerpts.alphabet - 1 - symbols) << 1
+
+    def _priority_before(self, positions: np.ndarray, preceding: np.ndarray) -> np.ndarray:
+        priorities = self._priority(self._excerpts.nearest(preceding))
+        priorities[positions == 0] = _NEVER
         return priorities
 
-    def _step(self) -> Step:
-        priorities, payloads = self._queue.peek(self._wanted)
-        positions = payloads >> 32
-        following = self._priority_at(positions - 1)
+    def _step(self) -> _Step:
+        priorities, tuples = self._queue.peek(self._wanted)
+        positions, preceding = tuples[:, 0] >> 32, tuples[:, 1:]
+        following = self._priority_before(positions, preceding)
         last = priorities[-1] + (len(priorities) == len(self._queue))
         last = np.where(following > priorities, following, last).min(initial=last)
 
         # Where a symbol is complete, the runs of it are followed to their ends instead of one step per suffix.
         runners = np.flatnonzero((following == priorities) & (priorities < last))
-        lengths = _common_prefixes(self._text, positions[runners], positions[runners] - 1, direction=-1)
         if len(runners):
-            exits = self._priority_at(positions[runners] - lengths - 1)
+            lengths, at_ends = self._follow_runs(priorities[runners], positions[runners], preceding[runners])
+            exits = self._priority_before(positions[runners] - lengths, at_ends)
             too_many = priorities[runners[lengths.cumsum() > self._block]]
             last = min(exits[exits > priorities[runners]].min(initial=last), too_many.min(initial=last))
             runners = runners[priorities[runners] < last]
@@ -182,29 +229,48 @@ class _Pass:
         count = int(priorities.searchsorted(last, side="right"))
         self._queue.pop(count)
         self._wanted = max(_MIN_STEP, self._wanted // 2 + count)
-        taken = priorities[:count], positions[:count], payloads[:count] & _LOW_HALF, following[:count]
-        return self._with_runs(taken, runners, lengths[: len(runners)]) if len(runners) else taken
-
-    def _with_runs(self, taken: Step, runners: np.ndarray, lengths: np.ndarray) -> Step:
+        prefixes, is_doubled = tuples[:count, 0] & _DOUBLED - 1, tuples[:count, 0] & _DOUBLED > 0
+        taken = _Step(priorities[:count], positions[:count], prefixes, is_doubled, preceding[:count], following[:count])
+        return self._with_runs(taken, runners, lengths[: len(runners)], at_ends) if len(runners) else taken
+
+    def _follow_runs(
+        self, priorities: np.ndarray, positions: np.ndarray, preceding: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """How often each suffix's first symbol recurs to its left, at least once, and what precedes that run."""
+        ends, running = positions.copy(), np.arange(len(positions))
+        for _ in range(_SHORT_RUN):
+            ends[running] -= 1
+            preceding[running] = moved = self._excerpts.move_left(preceding[running], ends[running])
+            running = running[self._priority_before(ends[running], moved) == priorities[running]]
+            if not len(running):
+                return positions - ends, preceding
+        ends[running] -= common_prefixes(self._text, ends[running], ends[running] - 1, direction=-1)
+        preceding[running] = self._excerpts.before(ends[running])
+        return positions - ends, preceding
+
+    def _with_runs(self, taken: _Step, runners: np.ndarray, lengths: np.ndarray, at_ends: np.ndarray) -> _Step:
         """Add the suffixes inside the runs to the left of ``runners``: by symbol, then by distance, then by runner."""
-        priorities, positions, prefixes, following = taken
-        roots, distances = np.repeat(runners, lengths), ranges(np.ones_like(lengths), lengths)
-        order = np.lexsort((distances, priorities[roots]))
-        roots, distances = roots[order], distances[order]
+        priorities, positions = taken.priorities, taken.positions
+        runs, distances = np.repeat(np.arange(len(runners)), lengths), ranges(np.ones_like(lengths), lengths)
+        order = np.lexsort((distances, priorities[runners[runs]]))
+        runs, roots, distances = runs[order], runners[runs[order]], distances[order]
         inside, shared = positions[roots] - distances, np.zeros(len(roots), np.int64)
         if self._history:
             # The first at each distance is compared with the one before; the others inherit from their runners.
             is_first = changes(priorities[roots])
             before = np.where(is_first, priorities.searchsorted(priorities[roots], side="right") - 1, np.roll(roots, 1))
             is_first |= changes(distances)
-            shared[is_first] = _common_prefixes(self._text, positions[roots[is_first]] - 1, positions[before[is_first]])
-            shared[~is_first] = _range_minima(prefixes, before[~is_first] + 1, roots[~is_first] + 1)
+            unsure, shared[is_first] = is_first & taken.is_doubled[before], 1
+            shared[unsure] = common_prefixes(self._text, positions[roots[unsure]] - 1, positions[before[unsure]])
+            shared[~is_first] = _range_minima(taken.prefixes, before[~is_first] + 1, roots[~is_first] + 1)
             shared += distances - is_first
-        onward = self._priority_at(inside - 1)
-        following[runners] = onward[onward == priorities[roots]] = _NEVER
-        added = (priorities[roots], inside, shared, onward)
-        order = np.concatenate([priorities, added[0]]).argsort(kind="stable")
-        return tuple(np.concatenate(columns).take(order) for columns in zip(taken, added))
+        # Before its end a run induces nothing more, so only the nearest symbol matters there, and the runner has that.
+        preceding = np.where((distances == lengths[runs])[:, None], at_ends[runs], taken.preceding[roots])
+        onward = self._priority_before(inside, preceding)
+        taken.following[runners] = onward[onward == priorities[roots]] = _NEVER
+        added = _Step(priorities[roots], inside, shared, np.ones(len(roots), bool), preceding, onward)
+        both = _Step(*map(np.concatenate, zip(taken, added)))
+        return both.take(both.priorities.argsort(kind="stable"))
 
 
 class _PrefixHistory:
@@ -214,20 +280,22 @@ class _PrefixHistory:
     the least common prefix seen between the parents. Of the past, only the minima up to the present are kept.
     """
 
-    def __init__(self, text: np.ndarray, alphabet: int, space: Workspace):
+    def __init__(self, text: Array, alphabet: int, space: Workspace):
         self._text = text
         self._after_last_parent = space.zeros(alphabet, np.int32)
         self._times, self._minima = np.empty(0, np.int64), np.empty(0, np.int32)
         self._now, self._last_priority, self._last_position = 0, -1, 0
 
-    def mend_seams(self, priorities: np.ndarray, positions: np.ndarray, prefixes: np.ndarray) -> None:
-        """Where a symbol's first seed follows its last induced suffix, compare the two; they share only a run."""
-        before = np.concatenate([[self._last_priority], priorities[:-1]])
-        seams = np.flatnonzero(priorities ^ before == 1)
+    def mend_seams(self, step: _Step) -> None:
+        """Where a symbol's first seed follows its last induced suffix, the two share only a run of that symbol."""
+        before = np.concatenate([[self._last_priority], step.priorities[:-1]])
+        seams = np.flatnonzero(step.priorities ^ before == 1)
+        step.prefixes[seams] = 1
+        seams = seams[step.is_doubled[seams]]
         if len(seams):
-            others = np.where(seams > 0, positions[seams - 1], self._last_position)
-            prefixes[seams] = _common_prefixes(self._text, positions[seams], others)
-        self._last_priority, self._last_position = priorities[-1], positions[-1]
+            others = np.where(seams > 0, step.positions[seams - 1], self._last_position)
+            step.prefixes[seams] = common_prefixes(self._text, step.positions[seams], others)
+        self._last_priority, self._last_position = step.priorities[-1], step.positions[-1]
 
     def extend(self, prefixes: np.ndarray, parents: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Take in one step's common prefixes, and give those of the suffixes that its ``parents`` induce."""
@@ -240,7 +308,8 @@ class _PrefixHistory:
             firsts = np.flatnonzero(changes(symbols))
             distinct = symbols.take(firsts)
             since = self._after_last_parent.take(distinct)
-            self._after_last_parent[distinct] = times.take(ends.take(np.append(firsts[1:], len(ends)) - 1) - 1) + 1
+            lasts = np.append(firsts[1:], len(ends)) - 1
+            self._after_last_parent.put(distinct, times.take(ends.take(lasts) - 1) + 1)
             starts = np.concatenate([[0], ends[:-1]])
             starts[firsts] = self._times.searchsorted(since)
             lengths = _range_minima(values, starts, ends) + 1
@@ -261,20 +330,3 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
         np.minimum(table[level, : -(1 << level)], table[level, 1 << level :], out=table[level + 1, : -(1 << level)])
     rows = levels * len(values)
     return np.minimum(table.take(rows + starts), table.take(rows + ends - (1 << levels)))
-
-
-def _common_prefixes(
-    text: np.ndarray, left: np.ndarray, right: np.ndarray, enough: np.ndarray | None = None, direction: int = 1
-) -> np.ndarray:
-    """For how many symbols the text reads alike from two different places. Counting may stop at ``enough``."""
-    lengths, undecided, compared = np.zeros(len(left), np.int64), np.arange(len(left)), 0
-    while len(undecided):
-        # The fewer pairs are left, the more symbols of each are compared at once.
-        steps = compared + np.arange(max(1, min(compared + 4, 4096 // len(undecided))))[:, None]
-        ours, theirs = (text.take(side[undecided] + direction * steps, mode="wrap") for side in (left, right))
-        compared += len(steps)
-        lengths[undecided] = reached = np.where(ours != theirs, steps, compared).min(axis=0)
-        undecided = undecided[reached == compared]
-        if enough is not None:
-            undecided = undecided[enough[undecided] > compared]
-    return lengths

@@ -1,61 +1,110 @@
-"""Arrays and a priority queue for one task, which move to disk when they outgrow the task's memory.
+"""Arrays, permutations and a priority queue for one task, which move to disk when they outgrow the task's memory.
 
 The files lie in Spark's own spill directories and have no name, so they vanish with the task, however it ends.
 Nothing outside the task reads them: if an executor is lost, the task simply runs again.
 """
 
 import os
+import random
 import tempfile
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 
 import numpy as np
 
 from studyhall.llm.arrays import stable_order
+from studyhall.llm.disk_arrays import Array, DiskArray
 
 _MERGE_WIDTH = 16
 _SAMPLES_PER_RUN = 16
+# Larger blocks fall out of the processor's cache.
+_MAX_BLOCK = 1 << 16
 
 
 class Workspace:
     """Hands out arrays, and says how many of their elements to handle at once, to stay near ``memory_bytes``."""
 
     def __init__(self, memory_bytes: int):
-        self.block = max(4, memory_bytes >> 12)
+        self.block = min(max(4, memory_bytes >> 11), _MAX_BLOCK)
         self._largest_in_memory = memory_bytes // 8
 
     def file(self) -> BinaryIO:
-        return tempfile.TemporaryFile(dir=os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None)
+        return tempfile.TemporaryFile(dir=random.choice(os.environ.get("SPARK_LOCAL_DIRS", "").split(",")) or None)
 
-    def zeros(self, shape: int | tuple[int, ...], dtype: type, one_of: int = 1) -> np.ndarray:
-        """An array that is mapped to a file if it is large, or if it is ``one_of`` many that together would be."""
+    def zeros(self, shape: int | tuple[int, ...], dtype: type, one_of: int = 1) -> Array:
+        """An array that lies in a file if it is large, or if it is ``one_of`` many that together would be."""
         if np.prod(shape) * np.dtype(dtype).itemsize * one_of <= self._largest_in_memory:
             return np.zeros(shape, dtype)
-        with self.file() as file:
-            return np.asarray(np.memmap(file, dtype, "w+", shape=shape))
+        return DiskArray(self.file(), tuple(np.atleast_1d(shape).tolist()), dtype, window=32 * self.block)
+
+    def blocks(self, start: int, stop: int, backwards: bool = False) -> Iterator[slice]:
+        firsts = range(start, stop, self.block)
+        return (slice(first, min(first + self.block, stop)) for first in (reversed(firsts) if backwards else firsts))
+
+    def gather(
+        self, source: Array, requests: Iterable[np.ndarray], read: Callable[[np.ndarray], np.ndarray]
+    ) -> Iterator[np.ndarray]:
+        """The rows that ``read`` gives for each block of indices; all blocks but the last must be full.
+
+        If the ``source`` that it reads is on disk, the requests are sorted, answered in one scan and sorted back.
+        """
+        if not isinstance(source, DiskArray):
+            yield from map(read, requests)
+            return
+        by_index, by_request, count = SpillQueue(self), SpillQueue(self), 0
+        for indices in requests:
+            by_index.push(indices, np.arange(count, count + len(indices)))
+            count += len(indices)
+        for indices, numbers in by_index.drain():
+            by_request.push(numbers, read(indices))
+        yield from (rows for _, rows in by_request.drain())
+
+    def scatter(self, target: Array, updates: Iterable[tuple[np.ndarray, np.ndarray]]) -> Array:
+        """Put blocks of indices and values into ``target``. For one on disk they are sorted and written in one scan."""
+        if isinstance(target, DiskArray):
+            by_index = SpillQueue(self)
+            for indices, values in updates:
+                by_index.push(indices, values)
+            updates = by_index.drain()
+        for indices, values in updates:
+            target.put(indices, values)
+        return target
 
-    def blocks(self, start: int, stop: int) -> list[slice]:
-        return [slice(first, min(first + self.block, stop)) for first in range(start, stop, self.block)]
 
-
-@dataclass
 class _Run:
-    """Rows of a key and a payload in key order. ``tier`` counts the merges that they went through."""
+    """Rows of a key and a payload in key order. ``tier`` counts the merges that they went through.
+
+    ``head`` has the next rows: all of them, or a buffer's worth if they are on disk.
+    """
+
+    def __init__(self, rows: Array, buffer: int, tier: int = 0):
+        self._rows, self._buffer = rows, buffer if isinstance(rows, DiskArray) else len(rows)
+        self.head, self._read, self.tier = rows[: self._buffer], self._buffer, tier
 
-    rows: np.ndarray
-    tier: int = 0
+    def __len__(self) -> int:
+        return len(self.head) + max(0, len(self._rows) - self._read)
+
+    def take_through(self, key: int) -> np.ndarray:
+        cut = self.head[:, 0].searchsorted(key, side="right")
+        taken, self.head = self.head[:cut], self.head[cut:]
+        if self._read < len(self._rows) and 2 * len(self.head) <= self._buffer:
+            more = self._rows[self._read : self._read + self._buffer - len(self.head)]
+            self.head, self._read = np.concatenate([self.head, more]), self._read + len(more)
+        return taken
 
 
 class SpillQueue:
-    """A priority queue of 64-bit payloads that takes and gives whole arrays. Equal priorities keep their order.
+    """A priority queue that takes and gives whole arrays. Equal priorities keep their order.
 
-    Only the front of the queue is always in memory. The rest waits in sorted runs, which are read and merged
-    sequentially and lie on disk if they are large. A key is the priority followed by the number of arrival.
+    A payload is a 64-bit integer or a row of them. Only the front of the queue is always in memory. The rest waits in
+    sorted runs, which are read and merged sequentially and lie on disk if they are large. A key is the priority
+    followed by the number of arrival.
     """
 
     def __init__(self, space: Workspace):
-        self._space = space
+        self._space, self._buffer = space, max(2, space.block // 8)
         self._front = np.empty((0, 2), np.int64)
+        self._payload: int | slice = 1
         self._unsorted: list[np.ndarray] = []
         self._runs: list[_Run] = []
         self._arrived = self._size = self._unsorted_size = 0
@@ -64,20 +113,20 @@ class SpillQueue:
         return self._size
 
     def push(self, priorities: np.ndarray, payloads: np.ndarray) -> None:
-        """Add items. Priorities are below 2**31, and a queue takes 2**32 items in its life."""
-        rows = np.empty((len(payloads), 2), np.int64)
-        rows[:, 0] = priorities.astype(np.int64) << 32 | np.arange(self._arrived, self._arrived + len(rows))
-        rows[:, 1] = payloads
+        """Add items. Priorities are below 2**31, and a queue takes 2**32 items in its life, all of one width."""
+        keys = priorities.astype(np.int64) << 32 | np.arange(self._arrived, self._arrived + len(payloads))
+        rows, self._payload = np.column_stack([keys, payloads]), 1 if payloads.ndim == 1 else slice(1, None)
         self._arrived += len(rows)
         self._size += len(rows)
         if len(self._front):
-            is_urgent = rows[:, 0] < self._front[-1, 0]
+            is_urgent = keys < self._front[-1, 0]
             if is_urgent.any():
                 front = np.concatenate([self._front, rows.compress(is_urgent, axis=0)])
                 self._front = front.take(front[:, 0].argsort(kind="stable"), axis=0)
                 rows = rows.compress(~is_urgent, axis=0)
-        self._unsorted.append(rows)
-        self._unsorted_size += len(rows)
+        if len(rows):
+            self._unsorted.append(rows)
+            self._unsorted_size += len(rows)
         if self._unsorted_size >= self._space.block:
             self._close_run()
 
@@ -86,42 +135,54 @@ class SpillQueue:
         if not len(self._front):
             self._close_run()
             self._front = _take_lowest(self._runs, min(4 * count, self._space.block))
-        return self._front[:count, 0] >> 32, self._front[:count, 1]
+        return self._front[:count, 0] >> 32, self._front[:count, self._payload]
 
     def pop(self, count: int) -> None:
         """Drop the first ``count`` of the items that ``peek`` gave."""
         self._front = self._front[count:]
         self._size -= count
 
+    def drain(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Take out all items, in blocks that are full but for the last."""
+        while len(self):
+            parts, missing = [], min(len(self), self._space.block)
+            while missing:
+                priorities, payloads = (column[:missing] for column in self.peek(self._space.block))
+                parts.append((priorities, payloads))
+                self.pop(len(priorities))
+                missing -= len(priorities)
+            yield tuple(map(np.concatenate, zip(*parts)))
+
     def _close_run(self) -> None:
         if self._unsorted_size:
-            self._runs.append(_Run(_in_key_order(self._unsorted)))
+            self._runs.append(self._stored([_in_key_order(self._unsorted)], self._unsorted_size, tier=0))
         self._unsorted, self._unsorted_size = [], 0
         while len(self._runs) >= _MERGE_WIDTH and self._runs[-_MERGE_WIDTH].tier == self._runs[-1].tier:
-            self._runs[-_MERGE_WIDTH:] = [self._merged(self._runs[-_MERGE_WIDTH:])]
+            runs, self._runs = self._runs[-_MERGE_WIDTH:], self._runs[:-_MERGE_WIDTH]
+            self._runs.append(self._stored(self._merged(runs), sum(map(len, runs)), runs[0].tier + 1))
 
-    def _merged(self, runs: list[_Run]) -> _Run:
-        size = sum(len(run.rows) for run in runs)
-        merged, filled = _Run(self._space.zeros((size, 2), np.int64, _MERGE_WIDTH), runs[0].tier + 1), 0
+    def _merged(self, runs: list[_Run]) -> Iterator[np.ndarray]:
         while runs:
-            lowest = _take_lowest(runs, self._space.block)
-            merged.rows[filled : filled + len(lowest)] = lowest
-            filled += len(lowest)
-        return merged
+            yield _take_lowest(runs, self._space.block)
+
+    def _stored(self, parts: Iterable[np.ndarray], size: int, tier: int) -> _Run:
+        rows, filled = None, 0
+        for part in parts:
+            if rows is None:
+                rows = self._space.zeros((size, part.shape[1]), np.int64, _MERGE_WIDTH)
+            rows[filled : filled + len(part)] = part
+            filled += len(part)
+        return _Run(rows, self._buffer, tier)
 
 
 def _take_lowest(runs: list[_Run], count: int) -> np.ndarray:
-    """Remove about ``count`` of the lowest rows from runs that are listed oldest first, and drop spent runs."""
+    """Remove up to about ``count`` of the lowest rows from runs that are listed oldest first, and drop spent runs."""
     stride = max(1, count // _SAMPLES_PER_RUN)
-    samples = np.sort(np.concatenate([run.rows[stride - 1 : count : stride, 0] for run in runs]))
+    samples = np.sort(np.concatenate([run.head[stride - 1 : count : stride, 0] for run in runs]))
     horizon = samples[count // stride - 1] if len(samples) >= count // stride else np.iinfo(np.int64).max
-    taken = []
-    for run in runs:
-        cut = run.rows[:, 0].searchsorted(horizon, side="right")
-        if cut:
-            taken.append(run.rows[:cut])
-            run.rows = run.rows[cut:]
-    runs[:] = [run for run in runs if len(run.rows)]
+    horizon = min([horizon, *(run.head[-1, 0] for run in runs if len(run) > len(run.head))])
+    taken = [run.take_through(horizon) for run in runs if run.head[0, 0] <= horizon]
+    runs[:] = [run for run in runs if len(run.head)]
     return taken[0] if len(taken) == 1 else _in_key_order(taken)
 
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from studyhall.llm.arrays import changes, owners, true_runs, window_hashes, window_minima
+from studyhall.llm.disk_arrays import Array
 from studyhall.llm.induced_sorting import sort_suffixes
 from studyhall.llm.repeats import HOT_ANCHOR_COUNT, SHARD_BYTES, Anchors, WindowRanges, covered, with_repeats
 from studyhall.llm.runtime import Columns, per_text, small_batches, with_fields
@@ -69,6 +70,9 @@ class SuffixMatcher:
         begins[recurs[changes(stretch) | changes(recurs // _PERIODIC_STRIDE)]] = True
         return names, begins
 
+    def whole_windows(self, symbols: np.ndarray) -> np.ndarray:
+        return window_hashes(symbols, self.window)
+
     def match(self, shard: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, WindowRanges]]:
         space = Workspace(self.memory_bytes)
         with space.file() as file:
@@ -80,12 +84,15 @@ class SuffixMatcher:
                 bases = offsets[rows] - offsets[0]
                 yield batch, (rows, starts - bases, ends - bases)
 
-    def _repeated_suffixes(self, text: np.ndarray, space: Workspace) -> np.ndarray:
+    def _repeated_suffixes(self, text: Array, space: Workspace) -> Array:
         order, shared = sort_suffixes(text, _ALPHABET, space)
-        is_repeated = space.zeros(len(text), np.bool_)
-        for block in space.blocks(1, len(text)):
-            ranks = block.start + np.flatnonzero(shared[block] >= self.window)
-            is_repeated[order[ranks]] = is_repeated[order[ranks - 1]] = True
+
+        def marks(block: slice) -> tuple[np.ndarray, np.ndarray]:
+            is_long = shared[block] >= self.window
+            positions = order[block.start - 1 : block.stop][np.append(is_long, False) | np.append(False, is_long)]
+            return positions, np.ones(len(positions), bool)
+
+        is_repeated = space.scatter(space.zeros(len(text), np.bool_), map(marks, space.blocks(1, len(text))))
         for block in space.blocks(0, len(text)):
             for separator in block.start + np.flatnonzero(text[block] == _SEPARATOR):
                 is_repeated[max(0, separator - self.window + 1) : separator + 1] = False
@@ -111,7 +118,7 @@ class _SpooledPieces:
             yield batch, offsets
             start = offsets[-1]
 
-    def joined(self, space: Workspace) -> np.ndarray:
+    def joined(self, space: Workspace) -> Array:
         text = space.zeros(self._length, np.uint16)
         for batch, offsets in self:
             pieces = Texts.of(batch["text"])

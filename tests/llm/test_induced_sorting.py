@@ -1,15 +1,21 @@
 """The disk-backed queue and the suffix sort, against plain sorting."""
 
 import heapq
+import multiprocessing
+import re
 import tracemalloc
+from concurrent.futures import ProcessPoolExecutor
 from itertools import count, pairwise
 from os.path import commonprefix
+from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from studyhall.llm.disk_arrays import DiskArray
 from studyhall.llm.induced_sorting import sort_suffixes
 from studyhall.llm.spilling import SpillQueue, Workspace
 
@@ -35,6 +41,21 @@ def test_the_queue_gives_items_by_priority_and_then_by_arrival(memory, prioritie
             break
 
 
+@pytest.mark.parametrize("memory", [ALL_ON_DISK, 1 << 16, ALL_IN_MEMORY])
+def test_gathering_and_scattering_equal_plain_indexing(memory):
+    chance, space = np.random.default_rng(3), Workspace(memory)
+    places, values = chance.permutation(3000), chance.integers(2**40, size=3000)
+    requests, outside = chance.integers(3000, size=999), chance.integers(-3000, 6000, size=999)
+    updates = ((places[block], values[block]) for block in space.blocks(0, 3000))
+    stored, expected = space.scatter(space.zeros(3000, np.int64), updates), values[places.argsort()]
+    assert isinstance(stored, DiskArray) == (memory != ALL_IN_MEMORY) and np.array_equal(stored[:], expected)
+    answers = space.gather(stored, (requests[block] for block in space.blocks(0, 999)), stored.take)
+    for block, answer in zip(space.blocks(0, 999), answers, strict=True):
+        assert np.array_equal(answer, expected[requests[block]])
+    for mode in ("wrap", "clip"):
+        assert np.array_equal(stored.take(outside, mode=mode), expected.take(outside, mode=mode))
+
+
 @settings(max_examples=150, deadline=None, database=None)
 @given(
     st.lists(st.tuples(st.lists(st.integers(1, 4), max_size=12), st.integers(1, 9)), max_size=6),
@@ -44,8 +65,8 @@ def test_suffixes_and_common_prefixes_equal_those_of_a_plain_sort(periods, memor
     text = [symbol for period, times in periods for symbol in period * times] + [0]
     order, shared = sort_suffixes(np.array(text, np.uint16), 5, Workspace(memory))
     expected = sorted(range(len(text)), key=lambda start: text[start:])
-    assert order.tolist() == expected
-    assert shared.tolist() == [0, *(len(commonprefix([text[a:], text[b:]])) for a, b in pairwise(expected))]
+    assert order[:].tolist() == expected
+    assert shared[:].tolist() == [0, *(len(commonprefix([text[a:], text[b:]])) for a, b in pairwise(expected))]
 
 
 def test_a_shard_is_sorted_in_less_memory_than_its_text_takes():
@@ -58,5 +79,46 @@ def test_a_shard_is_sorted_in_less_memory_than_its_text_takes():
     tracemalloc.stop()
     assert peak < text.nbytes
     in_memory = sort_suffixes(text, 20, Workspace(ALL_IN_MEMORY))
-    assert np.array_equal(order, in_memory[0]) and np.array_equal(shared, in_memory[1])
-    assert shared.max() == len(half)
+    assert np.array_equal(order[:], in_memory[0]) and np.array_equal(shared[:], in_memory[1])
+    assert shared[:].max() == len(half)
+
+
+def test_tuples_carry_their_symbols_so_that_the_text_is_seldom_read_out_of_order(monkeypatch):
+    space, reads, read = Workspace(1 << 20), count(), DiskArray.__getitem__
+    text = space.zeros(100_001, np.uint16)
+    text[:-1] = np.random.default_rng(4).integers(2, 60, 100_000)
+
+    def counted_read(array, rows):
+        if array is text:
+            next(reads)
+        return read(array, rows)
+
+    monkeypatch.setattr(DiskArray, "__getitem__", counted_read)
+    sort_suffixes(text, 258, space)
+    assert 0 < next(reads) < len(text) / 25
+
+
+def resident_bytes(kind: str) -> int:
+    return int(re.search(rf"{kind}:\s*(\d+) kB", Path("/proc/self/status").read_text())[1]) << 10
+
+
+def sort_measured(memory: int, length: int) -> tuple[int, int, int]:
+    """By how much sorting a text of two equal halves raises the peak of resident memory, and the results' checksums."""
+    space = Workspace(memory)
+    # Loading NumPy's code is not what is measured.
+    sort_suffixes(np.append(np.tile(np.random.default_rng(5).integers(1, 4, 500), 2), 0), 4, Workspace(1 << 15))
+    text, before = space.zeros(length + 1, np.int32), resident_bytes("VmRSS")
+    for start in range(0, length, 4096):
+        text[start : start + 4096] = np.random.default_rng(start % (length // 2)).integers(1, 4, 4096)
+    order, shared = sort_suffixes(text, 4, space)
+    return resident_bytes("VmHWM") - before, crc32(order[:]), crc32(shared[:])
+
+
+@pytest.mark.skipif(not Path("/proc/self/status").exists(), reason="needs Linux to measure resident memory")
+def test_a_text_and_its_two_arrays_may_take_ten_times_the_resident_memory():
+    memory, length = 1 << 20, 7 << 17
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as pool:
+        on_disk = pool.submit(sort_measured, memory, length)
+        _, *expected = sort_measured(ALL_IN_MEMORY, length)
+        growth, *checksums = on_disk.result()
+    assert checksums == expected and growth <= memory <= 3 * 4 * length / 10
