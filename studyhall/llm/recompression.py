@@ -6,17 +6,39 @@ name and the round. Names are thus global: all tasks agree on them without excha
 
 Every symbol records its *context*, the range of words that decided how it was formed. Wherever those words occur, so
 does the symbol. A window's interior symbols are those whose context lies inside it, and equal windows have the same.
+
+A whole window is named from its symbols as well. In each round it sheds those at its borders that could merge with
+their outer neighbours, until nothing is left. What it shed spells the window, and equal windows shed the same.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 
 from studyhall.llm.arrays import changes, pair_hashes, scramble
 
-_RUN_SALT, _PAIR_SALT = 1, 2
+_RUN_SALT, _PAIR_SALT, _BORDER_SALT, _WINDOW_SALT = 1, 2, 3, 4
+
+# Names ordered pairs of unsigned integers. Pairs of different kinds, told by a salt, get different names.
+type Naming = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+
+
+class ExactNaming:
+    """Names from a dictionary, which can't collide. Each call hands out new ones, beginning with ``unused``."""
+
+    def __init__(self, unused: int):
+        self._unused = max(unused, 1)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray, salt: int) -> np.ndarray:
+        encoded = pa.array(left << 32 | right).dictionary_encode()
+        names = encoded.indices.to_numpy().astype(np.uint64) + self._unused
+        self._unused += len(encoded.dictionary)
+        if self._unused >> 32:
+            raise OverflowError("exact names have 32 bits; name fewer words at once")
+        return names
 
 
 @dataclass(frozen=True)
@@ -33,10 +55,9 @@ class Symbols:
         return Symbols(*(column.take(chosen) for column in vars(self).values()))
 
 
-def longest_interior_symbols(words: np.ndarray, window: int, min_words: int, room: int) -> tuple[Symbols, np.ndarray]:
-    """Symbols, and for each window the index of its longest interior one, or -1 if it has none.
+def longest_interior_symbols(words: np.ndarray, window: int, min_words: int) -> tuple[Symbols, np.ndarray]:
+    """Symbols, and for each window the index of its longest interior one, or -1 if none has ``min_words`` or more.
 
-    Only symbols of ``min_words`` or more count, and only if they start ``room`` words or more before the window ends.
     Ties are broken by name and then by level and position, which equal windows do alike.
     """
     levels = [level.take(np.flatnonzero(level.ends - level.starts >= min_words)) for level in parse(words, window)]
@@ -48,7 +69,7 @@ def longest_interior_symbols(words: np.ndarray, window: int, min_words: int, roo
         | np.arange(1, len(found.names) + 1, dtype=np.uint64)
     )
     windows = len(words) - window + 1
-    firsts = np.maximum(np.maximum(found.context_ends, found.starts + room) - window, 0)
+    firsts = np.maximum(found.context_ends - window, 0)
     ends = np.maximum(np.minimum(found.context_starts + 1, windows), firsts)
     return found, (_greatest_covering(merits, firsts, ends, windows) & (1 << number_bits) - 1).view(np.int64) - 1
 
@@ -68,6 +89,65 @@ def parse(words: np.ndarray, max_context: int) -> Iterator[Symbols]:
             return
 
 
+def window_names(words: np.ndarray, window: int, name: Naming = pair_hashes) -> np.ndarray:
+    """A name for each window. With ``ExactNaming``, two windows share theirs exactly if their words are equal.
+
+    What is left of a window is its *core*. Neighbouring windows soon have the same core, which is then named once.
+    """
+    symbols, firsts, layers = words, np.arange(len(words) - window + 1), []
+    lasts = firsts + window - 1
+    while len(firsts):
+        shed = _shed_unpaired if len(layers) % 2 else _shed_runs
+        symbols, begins, borders, firsts, lasts = shed(symbols, firsts, lasts, len(layers), name)
+        remains, merged_into = firsts <= lasts, begins.cumsum() - 1
+        firsts, lasts = merged_into.take(firsts[remains]), merged_into.take(lasts[remains])
+        is_new = changes(firsts) | changes(lasts)
+        layers.append((borders, remains, is_new))
+        firsts, lasts = firsts[is_new], lasts[is_new]
+    names = np.empty(0, np.uint64)
+    for borders, remains, is_new in reversed(layers):
+        inner = np.zeros(len(borders), np.uint64)
+        inner[remains] = names.take(is_new.cumsum() - 1)
+        names = name(borders, inner, _WINDOW_SALT)
+    return names
+
+
+def _shed_runs(
+    symbols: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, round_number: int, name: Naming
+) -> tuple[np.ndarray, ...]:
+    """The next symbols and where each begins; per core, a name for its two outer runs and its bounds without them."""
+
+    def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        names, others = symbols.take(starts), np.flatnonzero(lengths != 1)
+        names[others] = name(names[others], lengths[others].astype(np.uint64), _RUN_SALT)
+        return names
+
+    begins = changes(symbols)
+    (heads, tails), run_of = _groups(begins), begins.cumsum() - 1
+    inner_firsts = np.minimum(tails.take(run_of.take(firsts)), lasts) + 1
+    inner_lasts = np.maximum(heads.take(run_of.take(lasts)), inner_firsts) - 1
+    borders = name(runs(firsts, inner_firsts - firsts), runs(lasts, lasts - inner_lasts), _BORDER_SALT)
+    return runs(heads, tails - heads + 1), begins, borders, inner_firsts, inner_lasts
+
+
+def _shed_unpaired(
+    symbols: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, round_number: int, name: Naming
+) -> tuple[np.ndarray, ...]:
+    """Like ``_shed_runs``, for a round of pairs. A core sheds a right symbol at its start and a left one at its end."""
+    is_left, begins = _pairing(symbols, round_number)
+    heads, tails = _groups(begins)
+    names, pairs = symbols.take(heads), np.flatnonzero(tails > heads)
+    names[pairs] = name(names.take(pairs), symbols.take(tails.take(pairs)), _PAIR_SALT)
+    borders = name(symbols.take(firsts), symbols.take(lasts), _BORDER_SALT)
+    return names, begins, borders, firsts + ~is_left.take(firsts), lasts - is_left.take(lasts)
+
+
+def _pairing(names: np.ndarray, round_number: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each symbol is a left one in this round, and whether it begins a pair or stays single."""
+    is_left = scramble(names + np.uint64(round_number)).view(np.int64) < 0
+    return is_left, np.append(True, ~is_left[:-1] | is_left[1:])
+
+
 def _name_runs(symbols: Symbols, padded: np.ndarray) -> tuple[Symbols, np.ndarray]:
     heads, tails = _groups(changes(symbols.names))
     names, starts, ends = symbols.names.take(heads), symbols.starts.take(heads), symbols.ends.take(tails)
@@ -82,8 +162,8 @@ def _name_runs(symbols: Symbols, padded: np.ndarray) -> tuple[Symbols, np.ndarra
 
 
 def _name_pairs(symbols: Symbols, round_number: int) -> tuple[Symbols, np.ndarray]:
-    is_left = scramble(symbols.names + np.uint64(round_number)).view(np.int64) < 0
-    heads, tails = _groups(np.append(True, ~is_left[:-1] | is_left[1:]))
+    is_left, begins = _pairing(symbols.names, round_number)
+    heads, tails = _groups(begins)
     names, starts, ends = symbols.names.take(heads), symbols.starts.take(heads), symbols.ends.take(tails)
     pairs = np.flatnonzero(tails > heads)
     names[pairs] = pair_hashes(names.take(pairs), symbols.names.take(tails.take(pairs)), _PAIR_SALT)

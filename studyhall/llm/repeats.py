@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyhall.lineage import materialize
-from studyhall.llm.arrays import owners, window_hashes
+from studyhall.llm.arrays import owners
 from studyhall.llm.runtime import Columns, attach, broadcast_if_small, per_partition, save, small_batches, text_key
 from studyhall.llm.texts import Texts, Words, text_bytes
 from studyhall.operators.joins import lookup, stack
@@ -58,6 +58,9 @@ class Matcher(Protocol):
     def anchors(self, symbols: np.ndarray) -> Anchors:
         """The anchors of all windows of the symbols."""
 
+    def whole_windows(self, symbols: np.ndarray) -> np.ndarray:
+        """An unsigned 64-bit name for each window that depends on all of its symbols."""
+
     def match(self, shard: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, WindowRanges]]:
         """The repeated windows of a shard's pieces, which come with ``doc_id`` and ``text``, sorted by ``route``."""
 
@@ -97,7 +100,7 @@ class _Search:
         passages = self._routed(texts, self._matcher.anchors, F.col("count") > hot_count)
         candidates = [self._without_copies(passages.where("NOT is_hot"))]
         if not passages.where("is_hot").isEmpty():
-            whole_windows = partial(_whole_window_anchors, self._matcher.window)
+            whole_windows = partial(_whole_window_anchors, self._matcher)
             trimmed = self._routed(passages.where("is_hot").select(*_PLACE, "text"), whole_windows, F.lit(False))
             candidates.append(self._without_copies(trimmed))
 
@@ -184,8 +187,8 @@ def _joined_up(rows: DataFrame, may_join: Callable[[Column, Column], Column]) ->
     return rows.withColumn("ranges", F.sort_array(ranges)).withColumn("ranges", joined)
 
 
-def _whole_window_anchors(window: int, symbols: np.ndarray) -> Anchors:
-    names = window_hashes(symbols, window)
+def _whole_window_anchors(matcher: Matcher, symbols: np.ndarray) -> Anchors:
+    names = matcher.whole_windows(symbols)
     return names, np.ones(len(names), bool)
 
 

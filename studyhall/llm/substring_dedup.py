@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from studyhall.llm.arrays import changes, owners, pair_hashes, ranges, true_runs, window_hashes, window_minima
-from studyhall.llm.recompression import longest_interior_symbols
+from studyhall.llm.arrays import changes, owners, ranges, true_runs, window_minima
+from studyhall.llm.recompression import ExactNaming, longest_interior_symbols, window_names
 from studyhall.llm.repeats import HOT_ANCHOR_COUNT, SHARD_BYTES, Anchors, WindowRanges, covered, with_repeats
 from studyhall.llm.runtime import Columns, per_text, small_batches, with_fields
 from studyhall.llm.texts import Texts, Words, text_bytes, window_starts
@@ -37,7 +37,7 @@ def remove_repeated_words(
 
 @dataclass(frozen=True)
 class RecompressionMatcher:
-    """Windows of words. A shared high-level symbol reveals a repeat, and naming whole windows exactly verifies it."""
+    """Windows of words. A shared high-level symbol reveals a repeat, and all of the window's symbols verify it."""
 
     window: int
     spares_first = True
@@ -46,18 +46,15 @@ class RecompressionMatcher:
         return texts.words()
 
     def anchors(self, symbols: np.ndarray) -> Anchors:
-        """The longest symbol in the window's first half, together with the half window of words that it begins.
-
-        Those words keep a mere common phrase from being shared. A window that has only short symbols, as within a
-        long run, takes the lowest hash of any of its halves instead.
-        """
-        half = (self.window + 1) // 2
-        found, chosen = longest_interior_symbols(symbols, self.window, min_words=self.window // 12, room=half)
-        halves = window_hashes(symbols, half)
-        with_sequels = np.append(pair_hashes(found.names, halves.take(found.starts, mode="clip"), 0), np.uint64(0))
-        names = np.where(chosen >= 0, with_sequels.take(chosen), window_minima(halves, self.window - half + 1))
+        """The window's longest interior symbol. One with only short ones, as in a long run, takes its least word."""
+        found, chosen = longest_interior_symbols(symbols, self.window, min_words=self.window // 12)
+        longest = np.append(found.names, np.uint64(0)).take(chosen)
+        names = np.where(chosen >= 0, longest, window_minima(symbols, self.window))
         return names, changes(names)
 
+    def whole_windows(self, symbols: np.ndarray) -> np.ndarray:
+        return window_names(symbols, self.window)
+
     def match(self, shard: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, WindowRanges]]:
         for batch in _whole_routes(small_batches(shard)):
             words = self.units(Texts.of(batch["text"]))
@@ -89,13 +86,10 @@ def _whole_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _exact_names(words: Words, window: int) -> np.ndarray:
-    """Numbers that two windows share exactly if their words are equal, from naming ever longer pairs without hashes."""
-    names, covered_words = words.to_arrow().dictionary_encode().indices.to_numpy(), 1
-    while covered_words < window:
-        step = min(covered_words, window - covered_words)
-        pairs = names[:-step].astype(np.int64) << 32 | names[step:]
-        names, covered_words = pa.array(pairs).dictionary_encode().indices.to_numpy(), covered_words + step
-    return names
+    """Numbers from 0 that two windows share exactly if their words are equal, from recompressing without hashes."""
+    encoded = words.to_arrow().dictionary_encode()
+    names = window_names(encoded.indices.to_numpy().astype(np.uint64), window, ExactNaming(len(encoded.dictionary)))
+    return (names - names.min()).view(np.int64)
 
 
 def _remove(window: int, column: pa.Array, repeats: pa.ListArray) -> Columns:

@@ -10,7 +10,7 @@ import pytest
 
 from studyhall.llm import jobs
 from studyhall.llm.arrays import scramble
-from studyhall.llm.recompression import parse
+from studyhall.llm.recompression import ExactNaming, parse, window_names
 from studyhall.llm.substring_dedup import RecompressionMatcher, remove_repeated_words
 from studyhall.llm.suffix_dedup import SuffixMatcher, remove_repeated_bytes
 from tests.helpers import assert_same_rows
@@ -106,6 +106,30 @@ def test_a_symbol_stands_for_one_word_sequence_and_few_symbols_anchor_a_text():
     assert RecompressionMatcher(50).anchors(words)[1].mean() < 0.15
 
 
+def test_every_anchor_is_a_symbol_of_the_recompression():
+    words = scramble(np.repeat(np.random.default_rng(6).zipf(1.3, 5000), [1] * 4999 + [200]).astype(np.uint64))
+    symbols = np.concatenate([level.names for level in parse(words, max_context=50)])
+    anchors, _ = RecompressionMatcher(50).anchors(words)
+    assert np.isin(anchors[:4950], symbols).mean() > 0.99
+    assert np.isin(anchors, np.concatenate([words, symbols])).all()
+
+
+@pytest.mark.parametrize("vocabulary", [1, 2, 3, 1000])
+@pytest.mark.parametrize("window", [1, 2, 3, 8, 50])
+def test_windows_share_the_name_of_their_symbols_exactly_if_they_are_equal(vocabulary, window):
+    chance = np.random.default_rng(vocabulary)
+    passage = np.repeat(chance.integers(vocabulary, size=300), chance.choice([1, 1, 1, 2, 9], size=300))
+    parts = [passage[start : start + chance.integers(40, 120)] for start in chance.integers(len(passage), size=80)]
+    parts += [np.tile(chance.integers(vocabulary, size=period), 70) for period in (1, 2, 3, 7)]
+    words = np.concatenate(parts).astype(np.uint64)
+    windows = [words[start : start + window].tobytes() for start in range(len(words) - window + 1)]
+    # Hashed names also agree between texts that are named apart.
+    apart = [window_names(scramble(part + 1), window) for part in (words[: 2000 + window - 1], words[2000:])]
+    for names in (window_names(words, window, ExactNaming(vocabulary)), np.concatenate(apart)):
+        assert len(set(zip(names.tolist(), windows, strict=True))) == len(set(names.tolist())) == len(set(windows))
+    assert not len(window_names(words[: window - 1], window))
+
+
 def test_the_word_job_equals_its_sql(spark, small_dir):
     expected = sql_result(small_dir, "repeated_word_removal")
     assert any(n_removed for _, _, n_removed, _ in expected)
