@@ -4,18 +4,21 @@ from math import ceil
 
 import numpy as np
 
-from studyhall.llm.disk_arrays import Array
+from studyhall.llm.disk_arrays import Array, DiskArray
 
 _MIN_SYMBOLS = 6
 
 
 class Excerpts:
-    """An excerpt is a row of ``width`` integers. The nearest symbol has the lowest bits, and each is stored plus 1."""
+    """An excerpt is a row of ``width`` integers. The nearest symbol has the lowest bits, and each is stored plus 1.
+
+    A text in memory is read faster than it is carried, so its excerpts are empty.
+    """
 
     def __init__(self, text: Array, alphabet: int):
         self.text, self.alphabet, self._bits = text, alphabet, alphabet.bit_length()
         self._per_word = 63 // self._bits
-        self.width = ceil(_MIN_SYMBOLS / self._per_word)
+        self.width = ceil(_MIN_SYMBOLS / self._per_word) if isinstance(text, DiskArray) else 0
         self._length = self.width * self._per_word
 
     def before(self, positions: np.ndarray) -> np.ndarray:
@@ -25,11 +28,16 @@ class Excerpts:
         """Rows of a position followed by the excerpt that begins there."""
         return np.column_stack([positions, self._read(positions, direction=1)])
 
-    def nearest(self, excerpts: np.ndarray) -> np.ndarray:
+    def nearest(self, excerpts: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """The symbol to the left of each position, given the excerpts before them."""
+        if not self.width:
+            return self.text.take(positions - 1).astype(np.int64)
         return (excerpts[:, 0] & (1 << self._bits) - 1) - 1
 
     def move_left(self, excerpts: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Change the excerpts before ``positions + 1`` into those before ``positions``. Spent ones are read anew."""
+        if not self.width:
+            return excerpts
         excerpts[:, 0] >>= self._bits
         spent = np.flatnonzero(excerpts[:, 0] == 0)
         if len(spent):
@@ -66,7 +74,7 @@ def common_prefixes(
     lengths, undecided, compared = np.zeros(len(left), np.int64), np.arange(len(left)), 0
     while len(undecided):
         # The fewer pairs are left, the more symbols of each are compared at once.
-        steps = compared + np.arange(max(1, min(compared + 16, 4096 // len(undecided))))[:, None]
+        steps = compared + np.arange(max(1, min(compared + 8, 4096 // len(undecided))))[:, None]
         ours, theirs = (text.take(side[undecided] + direction * steps, mode="wrap") for side in (left, right))
         compared += len(steps)
         lengths[undecided] = reached = np.where(ours != theirs, steps, compared).min(axis=0)

@@ -7,7 +7,7 @@ The valleys themselves are ordered by naming the substrings between them and sor
 
 In a pass, suffixes wait in a disk-backed priority queue under their first symbol. A *tuple* carries the position, the
 common prefix with the suffix before, whether the first symbol is doubled, and the symbols to the left, so it induces
-its neighbour without the text. Between the passes, arrays on disk are permuted by sorting and scanning.
+its neighbour without reading a text on disk. Between the passes, arrays on disk are permuted by sorting and scanning.
 
 Two things are still fetched out of order: more text where a substring outruns the symbols that a tuple carries, and
 one cell per symbol of the alphabet, which lies on disk too if the names of a deeper level are very many.
@@ -160,7 +160,8 @@ def _induce_both_ways(
     """From valleys in ascending order, all suffixes but the last in descending order."""
     falling, count = space.zeros((len(excerpts.text), 2 + excerpts.width), np.int64), 0
     for step in _Pass(excerpts, space, with_prefixes, upward=True).run(seeds):
-        rows = np.column_stack([step.priorities >> 1, _tuples(*step[1:-1])]).compress(step.priorities & 1 == 0, axis=0)
+        priorities, *carried, _ = step.take(np.flatnonzero(step.priorities & 1 == 0))
+        rows = np.column_stack([priorities >> 1, _tuples(*carried)])
         falling[count : count + len(rows)] = rows
         count += len(rows)
 
@@ -206,7 +207,7 @@ class _Pass:
         return (symbols if self._upward else self._excerpts.alphabet - 1 - symbols) << 1
 
     def _priority_before(self, positions: np.ndarray, preceding: np.ndarray) -> np.ndarray:
-        priorities = self._priority(self._excerpts.nearest(preceding))
+        priorities = self._priority(self._excerpts.nearest(preceding, positions))
         priorities[positions == 0] = _NEVER
         return priorities
 

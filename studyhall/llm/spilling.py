@@ -170,6 +170,8 @@ class SpillQueue:
         for part in parts:
             if rows is None:
                 rows = self._space.zeros((size, part.shape[1]), np.int64, _MERGE_WIDTH)
+                if len(part) == size and not isinstance(rows, DiskArray):
+                    return _Run(part, self._buffer, tier)
             rows[filled : filled + len(part)] = part
             filled += len(part)
         return _Run(rows, self._buffer, tier)
