@@ -1,8 +1,8 @@
 """Recompression (Jeż, 2015): parsing texts so that equal passages get equal symbols, whatever surrounds them.
 
-Rounds alternate between giving each run of one symbol a new name, and giving one to each pair of a *left* symbol
-followed by a *right* one. A name is the hash of what it replaces, and a symbol's side is a bit of the hash of its
-name and the round. Names are thus global: all tasks agree on them without exchanging a dictionary between rounds.
+A round gives a new name to each pair of a *left* symbol followed by a *right* one, and then to each run of one symbol.
+A name is a hash of what it replaces, so all tasks agree on it without a dictionary. Names fall into a few classes, and
+each class gets its side from counts of neighbours in the whole corpus, which ``recompression_rounds`` gathers.
 
 Every symbol records its *context*, the range of words that decided how it was formed. Wherever those words occur, so
 does the symbol. A window's interior symbols are those whose context lies inside it, and equal windows have the same.
@@ -11,16 +11,22 @@ A whole window is named from its symbols as well. In each round it sheds those a
 their outer neighbours, until nothing is left. What it shed spells the window, and equal windows shed the same.
 """
 
-from collections.abc import Callable, Iterator
+import io
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import count
+from math import ceil, log
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 
-from studyhall.llm.arrays import changes, pair_hashes, scramble
+from studyhall.llm.arrays import changes, pair_hashes, scramble, window_minima
+
+CLASSES = 64
 
 _RUN_SALT, _PAIR_SALT, _BORDER_SALT, _WINDOW_SALT = 1, 2, 3, 4
+# A symbol's name begins with its length, so the longer has the greater, and ends in bits of its first and last word.
+_LENGTH_BITS, _FIRST_WORD, _LAST_WORD = 6, np.uint64(0xFC0), np.uint64(0x03F)
 
 # Names ordered pairs of unsigned integers. Pairs of different kinds, told by a salt, get different names.
 type Naming = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
@@ -55,38 +61,82 @@ class Symbols:
         return Symbols(*(column.take(chosen) for column in vars(self).values()))
 
 
-def longest_interior_symbols(words: np.ndarray, window: int, min_words: int) -> tuple[Symbols, np.ndarray]:
-    """Symbols, and for each window the index of its longest interior one, or -1 if none has ``min_words`` or more.
+@dataclass(frozen=True)
+class Parse:
+    """A text between two rounds: its symbols, and the anchor of each ``window`` words.
 
-    Ties are broken by name and then by level and position, which equal windows do alike.
+    An anchor is the greatest name that an interior symbol of the window has had. A window with only short ones, as in
+    a long run, keeps the name of its least word.
     """
-    levels = [level.take(np.flatnonzero(level.ends - level.starts >= min_words)) for level in parse(words, window)]
-    found = Symbols(*map(np.concatenate, zip(*(vars(level).values() for level in levels))))
-    number_bits, length_bits = (len(found.names) + 1).bit_length(), window.bit_length()
-    merits = (
-        (found.ends - found.starts).astype(np.uint64) << 64 - length_bits
-        | found.names >> length_bits + number_bits << number_bits
-        | np.arange(1, len(found.names) + 1, dtype=np.uint64)
-    )
-    windows = len(words) - window + 1
-    firsts = np.maximum(found.context_ends - window, 0)
-    ends = np.maximum(np.minimum(found.context_starts + 1, windows), firsts)
-    return found, (_greatest_covering(merits, firsts, ends, windows) & (1 << number_bits) - 1).view(np.int64) - 1
-
-
-def parse(words: np.ndarray, max_context: int) -> Iterator[Symbols]:
-    """The new symbols of each round whose context has at most ``max_context`` words, until there can be no more."""
-    # What touches either end of the text depends on a word beyond it, so its context reaches outside.
-    padded = np.pad(words, 1)
-    starts = np.arange(-1, len(words) + 1, dtype=np.int32)
-    symbols = Symbols(padded, starts, starts + 1, starts, starts + 1)
-    for number in count():
-        symbols, is_new = _name_pairs(symbols, number) if number % 2 else _name_runs(symbols, padded)
-        fits = symbols.context_ends - symbols.context_starts <= max_context
-        fits &= (symbols.context_starts >= 0) & (symbols.context_ends <= len(words))
-        yield symbols.take(np.flatnonzero(fits & is_new))
-        if not fits.any():
-            return
+
+    symbols: Symbols
+    anchors: np.ndarray
+    window: int
+
+    @classmethod
+    def of(cls, words: np.ndarray, window: int) -> Self:
+        """The hashed words of at least one window, with their runs named."""
+        names, starts = word_names(words), np.arange(-1, len(words) + 1, dtype=np.int32)
+        # What touches either end of the text depends on a word beyond it, so its context reaches outside.
+        symbols = Symbols(np.pad(names, 1), starts, starts + 1, starts, starts + 1)
+        return cls(symbols, window_minima(names, window), window)._with(*_name_runs(symbols))
+
+    def neighbours(self, round_number: int) -> np.ndarray:
+        """How often a symbol of each class is followed by one of each class, as that round divides them."""
+        classes = _classes(self.symbols.names, round_number)
+        return np.bincount(classes[:-1] * CLASSES + classes[1:], minlength=CLASSES**2).reshape(CLASSES, CLASSES)
+
+    def after_round(self, round_number: int, is_left: np.ndarray) -> Self:
+        """Name the pairs, given the side of each class, and then the runs."""
+        paired, pairs = _name_pairs(self.symbols, is_left.take(_classes(self.symbols.names, round_number)))
+        return self._with(*_name_runs(paired), pairs)
+
+    def to_bytes(self) -> bytes:
+        """A context that reaches a whole window away can never be interior, so no greater distance is kept."""
+        own, firsts, stored = self.symbols, np.flatnonzero(changes(self.anchors)), io.BytesIO()
+        reaches = np.minimum([own.starts - own.context_starts, own.context_ends - own.ends], self.window)
+        lengths = np.concatenate([own.ends - own.starts, np.diff(firsts, append=len(self.anchors))])
+        np.save(stored, np.concatenate([own.names, self.anchors.take(firsts)]))
+        for counts in (lengths, reaches):
+            np.save(stored, counts.astype(np.min_scalar_type(counts.max())))
+        return stored.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes, window: int) -> Self:
+        stored = io.BytesIO(data)
+        names, lengths, (before, after) = np.load(stored), np.load(stored).astype(np.int32), np.load(stored)
+        size = len(before)
+        ends = lengths[:size].cumsum(dtype=np.int32) - 1
+        starts = ends - lengths[:size]
+        symbols = Symbols(names[:size], starts, ends, starts - before, ends + after)
+        return cls(symbols, np.repeat(names[size:], lengths[size:]), window)
+
+    def _with(self, symbols: Symbols, *new: Symbols) -> Self:
+        found = Symbols(*map(np.concatenate, zip(*(vars(part).values() for part in new))))
+        firsts = np.maximum(found.context_ends - self.window, 0)
+        ends = np.minimum(found.context_starts + 1, len(self.anchors))
+        usable = np.flatnonzero((firsts < ends) & (found.ends - found.starts >= self.window // 12))
+        greatest = _greatest_covering(*(part.take(usable) for part in (found.names, firsts, ends)), len(self.anchors))
+        return Parse(symbols, np.maximum(self.anchors, greatest), self.window)
+
+
+def word_names(words: np.ndarray) -> np.ndarray:
+    """The names of hashed words, all of them below those of runs and pairs."""
+    return words >> _LENGTH_BITS
+
+
+def rounds_for(window: int) -> int:
+    """A round makes symbols a third longer. Once they have a sixth of a window, few contexts fit into one any more."""
+    return max(1, ceil(log(window / 6, 4 / 3)))
+
+
+def left_classes(neighbours: np.ndarray) -> np.ndarray:
+    """Which classes to make the left ones, so that at least a quarter of all neighbours of unlike class form pairs."""
+    either_way, sides = neighbours + neighbours.T, np.zeros(CLASSES, np.int64)
+    for own in range(CLASSES):
+        sides[own] = -1 if either_way[own] @ sides > 0 else 1
+    is_left = sides > 0
+    return is_left if is_left @ neighbours @ ~is_left >= ~is_left @ neighbours @ is_left else ~is_left
 
 
 def window_names(words: np.ndarray, window: int, name: Naming = pair_hashes) -> np.ndarray:
@@ -134,43 +184,56 @@ def _shed_unpaired(
     symbols: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, round_number: int, name: Naming
 ) -> tuple[np.ndarray, ...]:
     """Like ``_shed_runs``, for a round of pairs. A core sheds a right symbol at its start and a left one at its end."""
-    is_left, begins = _pairing(symbols, round_number)
-    heads, tails = _groups(begins)
+    is_left = _classes(symbols, round_number) < CLASSES // 2
+    heads, tails = _groups(begins := _pairing(is_left))
     names, pairs = symbols.take(heads), np.flatnonzero(tails > heads)
     names[pairs] = name(names.take(pairs), symbols.take(tails.take(pairs)), _PAIR_SALT)
     borders = name(symbols.take(firsts), symbols.take(lasts), _BORDER_SALT)
     return names, begins, borders, firsts + ~is_left.take(firsts), lasts - is_left.take(lasts)
 
 
-def _pairing(names: np.ndarray, round_number: int) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each symbol is a left one in this round, and whether it begins a pair or stays single."""
-    is_left = scramble(names + np.uint64(round_number)).view(np.int64) < 0
-    return is_left, np.append(True, ~is_left[:-1] | is_left[1:])
+def _classes(names: np.ndarray, round_number: int) -> np.ndarray:
+    return (scramble(names + np.uint64(round_number)) & CLASSES - 1).view(np.int64)
+
+
+def _pairing(is_left: np.ndarray) -> np.ndarray:
+    """Whether each symbol begins a pair or stays single."""
+    return np.append(True, ~is_left[:-1] | is_left[1:])
+
+
+def _name(hashes: np.ndarray, lengths: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The names of new symbols of so many words, given those of their first and last parts."""
+    length = np.minimum(lengths, (1 << _LENGTH_BITS) - 1).astype(np.uint64) << 64 - _LENGTH_BITS
+    return length | hashes >> _LENGTH_BITS & ~(_FIRST_WORD | _LAST_WORD) | first & _FIRST_WORD | last & _LAST_WORD
 
 
-def _name_runs(symbols: Symbols, padded: np.ndarray) -> tuple[Symbols, np.ndarray]:
+def _name_runs(symbols: Symbols) -> tuple[Symbols, Symbols]:
+    """All symbols after the runs have been replaced, and the new ones among them."""
     heads, tails = _groups(changes(symbols.names))
     names, starts, ends = symbols.names.take(heads), symbols.starts.take(heads), symbols.ends.take(tails)
     runs = np.flatnonzero(tails > heads)
-    names[runs] = pair_hashes(names[runs], (tails[runs] - heads[runs]).astype(np.uint64), _RUN_SALT)
+    hashes = pair_hashes(names[runs], (tails[runs] - heads[runs]).astype(np.uint64), _RUN_SALT)
+    names[runs] = _name(hashes, ends[runs] - starts[runs], names[runs], names[runs])
     # That a neighbour is another symbol mostly shows in its nearest word; only otherwise is all of it needed.
-    is_clear_before = padded.take(starts, mode="clip") != padded.take(ends)
-    is_clear_after = padded.take(ends + 1, mode="clip") != padded.take(starts + 1)
+    is_clear_before, is_clear_after = changes(names & _LAST_WORD), np.roll(changes(names & _FIRST_WORD), -1)
     context_starts = np.minimum(symbols.context_starts.take(heads - ~is_clear_before, mode="clip"), starts - 1)
     context_ends = np.maximum(symbols.context_ends.take(tails + ~is_clear_after, mode="clip"), ends + 1)
-    return Symbols(names, starts, ends, context_starts, context_ends), tails > heads
+    named = Symbols(names, starts, ends, context_starts, context_ends)
+    return named, named.take(runs)
 
 
-def _name_pairs(symbols: Symbols, round_number: int) -> tuple[Symbols, np.ndarray]:
-    is_left, begins = _pairing(symbols.names, round_number)
-    heads, tails = _groups(begins)
+def _name_pairs(symbols: Symbols, is_left: np.ndarray) -> tuple[Symbols, Symbols]:
+    """Like ``_name_runs``, for the pairs."""
+    heads, tails = _groups(_pairing(is_left))
     names, starts, ends = symbols.names.take(heads), symbols.starts.take(heads), symbols.ends.take(tails)
     pairs = np.flatnonzero(tails > heads)
-    names[pairs] = pair_hashes(names.take(pairs), symbols.names.take(tails.take(pairs)), _PAIR_SALT)
+    left, right = names.take(pairs), symbols.names.take(tails.take(pairs))
+    names[pairs] = _name(pair_hashes(left, right, _PAIR_SALT), (ends - starts).take(pairs), left, right)
     # A right symbol stays single because of its left neighbour, and a left one because of its right neighbour.
     context_starts = symbols.context_starts.take(heads - ~is_left.take(heads), mode="clip")
     context_ends = symbols.context_ends.take(tails + is_left.take(tails), mode="clip")
-    return Symbols(names, starts, ends, context_starts, context_ends), tails > heads
+    named = Symbols(names, starts, ends, context_starts, context_ends)
+    return named, named.take(pairs)
 
 
 def _groups(begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

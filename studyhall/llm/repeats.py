@@ -13,6 +13,7 @@ A *piece* is a text or a part of one: its ``doc_id`` and ``row_key``, and the ``
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 from math import ceil
 from typing import Protocol
@@ -39,10 +40,15 @@ _BYTES_PER_RANGE = 48
 _PLACE = ("doc_id", "row_key", "offset")
 _PLACE_FIELDS = "doc_id long, row_key long, offset int"
 
+PIECE_FIELDS = f"{_PLACE_FIELDS}, digest binary"
+SKETCH_FIELDS = f"{PIECE_FIELDS}, windows int, anchors array<long>, starts array<int>"
+
 # For each window: its anchor, an unsigned 64-bit name, and whether a new occurrence of the anchor begins there.
 type Anchors = tuple[np.ndarray, np.ndarray]
 # Ranges of windows in a batch of pieces: the piece's row, the first window and the one after the last.
 type WindowRanges = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Rows made by ``sketch_rows``, which can be read until the context ends.
+type Sketches = AbstractContextManager[DataFrame]
 
 
 class Matcher(Protocol):
@@ -55,8 +61,8 @@ class Matcher(Protocol):
     def units(self, texts: Texts) -> Texts | Words:
         """What windows are made of."""
 
-    def anchors(self, symbols: np.ndarray) -> Anchors:
-        """The anchors of all windows of the symbols."""
+    def sketch(self, pieces: DataFrame) -> Sketches:
+        """The anchors of all windows of the pieces."""
 
     def whole_windows(self, symbols: np.ndarray) -> np.ndarray:
         """An unsigned 64-bit name for each window that depends on all of its symbols."""
@@ -88,6 +94,32 @@ def covered(repeats: pa.ListArray, offsets: np.ndarray, window: int) -> np.ndarr
     return flags
 
 
+def sketch_in_one_pass(matcher: Matcher, name_windows: Callable[[np.ndarray], Anchors], pieces: DataFrame) -> Sketches:
+    """The sketches for anchors that follow from a text alone, whatever else is in the corpus."""
+    return nullcontext(per_partition(pieces, partial(_sketch, matcher, name_windows), SKETCH_FIELDS))
+
+
+def sketch_rows(pieces: pa.RecordBatch, offsets: np.ndarray, window: int, anchors: Anchors) -> Columns:
+    """For each piece that holds a window: its anchors in order, and the first window of each.
+
+    The ``anchors`` are those of all pieces laid end to end, each beginning at one of the ``offsets``.
+    """
+    (names, begins), windows = anchors, np.diff(offsets) - window + 1
+    rows = np.flatnonzero(windows > 0)
+    begins[offsets[rows]] = True
+    starts = np.flatnonzero(begins)
+    owner = owners(offsets, starts)
+    places = starts - offsets[owner]
+    inside = places < windows[owner]
+    lists = pa.array(np.append(np.searchsorted(owner[inside], rows), inside.sum()), pa.int32())
+    return [
+        *pieces.select([*_PLACE, "digest"]).take(rows).columns,
+        windows[rows],
+        pa.ListArray.from_arrays(lists, names[starts[inside]].view(np.int64)),
+        pa.ListArray.from_arrays(lists, places[inside]),
+    ]
+
+
 class _Search:
     """One search. Its steps pass Parquet tables to each other in a shared scratch folder."""
 
@@ -97,10 +129,10 @@ class _Search:
 
     def marks(self, texts: DataFrame, hot_count: int, shard_bytes: int) -> DataFrame:
         """``doc_id``, ``row_key`` and the ``start`` and ``end`` of each range of repeated windows."""
-        passages = self._routed(texts, self._matcher.anchors, F.col("count") > hot_count)
+        passages = self._routed(texts, self._matcher.sketch, F.col("count") > hot_count)
         candidates = [self._without_copies(passages.where("NOT is_hot"))]
         if not passages.where("is_hot").isEmpty():
-            whole_windows = partial(_whole_window_anchors, self._matcher)
+            whole_windows = partial(sketch_in_one_pass, self._matcher, partial(_whole_window_anchors, self._matcher))
             trimmed = self._routed(passages.where("is_hot").select(*_PLACE, "text"), whole_windows, F.lit(False))
             candidates.append(self._without_copies(trimmed))
 
@@ -111,11 +143,10 @@ class _Search:
         fields = "doc_id long, row_key long, start int, end int"
         return stack([*self._marks, per_partition(sharded, partial(_match, self._matcher), fields)])
 
-    def _routed(self, pieces: DataFrame, name_windows: Callable, is_hot: Column) -> DataFrame:
+    def _routed(self, pieces: DataFrame, sketch: Callable[[DataFrame], Sketches], is_hot: Column) -> DataFrame:
         """The passages of ``pieces`` whose anchors occur more than once, each with its ``route`` unless ``is_hot``."""
-        fields = f"{_PLACE_FIELDS}, digest binary, windows int, anchors array<long>, starts array<int>"
-        sketches = per_partition(_with_digest(pieces), partial(_sketch, self._matcher, name_windows), fields)
-        sketches = self._numbered(sketches)
+        with sketch(_with_digest(pieces)) as rows:
+            sketches = self._numbered(rows)
 
         position = F.col("position")
         anchors = self._without_copies(sketches).select(
@@ -193,26 +224,10 @@ def _whole_window_anchors(matcher: Matcher, symbols: np.ndarray) -> Anchors:
 
 
 def _sketch(matcher: Matcher, name_windows: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """For each piece that holds a window: its anchors in order, and the first window of each."""
     for batch in small_batches(batches):
         units = matcher.units(Texts.of(batch["text"]))
-        windows = np.diff(units.offsets) - matcher.window + 1
-        rows = np.flatnonzero(windows > 0)
-        if not len(rows):
-            continue
-        names, begins = name_windows(units.symbols())
-        begins[units.offsets[rows]] = True
-        starts = np.flatnonzero(begins)
-        owner = owners(units.offsets, starts)
-        places = starts - units.offsets[owner]
-        inside = places < windows[owner]
-        lists = pa.array(np.append(np.searchsorted(owner[inside], rows), inside.sum()), pa.int32())
-        yield [
-            *batch.select([*_PLACE, "digest"]).take(rows).columns,
-            windows[rows],
-            pa.ListArray.from_arrays(lists, names[starts[inside]].view(np.int64)),
-            pa.ListArray.from_arrays(lists, places[inside]),
-        ]
+        if np.diff(units.offsets).max() >= matcher.window:
+            yield sketch_rows(batch, units.offsets, matcher.window, name_windows(units.symbols()))
 
 
 def _cut(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -110,13 +110,13 @@ def lowest_hashes(rows: DataFrame, keys: list[str], count: int) -> DataFrame:
     return rows.where(lot * total <= 2 * count + 100).orderBy(lot, *keys).limit(count)
 
 
-def save(rows: DataFrame, folder: str) -> DataFrame:
+def save(rows: DataFrame, folder: str, **options: str) -> DataFrame:
     """Write rows as a new Parquet table inside a shared folder and continue from there.
 
     Like a checkpoint it outlives executors, but it is compressed and later steps read only the columns they need.
     """
     path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.option("parquet.block.size", 16 << 20).parquet(path)
+    rows.write.option("parquet.block.size", 16 << 20).options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from studyhall.llm.arrays import changes, owners, ranges, true_runs, window_minima
-from studyhall.llm.recompression import ExactNaming, longest_interior_symbols, window_names
-from studyhall.llm.repeats import HOT_ANCHOR_COUNT, SHARD_BYTES, Anchors, WindowRanges, covered, with_repeats
+from studyhall.llm.arrays import owners, ranges, true_runs
+from studyhall.llm.recompression import ExactNaming, window_names
+from studyhall.llm.recompression_rounds import sketch_in_rounds
+from studyhall.llm.repeats import HOT_ANCHOR_COUNT, SHARD_BYTES, Sketches, WindowRanges, covered, with_repeats
 from studyhall.llm.runtime import Columns, per_text, small_batches, with_fields
 from studyhall.llm.texts import Texts, Words, text_bytes, window_starts
 
@@ -45,12 +46,8 @@ class RecompressionMatcher:
     def units(self, texts: Texts) -> Words:
         return texts.words()
 
-    def anchors(self, symbols: np.ndarray) -> Anchors:
-        """The window's longest interior symbol. One with only short ones, as in a long run, takes its least word."""
-        found, chosen = longest_interior_symbols(symbols, self.window, min_words=self.window // 12)
-        longest = np.append(found.names, np.uint64(0)).take(chosen)
-        names = np.where(chosen >= 0, longest, window_minima(symbols, self.window))
-        return names, changes(names)
+    def sketch(self, pieces: DataFrame) -> Sketches:
+        return sketch_in_rounds(pieces, self.window)
 
     def whole_windows(self, symbols: np.ndarray) -> np.ndarray:
         return window_names(symbols, self.window)

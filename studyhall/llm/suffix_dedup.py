@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame
 from studyhall.llm.arrays import changes, owners, true_runs, window_hashes, window_minima
 from studyhall.llm.disk_arrays import Array
 from studyhall.llm.induced_sorting import sort_suffixes
-from studyhall.llm.repeats import HOT_ANCHOR_COUNT, SHARD_BYTES, Anchors, WindowRanges, covered, with_repeats
+from studyhall.llm.repeats import (
+    HOT_ANCHOR_COUNT,
+    SHARD_BYTES,
+    Anchors,
+    Sketches,
+    WindowRanges,
+    covered,
+    sketch_in_one_pass,
+    with_repeats,
+)
 from studyhall.llm.runtime import Columns, per_text, small_batches, with_fields
 from studyhall.llm.spilling import Workspace
 from studyhall.llm.texts import Texts, text_bytes
@@ -57,6 +66,9 @@ class SuffixMatcher:
     def units(self, texts: Texts) -> Texts:
         return texts
 
+    def sketch(self, pieces: DataFrame) -> Sketches:
+        return sketch_in_one_pass(self, self.anchors, pieces)
+
     def anchors(self, symbols: np.ndarray) -> Anchors:
         """Minimizers: the lowest hash among the window's substrings of two thirds its length."""
         choices = max(1, self.window // 3)

@@ -3,15 +3,16 @@
 import random
 from collections import Counter, defaultdict
 from hashlib import sha256
-from itertools import groupby
+from itertools import groupby, pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from studyhall.llm import jobs
-from studyhall.llm.arrays import scramble
-from studyhall.llm.recompression import ExactNaming, parse, window_names
-from studyhall.llm.substring_dedup import RecompressionMatcher, remove_repeated_words
+from studyhall.llm import jobs, recompression_rounds
+from studyhall.llm.arrays import changes, scramble
+from studyhall.llm.recompression import CLASSES, ExactNaming, Parse, left_classes, rounds_for, window_names, word_names
+from studyhall.llm.substring_dedup import remove_repeated_words
 from studyhall.llm.suffix_dedup import SuffixMatcher, remove_repeated_bytes
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import corpus, odd_texts, prose, read_rows, sql_result
@@ -44,6 +45,15 @@ def bytes_left(rows: list[tuple], window: int) -> list[tuple]:
     return result
 
 
+def levels_of(texts: list[np.ndarray], window: int) -> list[list[Parse]]:
+    """The parses of some texts before the first round and after each, stored and read again in between."""
+    levels = [[Parse.of(words, window) for words in texts]]
+    for number in range(rounds_for(window)):
+        is_left = left_classes(sum(parse.neighbours(number) for parse in levels[-1]))
+        levels.append([Parse.from_bytes(parse.to_bytes(), window).after_round(number, is_left) for parse in levels[-1]])
+    return levels
+
+
 def tangled_rows() -> list[tuple]:
     """Copies, edited copies, a passage in many texts, passages about a window long, and periodic texts."""
     chance, passage, original = random.Random(3), prose(90, seed=1), prose(300, seed=2).split()
@@ -86,12 +96,16 @@ def test_bytes_go_if_their_window_starts_anywhere_else(spark, window, options):
 def test_equal_windows_get_equal_anchors_in_any_surroundings(vocabulary, window):
     chance = np.random.default_rng(vocabulary)
     passage = np.repeat(chance.integers(vocabulary, size=200), chance.choice([1, 1, 1, 2, 9], size=200))
-    for matcher in (RecompressionMatcher(window), SuffixMatcher(window, memory_bytes=0)):
+    texts = []
+    for start in range(0, 120, 5):
+        before, after = chance.integers(vocabulary, size=(2, start % 3 * 20))
+        text = np.concatenate([before, passage[start : len(passage) - start], after])
+        texts.append(scramble(text.astype(np.uint64) + 1))
+    symbols = [parse.anchors for parse in levels_of(texts, window)[-1]]
+    minimizers = [SuffixMatcher(window, memory_bytes=0).anchors(text)[0] for text in texts]
+    for named in (symbols, minimizers):
         anchors = defaultdict(set)
-        for start in range(0, 120, 5):
-            before, after = chance.integers(vocabulary, size=(2, start % 3 * 20))
-            text = np.concatenate([before, passage[start : len(passage) - start], after])
-            names, _ = matcher.anchors(scramble(text.astype(np.uint64) + 1))
+        for text, names in zip(texts, named):
             for position, name in enumerate(names):
                 anchors[text[position : position + window].tobytes()].add(name)
         assert {len(names) for names in anchors.values()} == {1}
@@ -99,19 +113,48 @@ def test_equal_windows_get_equal_anchors_in_any_surroundings(vocabulary, window)
 
 def test_a_symbol_stands_for_one_word_sequence_and_few_symbols_anchor_a_text():
     words = scramble(np.random.default_rng(5).zipf(1.3, 20_000).astype(np.uint64))
-    meanings = {}
-    for level in parse(words, max_context=50):
-        for name, start, end in zip(level.names, level.starts, level.ends):
-            assert meanings.setdefault(name, words[start:end].tobytes()) == words[start:end].tobytes()
-    assert RecompressionMatcher(50).anchors(words)[1].mean() < 0.15
+    meanings, padded = {}, np.pad(words, 1)
+    for (parse,) in levels_of([words], 50):
+        for name, start, end in zip(parse.symbols.names, parse.symbols.starts + 1, parse.symbols.ends + 1):
+            assert meanings.setdefault(name, padded[start:end].tobytes()) == padded[start:end].tobytes()
+    assert changes(parse.anchors).mean() < 0.15
 
 
 def test_every_anchor_is_a_symbol_of_the_recompression():
     words = scramble(np.repeat(np.random.default_rng(6).zipf(1.3, 5000), [1] * 4999 + [200]).astype(np.uint64))
-    symbols = np.concatenate([level.names for level in parse(words, max_context=50)])
-    anchors, _ = RecompressionMatcher(50).anchors(words)
-    assert np.isin(anchors[:4950], symbols).mean() > 0.99
-    assert np.isin(anchors, np.concatenate([words, symbols])).all()
+    parses = [parse for (parse,) in levels_of([words], 50)]
+    symbols = np.setdiff1d(np.concatenate([parse.symbols.names for parse in parses]), word_names(words))
+    assert np.isin(parses[-1].anchors[:4950], symbols).mean() > 0.99
+    assert np.isin(parses[-1].anchors, np.concatenate([word_names(words), symbols])).all()
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_the_chosen_sides_pair_a_quarter_of_the_neighbours_however_skewed(seed):
+    neighbours = np.random.default_rng(seed).zipf(1.2, (CLASSES, CLASSES)).clip(max=10**12) - 1
+    neighbours = (np.triu, np.tril, np.array)[seed % 3](neighbours)
+    is_left = left_classes(neighbours)
+    assert 4 * neighbours[is_left][:, ~is_left].sum() >= neighbours.sum() - neighbours.trace()
+
+
+def test_each_round_counts_the_whole_corpus_and_leaves_one_level_on_disk(spark, monkeypatch):
+    counted, folders, save = [], [], recompression_rounds.save
+
+    def save_level(rows, folder: str, **options):
+        folders.append(Path(folder))
+        return save(rows, folder, **options)
+
+    def choose_sides(neighbours: np.ndarray) -> np.ndarray:
+        counted.append(int(neighbours.sum()))
+        assert [folder for folder in folders if folder.exists()] == folders[-1:]
+        return left_classes(neighbours)
+
+    monkeypatch.setattr(recompression_rounds, "save", save_level)
+    monkeypatch.setattr(recompression_rounds, "left_classes", choose_sides)
+    rows = [(n, " ".join(f"w{place}" for place in range(940 * n, 940 * n + 1000))) for n in range(30)]
+    result = remove_repeated_words(corpus(spark, rows).repartition(5))
+    assert_same_rows(result.select("doc_id", "n_removed"), [(n, 60 * (n > 0)) for n in range(30)])
+    assert len(counted) == rounds_for(50) and counted[0] >= 30_000 and not any(map(Path.exists, folders))
+    assert all(later < 0.77 * earlier for earlier, later in pairwise(counted))
 
 
 @pytest.mark.parametrize("vocabulary", [1, 2, 3, 1000])
