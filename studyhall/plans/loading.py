@@ -98,7 +98,10 @@ def import_whole_files(store: Store, lines: DataFrame, delivery: str, strict: bo
 
 def import_new_files(store: Store, lines: DataFrame) -> DataFrame:
     """Like ``import_whole_files``, for a feed: files that were judged before keep their verdict."""
-    import_parsed_files(store, parse_lines(new_files(store, lines)), _FEED)
+    fresh = new_files(store, lines)
+    import_parsed_files(store, parse_lines(fresh), _FEED)
+    if fresh is lines:
+        return _log_of(store, FILE_LOG, _FEED).drop("digest")
     # Deliveries under names of their own may have brought the same file several times.
     verdicts = matching(store[FILE_LOG], _file_digests(lines)).groupBy("file_name", "table_name", "records")
     verdicts = verdicts.agg(F.max(F.struct(LOADED, "first_bad_line", "reason")).alias("verdict"))
