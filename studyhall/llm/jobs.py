@@ -19,11 +19,13 @@ from studyhall.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from studyhall.llm.simhash import near_duplicate_groups
 from studyhall.llm.substring_dedup import remove_repeated_words
 from studyhall.llm.suffix_dedup import remove_repeated_bytes
-from studyhall.llm.texts import WHITE_SPACE
 from studyhall.llm.top_k import top_k_search
 from studyhall.llm.toxicity import score_toxicity
 from studyhall.llm.vector_blocks import quantize
 
+# Any stretch of white space but a single space, which needs no replacing.
+_UNUSUAL_GAP = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]++|(?<!\x20))"
+
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document, repeating none more than three times."""
@@ -69,7 +71,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 50-word passages of earlier ones, with a digest of the words that it keeps."""
     cleaned = remove_repeated_words(read_table(spark, data_dir, "documents"), window=50)
-    kept_words = F.trim(F.regexp_replace("kept", WHITE_SPACE, " "))
+    kept_words = F.trim(F.regexp_replace("kept", _UNUSUAL_GAP, " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 

@@ -126,8 +126,8 @@ def word_names(words: np.ndarray) -> np.ndarray:
 
 
 def rounds_for(window: int) -> int:
-    """A round makes symbols a third longer. Once they have a sixth of a window, few contexts fit into one any more."""
-    return max(1, ceil(log(window / 6, 4 / 3)))
+    """A round makes symbols a third longer. When they average a ninth of a window, anchors have about a quarter."""
+    return max(1, ceil(log(window / 9, 4 / 3)))
 
 
 def left_classes(neighbours: np.ndarray) -> np.ndarray:

@@ -24,7 +24,8 @@ from studyhall.llm.runtime import Columns, per_partition, save, small_batches
 from studyhall.llm.texts import Texts
 from studyhall.sources.folders import scratch_folder
 
-_LEVEL_FIELDS = f"pieces array<struct<{PIECE_FIELDS}, words int>>, parse binary, neighbours array<long>"
+_COUNT_FIELD = "neighbours array<long>"
+_LEVEL_FIELDS = f"pieces array<struct<{PIECE_FIELDS}, words int>>, parse binary, {_COUNT_FIELD}"
 # Blocks are large, so Parquet must look at the size of its buffers after every one of them.
 _STORAGE = {
     "compression": "zstd",
@@ -33,46 +34,55 @@ _STORAGE = {
     "parquet.page.size.row.check.min": "1",
 }
 
-# Makes blocks of a partition's batches: the pieces without their texts, and the parse of all their words.
-type Blocks = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, Parse]]]
+# Some pieces without their texts, and the parse of all their words.
+type Block = tuple[pa.RecordBatch, Parse]
+type Blocks = Callable[[Iterator[pa.RecordBatch]], Iterator[Block]]
 
 
 @contextmanager
 def sketch_in_rounds(pieces: DataFrame, window: int) -> Iterator[DataFrame]:
     """Recompress the pieces and yield their sketches, which can be read until the block ends."""
-    rows, blocks = pieces, partial(_blocks_of_words, window)
+    # Texts are split into words faster than words are stored and read, so the first level is only counted.
+    counts = per_partition(pieces.select("text"), partial(_count_words, window), _COUNT_FIELD)
+    rows, blocks = pieces, partial(_after_round, partial(_blocks_of_words, window), 0, _sides(counts))
     with ExitStack() as latest:
-        for number in range(rounds_for(window)):
+        for number in range(1, rounds_for(window)):
             with latest.pop_all():
                 folder = latest.enter_context(scratch_folder(pieces.sparkSession))
                 level = save(per_partition(rows, partial(_level, blocks, number), _LEVEL_FIELDS), folder, **_STORAGE)
             rows = level.select("pieces", "parse").where("parse IS NOT NULL")
-            blocks = partial(_blocks_after_round, window, number, left_classes(_neighbours(level)))
+            blocks = partial(_after_round, partial(_stored_blocks, window), number, _sides(level))
         yield per_partition(rows, partial(_sketches, blocks), SKETCH_FIELDS)
 
 
-def _neighbours(level: DataFrame) -> np.ndarray:
-    cells, sums = level.select(F.posexplode("neighbours")).groupBy("pos").agg(F.sum("col")).toArrow().columns
+def _sides(counts: DataFrame) -> np.ndarray:
+    cells, sums = counts.select(F.posexplode("neighbours")).groupBy("pos").agg(F.sum("col")).toArrow().columns
     neighbours = np.zeros((CLASSES, CLASSES), np.int64)
     neighbours.put(cells.to_numpy(), sums.to_numpy())
-    return neighbours
+    return left_classes(neighbours)
 
 
-def _blocks_of_words(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Parse]]:
+def _blocks_of_words(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for batch in small_batches(batches):
         words = Texts.of(batch["text"]).words()
         counts = np.diff(words.offsets)
         if counts.max() >= window:
-            yield batch.drop_columns("text").append_column("words", pa.array(counts)), Parse.of(words.symbols(), window)
+            yield batch.append_column("words", pa.array(counts)).drop_columns("text"), Parse.of(words.symbols(), window)
 
 
-def _blocks_after_round(
-    window: int, number: int, is_left: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[pa.RecordBatch, Parse]]:
+def _stored_blocks(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         for pieces, stored in zip(batch["pieces"], batch["parse"]):
-            parse = Parse.from_bytes(stored.as_py(), window)
-            yield pa.RecordBatch.from_struct_array(pieces.values), parse.after_round(number, is_left)
+            yield pa.RecordBatch.from_struct_array(pieces.values), Parse.from_bytes(stored.as_py(), window)
+
+
+def _after_round(blocks: Blocks, number: int, sides: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    return ((pieces, parse.after_round(number, sides)) for pieces, parse in blocks(batches))
+
+
+def _count_words(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    counts = (parse.neighbours(0).ravel() for _, parse in _blocks_of_words(window, batches))
+    yield [[sum(counts, np.zeros(CLASSES**2, np.int64))]]
 
 
 def _level(blocks: Blocks, next_round: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

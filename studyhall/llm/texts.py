@@ -12,7 +12,6 @@ from studyhall.llm.arrays import offsets_of, ranges, scramble, span_hashes
 
 # Words are separated by ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 _IS_LETTER_BYTE = np.array([code >= 0x80 or chr(code).isalnum() for code in range(256)])
 
