@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from studyhall.functions.bitsets import bit_of, word_of
 from studyhall.lineage import materialize
-from studyhall.operators.joins import lookup, narrow, stack
+from studyhall.operators.joins import among, lookup, stack
 from studyhall.operators.records import KEY, VALUES, by_field
 from studyhall.schema import TABLES, key_of
 from studyhall.sources.tables import StoredRows
@@ -38,7 +38,7 @@ def duplicate_keys(records: DataFrame, stored: StoredRows) -> DataFrame:
     """The keys that several records hold or that a stored table has already."""
     held = materialize(records.select("table_name", F.col(KEY).alias("key"), "line_id").dropna(subset="key"))
     return (
-        stack([held, narrow(stored_keys(stored, TABLES), held.select("table_name", "key"))])
+        stack([held, among(stored_keys(stored, TABLES), held.select("table_name", "key"), held.count())])
         .groupBy("table_name", F.col("key").alias("key_value"))
         .agg(
             F.count("line_id").alias("records"),
