@@ -24,7 +24,7 @@ from studyhall.lineage import materialize, materialize_and_measure, materialize_
 from studyhall.operators import hierarchy, integrity
 from studyhall.operators.awards import AWARD_RULES
 from studyhall.operators.integrity import BAD_STATE, DUPLICATE_KEY, MISSING_PARENT, MISSING_VALUE
-from studyhall.operators.joins import lookup, narrow, stack
+from studyhall.operators.joins import among, lookup, stack
 from studyhall.operators.ordering import adjacent_pairs
 from studyhall.operators.records import BAD_VALUE, KEY, MALFORMED, VALUES
 from studyhall.schema import GENERATIONS, TABLES
@@ -119,7 +119,7 @@ def _disputed_uses(delivery: Delivery, counts: Column, unit: str, stored: Stored
     records = delivery.records.where(counts)
     uses = _uses(records, unit)
     taken = integrity.stored_keys(stored, sorted({*delivery.tables, *integrity.parent_tables(delivery.tables)}))
-    with_stored = stack([uses, narrow(taken, uses.select(*_KEY), delivery.size * _MOST_USES)])
+    with_stored = stack([uses, among(taken, uses.select(*_KEY), delivery.size * _MOST_USES)])
     if not delivery.faulty and not _has_conflicts(with_stored) and not _has_late_parents(records, unit):
         return None
     disputed = materialize_sized(

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrame
 
 from studyhall.operators import joins
 from studyhall.plans import jobs
@@ -50,3 +51,15 @@ def test_only_wanted_keys_are_left_even_if_the_bloom_filter_is_full(spark, monke
     found = joins.among(spark.range(1_000), wanted.union(wanted), 400)
     assert_same_rows(found, zip(range(0, 1_000, 10)))
     assert found.rdd.getNumPartitions() >= 400 / 20
+
+
+def test_importing_raw_files(spark, school, tmp_path):
+    folder = tmp_path / "raw" / "table_name=time_tracking" / "sep=;"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text("\n" + "".join(f"{key};ann;2024-01-01;00:00:00;1\n" for key in [NEW, *TAKEN]))
+
+    def outcomes(spark, data_dir: str) -> DataFrame:
+        return jobs.csv_file_import(spark, data_dir, str(tmp_path / "raw")).select("first_line", "outcome")
+
+    expected = enumerate(["loaded", *["duplicate_key"] * len(TAKEN)], 2)
+    assert_same_rows(rows_sparing_the_history(spark, outcomes, school), expected)
