@@ -63,3 +63,8 @@ def test_importing_raw_files(spark, school, tmp_path):
 
     expected = enumerate(["loaded", *["duplicate_key"] * len(TAKEN)], 2)
     assert_same_rows(rows_sparing_the_history(spark, outcomes, school), expected)
+
+
+def test_importing_whole_files(spark, school):
+    verdicts = rows_sparing_the_history(spark, jobs.csv_import, school)
+    assert verdicts == [("a.csv", "time_tracking", len(TAKEN) + 1, False, TAKEN[0])]
