@@ -68,3 +68,8 @@ def test_importing_raw_files(spark, school, tmp_path):
 def test_importing_whole_files(spark, school):
     verdicts = rows_sparing_the_history(spark, jobs.csv_import, school)
     assert verdicts == [("a.csv", "time_tracking", len(TAKEN) + 1, False, TAKEN[0])]
+
+
+def test_importing_sound_records(spark, school):
+    expected = [(NEW, "time_tracking", "loaded"), *((key, "time_tracking", "duplicate_key") for key in TAKEN)]
+    assert_same_rows(rows_sparing_the_history(spark, jobs.csv_import_quarantine, school), expected)
