@@ -73,3 +73,7 @@ def test_importing_whole_files(spark, school):
 def test_importing_sound_records(spark, school):
     expected = [(NEW, "time_tracking", "loaded"), *((key, "time_tracking", "duplicate_key") for key in TAKEN)]
     assert_same_rows(rows_sparing_the_history(spark, jobs.csv_import_quarantine, school), expected)
+
+
+def test_appending_rows(spark, school):
+    assert_same_rows(rows_sparing_the_history(spark, jobs.append_rows, school), map(swipe, range(1, NEW + 1)))
