@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from studyhall.operators import joins
 from studyhall.plans import jobs
 from studyhall.schema import TABLES
+from studyhall.streaming.jobs import csv_import_stream
 from tests.helpers import assert_same_rows, rows_of, shuffled_rows, write_tables
 
 HISTORY = 20_000
@@ -77,3 +78,7 @@ def test_importing_sound_records(spark, school):
 
 def test_appending_rows(spark, school):
     assert_same_rows(rows_sparing_the_history(spark, jobs.append_rows, school), map(swipe, range(1, NEW + 1)))
+
+
+def test_importing_a_stream(spark, school):
+    assert rows_sparing_the_history(spark, csv_import_stream, school) == [("a.csv", 1, len(TAKEN), 0)]
