@@ -5,8 +5,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studyhall.functions.bitsets import bit_of, word_of
 from studyhall.lineage import materialize, materialize_sized
-from studyhall.operators import hierarchy
+from studyhall.operators import constraints, hierarchy, joins
 from studyhall.operators.integrity import BAD_STATE, DUPLICATE_KEY, MISSING_PARENT, MISSING_VALUE
 from studyhall.operators.joins import lookup
 from studyhall.schema import Field, fields_of, key_of
@@ -18,7 +19,50 @@ def split_off_violations(rows: DataFrame, table: str, parents: Mapping[str, Data
     ``rows`` has the table's columns and a ``row_id``. ``parents`` has the sound rows of the other tables that it
     points to. Rows go in four stages, each of which sees only what is left: missing values, bad states, repeated keys
     (the lowest ``row_id`` stays, and null is lowest) and missing parents, to any depth. Intact loops stay.
+
+    The rows are read several times, so pass table scans or a materialized result.
+    """
+    fields = fields_of(table)
+    if any(field.parent == table for field in fields):
+        return _judge(rows, table, parents)
+    marked = _with_suspicion(rows, table, parents)
+    cleared, removed = _judge(marked.where("is_suspect").select(*rows.columns), table, parents)
+    return marked.where("NOT is_suspect").select(*cleared.columns).union(cleared), removed
+
+
+def _with_suspicion(rows: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``is_suspect``, true for at least the rows that break a rule or share a key.
+
+    They are found from single columns, so that the sound bulk of a table need not be shuffled.
     """
+    key, *others = fields_of(table)
+    value = F.col(key.name)
+    word, bit = (value, F.lit(1)) if key.kind == "text" else (word_of(value), bit_of(value))
+    words = rows.groupBy(word.alias("word")).agg((F.count("*") > F.bit_count(F.bit_or(bit))).alias("has_repeats"))
+
+    marked = rows.withColumn("is_suspect", constraints.own_fault(table).isNotNull())
+    marked = _suspect(marked, word, words.where("has_repeats").select("word"))
+    for field in others:
+        if field.parent:
+            known = parents[field.parent].select(F.col(key_of(field.parent)).alias(field.name), F.lit(1).alias("found"))
+            dangling = rows.select(field.name).distinct().join(known, field.name, "left").where("found IS NULL")
+            marked = _suspect(marked, F.col(field.name), dangling.select(field.name))
+    return marked
+
+
+def _suspect(rows: DataFrame, value: Column, doubtful: DataFrame) -> DataFrame:
+    """Mark the rows whose ``value`` has the hash of a ``doubtful`` one. They stay in place unless those are many."""
+    digests = materialize(doubtful.select(F.xxhash64(*doubtful.columns).alias("digest")).distinct())
+    hashed, hits = rows.withColumn("digest", F.xxhash64(value)), digests.withColumn("hit", F.lit(True))
+    if digests.count() <= joins.MAX_BROADCAST_KEYS:
+        found = hashed.join(F.broadcast(hits), "digest", "left")
+    else:
+        found = lookup(hashed, hits, ["digest"])
+    return found.withColumn("is_suspect", F.col("is_suspect") | F.isnotnull("hit")).select(*rows.columns)
+
+
+def _judge(rows: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The four stages, for rows among which are all holders of their keys and all their parents in the same table."""
     fields, key = fields_of(table), key_of(table)
     own_fault = F.coalesce(
         _first_breach(fields, MISSING_VALUE, lambda field: F.lit(field.required) & F.isnull(field.name)),
