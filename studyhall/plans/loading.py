@@ -26,8 +26,8 @@ from studyhall.plans.bookkeeping import booking_changes, rebuild_ledger, with_aw
 from studyhall.schema import LEDGER, TABLES, fields_of
 from studyhall.session import run_concurrently
 from studyhall.sources import folders
-from studyhall.sources.csv_files import open_files, read_lines
-from studyhall.sources.store import Append, Change, Store
+from studyhall.sources.csv_files import RawFiles, open_files, read_lines
+from studyhall.sources.store import Append, Change, Store, is_log
 from studyhall.sources.tables import StoredRows, fingerprint
 
 # Logs kept in the store: the fate of every file and of every singly loaded record, and the quarantine.
@@ -53,8 +53,7 @@ def initial_load(spark: SparkSession, source_dir: str, store_dir: str, separator
         tables = [table for table in TABLES if table != LEDGER]
         files = open_files(spark, {table: _source_path(spark, source_dir, table) for table in tables}, separator)
         with suppress(IntegrityError), store.transaction(_INITIAL_LOAD) as draft:
-            rows = run_concurrently(spark, lambda t: parse_rows(files.lines(tables.index(t)), t, separator), tables)
-            draft.commit({table: Append(own, files.size >= MIN_ROWS_BY_DATE) for table, own in zip(tables, rows)})
+            _write_parsed(draft, files, tables, separator)
             test = partial(has_violations, {table: draft[table] for table in tables}, {})
             if any(run_concurrently(spark, call, [test, partial(rebuild_ledger, draft, _INITIAL_LEDGER)])):
                 raise IntegrityError
@@ -183,6 +182,22 @@ def import_parsed_files(
         store.commit(changes | {FILE_LOG: Append(log)}, delivery if once else None)
 
 
+def _write_parsed(store: Store, files: RawFiles, tables: list[str], separator: str) -> None:
+    """Append each scan of the files to its table, parsing every line once."""
+    spark, by_date = store.spark, files.size >= MIN_ROWS_BY_DATE
+    with folders.scratch_folder(spark) as scratch:
+
+        def parsed(table: str) -> Append:
+            rows = parse_rows(files.lines(tables.index(table)), table, separator)
+            if by_date and is_log(rows.columns):
+                # Writing by date reads its rows twice, the first time to choose the ranges.
+                rows.write.parquet(f"{scratch}/{table}")
+                rows = spark.read.schema(rows.schema).parquet(f"{scratch}/{table}")
+            return Append(rows, by_date)
+
+        store.commit(dict(zip(tables, run_concurrently(spark, parsed, tables))))
+
+
 def _import_files_once(
     store: Store, parsed: DataFrame, delivery: str, strict: bool, booked: str | None = None
 ) -> DataFrame:

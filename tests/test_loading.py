@@ -292,3 +292,25 @@ def test_on_a_grown_feed_only_the_new_part_is_judged(spark, tmp_path, job, log):
     grown = write_tables(tmp_path / "grown", csv_lines=lines)
     assert_same_rows(job(spark, grown, store_dir), rows_of(job(spark, grown)))
     assert Store(spark, store_dir)[log].count() == 3
+
+
+def test_a_log_that_is_loaded_by_date_is_parsed_only_once(spark, tmp_path, monkeypatch):
+    swipes = "".join(f"{n},ann,2024-01-0{n},09:00:00,1\n" for n in range(1, 6))
+    for table in set(TABLES) - {LEDGER}:
+        records = {"peers": "ann,2000-01-01\n", "time_tracking": swipes}.get(table, "")
+        (tmp_path / f"{table}.csv").write_text("\n" + records)
+    parsed, parse_rows = spark.sparkContext.accumulator(0), loading.parse_rows
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    def parse_counted(lines, table, separator):
+        rows = parse_rows(lines, table, separator)
+        return rows.mapInArrow(count, rows.schema) if table == "time_tracking" else rows
+
+    monkeypatch.setattr(loading, "parse_rows", parse_counted)
+    monkeypatch.setattr(loading, "MIN_ROWS_BY_DATE", 1)
+    store = loading.initial_load(spark, str(tmp_path), str(tmp_path / "store"))
+    assert parsed.value == store["time_tracking"].count() == 5
