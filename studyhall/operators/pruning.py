@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from studyhall.operators.joins import narrow
+from studyhall.operators.joins import sift
 from studyhall.schema import PAGE_ROWS
 
 # What is gathered of a batch to make a filter: so many texts, or the ends of so many stretches of integers.
@@ -33,7 +33,7 @@ class KeyFilter:
     """Reduces tables to the rows that a batch wants, and a few more. The batch is looked at once for all of them.
 
     Scattered keys are listed in the filter, and crowds of integers become the ranges between their widest gaps. Unless
-    all keys could be listed, what the filter lets through is thinned by ``joins.narrow``.
+    all keys could be listed, what the filter lets through is thinned by ``joins.sift``.
     """
 
     def __init__(self, wanted: DataFrame, count: int | None = None):
@@ -55,7 +55,7 @@ class KeyFilter:
             rows = rows.where(choice.admits(F.col(names[name])))
         if sum(not (choice.ranges or choice.beginnings) for choice in self._choices.values()) == len(names):
             return rows
-        return narrow(rows, self._wanted.toDF(*names.values()), self._count)
+        return sift(rows, self._wanted.toDF(*names.values()), self._count)
 
     def _add_numbers(self, name: str) -> None:
         ends = F.min(name).alias("low"), F.max(name).alias("high"), F.count("*").alias("count")
@@ -66,7 +66,9 @@ class KeyFilter:
         lows, highs, counts = (stretches[column].to_numpy().astype(np.int64) for column in ("low", "high", "count"))
         self._count = int(counts.sum())
 
-        listed = np.flatnonzero(lows == highs)[: MAX_TERMS * _SHORT_LIST]
+        # With keys all over the table, lists skip next to nothing but make the test of every row slow.
+        room = MAX_TERMS * _SHORT_LIST if len(lows) <= MAX_TERMS * (_SHORT_LIST + 1) else 0
+        listed = np.flatnonzero(lows == highs)[:room]
         ranges = _bridged(np.delete(lows, listed), np.delete(highs, listed))
         self._choices[name] = _Choice(lows[listed].tolist(), ranges)
 

@@ -90,7 +90,7 @@ def _insert(
 
     def judge(table: str) -> DataFrame:
         rows, count = offered[table]
-        rows = rows.withColumn("fault", F.coalesce("fault", own_fault(table)))
+        rows = materialize(rows.withColumn("fault", F.coalesce("fault", own_fault(table))))
         if table == "xp" and bookkeeping:
             rows = materialize(with_award_fault(draft, rows))
         rows = materialize(judge_rows(rows, table, related_keys(rows, table, draft, count)))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from studyhall.operators import joins
+from studyhall.operators.pruning import KeyFilter
 from studyhall.plans import jobs
 from studyhall.schema import TABLES
 from studyhall.streaming.jobs import csv_import_stream
@@ -80,5 +81,17 @@ def test_appending_rows(spark, school):
     assert_same_rows(rows_sparing_the_history(spark, jobs.append_rows, school), map(swipe, range(1, NEW + 1)))
 
 
+def test_inserting_typed_rows(spark, school):
+    expected = [(key, "time_tracking", "inserted" if key == NEW else "duplicate_key", None) for key in [*TAKEN, NEW]]
+    assert_same_rows(rows_sparing_the_history(spark, jobs.guarded_insert, school), expected)
+
+
 def test_importing_a_stream(spark, school):
     assert rows_sparing_the_history(spark, csv_import_stream, school) == [("a.csv", 1, len(TAKEN), 0)]
+
+
+def test_keys_from_all_over_a_table_are_not_compared_one_by_one(spark, capsys):
+    found = KeyFilter(spark.range(0, 1_000_000, 2_000))(spark.range(1_000_000))
+    found.explain()
+    assert " IN (" not in capsys.readouterr().out
+    assert_same_rows(found, zip(range(0, 1_000_000, 2_000)))
