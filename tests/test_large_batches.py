@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from studyhall.operators import joins
 from studyhall.operators.pruning import KeyFilter
 from studyhall.plans import jobs
+from studyhall.plans.refresh import refresh_store
 from studyhall.schema import TABLES
+from studyhall.sources.tables import open_store
 from studyhall.streaming.jobs import csv_import_stream
 from tests.helpers import assert_same_rows, rows_of, shuffled_rows, write_tables
 
@@ -90,6 +92,15 @@ def test_importing_a_stream(spark, school):
     assert rows_sparing_the_history(spark, csv_import_stream, school) == [("a.csv", 1, len(TAKEN), 0)]
 
 
+def test_refreshing_a_store(spark, school):
+    def verdicts(spark, data_dir: str) -> DataFrame:
+        store = open_store(spark, data_dir)
+        refresh_store(store, store["csv_lines"], store["write_calls"])
+        return store["imported_files"].select("loaded", "reason")
+
+    assert rows_sparing_the_history(spark, verdicts, school) == [(False, "duplicate_key")]
+
+
 def test_keys_from_all_over_a_table_are_not_compared_one_by_one(spark, capsys):
     found = KeyFilter(spark.range(0, 1_000_000, 2_000))(spark.range(1_000_000))
     found.explain()
