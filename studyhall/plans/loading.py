@@ -133,7 +133,7 @@ def import_new_records(store: Store, lines: DataFrame, booked: str | None = None
     fresh, identity = lines, ["line_id", "digest"]
     if RECORD_LOG in store:
         fresh = lines.withColumn("digest", _digest()).join(_log_of(store, RECORD_LOG, _FEED), identity, "left_anti")
-    with sound_record_changes(store, parse_records(fresh), _FEED, booked) as (changes, _):
+    with sound_record_changes(store, parse_records(in_shares(fresh, lines.count())), _FEED, booked) as (changes, _):
         store.commit(changes)
     log = _log_of(store, RECORD_LOG, _FEED)
     return log if fresh is lines else log.join(lines.withColumn("digest", _digest()), identity, "left_semi")

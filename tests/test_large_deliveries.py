@@ -67,3 +67,9 @@ def test_keys_that_share_a_word_are_told_apart(spark, tmp_path, monkeypatch, lim
     folder = badge_school(tmp_path, [-(2**63), -2, 1, 65, 201, 3_000, 4_001], delivered)
     tables = load_tables(folder)
     assert_same_rows(jobs.csv_import_quarantine(spark, folder), School(tables).import_records(tables["csv_lines"]))
+
+
+def test_single_records_are_staged_in_shares(spark, school, staged_per_task):
+    expected = [(key, "time_tracking", "loaded" if key > 2 else "duplicate_key") for key in KEYS]
+    assert_same_rows(jobs.csv_import_quarantine(spark, school), expected)
+    assert max(staged_per_task) < 2 * SHARE
