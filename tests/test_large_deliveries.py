@@ -73,3 +73,9 @@ def test_single_records_are_staged_in_shares(spark, school, staged_per_task):
     expected = [(key, "time_tracking", "loaded" if key > 2 else "duplicate_key") for key in KEYS]
     assert_same_rows(jobs.csv_import_quarantine(spark, school), expected)
     assert max(staged_per_task) < 2 * SHARE
+
+
+def test_appended_rows_are_not_shuffled_for_the_sake_of_one_clash(spark, school):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}), shuffled_rows(spark) as counts:
+        assert_same_rows(jobs.append_rows(spark, school), map(swipe, KEYS))
+    assert max(counts) < RECORDS / 10
