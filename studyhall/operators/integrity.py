@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyhall.functions.bitsets import bit_of, word_of
-from studyhall.lineage import materialize
-from studyhall.operators.joins import among, lookup, stack
+from studyhall.lineage import materialize, materialize_sized
+from studyhall.operators.joins import among, broadcast_if_short, lookup, stack
 from studyhall.operators.records import KEY, VALUES, by_field
 from studyhall.schema import TABLES, key_of
 from studyhall.sources.tables import StoredRows
@@ -84,13 +84,19 @@ def with_own_fault(records: DataFrame) -> DataFrame:
 
 
 def flag_orphans(records: DataFrame, stored: StoredRows, table: str) -> DataFrame:
-    """Give a ``fault`` to the records of one table that point to a row that is not stored."""
+    """Give a ``fault`` to the records of one table that point to a row that is not stored.
+
+    The records are read repeatedly, so pass materialized ones. They are joined only to the keys that turn out to be
+    unknown, and so stay in place while these are few, however many of them name the same parent.
+    """
     records = with_own_fault(records)
     for name, field in zip(VALUES, TABLES[table]):
         if field.parent:
-            found = records.join(stored_keys(stored, [field.parent]).select("key"), F.col(name) == F.col("key"), "left")
-            orphan = F.when(F.col(name).isNotNull() & F.col("key").isNull(), MISSING_PARENT)
-            records = found.withColumn("fault", F.coalesce("fault", orphan)).drop("key")
+            known = stored_keys(stored, [field.parent]).select(F.col("key").alias(name))
+            unknown = materialize_sized(records.select(name).dropna().distinct().join(known, name, "left_anti"))
+            found = lookup(records, broadcast_if_short(unknown).withColumn("is_orphan", F.lit(True)), [name])
+            fault = F.coalesce("fault", F.when(F.col("is_orphan"), MISSING_PARENT))
+            records = found.withColumn("fault", fault).drop("is_orphan")
     return records
 
 

@@ -13,7 +13,7 @@ from studyhall.operators.joins import matching, stack
 from studyhall.operators.pruning import KeyFilter
 from studyhall.operators.records import parse_records, records_as_rows
 from studyhall.plans.bookkeeping import book_review_events
-from studyhall.plans.loading import LOADED, sound_record_changes
+from studyhall.plans.loading import LOADED, in_shares, sound_record_changes
 from studyhall.plans.write_path import LOOKED_UP, apply_calls
 from studyhall.schema import LEDGER, SORT_ORDER, fields_of
 from studyhall.sources.csv_files import read_lines
@@ -91,7 +91,7 @@ def _import_lines(lines: DataFrame, table: str, sink: StoreSink, name: str, batc
     A record's parents must be stored when it arrives. One that lacks a parent is invalid, even if its key
     is taken as well; only otherwise sound records count as duplicates.
     """
-    records = materialize(parse_records(lines))
+    records = materialize(parse_records(in_shares(lines, lines.count())))
     nearby = related_keys(records_as_rows(records, table), table, sink.store)
     with sound_record_changes(nearby, flag_orphans(records, nearby, table), name) as (changes, outcomes):
         outcome = F.col("outcome")

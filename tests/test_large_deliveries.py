@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from studyhall.operators import joins
 from studyhall.operators.integrity import with_own_fault
 from studyhall.plans import jobs, loading
+from studyhall.streaming.jobs import csv_import_stream
 from tests.helpers import assert_same_rows, load_tables, rows_of, settings, shuffled_rows, write_tables
 from tests.one_by_one import School
 
@@ -79,3 +80,9 @@ def test_appended_rows_are_not_shuffled_for_the_sake_of_one_clash(spark, school)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}), shuffled_rows(spark) as counts:
         assert_same_rows(jobs.append_rows(spark, school), map(swipe, KEYS))
     assert max(counts) < RECORDS / 10
+
+
+def test_a_streamed_batch_is_staged_in_shares_even_if_it_all_names_one_peer(spark, school, staged_per_task):
+    with settings(spark, NO_BROADCASTS):
+        assert rows_of(csv_import_stream(spark, school)) == [("a.csv", RECORDS - 1, 1, 0)]
+    assert max(staged_per_task) < 2 * SHARE
