@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyhall.operators.records import parse_lines
-from studyhall.plans.loading import import_parsed_files, new_files
+from studyhall.plans.loading import import_parsed_files, in_shares, new_files
 from studyhall.plans.write_path import apply_calls
 from studyhall.sources.store import Store
 
@@ -23,6 +23,7 @@ def refresh_store(store: Store, lines: DataFrame, calls: DataFrame) -> None:
     """
     lines, table = new_files(store, lines), F.col("table_name")
     for booked, chosen in [(None, ~table.isin("p2p", "xp")), ("p2p", table == "p2p"), ("xp", table == "xp")]:
-        if not (own := lines.where(chosen)).isEmpty():
-            import_parsed_files(store, parse_lines(own), _DELIVERY, booked=booked)
+        own = lines.where(chosen)
+        if count := own.count():
+            import_parsed_files(store, parse_lines(in_shares(own, count)), _DELIVERY, booked=booked)
     apply_calls(store, calls)

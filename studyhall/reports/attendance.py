@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from studyhall.functions.clock import NOON, month_label
 from studyhall.functions.events import is_entry, is_exit
 from studyhall.functions.numbers import rounded_percent
+from studyhall.operators.joins import sift
 
 
 def peers_no_exit(swipes: DataFrame, day: datetime.date) -> DataFrame:
@@ -98,6 +99,8 @@ def _recent_daily_exits(swipes: DataFrame, days: int, as_of: datetime.date) -> D
 
 
 def _birth_month_swipes(swipes: DataFrame, peers: DataFrame) -> DataFrame:
+    births = peers.select(F.col("nickname").alias("peer"), F.month("birthday").alias("birth_month"))
+    swipes = sift(swipes.withColumn("birth_month", F.month("date")), births, peers.count())
     # Counting first leaves even a shared badge only one row per month to join.
     counts = swipes.groupBy("peer", F.trunc("date", "month").alias("month")).agg(
         F.count("*").alias("swipes"), F.count_if(F.col("time") < NOON).alias("early_swipes")

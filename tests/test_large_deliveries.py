@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from studyhall.operators import joins
 from studyhall.operators.integrity import with_own_fault
 from studyhall.plans import jobs, loading
+from studyhall.plans.refresh import refresh_store
+from studyhall.reports.jobs import birth_month_early_share
+from studyhall.sources.tables import open_store
 from studyhall.streaming.jobs import csv_import_stream
 from tests.helpers import assert_same_rows, load_tables, rows_of, settings, shuffled_rows, write_tables
 from tests.one_by_one import School
@@ -86,3 +89,19 @@ def test_a_streamed_batch_is_staged_in_shares_even_if_it_all_names_one_peer(spar
     with settings(spark, NO_BROADCASTS):
         assert rows_of(csv_import_stream(spark, school)) == [("a.csv", RECORDS - 1, 1, 0)]
     assert max(staged_per_task) < 2 * SHARE
+
+
+def test_a_refresh_stages_its_files_in_shares(spark, school, staged_per_task):
+    store = open_store(spark, school)
+    refresh_store(store, store["csv_lines"], store["write_calls"])
+    assert rows_of(store["imported_files"].select("records", "reason")) == [(RECORDS, "duplicate_key")]
+    assert max(staged_per_task) < 2 * SHARE
+
+
+def test_swipes_outside_the_birth_month_are_not_shuffled(spark, tmp_path):
+    peers = [(f"peer{number}", date(2000, 3, 1)) for number in range(100)]
+    swipes = [(n, f"peer{n // 12}", date(2024, n % 12 + 1, 1), 0, 1) for n in range(1_200)]
+    folder = write_tables(tmp_path, peers=peers, time_tracking=swipes)
+    with shuffled_rows(spark) as counts:
+        assert [row.percentage for row in birth_month_early_share(spark, folder).collect()] == [100]
+    assert max(counts) <= len(peers)
