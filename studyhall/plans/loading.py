@@ -19,7 +19,7 @@ from studyhall.lineage import materialize
 from studyhall.operators.admission import Delivery, refused_files, refused_records
 from studyhall.operators.constraints import has_violations
 from studyhall.operators.integrity import EXAMPLES_IN_ERRORS, IntegrityError, with_own_fault
-from studyhall.operators.joins import broadcast_if_short, lookup, matching
+from studyhall.operators.joins import broadcast_if_short, held_in_shares, lookup, matching
 from studyhall.operators.ordering import number_rows
 from studyhall.operators.records import parse_lines, parse_records, parse_rows, records_as_rows, typed_fields
 from studyhall.plans.bookkeeping import booking_changes, rebuild_ledger, with_award_fault
@@ -155,6 +155,8 @@ def sound_record_changes(
     logged = {"delivery": F.lit(delivery), "digest": _digest(), "line_no": F.col("line_no").cast("bigint")}
     with _staged(_screened(store, records, booked).withColumns(logged)) as (staged, _):
         records, refusals = staged.records, refused_records(staged, store)
+        if staged.size > LINES_PER_TASK:
+            refusals = held_in_shares(refusals, "line_id")
         sound = records.join(refusals, "line_id", "left_anti")
         outcomes = records.join(refusals, "line_id", "left").select(
             *logged,
@@ -221,7 +223,8 @@ def _import_files_once(
 
 
 def _appends(staged: Delivery, sound: DataFrame) -> dict[str, Change]:
-    return {table: Append(records_as_rows(sound, table), staged.size >= MIN_ROWS_BY_DATE) for table in staged.tables}
+    by_date, shares = staged.size >= MIN_ROWS_BY_DATE, staged.size // LINES_PER_TASK + 1
+    return {table: Append(records_as_rows(sound, table), by_date, shares) for table in staged.tables}
 
 
 def _screened(store: Store, records: DataFrame, booked: str | None) -> DataFrame:

@@ -33,10 +33,14 @@ _MERGED = "-merged"
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table. Without ``by_date`` a log gets no subfolders, so that few rows make few files."""
+    """Add rows to a table. Without ``by_date`` a log gets no subfolders, so that few rows make few files.
+
+    With it, each task sorts its rows by date, and at least ``shares`` tasks divide that work.
+    """
 
     rows: DataFrame
     by_date: bool = True
+    shares: int = 1
 
 
 @dataclass(frozen=True)
@@ -222,16 +226,17 @@ class Store:
         table = self._entries().get(name) or _table(_ddl(change.rows), [])
         if isinstance(change, Replace):
             table = _table(table["schema"], [])
-        by_date = not isinstance(change, Append) or change.by_date
-        part = self._write_part(name, change.rows.to(StructType.fromDDL(table["schema"])), by_date=by_date)
+        layout = {"by_date": change.by_date, "shares": change.shares} if isinstance(change, Append) else {}
+        part = self._write_part(name, change.rows.to(StructType.fromDDL(table["schema"])), **layout)
         key = change.key if isinstance(change, Upsert) else table["key"]
         return table | {"parts": [*table["parts"], part], "key": key, "written": self._manifest["version"] + 1}
 
-    def _write_part(self, name: str, rows: DataFrame, merges: int = 0, by_date: bool = True) -> str:
+    def _write_part(self, name: str, rows: DataFrame, merges: int = 0, by_date: bool = True, shares: int = 1) -> str:
         part = f"{name}/{self._manifest['version'] + 1:06d}-{uuid.uuid4().hex}{_MERGED * merges}"
         if by_date and is_log(rows.columns):
             # Ranges of time give a quiet date one file and share a busy one among tasks.
-            in_ranges = rows.repartitionByRange(shuffle_partitions(self.spark), "date", "time", rows.columns[0])
+            tasks = max(shuffle_partitions(self.spark), shares)
+            in_ranges = rows.repartitionByRange(tasks, "date", "time", rows.columns[0])
             in_ranges.write.partitionBy("date").parquet(self._path(part))
         else:
             writer = rows.write.option("parquet.page.row.count.limit", PAGE_ROWS) if merges else rows.write

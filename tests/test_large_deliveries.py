@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from studyhall.operators import joins
 from studyhall.operators.integrity import with_own_fault
+from studyhall.operators.records import parse_records
 from studyhall.plans import jobs, loading
 from studyhall.plans.refresh import refresh_store
 from studyhall.reports.jobs import birth_month_early_share
@@ -85,6 +86,40 @@ def test_appended_rows_are_not_shuffled_for_the_sake_of_one_clash(spark, school)
     assert max(counts) < RECORDS / 10
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 10_000])
+def test_records_are_not_sorted_to_meet_their_refusals(spark, tmp_path, monkeypatch, capsys, broadcast_bytes):
+    monkeypatch.setattr(loading, "LINES_PER_TASK", SHARE)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    taken = KEYS[::2]
+    store = open_store(spark, badge_school(tmp_path, taken, KEYS))
+    records = parse_records(store["csv_lines"])
+    with settings(spark, NO_BROADCASTS), loading.sound_record_changes(store, records, "badges") as (changes, _):
+        for change in changes.values():
+            change.rows.explain()
+        store.commit(changes)
+    assert "Sort" not in capsys.readouterr().out
+    assert_same_rows(store["time_tracking"], map(swipe, KEYS))
+    outcomes = [(key, "duplicate_key" if key in taken else "loaded") for key in KEYS]
+    assert_same_rows(store["imported_records"].select("line_id", "outcome"), outcomes)
+    assert_same_rows(store["refused_records"].select("line_no", "reason"), outcomes[::2])
+
+
+def test_a_long_table_is_joined_in_as_many_shares_as_it_needs(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    joined = spark.range(2 * RECORDS).join(joins.held_in_shares(spark.range(RECORDS), "id"), "id")
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == RECORDS and max(sizes) < SHARE / 2
+
+
+def test_appended_rows_are_sorted_by_date_in_shares(spark, school, monkeypatch):
+    monkeypatch.setattr(loading, "LINES_PER_TASK", SHARE)
+    monkeypatch.setattr(loading, "MIN_ROWS_BY_DATE", SHARE)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        table = jobs.append_rows(spark, school)
+    assert_same_rows(table, map(swipe, KEYS))
+    assert max(row["count"] for row in table.groupBy(F.input_file_name()).count().collect()) < 2 * SHARE
+
+
 def test_a_streamed_batch_is_staged_in_shares_even_if_it_all_names_one_peer(spark, school, staged_per_task):
     with settings(spark, NO_BROADCASTS):
         assert rows_of(csv_import_stream(spark, school)) == [("a.csv", RECORDS - 1, 1, 0)]
